@@ -48,6 +48,11 @@ def total_if(condition: Column, value: Column | str) -> Column:
     return total(F.when(condition, as_column(value)))
 
 
+def array_total(values: Column | str) -> Column:
+    """The sum of an array's elements that aren't null."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + or_zero(value))
+
+
 def median_of_sorted(values: Column | str) -> Column:
     """The exact median of a sorted array: the mean of its middle elements, null if it is empty."""
     size = F.array_size(values)

@@ -1,8 +1,8 @@
 """Sums over labels, and picking rows within groups.
 
 The sums take the names of their value columns, so they serve long tables (one ``amount``) and wide ones (a column
-per year) alike. They skip missing values and give 0 for a group without any. Every operator here reduces each
-input partition before the shuffle, so a group that holds much of the data costs no more than any other.
+per year) alike. Every operator here reduces each input partition before the shuffle, so a group that holds much of
+the data costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -10,26 +10,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.numbers import known, total
+from airledger.functions.numbers import known
 from airledger.vocabulary import WORLD
 
 AMOUNT = ("amount",)
 
 
-def sum_by(rows: DataFrame, labels: Sequence[str], values: Sequence[str] = AMOUNT, **extra: Column) -> DataFrame:
-    """One row per combination of the labels, with the values summed and any ``extra`` aggregates beside them."""
-    aggregates = {name: total(name) for name in values} | extra
-    return rows.groupBy(*labels).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+def sum_by(
+    rows: DataFrame, labels: Sequence[str], values: Sequence[str] = AMOUNT, empty_is_zero: bool = True, **extra: Column
+) -> DataFrame:
+    """One row per combination of the labels, with the values summed and any ``extra`` aggregates beside them.
+
+    Missing values are skipped. The sum of none is 0, or null if not ``empty_is_zero``.
+    """
+    empty = "0" if empty_is_zero else "NULL"
+    sums = (F.expr(f"coalesce(sum(nanvl(`{name}`, NULL)), {empty}) AS `{name}`") for name in values)
+    return rows.groupBy(*labels).agg(*sums, *(aggregate.alias(name) for name, aggregate in extra.items()))
 
 
-def sum_with_world(rows: DataFrame, labels: Sequence[str], values: Sequence[str] = AMOUNT) -> DataFrame:
+def sum_with_world(
+    rows: DataFrame, labels: Sequence[str], values: Sequence[str] = AMOUNT, empty_is_zero: bool = True
+) -> DataFrame:
     """``sum_by`` over labels that include ``country``, with World totals from the same pass.
 
     Fails on an input row of the World, which would be counted twice.
     """
     country = F.when(F.col("country") == WORLD, F.raise_error(f"the input already has {WORLD} rows"))
     both = F.explode(F.array(country.otherwise(F.col("country")), F.lit(WORLD)))
-    return sum_by(rows.withColumn("country", both), labels, values)
+    return sum_by(rows.withColumn("country", both), labels, values, empty_is_zero)
 
 
 def add_total(rows: DataFrame, groups: Sequence[str], values: Sequence[str] = AMOUNT) -> DataFrame:
@@ -44,8 +52,8 @@ def add_total(rows: DataFrame, groups: Sequence[str], values: Sequence[str] = AM
 
 def scale(rows: DataFrame, factor: Column | float, values: Sequence[str] = AMOUNT) -> DataFrame:
     """Multiply the values by a factor."""
-    factor = F.lit(factor)
-    return rows.withColumns({name: F.col(name) * factor for name in values})
+    scaled = (f"`{name}` * scale_factor AS `{name}`" if name in values else f"`{name}`" for name in rows.columns)
+    return rows.withColumn("scale_factor", F.lit(factor)).selectExpr(*scaled)
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:

@@ -2,11 +2,14 @@
 
 A cell that isn't stored is 0, and a null or NaN element is missing. Rasters are lined up with each other while
 they are still strips, so the shuffle moves one row per strip; cells are unpacked and filtered after it.
+
+Where strips have a ``fire_type``, those in which it is null hold a variable, and those equal to them in all other
+labels hold each type's share of it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import is_not_zero, known
@@ -17,30 +20,19 @@ UNSPLIT = "ALL"
 
 def to_cells(strips: DataFrame, value: str = "amount") -> DataFrame:
     """One row per stored element, with its column ``ix`` and the other columns of its strip. NaN becomes null."""
-    labels = _other_columns(strips, "ix0", "vals")
-    elements = strips.select(*labels, "ix0", F.posexplode("vals").alias("position", "element"))
-    return elements.select(*labels, (F.col("ix0") + F.col("position")).alias("ix"), known("element").alias(value))
+    return _elements(strips, "vals").select(*_others(strips, "ix0", "vals"), _ix(), known("element").alias(value))
 
 
 def pair_with_shares(strips: DataFrame) -> DataFrame:
     """One row per cell and fire type, with the variable's ``value`` and that type's ``share`` of it.
 
-    A strip whose ``fire_type`` is null holds the variable; the strips equal to it in all other labels hold its
-    shares. A variable without shares keeps the null fire type and gets the share 1.
+    A variable without shares keeps the null fire type and gets the share 1.
     """
-    place = _other_columns(strips, "fire_type", "vals")
-    same_place = Window.partitionBy(*place)
     is_share = F.isnotnull("fire_type")
-    paired = strips.select(
-        "*",
-        F.first(F.when(~is_share, F.col("vals")), ignorenulls=True).over(same_place).alias("variable"),
-        F.count("fire_type").over(same_place).alias("n_shares"),
-    ).where(F.isnotnull("variable") & (is_share | (F.col("n_shares") == 0)))
-    elements = paired.select(*place, "fire_type", "variable", F.posexplode("vals").alias("position", "element"))
-    return elements.select(
-        *place,
-        "fire_type",
-        (F.col("ix0") + F.col("position")).alias("ix"),
+    paired = _beside_variable(strips).where(is_share | (F.col("n_shares") == 0))
+    return _elements(paired, "vals").select(
+        *_others(strips, "vals"),
+        _ix(),
         known(F.get("variable", "position")).alias("value"),
         F.when(is_share, known("element")).otherwise(1.0).alias("share"),
     )
@@ -54,18 +46,62 @@ def split_by_shares(strips: DataFrame) -> DataFrame:
     return cells.where(is_not_zero("amount")).drop("ix0", "value", "share")
 
 
+def split_among(strips: DataFrame, fire_types: Sequence[str]) -> DataFrame:
+    """``split_by_shares`` for a variable that is known to have shares of exactly these types.
+
+    Most share strips are all zero, and here they are dropped at the scan. All they could give is a missing amount
+    where the variable is missing, and the variable's own strip supplies those for every type.
+    """
+    is_share = F.isnotnull("fire_type")
+    paired = _beside_variable(strips.where(~is_share | _has_content()))
+    has_missing = ~F.array_contains("vals", float("nan")).eqNullSafe(False)
+    stands_for = F.when(is_share, F.array("fire_type")).when(has_missing, F.lit(list(fire_types)))
+    value = known(F.get("variable", "position"))
+    return (
+        _elements(paired.withColumn("type", F.explode(stands_for)), "vals")
+        .where(is_share == value.isNotNull())
+        .select(
+            *_others(strips, "fire_type", "ix0", "vals"),
+            F.col("type").alias("fire_type"),
+            _ix(),
+            (value * known("element")).alias("amount"),
+        )
+        .where(is_not_zero("amount"))
+    )
+
+
 def merge_layers(strips: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """One row per cell with a column for each ``layer``: null if missing, 0 if that layer doesn't store the strip."""
-    labels = _other_columns(strips, "layer", "ix0", "vals")
+    """One row per cell with a column for each ``layer``, null if missing. Strips that are 0 in all give no rows."""
+    labels = _others(strips, "layer", "ix0", "vals")
     stacked = (
-        strips.repartition(*labels, "ix0")
+        strips.where(_has_content())
+        .repartition(*labels, "ix0")
         .groupBy(*labels, "ix0")
         .agg(*(F.first(F.when(F.col("layer") == name, F.col("vals")), ignorenulls=True).alias(name) for name in layers))
     )
-    elements = stacked.select("*", F.posexplode(F.coalesce(*layers)).alias("position", "element"))
     values = (F.when(F.isnull(name), 0.0).otherwise(known(F.get(name, "position"))).alias(name) for name in layers)
-    return elements.select(*labels, (F.col("ix0") + F.col("position")).alias("ix"), *values)
+    return _elements(stacked, F.coalesce(*layers)).select(*labels, _ix(), *values)
+
+
+def _beside_variable(strips: DataFrame) -> DataFrame:
+    """Add the ``variable``'s values at each strip's place, and ``n_shares``. A window holds one strip per type."""
+    same_place = Window.partitionBy(*_others(strips, "fire_type", "vals"))
+    variable = F.first(F.when(F.isnull("fire_type"), F.col("vals")), ignorenulls=True)
+    beside = {"variable": variable.over(same_place), "n_shares": F.count("fire_type").over(same_place)}
+    return strips.withColumns(beside).where(F.isnotnull("variable"))
+
+
+def _elements(strips: DataFrame, values: Column | str) -> DataFrame:
+    return strips.select("*", F.posexplode(values).alias("position", "element"))
+
+
+def _ix() -> Column:
+    return (F.col("ix0") + F.col("position")).alias("ix")
+
+
+def _has_content() -> Column:
+    return F.array_size(F.array_remove("vals", 0.0)) > 0
 
 
-def _other_columns(strips: DataFrame, *names: str) -> list[str]:
+def _others(strips: DataFrame, *names: str) -> list[str]:
     return [name for name in strips.columns if name not in names]

@@ -9,14 +9,14 @@ from airledger.functions.periods import month_start, year_from_filename
 from airledger.operators.bounded import distinct_values
 from airledger.operators.grid import Grid
 from airledger.operators.regrid import Bilinear, with_overlaps
-from airledger.operators.strips import split_by_shares
+from airledger.operators.strips import split_among, split_by_shares, to_cells
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.raster_chunks import decode_chunks
 from airledger.sources.rasters import BURNED_FRACTION, CARBON, DRY_MATTER, PLANT_GROWTH, RasterArchive
 from airledger.sources.tables import read_table, replace_partitions
 from airledger.sources.workspace import run_folder
-from airledger.vocabulary import RASTER_UNITS
+from airledger.vocabulary import FIRE_TYPES, RASTER_UNITS
 
 
 def both_grids(archive: RasterArchive, template: DataFrame) -> list[Grid]:
@@ -31,7 +31,7 @@ def regridded_dry_matter(archive: RasterArchive, bilinear: Bilinear) -> DataFram
     later sum over months all happen within those partitions, and a year of great fires is spread over all rows.
     """
     strips = bilinear.assign_rows(archive.dry_matter_strips()).repartition("yr", bilinear.target.y)
-    return bilinear.combine(split_by_shares(strips), ["yr", "month", "fire_type"])
+    return bilinear.combine(split_among(strips, FIRE_TYPES), ["yr", "month", "fire_type"])
 
 
 def write_monthly_grid(archive: RasterArchive, path: str) -> None:
@@ -70,8 +70,8 @@ def variables_side_by_side(archive: RasterArchive, chunks: DataFrame) -> DataFra
         .withColumn("burned_fraction", F.when(F.col("yr").isin(measured_years), F.col("burned_fraction")))
     )
     decoded = decode_chunks(chunks.where(F.col("file_path").isin(list(archive.files.values()))))
-    growth = RasterArchive(decoded.where(F.isnull("reason")), archive.folder).monthly_cells({"npp": PLANT_GROWTH})
-    merged = archive.with_area(cells).join(growth, ["yr", "month", "iy", "ix"], "left")
+    growth = RasterArchive(decoded.where(F.isnull("reason")), archive.folder).monthly_strips({"npp": PLANT_GROWTH})
+    merged = archive.with_area(cells).join(to_cells(growth, "npp"), ["yr", "month", "iy", "ix"], "left")
     return grid.with_coordinates(merged).select(
         month_start(), "iy", "ix", "lat", "lon", "area_m2", "dm", "carbon", "burned_fraction", "npp"
     )

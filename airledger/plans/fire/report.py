@@ -36,9 +36,9 @@ FIRE_INPUTS = ("source_files", "fire_rasters", "grid_template", "country_mask",
 
 def in_burning_sectors(countries: DataFrame) -> DataFrame:
     """The wide country table in Mt, with each fire type's reporting ``sector`` in its place. Nothing is added up."""
-    in_mt = scale(countries.withColumn("to_mt", unit_factor("unit", "Mt")), F.col("to_mt"), year_columns(countries))
+    in_mt = scale(countries, unit_factor("unit", "Mt"), year_columns(countries))
     labels = {"unit": rewrite_unit("unit", "Mt"), "sector": relabel("fire_type", BURNING_SECTORS)}
-    return in_mt.withColumns(labels).drop("to_mt", "fire_type")
+    return in_mt.withColumns(labels).drop("fire_type")
 
 
 def format_report(countries: DataFrame, release: str = FIRE_RELEASE) -> DataFrame:

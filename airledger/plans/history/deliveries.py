@@ -1,10 +1,10 @@
 """The history in the shapes that models take it: by region, for the world, and as starting values."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.errors import InputError
-from airledger.functions.labels import format_label, label_of_greatest
+from airledger.functions.labels import format_label, label_of_greatest, relabel
 from airledger.functions.numbers import or_zero
 from airledger.operators.aggregate import sum_by
 from airledger.operators.bounded import distinct_values
@@ -13,8 +13,9 @@ from airledger.plans.history.national import FIRE, INVENTORY, SERIES, YEARLY_UNI
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.tables import write_table
-from airledger.sources.wide_csv import write_csv, write_wide_csv
+from airledger.sources.wide_csv import read_wide_csv, write_csv, write_wide_csv
 from airledger.sources.workspace import checkpoint, run_folder
+from airledger.vocabulary import FIRE_RELEASE, INVENTORY_RELEASE, REPORT_MODEL, REPORT_SPECIES, VARIABLE_ROOT
 
 UNASSIGNED = "Unassigned"
 
@@ -90,7 +91,27 @@ def starting_values(history: DataFrame, span: int = 10) -> DataFrame:
     )
 
 
-def _by_origin(groups, *more) -> DataFrame:
+def harmonization_table(history: DataFrame, scenario: str) -> DataFrame:
+    """The wide history under the five labels of the IAMC format, with a total for each species above its sectors."""
+    species = format_label(VARIABLE_ROOT + "|{em}", em=relabel("em", REPORT_SPECIES))
+    variables = F.explode(F.array(species, format_label("{species}|{sector}", species=species)))
+    named = history.withColumnRenamed("country", "region").withColumn("variable", variables)
+    sums = sum_by(named, ["region", "variable", "unit"], year_columns(history))
+    return sums.select(F.lit(REPORT_MODEL).alias("model"), F.lit(scenario).alias("scenario"), "*")
+
+
+def with_early_fires(sources: Sources, span: int = 10) -> Sources:
+    """Fill the inventory's years before the first fire file with each fire series' mean over its first years."""
+    observed = sorted(year_columns(sources.fire_countries), key=int)
+    if not observed:
+        raise InputError("there is no year of fires to extend")
+    usual = sum(map(F.col, observed[:span])) / len(observed[:span])
+    earlier = [f"usual AS `{year}`" for year in year_columns(sources.inventory) if int(year) < int(observed[0])]
+    extended = sources.fire_countries.withColumn("usual", usual).selectExpr("*", *earlier).drop("usual")
+    return Sources(sources.inventory, extended)
+
+
+def _by_origin(groups: GroupedData, *more: Column) -> DataFrame:
     totals = (F.sum(F.when(F.col("origin") == name, F.col("amount"))).alias(f"{name}_mt") for name in (INVENTORY, FIRE))
     return groups.agg(*totals, *more)
 
@@ -117,3 +138,11 @@ def fire_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_year_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical values that future scenarios are aligned to, with the erratic fire sectors smoothed."""
     return starting_values(Sources.load(spark, data_dir).history())
+
+
+def export_harmonization_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sources as one published IAMC-format file that reaches back to the inventory's first year."""
+    history = with_early_fires(Sources.load(spark, data_dir)).history()
+    path = run_folder(spark, "harmonization-table")
+    write_wide_csv(harmonization_table(history, f"{INVENTORY_RELEASE}+{FIRE_RELEASE}"), path)
+    return to_long(read_wide_csv(spark, path))

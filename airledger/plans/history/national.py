@@ -12,8 +12,10 @@ from airledger.operators.aggregate import scale, sum_with_world
 from airledger.operators.reshape import to_long, year_columns
 from airledger.plans.fire.countries import load_fires_and_factors
 from airledger.plans.fire.report import in_burning_sectors
-from airledger.plans.inventory.prepare import load_national_inventory
+from airledger.plans.inventory.prepare import national_inventory
 from airledger.session import side_by_side
+from airledger.sources.release import Release
+from airledger.sources.sheets import load_sector_mapping
 from airledger.sources.tables import write_table
 from airledger.sources.wide_csv import write_wide_csv
 from airledger.sources.workspace import checkpoint, run_folder
@@ -39,11 +41,14 @@ class Sources:
     def load(cls, spark: SparkSession, data_dir: str) -> "Sources":
         """Both, computed from the tables of a data folder."""
 
+        def inventory() -> DataFrame:
+            return national_inventory(Release.load(spark, data_dir), load_sector_mapping(spark, data_dir))
+
         def fire_countries() -> DataFrame:
             fires, factors = load_fires_and_factors(spark, data_dir)
             return fires.emissions(factors)
 
-        return cls(*side_by_side(spark, lambda: load_national_inventory(spark, data_dir), fire_countries))
+        return cls(*side_by_side(spark, inventory, fire_countries))
 
     @property
     def common_years(self) -> list[str]:
@@ -60,8 +65,7 @@ class Sources:
         years = year_columns(self.fire_countries)
         labels = {"origin": F.lit(FIRE), "country": group_label("country", COUNTRY_GROUPS)}
         to_no2 = F.when(F.col("em") == "NOx", NO2_PER_NO).otherwise(1.0)
-        rows = in_burning_sectors(self.fire_countries).withColumns({**labels, "to_no2": to_no2})
-        return scale(rows, F.col("to_no2"), years).select(*SERIES, *years)
+        return scale(in_burning_sectors(self.fire_countries), to_no2, years).withColumns(labels).drop("unit")
 
     def stacked(self, years: Sequence[str]) -> DataFrame:
         """The national rows of both, in the given year columns."""

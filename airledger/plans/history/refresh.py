@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.numbers import total
+from airledger.functions.numbers import array_total, total
 from airledger.operators.reshape import year_columns
 from airledger.plans.fire.countries import COUNTRY_TABLE
 from airledger.plans.fire.factors import EmissionFactors
@@ -92,7 +92,7 @@ class Refresh:
 
 def _describe(name: str, wide: DataFrame) -> DataFrame:
     years = year_columns(wide)
-    size = F.aggregate(F.array_compact(F.array(*years).cast("array<double>")), F.lit(0.0), lambda sum_, x: sum_ + F.abs(x))
+    size = array_total(F.transform(F.array(*years).cast("array<double>"), lambda amount: F.abs(amount)))
     return wide.agg(
         F.lit(name).alias("output_name"),
         F.count("*").alias("n_series"),

@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.evaluation import computed_once
 from airledger.functions.labels import format_label, loose_code
 from airledger.functions.numbers import is_positive, known, median_of_sorted, or_zero, total, total_if
 from airledger.operators.bounded import lookup_table
@@ -102,7 +103,7 @@ def spikes(values: DataFrame, reach: int = 3, ratio: float = 10, min_neighbours:
     nearby = F.filter("points", lambda other: F.abs(other["yr"] - F.col("yr")).between(1, reach))
     compared = (
         erratic.select("*", F.inline("points"))
-        .withColumn("neighbours", F.sort_array(nearby["amount"]))
+        .select("*", computed_once(neighbours=F.sort_array(nearby["amount"])))
         .select(
             "series_id",
             "yr",

@@ -27,6 +27,9 @@ KEY = ("series_id", "yr")
 PRECEDENCE = ("issued_at", "fix_id")
 SET, DELETE = "set", "delete"
 
+# A stored feed is merged in this many batches.
+N_BATCHES = 2
+
 
 def has_known_op() -> Column:
     """Whether a fix is exactly a ``set`` or a ``delete``."""
@@ -102,7 +105,7 @@ def value_history(values: DataFrame, fixes: DataFrame) -> DataFrame:
         F.col("following").alias("valid_to"),
     )
     first_changes = counting_fixes(fixes).groupBy(*KEY).agg(F.min("issued_at").alias("valid_to"))
-    stored = _one_row_per_key(values.select(*KEY, known("amount").alias("amount"))).join(first_changes, list(KEY))
+    stored = values.select(*KEY, known("amount").alias("amount")).join(first_changes, list(KEY)).distinct()
     originals = stored.withColumns({"version_no": F.lit(0), "is_deleted": F.lit(False)})
     return corrected.unionByName(originals, allowMissingColumns=True)
 
@@ -114,17 +117,9 @@ def totals_by_month_end(values: DataFrame, fixes: DataFrame) -> DataFrame:
     the current one, rows are summed per span, and only these sums are repeated for their dates.
     """
     fixes = fixes.withColumn("since", F.add_months(F.trunc(F.col("received_at").cast("date"), "month"), 1))
-    row = [*INVENTORY_LABELS, "amount"]
-    monthly = latest_by(counting_fixes(fixes).select(*KEY, "since", *PRECEDENCE, *row), [*KEY, "since"], PRECEDENCE)
-    in_time = Window.partitionBy(*KEY).orderBy("since")
-    current = F.max(F.struct(*PRECEDENCE, *row)).over(in_time).alias("current")
-    corrected = monthly.select("yr", "since", F.lead("since").over(in_time).alias("until"), current)
-    corrected = reportable(corrected.select("*", "current.*")).select("em", "yr", "amount", "since", "until")
-
-    first_changes = counting_fixes(fixes).groupBy(*KEY).agg(F.min("since").alias("until"))
-    stored = _one_row_per_key(reportable(values).select(*KEY, "em", "amount")).join(first_changes, list(KEY), "left")
     spans = (
-        corrected.unionByName(stored, allowMissingColumns=True)
+        _corrected_spans(counting_fixes(fixes))
+        .unionByName(_stored_spans(values, counting_fixes(fixes)), allowMissingColumns=True)
         .groupBy("em", "yr", "since", "until")
         .agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount_kt"))
     )
@@ -137,20 +132,36 @@ def totals_by_month_end(values: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def _one_row_per_key(values: DataFrame) -> DataFrame:
-    return values.dropDuplicates(list(KEY))
+def _corrected_spans(fixes: DataFrame) -> DataFrame:
+    """The winning fix of a key after each month in which it got one. A window holds one row per month."""
+    row = [*INVENTORY_LABELS, "amount"]
+    monthly = latest_by(fixes.select(*KEY, "since", *PRECEDENCE, *row), [*KEY, "since"], PRECEDENCE)
+    in_time = Window.partitionBy(*KEY).orderBy("since")
+    current = F.max(F.struct(*PRECEDENCE, *row)).over(in_time).alias("current")
+    versions = monthly.select("yr", "since", F.lead("since").over(in_time).alias("until"), current)
+    return reportable(versions.select("*", "current.*")).select("em", "yr", "amount", "since", "until")
+
+
+def _stored_spans(values: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Each stored row once, ``until`` its first fix. Both sides are packed into one row per series for the join."""
+    first_fixes = fixes.groupBy(*KEY).agg(F.min("since").alias("until"))
+    fixed = first_fixes.groupBy("series_id").agg(F.collect_list(F.struct("yr", "until")).alias("fixed"))
+    series = reportable(values).groupBy("series_id").agg(F.collect_set(F.struct("em", "yr", "amount")).alias("rows"))
+    joined = series.join(fixed.withColumn("fixed", F.map_from_entries("fixed")), "series_id", "left")
+    rows = joined.select("fixed", F.inline("rows"))
+    return rows.select("em", "yr", "amount", F.try_element_at("fixed", "yr").alias("until"))
 
 
-def apply_inventory_fixes(spark: SparkSession, data_dir: str, n_batches: int = 2) -> DataFrame:
+def apply_inventory_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored inventory after the feed of corrections has been merged into it, batch by batch as received."""
     inventory = CorrectedInventory(spark, run_folder(spark, "corrected-inventory"))
     fixes = load(spark, data_dir, "inventory_fixes")
     _, batch = side_by_side(
         spark,
         lambda: inventory.create(load(spark, data_dir, "inventory_values")),
-        lambda: batch_number(fixes, epoch_seconds("received_at"), n_batches),
+        lambda: batch_number(fixes, epoch_seconds("received_at"), N_BATCHES),
     )
-    for number in range(1, n_batches + 1):
+    for number in range(1, N_BATCHES + 1):
         inventory.merge(fixes.where(batch == number))
     return inventory.read()
 

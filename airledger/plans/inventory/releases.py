@@ -1,30 +1,42 @@
 """A new release against the stored one: what it revises, and two ways of joining them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.evaluation import computed_once
+from airledger.functions.numbers import array_total
+from airledger.operators.aggregate import sum_by
 from airledger.operators.balancing import Balancing
-from airledger.plans.inventory.rules import reportable
+from airledger.operators.reshape import year_columns
+from airledger.plans.inventory.rules import SERIES, has_reportable_labels, wide_totals_kt
+from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.release import Release
 
-SERIES = ("em", "country", "sector")
 
+def pair_series(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Match two wide tables of series. ``points`` has ``(yr, old_kt, new_kt)`` for each year with either amount."""
+    years = sorted({*year_columns(old), *year_columns(new)}, key=int)
 
-def paired_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Both releases' sums per series and year, ``old_kt`` and ``new_kt``, each null where it has no rows.
+    def as_array(wide: DataFrame, name: str) -> DataFrame:
+        amounts = ", ".join(f"`{year}`" if year in wide.columns else "NULL" for year in years)
+        return wide.selectExpr(*SERIES, f"CAST(array({amounts}) AS array<double>) AS {name}")
 
-    One aggregation of the stacked rows does the work of two aggregations and an outer join.
-    """
-    old_rows = reportable(old).select(*SERIES, "yr", F.col("amount").alias("old_kt"))
-    new_rows = reportable(new).select(*SERIES, "yr", F.col("amount").alias("new_kt"))
-    stacked = old_rows.unionByName(new_rows, allowMissingColumns=True)
-    return stacked.groupBy(*SERIES, "yr").agg(F.sum("old_kt").alias("old_kt"), F.sum("new_kt").alias("new_kt"))
+    both = as_array(old, "old_kt").join(as_array(new, "new_kt"), list(SERIES), "full")
+    sides = (F.coalesce(name, F.array()).alias(name) for name in ("old_kt", "new_kt"))
+    points = F.arrays_zip(F.expr(f"array({', '.join(years)})").alias("yr"), *sides)
+    present = F.filter(points, lambda point: F.coalesce(point["old_kt"], point["new_kt"]).isNotNull())
+    return both.select(*SERIES, computed_once(points=present))
 
 
-def load_paired_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``paired_totals`` of a data folder's stored values and its current release."""
-    return paired_totals(load(spark, data_dir, "inventory_values"), Release.load(spark, data_dir).long())
+def load_paired_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pair_series`` of the reportable sums of a data folder's stored values and of its current release."""
+    old, lines = side_by_side(
+        spark,
+        lambda: wide_totals_kt(load(spark, data_dir, "inventory_values")),
+        lambda: Release.load(spark, data_dir).wide().where(has_reportable_labels()),
+    )
+    return pair_series(old, sum_by(lines, SERIES, year_columns(lines), empty_is_zero=False))
 
 
 def revisions(paired: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -35,28 +47,29 @@ def revisions(paired: DataFrame, tolerance: float = 0.001) -> DataFrame:
         .when(new.isNull(), "removed")
         .when(F.abs(new - old) > tolerance * F.greatest(F.abs(old), F.abs(new)), "revised")
     )
-    return paired.select(*SERIES, "yr", status.alias("status"), old, new).where(F.isnotnull("status"))
+    return _by_year(paired).select(*SERIES, "yr", status.alias("status"), old, new).where(F.isnotnull("status"))
 
 
 def splice(paired: DataFrame) -> DataFrame:
     """The old totals, extended by the new ones scaled to have the same sum over the years that both have."""
-    old, new = F.col("old_kt"), F.col("new_kt")
-    series = Window.partitionBy(*SERIES)
-    old_overlap = F.sum(F.when(new.isNotNull(), old)).over(series)
-    new_overlap = F.sum(F.when(old.isNotNull(), new)).over(series)
-    ratio = F.when((old_overlap > 0) & (new_overlap > 0), old_overlap / new_overlap).otherwise(1.0)
-    return paired.withColumn("ratio", ratio).select(
+
+    def in_both(point: Column) -> Column:
+        return point["old_kt"].isNotNull() & point["new_kt"].isNotNull()
+
+    old_total, new_total = (array_total(F.filter("points", in_both)[name]) for name in ("old_kt", "new_kt"))
+    ratio = F.when((old_total > 0) & (new_total > 0), old_total / new_total).otherwise(1.0)
+    return _by_year(paired.withColumn("ratio", ratio)).select(
         *SERIES,
         "yr",
-        F.coalesce(old, new * F.col("ratio")).alias("amount_kt"),
-        F.when(old.isNull(), "spliced").otherwise("stored").alias("origin"),
+        F.coalesce("old_kt", F.col("new_kt") * F.col("ratio")).alias("amount_kt"),
+        F.when(F.isnull("old_kt"), "spliced").otherwise("stored").alias("origin"),
         "ratio",
     )
 
 
 def balance(paired: DataFrame, passes: int = 20) -> DataFrame:
     """Fit the old country-by-sector tables to the new country and sector totals, over cells positive in both."""
-    cells = paired.where((F.col("old_kt") > 0) & (F.col("new_kt") > 0))
+    cells = _by_year(paired).where((F.col("old_kt") > 0) & (F.col("new_kt") > 0))
     fitted = Balancing(["em", "yr"], "country", "sector", passes).apply(
         cells.withColumnsRenamed({"old_kt": "start", "new_kt": "goal"})
     )
@@ -65,16 +78,20 @@ def balance(paired: DataFrame, passes: int = 20) -> DataFrame:
     )
 
 
+def _by_year(paired: DataFrame) -> DataFrame:
+    return paired.select("*", F.inline("points")).drop("points")
+
+
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the current release adds, removes and revises against the stored one."""
-    return revisions(load_paired_totals(spark, data_dir))
+    return revisions(load_paired_series(spark, data_dir))
 
 
 def splice_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored series, extended backwards, forwards and across gaps with the current release."""
-    return splice(load_paired_totals(spark, data_dir))
+    return splice(load_paired_series(spark, data_dir))
 
 
 def balance_to_release_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables rescaled to meet the current release's country totals and sector totals together."""
-    return balance(load_paired_totals(spark, data_dir))
+    return balance(load_paired_series(spark, data_dir))

@@ -4,25 +4,28 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import is_known
+from airledger.operators.bounded import distinct_values
 from airledger.operators.labels import mapping_targets
+from airledger.operators.reshape import to_wide
 from airledger.vocabulary import INVENTORY_LABELS, WORLD
 
 REPORTING_PREFIX = "kt"
+SERIES = ("em", "country", "sector")
+
+
+def has_reportable_labels() -> Column:
+    """Whether a row has all its labels, is of a real country and is in kt. Labels are taken as they are."""
+    is_in_kt = F.col("units").startswith(REPORTING_PREFIX)
+    return F.isnotnull("em") & F.isnotnull("sector") & (F.col("country") != WORLD) & is_in_kt
 
 
 def reportable(rows: DataFrame) -> DataFrame:
-    """The rows of a real country with all their labels and a known amount in kt. Labels are taken as they are."""
-    return rows.where(
-        F.isnotnull("em")
-        & F.isnotnull("sector")
-        & (F.col("country") != WORLD)
-        & F.col("units").startswith(REPORTING_PREFIX)
-        & is_known("amount")
-    )
+    """The rows with reportable labels and a known amount."""
+    return rows.where(has_reportable_labels() & is_known("amount"))
 
 
 def totals_kt(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -30,6 +33,11 @@ def totals_kt(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     return reportable(rows).groupBy(*labels).agg(F.sum("amount").alias("amount_kt"))
 
 
+def wide_totals_kt(rows: DataFrame) -> DataFrame:
+    """The reportable rows summed by species, country and sector into a column per year, null without rows."""
+    return to_wide(reportable(rows), SERIES, distinct_values(rows, "yr"))
+
+
 def judge_labels(lines: DataFrame) -> DataFrame:
     """Give a ``reason`` also to the well-formed lines that their labels rule out."""
     fault = (

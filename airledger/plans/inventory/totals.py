@@ -2,18 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.labels import format_label, relabel
 from airledger.functions.numbers import or_zero
 from airledger.functions.units import mass_factor
-from airledger.operators.aggregate import sum_by, sum_with_world
+from airledger.operators.aggregate import scale, sum_by, sum_with_world
 from airledger.operators.grid import Grid
 from airledger.operators.hierarchy import ancestors
 from airledger.operators.labels import map_labels
+from airledger.operators.reshape import to_long, year_columns
 from airledger.operators.zones import align_mask, with_country_share
-from airledger.plans.inventory.rules import reportable, totals_kt
+from airledger.plans.inventory.rules import reportable, totals_kt, wide_totals_kt
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.sheets import load_sector_mapping
@@ -30,14 +31,10 @@ _VARIABLE_LEVELS = ("|{em}", "|{em}|{report_sector}", "|{em}|{report_sector}|{se
 def variable_tree(values: DataFrame, mapping: DataFrame) -> DataFrame:
     """Megatonnes under the variable of each species, reporting sector and detailed sector, by country and World."""
     em = relabel("em", REPORT_SPECIES)
-    variables = F.explode(F.array(*(format_label(level, em=em) for level in _VARIABLE_LEVELS)))
-    rows = map_labels(reportable(values), mapping).select("country", variables.alias("variable"), "yr", "amount")
-    return sum_with_world(rows, ["country", "variable", "yr"]).select(
-        "country",
-        format_label(VARIABLE_ROOT + "{variable}").alias("variable"),
-        "yr",
-        (F.col("amount") * mass_factor("kt", "Mt")).alias("amount_mt"),
-    )
+    variables = F.explode(F.array(*(format_label(VARIABLE_ROOT + level, em=em) for level in _VARIABLE_LEVELS)))
+    series = map_labels(wide_totals_kt(values), mapping).withColumn("variable", variables)
+    sums = sum_with_world(series, ["country", "variable"], year_columns(series), empty_is_zero=False)
+    return scale(to_long(sums, "amount_mt").where(F.isnotnull("amount_mt")), mass_factor("kt", "Mt"), ["amount_mt"])
 
 
 def co2_equivalents(values: DataFrame, weights: Mapping[str, float] = WARMING_WEIGHTS) -> DataFrame:
@@ -62,18 +59,25 @@ def region_totals(values: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def spread_over_grid(values: DataFrame, mask: DataFrame, grid: Grid, report_path: str) -> DataFrame:
-    """Divide each country's totals among its cells by area, and publish those of countries without cells."""
+    """Divide each country's totals among its cells by area, and publish those of countries without cells.
+
+    The result is far larger than either input, but only cells on a border have anything to add up. All others go
+    straight from the join to the output without a shuffle.
+    """
+    claims = with_country_share(align_mask(mask, grid)).withColumnRenamed("iso", "country")
     totals, zones = side_by_side(
         grid.spark,
         lambda: stage(totals_kt(values, ["em", "country", "yr"])),
-        lambda: stage(with_country_share(align_mask(mask, grid)).withColumnRenamed("iso", "country")),
+        lambda: stage(claims.withColumn("is_shared", F.count("*").over(Window.partitionBy(grid.y, grid.x)) > 1)),
     )
     write_table(totals.join(zones.select("country").distinct(), "country", "left_anti"), report_path)
-    # The mask is shuffled to its cells while it is still one row per claim, before each row fans out by species and year.
-    parts = zones.repartition(grid.spark.sparkContext.defaultParallelism, grid.y, grid.x).join(totals, "country")
-    received = parts.withColumn("amount_kt", F.col("amount_kt") * F.col("country_share"))
-    cells = sum_by(received, ["em", "yr", grid.y, grid.x], ["amount_kt"], n_countries=F.count("*"))
-    return grid.with_coordinates(cells).select("em", "yr", "lat", "lon", "amount_kt", "n_countries")
+
+    key = ["em", "yr", grid.y, grid.x]
+    parts = zones.join(totals, "country").withColumn("amount_kt", F.col("amount_kt") * F.col("country_share"))
+    inland = parts.where(~F.col("is_shared")).select(*key, "amount_kt", F.lit(1).cast("long").alias("n_countries"))
+    borders = sum_by(parts.where("is_shared"), key, ["amount_kt"], n_countries=F.count("*"))
+    cells = grid.with_coordinates(inland.unionByName(borders))
+    return cells.select("em", "yr", "lat", "lon", "amount_kt", "n_countries")
 
 
 def variable_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:

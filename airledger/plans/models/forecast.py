@@ -10,7 +10,8 @@ import sys
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.numbers import is_positive, or_zero
+from airledger.functions.evaluation import computed_once
+from airledger.functions.numbers import array_total, is_positive, or_zero
 from airledger.operators.reshape import for_each
 from airledger.operators.series import series_points
 from airledger.plans.models.linear import LinearModel
@@ -47,20 +48,23 @@ def forecast_series(values: DataFrame, last_year: int = LAST_TRAINING_YEAR, hori
 def _outlook(series: DataFrame, last_year: int, horizon: int) -> DataFrame:
     """One row per series and coming year: its last sound point ``start`` and its growth rates up to ``last_year``."""
     history = F.col("history")
-    known = series.withColumn("history", F.filter("points", lambda point: point["yr"] <= last_year))
+    known = series.select("*", computed_once(history=F.filter("points", lambda point: point["yr"] <= last_year)))
     latest = F.slice(history, -MIN_HISTORY, MIN_HISTORY)
     n_steps = F.array_size(history) - 1
     steps = F.zip_with(F.slice(history, 1, n_steps), F.slice(history, 2, n_steps), _yearly_growth)
-    summarised = known.where(F.array_size(history) >= MIN_HISTORY).withColumns(
-        {"usual": F.sort_array(latest["amount"])[MIN_HISTORY // 2], "rates": F.reverse(F.array_compact(steps))}
+    usual = F.sort_array(latest["amount"])[MIN_HISTORY // 2]
+    summarised = known.where(F.array_size(history) >= MIN_HISTORY).select(
+        "*", computed_once(usual=usual, rates=F.reverse(F.array_compact(steps)))
     )
     sound = F.filter(latest, lambda point: F.abs(F.log(point["amount"]) - F.log("usual")) < MAX_LOG_CHANGE)
     described = summarised.select(
         "series_id",
-        F.map_from_entries("points").alias("reported"),
-        F.element_at(history, -1)["amount"].alias("last_known"),
-        F.element_at(sound, -1).alias("start"),
-        *(_mean(F.slice("rates", 1, span)).alias(name) for name, span in GROWTH_SPANS.items()),
+        computed_once(
+            reported=F.map_from_entries(F.filter("points", lambda point: point["yr"] > last_year)),
+            last_known=F.element_at(history, -1)["amount"],
+            start=F.element_at(sound, -1),
+            **{name: _mean(F.slice("rates", 1, span)) for name, span in GROWTH_SPANS.items()},
+        ),
     )
     years = for_each(described, "yr", range(last_year + 1, last_year + horizon + 1), "int")
     return years.withColumn("observed", F.try_element_at("reported", "yr"))
@@ -72,7 +76,7 @@ def _yearly_growth(earlier: Column, later: Column) -> Column:
 
 
 def _mean(rates: Column) -> Column:
-    return or_zero(F.try_divide(F.aggregate(rates, F.lit(0.0), lambda so_far, rate: so_far + rate), F.array_size(rates)))
+    return or_zero(F.try_divide(array_total(rates), F.array_size(rates)))
 
 
 def forecast_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

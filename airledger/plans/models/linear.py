@@ -1,19 +1,18 @@
 """Ridge regression that is fitted in one pass and scored as a plain column expression."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.operators.bounded import collect_bounded, lookup_table
+from airledger.operators.bounded import MAX_DISTINCT, collect_bounded, lookup_table
+from airledger.session import ship_with_tasks
 from airledger.sources.tables import read_table, write_table
 
-# The most features that MLlib solves by the normal equations.
-MAX_FEATURES = 4096
+ship_with_tasks(__name__)
 
 # Digits beyond these depend on the order in which the tasks' sums were added.
 _STABLE_DECIMALS = 6
@@ -27,21 +26,24 @@ class LinearModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Mapping[str, Column], label: Column, ridge: float) -> "LinearModel":
-        """Minimise the squared errors plus ``ridge`` times the squared coefficients.
+        """Minimise the squared errors plus ``ridge`` times the squared coefficients, which are 0 without rows.
 
-        The penalty enters as one extra row per feature, so there is a solution even with few rows or none.
+        Each task reduces its rows to the sums of products of the features and the label. These are added up, and
+        all that is solved locally is one equation per feature.
         """
-        penalty = {"x": (np.eye(len(features)) * ridge**0.5).tolist(), "label": np.zeros(len(features))}
-        examples = rows.select(F.array(*features.values()).cast("array<double>").alias("x"), label.alias("label"))
-        training = examples.unionByName(lookup_table(rows.sparkSession, penalty, hint=False))
-        regression = LinearRegression(solver="normal", fitIntercept=False, standardization=False)
-        fitted = regression.fit(training.select(array_to_vector("x").alias("features"), "label"))
-        return cls(dict(zip(features, np.around(fitted.coefficients.toArray(), _STABLE_DECIMALS).tolist(), strict=True)))
+        width = len(features) + 1
+        examples = rows.select(*(x.cast("double").alias(f"x{i}") for i, x in enumerate([*features.values(), label])))
+        sums = examples.mapInArrow(_sums_of_products, "entry long, part double").groupBy("entry").sum("part")
+        entries, totals = collect_bounded(sums, width**2, "sums of products").columns
+        products = np.zeros((width, width))
+        products.flat[entries.to_numpy()] = totals.to_numpy()
+        solution = np.linalg.solve(products[:-1, :-1] + ridge * np.eye(len(features)), products[:-1, -1])
+        return cls(dict(zip(features, np.around(solution, _STABLE_DECIMALS).tolist(), strict=True)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Read a saved model."""
-        table = collect_bounded(read_table(spark, path), MAX_FEATURES, "coefficients")
+        table = collect_bounded(read_table(spark, path), MAX_DISTINCT, "coefficients")
         return cls({row["feature"]: row["coefficient"] for row in table.to_pylist()})
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -52,3 +54,10 @@ class LinearModel:
     def predict(self, features: Mapping[str, Column]) -> Column:
         """The weighted sum of the features."""
         return sum(feature * self.coefficients[name] for name, feature in features.items())
+
+
+def _sums_of_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        examples = np.array([column.to_numpy() for column in batch.columns])
+        products = (examples @ examples.T).ravel()
+        yield pa.record_batch({"entry": np.arange(len(products)), "part": products})

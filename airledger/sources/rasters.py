@@ -16,7 +16,7 @@ from airledger.functions.numbers import is_positive
 from airledger.functions.periods import MONTHS, year_from_filename
 from airledger.operators.bounded import MAX_DISTINCT, collect_bounded
 from airledger.operators.grid import MAX_AXIS_POINTS, Axis, Grid
-from airledger.operators.strips import merge_layers, split_by_shares, to_cells
+from airledger.operators.strips import merge_layers, split_among, to_cells
 from airledger.sources.inputs import load
 from airledger.vocabulary import FIRE_TYPES
 
@@ -33,9 +33,6 @@ BURNED_FRACTION = "burned_area/{month}/burned_fraction"
 PLANT_GROWTH = "biosphere/{month}/NPP"
 DRY_MATTER_SHARES = {fire_type: f"emissions/{{month}}/partitioning/DM_{fire_type}" for fire_type in FIRE_TYPES}
 
-# Any emissions variable, or one fire type's share of it.
-_EMISSIONS_DATASET = r"\Aemissions/(?:0[1-9]|1[0-2])/(?:([^/]+)|partitioning/([^/]+)_([^/_]+))\z"
-
 
 def in_folder(folder: str) -> Column:
     """Whether ``file_path`` is a raster file directly in the folder."""
@@ -106,13 +103,12 @@ class RasterArchive:
 
     def monthly_strips(self, layers: Mapping[str, str]) -> DataFrame:
         """The strips of some monthly datasets, with ``yr``, ``month`` and, in ``layer``, the name given to each."""
-        layer_of = {name.format(month=f"{month:02}"): layer for layer, name in layers.items() for month in MONTHS}
         layer_by_ending = {name.rpartition("/")[2]: layer for layer, name in layers.items()}
         layer = look_up(F.substring_index("dataset", "/", -1), layer_by_ending)
-        return _dated(self.strips.where(F.col("dataset").isin(list(layer_of))), layer.alias("layer"))
+        return self._dated(self._all_months(*layers.values()), layer.alias("layer"))
 
     def monthly_cells(self, layers: Mapping[str, str]) -> DataFrame:
-        """One row per stored cell and month, with a column for each of some monthly datasets."""
+        """One row per cell and month, with a column for each of some monthly datasets. Zeros may be left out."""
         strips = self.monthly_strips(layers)
         return merge_layers(strips, list(layers)) if len(layers) > 1 else to_cells(strips.drop("layer"), *layers)
 
@@ -132,27 +128,35 @@ class RasterArchive:
 
     def dry_matter_strips(self) -> DataFrame:
         """The strips of dry matter, with a null ``fire_type``, and of each fire type's share of it."""
-        strips = self.monthly_strips({"dm": DRY_MATTER, **DRY_MATTER_SHARES})
-        return strips.withColumn("fire_type", F.nullif("layer", F.lit("dm"))).drop("layer")
+        fire_type = F.when(~F.col("dataset").endswith("/DM"), F.substring_index("dataset", "_", -1))
+        return self._dated(self._all_months(DRY_MATTER, *DRY_MATTER_SHARES.values()), fire_type.alias("fire_type"))
 
     def dry_matter_by_type(self) -> DataFrame:
         """Dry matter split by its shares: ``yr, month, fire_type, iy, ix, amount``, missing or not zero."""
-        return split_by_shares(self.dry_matter_strips())
+        return split_among(self.dry_matter_strips(), FIRE_TYPES)
 
     def variable_strips(self) -> DataFrame:
         """Like ``dry_matter_strips`` for whichever emissions variables the files have, named in ``var_name``."""
-        variable, shared, fire_type = (F.regexp_extract("dataset", _EMISSIONS_DATASET, group) for group in (1, 2, 3))
-        strips = self.strips.where(F.col("dataset").startswith("emissions/") & F.col("dataset").rlike(_EMISSIONS_DATASET))
-        return _dated(
-            strips, F.concat(variable, shared).alias("var_name"), F.nullif(fire_type, F.lit("")).alias("fire_type")
-        )
+        in_month = F.substr("dataset", F.lit(len("emissions/MM/") + 1))
+        name = F.substring_index("dataset", "/", -1)
+        is_share = in_month.startswith("partitioning/")
+        is_used = (in_month == name) | (in_month == F.concat(F.lit("partitioning/"), name))
+        fire_type = F.substring_index("dataset", "_", -1)
+        variable = F.when(is_share, F.left(name, F.length(name) - F.length(fire_type) - 1)).otherwise(name)
+        strips = self.strips.where(F.col("dataset").startswith("emissions/") & is_used)
+        return self._dated(strips, variable.alias("var_name"), F.when(is_share, fire_type).alias("fire_type"))
+
+    def _all_months(self, *datasets: str) -> DataFrame:
+        names = [dataset.format(month=f"{month:02}") for dataset in datasets for month in MONTHS]
+        return self.strips.where(F.col("dataset").isin(names))
+
+    def _dated(self, strips: DataFrame, *labels: Column) -> DataFrame:
+        """This runs for every strip, so it cuts the names by position: patterns would double the cost of the scan."""
+        year = F.substring("file_path", F.locate("_", "file_path", len(self.folder) + 1) + 1, 4).try_cast("int")
+        month = F.substring("dataset", F.locate("/", "dataset") + 1, 2).try_cast("int")
+        return strips.select(year.alias("yr"), month.alias("month"), *labels, "iy", "ix0", "vals")
 
     def _static(self, *datasets: str) -> DataFrame:
         first_file = min(self.files.values(), default="")
         wanted = (F.col("file_path") == first_file) & F.col("dataset").isin(*datasets)
         return self.all_strips.where(wanted).select("dataset", "iy", "ix0", "vals")
-
-
-def _dated(strips: DataFrame, *labels: Column) -> DataFrame:
-    month = F.substring(F.substring_index("dataset", "/", 2), -2, 2).try_cast("int")
-    return strips.select(year_from_filename("file_path").alias("yr"), month.alias("month"), *labels, "iy", "ix0", "vals")

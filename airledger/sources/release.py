@@ -1,12 +1,12 @@
 """An inventory release: one wide CSV file per species, each with four labels in its own order and its own years.
 
-All files are read in a single scan. Every line is joined to a description of its file's header and parsed by it,
+All files are read in a single stage. Every line is joined to a description of its file's header and parsed by it,
 so a file is split over as many tasks as its size calls for.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airledger.errors import InputError
 from airledger.functions.csv_fields import field_number, has_only_numbers, split_fields, unquote
+from airledger.functions.evaluation import computed_once
 from airledger.functions.periods import year_from_header
 from airledger.operators.bounded import collect_bounded, lookup_table
 from airledger.session import side_by_side
@@ -61,27 +62,26 @@ def describe_headers(headers: DataFrame) -> DataFrame:
     return described.withColumn("is_sound", (is_sound & (n_years > 0)).eqNullSafe(True))
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, on: str = "file_path") -> DataFrame:
+def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Parse each ``line_text`` by its described header. Works on streams too.
 
     Adds the header's columns, the four labels (null if empty), ``amounts`` in the order of the header's years, and
     ``reason``, which says why the line is malformed and is null if it isn't.
     """
-    # As a generator's output the fields are split once; Spark would copy a plain expression into every filter.
-    split = lines.withColumn("fields", F.explode(F.array(split_fields("line_text"))))
     reason = (
         F.when(F.isnull("label_names"), "no_header")
         .when(F.col("line_text") == "", "blank")
         .when(F.array_size("fields") != F.array_size("label_names") + F.array_size("years"), "field_count")
         .when(~has_only_numbers("line_text", N_LABELS), "bad_number")
     )
-    labels = (
-        F.nullif(unquote(F.get("fields", F.array_position("label_names", name).cast("int") - 1)), F.lit("")).alias(name)
+    labels = {
+        name: F.nullif(unquote(F.get("fields", F.array_position("label_names", name).cast("int") - 1)), F.lit(""))
         for name in INVENTORY_LABELS
-    )
+    }
     return (
-        split.join(headers, on, "left")
-        .select("*", F.inline(F.array(F.struct(*labels, reason.alias("reason")))))
+        lines.select("*", computed_once(fields=split_fields("line_text")))
+        .join(headers, "file_path", "left")
+        .select("*", computed_once(**labels, reason=reason))
         .withColumn("amounts", F.transform(_after_labels(F.col("fields")), field_number))
         .drop("fields", "label_names", "header_line", "is_sound")
     )
@@ -92,6 +92,7 @@ class Release:
     """The parsed lines of a release, well-formed or not, and every year that one of its headers has.
 
     Besides the columns of ``parse_lines``, the lines have ``file_path`` and the ``species`` that their file is for.
+    A line that equals its header has the path of its part file in ``header_of``.
     """
 
     lines: DataFrame
@@ -100,21 +101,17 @@ class Release:
     @classmethod
     def from_files(cls, spark: SparkSession, where: ReleaseFiles) -> "Release":
         """Read CSV files, each a single file or a folder of parts that all start with the header."""
-        present = {em: path for em, path in where.paths.items() if files.exists(spark, path)}
-        headers, years = _checked_headers(spark, where, {path: files.first_line(spark, path) for path in present.values()})
-        text = spark.read.text(list(present.values()))
-        part = F.col("_metadata.file_path")
-        path = F.concat(F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B"))), F.lit("/"))
-        names = {em: file.rpartition("/")[2] for em, file in present.items()}
-        species = F.coalesce(*(F.when(path.contains(f"/{name}/"), em) for em, name in names.items()))
-        lines = text.select(species.alias("species"), part.alias("part"), F.col("value").alias("line_text"))
-        return cls(parse_lines(_without_leading_headers(lines, headers), headers, "species"), years)
+        header_lines = {path: files.first_line(spark, path) for path in where.paths.values() if files.exists(spark, path)}
+        headers, years = _checked_headers(spark, where, header_lines)
+        lines = reduce(DataFrame.union, (_read_lines(spark, path, header) for path, header in header_lines.items()))
+        return cls(parse_lines(lines, headers), years)
 
     @classmethod
     def from_tables(cls, source_files: DataFrame, lines: DataFrame, where: ReleaseFiles) -> "Release":
         """Read files that are stored as a listing with their headers and a table of their lines."""
         headers, years = _checked_headers(lines.sparkSession, where, _stored_headers(source_files, where))
-        return cls(parse_lines(lines.where(F.col("file_path").isin(*where.paths.values())), headers), years)
+        wanted = lines.where(F.col("file_path").isin(*where.paths.values()))
+        return cls(parse_lines(wanted.withColumn("header_of", F.lit(None).cast("string")), headers), years)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, release: str = INVENTORY_RELEASE) -> "Release":
@@ -124,19 +121,25 @@ class Release:
 
     def long(self) -> DataFrame:
         """One row per line without a ``reason`` and year of its own file."""
-        kept = self.lines.where(F.isnull("reason")).select("*", F.posexplode("amounts").alias("position", "amount"))
+        # No line is without amounts; the outer form only spares Spark from parsing them again to find that out.
+        values = F.posexplode_outer("amounts").alias("position", "amount")
+        kept = self.lines.where(F.isnull("reason")).select("*", values)
         return kept.select("species", "file_path", *INVENTORY_LABELS, F.get("years", "position").alias("yr"), "amount")
 
     def wide(self) -> DataFrame:
         """One row per line without a ``reason``, with a column for every year of the release."""
-        positions = F.col("positions")
-        aligned = F.transform(positions, lambda position: F.get("amounts", position)).alias("aligned")
-        kept = self.lines.where(F.isnull("reason")).select(*INVENTORY_LABELS, aligned)
-        return kept.selectExpr(*INVENTORY_LABELS, *(f"aligned[{i}] AS `{year}`" for i, year in enumerate(self.years)))
+        amounts = (f"get(amounts, get(positions, {column})) AS `{year}`" for column, year in enumerate(self.years))
+        return self.lines.where(F.isnull("reason")).selectExpr(*INVENTORY_LABELS, *amounts)
 
     def rejected(self) -> DataFrame:
-        """The lines with a ``reason``."""
-        return self.lines.where(F.isnotnull("reason")).select("file_path", "reason", "line_text")
+        """The texts that have a ``reason``, with the number of lines that hold each.
+
+        A split scan has no line numbers to tell a part's header from a stray copy of it, so one copy is let off.
+        """
+        columns = ["file_path", "reason", "line_text"]
+        counts = self.lines.where(F.isnotnull("reason")).groupBy(*columns, "header_of").count()
+        n_lines = (F.col("count") - F.isnotnull("header_of").cast("int")).alias("n_lines")
+        return counts.select(*columns, n_lines).where(F.col("n_lines") > 0)
 
 
 def export_release(source_files: DataFrame, lines: DataFrame, stored: ReleaseFiles, folder: str) -> ReleaseFiles:
@@ -193,10 +196,6 @@ def _checked_headers(
     return lookup_table(spark, headers.append_column("positions", pa.array(positions, pa.list_(pa.int32())))), years
 
 
-def _without_leading_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Drop one copy of the header from each part. A split scan has no line numbers, so the copies are counted."""
-    keys = ["species", "line_text"]
-    header_lines = headers.select("species", F.col("header_line").alias("line_text"))
-    copies = lines.join(header_lines, keys, "left_semi").groupBy(*keys, "part").count()
-    repeats = F.explode(F.array_repeat("line_text", F.col("count").cast("int") - 1)).alias("line_text")
-    return lines.join(header_lines, keys, "left_anti").select(*keys).unionByName(copies.select("species", repeats))
+def _read_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
+    header_of = F.when(F.col("value") == header, F.col("_metadata.file_path"))
+    return spark.read.text(path).select(F.lit(path), "value", header_of).toDF("file_path", "line_text", "header_of")

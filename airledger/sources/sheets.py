@@ -1,6 +1,6 @@
 """Hand-kept lookup sheets, exported from a spreadsheet as CSV or Parquet."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger.operators.labels import build_mapping, require_columns
 from airledger.sources.inputs import load
 
-_SPECIES_COLUMNS = ("species_name", "nmvoc_flag", "carbon_weight", "molecular_weight")
+SPECIES_COLUMNS = ("species_name", "nmvoc_flag", "carbon_weight", "molecular_weight")
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -30,11 +30,10 @@ def load_sector_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_mapping(load(spark, data_dir, "sector_map"))
 
 
-def read_species_sheet(spark: SparkSession, path: str, headings: Mapping[str, str] | None = None) -> DataFrame:
+def read_species_sheet(spark: SparkSession, path: str, headings: Sequence[str] = SPECIES_COLUMNS) -> DataFrame:
     """A sheet of compounds in the shape of the ``species_sheet`` table; fails if it lacks a column.
 
-    ``headings`` gives the sheet's own heading for columns that it names differently.
+    ``headings`` are the sheet's own names for the four columns.
     """
-    wanted = [(headings or {}).get(name, name) for name in _SPECIES_COLUMNS]
-    sheet = require_columns(read_sheet(spark, path), wanted, "the species sheet").toDF(*_SPECIES_COLUMNS)
+    sheet = require_columns(read_sheet(spark, path), headings, "the species sheet").toDF(*SPECIES_COLUMNS)
     return sheet.withColumns({name: F.col(name).try_cast("double") for name in ("carbon_weight", "molecular_weight")})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.numbers import or_zero
-from airledger.functions.periods import month_start, year_from_filename
+from airledger.functions.periods import month_start
 from airledger.functions.units import mass_factor
 from airledger.plans.fire.countries import CountryFires, load_fires_and_factors
 from airledger.plans.fire.factors import EmissionFactors
@@ -51,10 +51,10 @@ def start_alerts(feed: Feed, records: DataFrame) -> StreamingQuery:
 
 
 def stream_fire_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fire emissions by country after all yearly files have arrived as a stream."""
+    """Fire emissions by country after all yearly files have arrived as a stream, in no particular order."""
     static = load_fires_and_factors(spark, data_dir)
-    year = year_from_filename("file_path")
-    feed = replay(spark, data_dir, "fire_rasters", year, lambda feed: start_country_totals(feed, *static))
+    arrival = F.crc32("file_path")
+    feed = replay(spark, data_dir, "fire_rasters", arrival, lambda feed: start_country_totals(feed, *static))
     return read_table(spark, feed.path("totals"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.functions.numbers import or_zero
+from airledger.functions.numbers import array_total, or_zero
 from airledger.functions.periods import epoch_seconds
 from airledger.functions.units import mass_factor
 from airledger.operators.labels import map_labels
@@ -31,9 +31,9 @@ def start_line_intake(feed: Feed, source_files: DataFrame) -> StreamingQuery:
         rejected = lines.where(F.isnotnull("reason")).select("line_id", "file_path", "reason", "line_text")
         lines.persist()
         try:
+            append_batch(accepted, feed.path("accepted"), batch_id)
             side_by_side(
                 lines.sparkSession,
-                lambda: append_batch(accepted, feed.path("accepted"), batch_id),
                 lambda: append_batch(rejected, feed.path("quarantine"), batch_id),
                 lambda: append_batch(_tally(lines), feed.path("tallies"), batch_id),
             )
@@ -69,7 +69,7 @@ def _tally(lines: DataFrame) -> DataFrame:
         (~is_accepted).cast("int").alias("n_rejected"),
         F.array_size("values").alias("n_values"),
         (F.array_size("amounts") - F.array_size("values")).alias("n_missing"),
-        F.aggregate("values", F.lit(0.0), lambda so_far, value: so_far + value).alias("total_kt"),
+        array_total("values").alias("total_kt"),
     )
     return _add_up(counts)
 
