@@ -23,6 +23,8 @@ def sum_by(
 
     Missing values are skipped. The sum of none is 0, or null if not ``empty_is_zero``.
     """
+    if not values and not extra:
+        return rows.select(*labels).distinct()
     empty = "0" if empty_is_zero else "NULL"
     sums = (F.expr(f"coalesce(sum(nanvl(`{name}`, NULL)), {empty}) AS `{name}`") for name in values)
     return rows.groupBy(*labels).agg(*sums, *(aggregate.alias(name) for name, aggregate in extra.items()))

@@ -15,7 +15,7 @@ def ancestors(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     runs on the inner nodes and doubles the depth covered with each pass.
     """
     links = checkpoint(links.select(*within, "child", "parent").dropna().distinct())
-    parents = links.select(*within, F.col("parent").alias("child"))
+    parents = links.select(*within, F.col("parent").alias("child")).distinct()
     paths = links.join(parents, [*within, "child"], "left_semi").withColumn("length", F.lit(1))
     depth = 1
     while True:

@@ -57,7 +57,7 @@ def unclaimed_mass(fires: CountryFires) -> DataFrame:
         .withColumn("gap", 1 - or_zero("weight"))
         .where((F.col("gap") > GAP_TOLERANCE) & F.isnotnull("iso"))
     )
-    burned = sum_by(regridded_dry_matter(fires.archive, fires.bilinear), ["yr", *cell]).where(F.col("amount") > 0)
+    burned = sum_by(regridded_dry_matter(fires.archive, fires.bilinear).where(F.col("amount") > 0), ["yr", *cell])
     mass = F.col("amount") * F.col("area_m2") * F.col("gap")
     return (
         burned.join(grid.with_area(gaps), cell)

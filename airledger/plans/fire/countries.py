@@ -17,7 +17,6 @@ from airledger.plans.fire.gridding import both_grids, regridded_dry_matter
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.rasters import RAW_FOLDER, RasterArchive
-from airledger.sources.tables import write_table
 from airledger.sources.wide_csv import read_wide_csv, write_wide_csv
 from airledger.sources.workspace import run_folder
 from airledger.vocabulary import FIRE_TYPES, VOC_AS_MASS
@@ -94,9 +93,8 @@ def write_country_table(
 ) -> None:
     """Publish the emissions by country as a wide CSV, and a report of the mask rows that could not be used."""
     table = fires.emissions(factors, voc_unit)
-    unusable = unusable_mask_rows(fires.mask, fires.bilinear.target)
-    write_table(unusable, f"{output}/reports/unusable_mask_rows")
-    write_wide_csv(table, f"{output}/{COUNTRY_TABLE}", voc_unit=voc_unit, **parameters)
+    reports = {f"{output}/reports/unusable_mask_rows": unusable_mask_rows(fires.mask, fires.bilinear.target)}
+    write_wide_csv(table, f"{output}/{COUNTRY_TABLE}", reports=reports, voc_unit=voc_unit, **parameters)
 
 
 def organic_compounds(fires: CountryFires, factors: EmissionFactors) -> DataFrame:

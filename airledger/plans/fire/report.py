@@ -17,7 +17,6 @@ from airledger.session import side_by_side
 from airledger.sources.inputs import fingerprint_inputs, load
 from airledger.sources.outputs import is_current
 from airledger.sources.rasters import RAW_FOLDER
-from airledger.sources.tables import write_table
 from airledger.sources.wide_csv import read_wide_csv, write_wide_csv
 from airledger.sources.workspace import run_folder
 from airledger.vocabulary import (
@@ -100,15 +99,11 @@ class FireJob:
         """Second stage: from the saved country table alone to the report, with a summary of the labels of both."""
         countries = read_wide_csv(self.spark, f"{self.output}/{COUNTRY_TABLE}")
         report = format_report(countries, self.release)
-        side_by_side(
-            self.spark,
-            lambda: write_wide_csv(report, f"{self.output}/{REPORT_TABLE}", **self.report_parameters()),
-            lambda: self._save_labels(countries, COUNTRY_TABLE),
-            lambda: self._save_labels(report, REPORT_TABLE),
-        )
-
-    def _save_labels(self, wide: DataFrame, name: str) -> None:
-        write_table(summarise_labels(wide, label_columns(wide)), f"{self.output}/reports/{name}_labels")
+        summaries = {
+            f"{self.output}/reports/{name}_labels": summarise_labels(wide, label_columns(wide))
+            for name, wide in ((COUNTRY_TABLE, countries), (REPORT_TABLE, report))
+        }
+        write_wide_csv(report, f"{self.output}/{REPORT_TABLE}", reports=summaries, **self.report_parameters())
 
 
 def prepare_fire_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 -- Each emissions variable of the raw files, once for each of its shares if it has any.
 WITH raw AS (
-    SELECT *, string_split(dataset, '/') AS path FROM raster_cells WHERE folder = 'data_raw' AND dataset LIKE 'emissions/%'
+    SELECT *, string_split(dataset, '/') AS path
+    FROM raster_cells
+    WHERE folder = 'data_raw' AND dataset LIKE 'emissions/%'
 )
 SELECT *
 FROM (SELECT month_start, path[3] AS var_name, iy, ix, value FROM raw WHERE len(path) = 3)

@@ -6,7 +6,8 @@ WITH months AS (
 ), cells AS (
     SELECT month_start, area_m2, o.dm AS old_dm, n.dm AS new_dm
     FROM burning_cells o
-    FULL JOIN (SELECT * FROM unsplit_dry_matter WHERE folder = 'incoming' AND dm > 0) n USING (month_start, iy, ix, area_m2)
+    FULL JOIN (SELECT * FROM unsplit_dry_matter WHERE folder = 'incoming' AND dm > 0) n
+        USING (month_start, iy, ix, area_m2)
 )
 SELECT month_start,
        coalesce(sum(old_dm * area_m2), 0) AS old_kg,

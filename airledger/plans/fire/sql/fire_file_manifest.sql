@@ -10,6 +10,7 @@ SELECT file_path, yr, ends_with(file_path, '_beta.hdf5') AS is_beta,
        count(DISTINCT dataset) AS n_datasets,
        count(DISTINCT dataset) FILTER (dataset LIKE 'emissions/__/DM') AS n_months,
        count(yr) OVER (PARTITION BY yr) > 1 AS repeated_year,
-       file_path IS NOT DISTINCT FROM min(file_path) FILTER (starts_with(file_path, 'fire/data_raw/')) OVER () AS gives_static
+       file_path IS NOT DISTINCT FROM min(file_path) FILTER (starts_with(file_path, 'fire/data_raw/')) OVER ()
+           AS gives_static
 FROM listed LEFT JOIN fire_rasters USING (file_path)
 GROUP BY file_path, yr

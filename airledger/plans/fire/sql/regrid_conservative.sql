@@ -1,6 +1,7 @@
 -- Yearly mass per target cell, by the area that it shares with each source cell.
 WITH halves AS (
-    SELECT (max(lat) - min(lat)) / (count(DISTINCT lat) - 1) / 2 AS dy, (max(lon) - min(lon)) / (count(DISTINCT lon) - 1) / 2 AS dx
+    SELECT (max(lat) - min(lat)) / (count(DISTINCT lat) - 1) / 2 AS dy,
+           (max(lon) - min(lon)) / (count(DISTINCT lon) - 1) / 2 AS dx
     FROM source_cells
 ), bands AS (
     SELECT iy, t.lat, sin(radians(least(north, s.lat + dy))) - sin(radians(greatest(south, s.lat - dy))) AS height

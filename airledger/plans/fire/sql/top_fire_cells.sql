@@ -1,6 +1,7 @@
 -- The hundred cells that burned most in each year.
 WITH yearly AS (
-    SELECT yr, iy, ix, lat, lon, sum(dm * area_m2) AS dm_kg, month(first(month_start ORDER BY dm DESC, month_start))::INT AS peak_month
+    SELECT yr, iy, ix, lat, lon, sum(dm * area_m2) AS dm_kg,
+           month(first(month_start ORDER BY dm DESC, month_start))::INT AS peak_month
     FROM burning_cells
     GROUP BY ALL
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.numbers import array_total, total
 from airledger.operators.reshape import year_columns
-from airledger.plans.fire.countries import COUNTRY_TABLE
+from airledger.plans.fire.countries import COUNTRY_TABLE, load_fires_and_factors
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.plans.fire.report import FIRE_INPUTS, REPORT_TABLE, FireJob
 from airledger.plans.history.national import HISTORY_TABLE, Sources, publish_history
@@ -74,18 +74,21 @@ class Refresh:
             fire_job.check_files,
         )
         inventory = {"inventory_release": self.release, "inputs": {name: inputs[name] for name in INVENTORY_INPUTS}}
-        history = {"inventory_release": self.release, "voc_unit": self.voc_unit, "inputs": inputs}
-
-        def combine() -> None:
-            publish_history(Sources(self._read(INVENTORY_TABLE), self._read(COUNTRY_TABLE)), self.output, **history)
-
+        history = {"inventory_release": self.release, "inputs": inputs}
         return {
             INVENTORY_TABLE: (inventory, lambda: run_inventory_job(release, mapping, self.output, **inventory)),
             COUNTRY_TABLE: (fire_job.country_parameters(), fire_job.save_countries),
             REPORT_TABLE: (fire_job.report_parameters(), fire_job.save_report),
-            HISTORY_TABLE: (history, combine),
+            HISTORY_TABLE: (history, lambda: publish_history(self._sources(), self.output, **history)),
         }
 
+    def _sources(self) -> Sources:
+        """The inventory counts organic compounds by mass, so a country table that has their carbon cannot be used."""
+        if self.voc_unit == VOC_AS_MASS:
+            return Sources(self._read(INVENTORY_TABLE), self._read(COUNTRY_TABLE))
+        fires, factors = load_fires_and_factors(self.spark, self.data_dir)
+        return Sources(self._read(INVENTORY_TABLE), fires.emissions(factors))
+
     def _read(self, name: str) -> DataFrame:
         return read_wide_csv(self.spark, f"{self.output}/{name}")
 

@@ -66,8 +66,7 @@ class CorrectedInventory:
         offered = latest_by(counting_fixes(fixes).select(*stored.columns), KEY, PRECEDENCE).alias("offered")
         applied = stored.where(F.isnotnull("fix_id")).alias("applied")
         same_key = [F.col(f"offered.{name}") == F.col(f"applied.{name}") for name in KEY]
-        offered_at, applied_at = (F.struct(*(f"{side}.{name}" for name in PRECEDENCE)) for side in ("offered", "applied"))
-        newer = offered.join(applied, [*same_key, offered_at <= applied_at], "left_anti")
+        newer = offered.join(applied, [*same_key, _precedence("offered") <= _precedence("applied")], "left_anti")
         unknown = fixes.where(~has_known_op()).distinct()
         side_by_side(
             self.spark,
@@ -104,9 +103,12 @@ def value_history(values: DataFrame, fixes: DataFrame) -> DataFrame:
         F.col("issued_at").alias("valid_from"),
         F.col("following").alias("valid_to"),
     )
-    first_changes = counting_fixes(fixes).groupBy(*KEY).agg(F.min("issued_at").alias("valid_to"))
-    stored = values.select(*KEY, known("amount").alias("amount")).join(first_changes, list(KEY)).distinct()
-    originals = stored.withColumns({"version_no": F.lit(0), "is_deleted": F.lit(False)})
+    originals = (
+        _stored_until(values, counting_fixes(fixes), "issued_at", "inner")
+        .where(F.isnotnull("until"))
+        .select(*KEY, "amount", F.col("until").alias("valid_to"))
+        .withColumns({"version_no": F.lit(0), "is_deleted": F.lit(False)})
+    )
     return corrected.unionByName(originals, allowMissingColumns=True)
 
 
@@ -117,9 +119,10 @@ def totals_by_month_end(values: DataFrame, fixes: DataFrame) -> DataFrame:
     the current one, rows are summed per span, and only these sums are repeated for their dates.
     """
     fixes = fixes.withColumn("since", F.add_months(F.trunc(F.col("received_at").cast("date"), "month"), 1))
+    stored = _stored_until(reportable(values), counting_fixes(fixes), "since", "left")
     spans = (
         _corrected_spans(counting_fixes(fixes))
-        .unionByName(_stored_spans(values, counting_fixes(fixes)), allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy("em", "yr", "since", "until")
         .agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount_kt"))
     )
@@ -132,6 +135,10 @@ def totals_by_month_end(values: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
+def _precedence(table: str) -> Column:
+    return F.struct(*(f"{table}.{name}" for name in PRECEDENCE))
+
+
 def _corrected_spans(fixes: DataFrame) -> DataFrame:
     """The winning fix of a key after each month in which it got one. A window holds one row per month."""
     row = [*INVENTORY_LABELS, "amount"]
@@ -142,14 +149,17 @@ def _corrected_spans(fixes: DataFrame) -> DataFrame:
     return reportable(versions.select("*", "current.*")).select("em", "yr", "amount", "since", "until")
 
 
-def _stored_spans(values: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Each stored row once, ``until`` its first fix. Both sides are packed into one row per series for the join."""
-    first_fixes = fixes.groupBy(*KEY).agg(F.min("since").alias("until"))
-    fixed = first_fixes.groupBy("series_id").agg(F.collect_list(F.struct("yr", "until")).alias("fixed"))
-    series = reportable(values).groupBy("series_id").agg(F.collect_set(F.struct("em", "yr", "amount")).alias("rows"))
-    joined = series.join(fixed.withColumn("fixed", F.map_from_entries("fixed")), "series_id", "left")
-    rows = joined.select("fixed", F.inline("rows"))
-    return rows.select("em", "yr", "amount", F.try_element_at("fixed", "yr").alias("until"))
+def _stored_until(values: DataFrame, fixes: DataFrame, moment: str, how: str) -> DataFrame:
+    """Each stored row once, with the earliest ``moment`` of its fixes as ``until``.
+
+    Both sides are packed into one row per series, which collapses copies before the only shuffle of the values.
+    """
+    first_fixes = fixes.groupBy(*KEY).agg(F.min(moment).alias("until"))
+    by_year = F.map_from_entries(F.collect_list(F.struct("yr", "until"))).alias("by_year")
+    series = values.groupBy("series_id").agg(F.collect_set(F.struct("em", "yr", "amount")).alias("rows"))
+    joined = series.join(first_fixes.groupBy("series_id").agg(by_year), "series_id", how)
+    rows = joined.select("series_id", "by_year", F.inline("rows"))
+    return rows.select(*KEY, "em", known("amount").alias("amount"), F.try_element_at("by_year", "yr").alias("until"))
 
 
 def apply_inventory_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +179,8 @@ def apply_inventory_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_fix_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each corrected inventory value, as stored in the history table."""
     path = run_folder(spark, "value-history")
-    write_table(value_history(load(spark, data_dir, "inventory_values"), load(spark, data_dir, "inventory_fixes")), path)
+    values, fixes = load(spark, data_dir, "inventory_values"), load(spark, data_dir, "inventory_fixes")
+    write_table(value_history(values, fixes), path)
     return read_table(spark, path)
 
 

@@ -27,7 +27,7 @@ from airledger.vocabulary import INVENTORY_RELEASE, SPECIES
 
 
 def release_status(source_files: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each release and species: whether its file is ``absent``, has a ``bad_header``, a ``year_gap``, or is ``ok``."""
+    """The status of each species' file in each release: ``absent``, ``bad_header``, ``year_gap`` or ``ok``."""
     path = f"{RAW_FOLDER}/{FILE_NAME}"
     pattern = re.escape(path).replace(r"\{em\}", "[^/]+").replace(r"\{release\}", "([^/]+)")
     names = source_files.select(F.regexp_extract("file_path", rf"\A{pattern}\z", 1).alias("release_name"))

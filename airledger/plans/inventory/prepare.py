@@ -5,7 +5,6 @@ combination of labels once per task rather than once per year.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +18,9 @@ from airledger.operators.reshape import to_long, year_columns
 from airledger.plans.inventory.audits import mapping_findings, unit_findings
 from airledger.plans.inventory.intake import export_stored_release
 from airledger.plans.inventory.rules import REPORTING_PREFIX, judge_labels, judge_sectors
-from airledger.session import side_by_side
 from airledger.sources.inputs import input_path
-from airledger.sources.release import Release
+from airledger.sources.release import MALFORMED, Release
 from airledger.sources.sheets import read_sector_mapping
-from airledger.sources.tables import write_table
 from airledger.sources.wide_csv import read_wide_csv, write_wide_csv
 from airledger.sources.workspace import run_folder, stage
 from airledger.vocabulary import COUNTRY_GROUPS, INVENTORY_UNITS
@@ -67,22 +64,23 @@ def run_inventory_job(
     """Publish the wide CSV ``inventory`` under ``output`` and return it as read back.
 
     ``reports/`` gets the lines that were left out, the faults of the sector mapping and the unexpected units. With
-    ``strict``, a line of an unmapped sector stops the job after these, instead of vanishing from the totals.
+    ``strict``, a line of an unmapped sector stops the job instead of vanishing from the totals.
     """
     spark = mapping.sparkSession
     judged = judge_sectors(judge_labels(release.lines), mapping)
     parsed = stage(judged.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
     release = Release(parsed, release.years)
-    well_formed = parsed.where(~F.col("reason").isin("blank", "field_count", "bad_number").eqNullSafe(True))
+    well_formed = parsed.where(~F.col("reason").isin(*MALFORMED).eqNullSafe(True))
+    unmapped = parsed.where(F.col("reason") == "unmapped_sector").select("sector").first() if strict else None
+    if unmapped:
+        raise CheckFailed(f"some sectors are unmapped, such as {unmapped['sector']!r}")
     reports = {
-        "quarantined_lines": release.rejected(),
-        "sector_mapping": mapping_findings(well_formed, mapping),
-        "units": unit_findings(well_formed, units),
+        f"{output}/reports/quarantined_lines": release.rejected(),
+        f"{output}/reports/sector_mapping": mapping_findings(well_formed, mapping),
+        f"{output}/reports/units": unit_findings(well_formed, units),
     }
-    side_by_side(spark, *(partial(write_table, rows, f"{output}/reports/{name}") for name, rows in reports.items()))
-    if strict and not parsed.where(F.col("reason") == "unmapped_sector").isEmpty():
-        raise CheckFailed(f"some sectors are unmapped; see {output}/reports/sector_mapping")
-    write_wide_csv(national_inventory(release, mapping, units), f"{output}/{INVENTORY_TABLE}", **parameters)
+    inventory = national_inventory(release, mapping, units)
+    write_wide_csv(inventory, f"{output}/{INVENTORY_TABLE}", reports=reports, **parameters)
     return read_wide_csv(spark, f"{output}/{INVENTORY_TABLE}")
 
 

@@ -4,5 +4,5 @@ SELECT series_id, yr, em,
        if(isnan(amount), NULL, amount) * coalesce(factor, 1) AS amount,
        CASE WHEN units IS NULL THEN 'no_unit' WHEN mass IS NULL THEN 'unknown_unit' ELSE 'converted' END AS status
 FROM inventory_values
-LEFT JOIN (VALUES ('kg', 1e-9), ('t', 1e-6), ('kt', 1e-3), ('Gg', 1e-3), ('Mt', 1e0), ('Tg', 1e0)) AS masses(mass, factor)
-    ON starts_with(units, mass)
+LEFT JOIN (VALUES ('kg', 1e-9), ('t', 1e-6), ('kt', 1e-3), ('Gg', 1e-3), ('Mt', 1e0), ('Tg', 1e0))
+    AS masses(mass, factor) ON starts_with(units, mass)

@@ -2,7 +2,8 @@
 WITH sizes AS (
     SELECT em, series_id, sum(abs(amount)) AS size_kt FROM reportable_values GROUP BY ALL HAVING size_kt > 0
 ), stretches AS (
-    SELECT *, sum(size_kt) OVER (PARTITION BY em ORDER BY series_id) AS ends_at, sum(size_kt) OVER (PARTITION BY em) AS whole
+    SELECT *, sum(size_kt) OVER (PARTITION BY em ORDER BY series_id) AS ends_at,
+           sum(size_kt) OVER (PARTITION BY em) AS whole
     FROM sizes
 )
 SELECT em, series_id, size_kt, count(*)::INT AS n_marks

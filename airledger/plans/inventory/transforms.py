@@ -46,7 +46,7 @@ def in_unit(values: DataFrame, prefix: str = "Mt") -> DataFrame:
 
 
 def merge_countries(values: DataFrame, groups: Mapping[str, Sequence[str]] = COUNTRY_GROUPS) -> DataFrame:
-    """Sum the fully labelled rows, with the members of each group replaced by the group and counted in ``n_members``."""
+    """Sum the fully labelled rows, with each group in place of its members, which are counted in ``n_members``."""
     # One flag per place in a group counts the distinct members without the second shuffle of a distinct count.
     places = range(max(map(len, groups.values()), default=0))
     by_place = ([members[place] for members in groups.values() if place < len(members)] for place in places)
@@ -72,7 +72,8 @@ def map_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored value rescaled from its own mass unit to Mt per year."""
-    return in_unit(load(spark, data_dir, "inventory_values")).select("series_id", "yr", "em", "unit", "amount", "status")
+    converted = in_unit(load(spark, data_dir, "inventory_values"))
+    return converted.select("series_id", "yr", "em", "unit", "amount", "status")
 
 
 def combine_countries(spark: SparkSession, data_dir: str) -> DataFrame:

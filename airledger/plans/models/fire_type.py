@@ -43,8 +43,9 @@ class FireTypeModel:
     def fit(cls, cells: DataFrame) -> "FireTypeModel":
         """Learn from those of the cells that have a label."""
         labelled = _with_contexts(cells.where(F.isnotnull("observed")))
-        counts = F.struct(*(F.count_if(F.col("observed") == name).alias(name) for name in _TYPES), F.count("*").alias("all"))
-        return cls([labelled.groupBy(*context).agg(counts.alias("counts")) for context in CONTEXTS])
+        by_type = (F.count_if(F.col("observed") == name).alias(name) for name in _TYPES)
+        counts = F.struct(*by_type, F.count("*").alias("all")).alias("counts")
+        return cls([labelled.groupBy(*context).agg(counts) for context in CONTEXTS])
 
     def predict(self, cells: DataFrame) -> DataFrame:
         """Add the most likely type as ``predicted``."""

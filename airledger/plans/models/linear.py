@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airledger.operators.bounded import MAX_DISTINCT, collect_bounded, lookup_table
 from airledger.session import ship_with_tasks

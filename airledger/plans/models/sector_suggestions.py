@@ -13,7 +13,7 @@ from airledger.sources.inputs import load
 from airledger.sources.sheets import load_sector_mapping
 from airledger.sources.workspace import checkpoint
 
-# The votes of each kind of trait. All sectors share the trait "any", which leaves the commonest target as a last resort.
+# The votes of each kind of trait. All sectors share "any", which leaves the commonest target as a last resort.
 TRAIT_VOTES = {"name": 8000, "branch": 3000, "word": 1000, "species": 300, "any": 10}
 
 

@@ -11,10 +11,15 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Sparse rasters compress thirtyfold, so even a file of a few megabytes is worth splitting.
+    # Sparse rasters compress thirtyfold, so even a megabyte of them is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # Wide tables have one expression per year; recording a Python call site for each slows planning down.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Wide tables have an expression per year, which makes recording call sites and formatting plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # One job compiles more than the 100 classes that Spark keeps, and a restarted stream would compile its own anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -22,6 +22,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """The path as a scan's ``_metadata.file_path`` spells it: absolute and escaped, here without its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().getRawPath()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)

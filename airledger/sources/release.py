@@ -1,12 +1,12 @@
 """An inventory release: one wide CSV file per species, each with four labels in its own order and its own years.
 
-All files are read in a single stage. Every line is joined to a description of its file's header and parsed by it,
+All files are read in a single scan. Every line is joined to a description of its file's header and parsed by it,
 so a file is split over as many tasks as its size calls for.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,9 @@ RAW_FOLDER = "inventory/data_raw"
 FILE_NAME = "{em}_INV_emissions_by_country_sector_v{release}.csv"
 N_LABELS = len(INVENTORY_LABELS)
 
+# The reasons that parse_lines gives.
+MALFORMED = ("no_header", "blank", "field_count", "bad_number")
+
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _ROW_IN_PARTITION = 2**33 - 1
 
@@ -83,7 +86,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .join(headers, "file_path", "left")
         .select("*", computed_once(**labels, reason=reason))
         .withColumn("amounts", F.transform(_after_labels(F.col("fields")), field_number))
-        .drop("fields", "label_names", "header_line", "is_sound")
+        .drop("fields", "label_names", "is_sound")
     )
 
 
@@ -101,10 +104,13 @@ class Release:
     @classmethod
     def from_files(cls, spark: SparkSession, where: ReleaseFiles) -> "Release":
         """Read CSV files, each a single file or a folder of parts that all start with the header."""
-        header_lines = {path: files.first_line(spark, path) for path in where.paths.values() if files.exists(spark, path)}
-        headers, years = _checked_headers(spark, where, header_lines)
-        lines = reduce(DataFrame.union, (_read_lines(spark, path, header) for path, header in header_lines.items()))
-        return cls(parse_lines(lines, headers), years)
+        paths = [path for path in where.paths.values() if files.exists(spark, path)]
+        headers, years = _checked_headers(spark, where, {path: files.first_line(spark, path) for path in paths})
+        part = F.concat("_metadata.file_path", F.lit("/"))
+        file_path = F.coalesce(*(F.when(part.contains(f"{files.uri_path(spark, path)}/"), path) for path in paths))
+        lines = spark.read.text(paths).select(file_path, "value", part).toDF("file_path", "line_text", "part")
+        header_of = F.when(F.col("line_text") == F.col("header_line"), F.col("part"))
+        return cls(parse_lines(lines, headers).withColumn("header_of", header_of).drop("part", "header_line"), years)
 
     @classmethod
     def from_tables(cls, source_files: DataFrame, lines: DataFrame, where: ReleaseFiles) -> "Release":
@@ -194,8 +200,3 @@ def _checked_headers(
     years = sorted(set().union(*file_years))
     positions = [[own.index(year) if year in own else None for year in years] for own in file_years]
     return lookup_table(spark, headers.append_column("positions", pa.array(positions, pa.list_(pa.int32())))), years
-
-
-def _read_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
-    header_of = F.when(F.col("value") == header, F.col("_metadata.file_path"))
-    return spark.read.text(path).select(F.lit(path), "value", header_of).toDF("file_path", "line_text", "header_of")

@@ -56,6 +56,8 @@ def append_batch(rows: DataFrame, path: str, batch_id: int | None = None) -> Non
     spark = rows.sparkSession
     before = published(spark, path) or Publication([])
     if batch_id is not None and batch_id <= before.parameters.get("batch_id", -1):
+        # A stateful stream saves its state only as the batch is computed, so even a repeat has to be.
+        rows.write.format("noop").mode("append").save()
         return
     parameters = before.parameters if batch_id is None else {"batch_id": batch_id}
     folders = [*before.folders, _write_version(rows, path)]

@@ -2,47 +2,65 @@
 
 import csv
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from airledger.errors import InputError
+from airledger.functions.numbers import known
 from airledger.operators.reshape import label_columns, year_columns
+from airledger.session import side_by_side
 from airledger.sources import files
 from airledger.sources.outputs import Publication, new_version, publish, published
+from airledger.sources.tables import write_table
 
 # RFC 4180 quoting, without the trimming that Spark's writer does by default.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _LINE_END = "\n"
 
+# Spark writes null as nothing and an empty label as "". It tells them apart on reading only if null has another name.
+_OWN_FILES = {"lineSep": _LINE_END, "nullValue": "\0"}
 
-def write_wide_csv(wide: DataFrame, path: str, partition_by: Sequence[str] = (), **parameters: Any) -> None:
-    """Publish a wide table as CSV, ordered by its labels, in place of any earlier content.
 
-    Every part file has the header. The ``parameters`` are recorded with the output once it is complete.
-    """
+def write_wide_csv(wide: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any) -> None:
+    """``write_csv`` for a wide table, with its lines in the order of their labels and its years ascending."""
     labels = [*partition_by, *(name for name in label_columns(wide) if name not in partition_by)]
     ordered = wide.select(*labels, *sorted(year_columns(wide), key=int)).orderBy(*labels)
-    write_csv(ordered, path, partition_by, **parameters)
+    write_csv(ordered, path, partition_by, **options)
+
 
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    reports: Mapping[str, DataFrame] | None = None,
+    **parameters: Any,
+) -> None:
+    """Publish a table as CSV in place of any earlier content, recording the ``parameters``. Each part has the header.
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **parameters: Any) -> None:
-    """Publish any table as CSV with a header, in place of any earlier content."""
+    ``reports`` are tables to write at the same time, by path. The CSV is published only when they are done too.
+    """
     spark = rows.sparkSession
     version = new_version(spark, path)
-    rows.write.partitionBy(*partition_by).csv(f"{path}/{version}", lineSep=_LINE_END, **_DIALECT)
+    side_by_side(
+        spark,
+        lambda: rows.write.partitionBy(*partition_by).csv(f"{path}/{version}", lineSep=_LINE_END, **_DIALECT),
+        *(partial(write_table, report, report_path) for report_path, report in (reports or {}).items()),
+    )
     publish(spark, path, Publication([version], parameters, n_bytes=files.size_in_bytes(spark, f"{path}/{version}")))
 
 
 def read_wide_csv(
-    spark: SparkSession, path: str, n_labels: int | None = None, year_prefix: str = "", missing: str = ""
+    spark: SparkSession, path: str, n_labels: int | None = None, year_prefix: str = "", missing: str = "NaN"
 ) -> DataFrame:
     """Read a published output, or any wide CSV file or folder, with the schema that its header gives.
 
     Year headers are ``year_prefix`` and a number. The labels are the first ``n_labels`` columns, by default all
-    before the first year. A malformed number or a part with another header fails the job that reads it.
+    before the first year. A number that is empty or ``missing`` is null. A malformed one, or a part with another
+    header, fails the job that reads it.
     """
     publication = published(spark, path)
     location = f"{path}/{publication.folders[0]}" if publication else path
@@ -62,8 +80,7 @@ def read_wide_csv(
         mode="FAILFAST",
         enforceSchema=False,
         multiLine=True,
-        lineSep=_LINE_END if publication else None,
-        nanValue=missing or None,
         **_DIALECT,
-    )
-    return wide.toDF(*names[:n_labels], *(year[1] for year in years[n_labels:]))
+        **(_OWN_FILES if publication else {"nanValue": missing}),
+    ).toDF(*names[:n_labels], *(year[1] for year in years[n_labels:]))
+    return wide if publication else wide.withColumns({year: known(year) for year in year_columns(wide)})

@@ -8,7 +8,7 @@ from airledger.functions.periods import SECONDS_PER_DAY, epoch_seconds, seconds_
 from airledger.operators.aggregate import latest_by
 from airledger.plans.inventory.corrections import DELETE, KEY, PRECEDENCE, counting_fixes
 from airledger.sources.tables import read_upserted
-from airledger.streaming.feed import Feed, replay
+from airledger.streaming.feed import Feed, drop_copies, replay
 
 ACTIVITY_KEY = ("country", "window_start")
 
@@ -16,7 +16,7 @@ ACTIVITY_KEY = ("country", "window_start")
 def start_latest_fixes(feed: Feed) -> StreamingQuery:
     """Keep the current fix of each series and year in ``latest``. A deleted key stays, so no older fix revives it."""
     fixes = counting_fixes(feed.read("inventory_fixes")).select(*KEY, "fix_id", "op", "issued_at", "amount")
-    latest = latest_by(fixes.dropDuplicates(["fix_id"]), KEY, PRECEDENCE, n_fixes=F.count("*"))
+    latest = latest_by(drop_copies(fixes, ["fix_id"]), KEY, PRECEDENCE, n_fixes=F.count("*"))
     return feed.start_upserts(latest, "latest", KEY)
 
 
@@ -28,7 +28,7 @@ def start_fix_activity(feed: Feed) -> StreamingQuery:
         .select("fix_id", "country", "op", "issued_at", seconds_between("issued_at", "received_at").alias("delay"))
     )
     weeks = (
-        fixes.dropDuplicates(["fix_id"])
+        drop_copies(fixes, ["fix_id"])
         .groupBy("country", F.window("issued_at", "7 days", "1 day")["start"].cast("date").alias("window_start"))
         .agg(
             F.count("*").alias("n_fixes"),

@@ -3,7 +3,10 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,6 +24,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 # The Parquet input that one partition of a replayed stream's state stands for, at most.
 _INPUT_BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
@@ -59,10 +63,25 @@ class Feed:
         path = self.path(name)
         writer = aggregates.writeStream.outputMode("update")
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with _settings(self.spark, _STATE_SETTINGS | partitions):
+        with _SETTINGS_LOCK, _settings(self.spark, _STATE_SETTINGS | partitions):
             return self.start(writer.foreachBatch(lambda rows, batch_id: upsert_batch(rows, path, keys, batch_id)))
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let a stream's row through only the first time that its keys are seen, in whichever batch.
+
+    Spark's streaming deduplication sends every copy of a key to the same task. Copies that lie close together are
+    dropped before that shuffle, so a row that was sent a billion times doesn't stall the stream.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("position", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(numbered.group_by(keys).aggregate([("position", "min")])["position_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates(list(keys))
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,

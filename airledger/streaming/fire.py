@@ -1,6 +1,7 @@
 """Streams of raster strips."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,9 @@ def start_alerts(feed: Feed, records: DataFrame) -> StreamingQuery:
 
 def stream_fire_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fire emissions by country after all yearly files have arrived as a stream, in no particular order."""
-    static = load_fires_and_factors(spark, data_dir)
-    arrival = F.crc32("file_path")
-    feed = replay(spark, data_dir, "fire_rasters", arrival, lambda feed: start_country_totals(feed, *static))
+    fires, factors = load_fires_and_factors(spark, data_dir)
+    start = partial(start_country_totals, fires=fires, factors=factors)
+    feed = replay(spark, data_dir, "fire_rasters", F.crc32("file_path"), start, n_deliveries=3)
     return read_table(spark, feed.path("totals"))
 
 

@@ -14,7 +14,7 @@ from airledger.sources.inputs import load
 from airledger.sources.release import describe_headers, parse_lines
 from airledger.sources.sheets import load_sector_mapping
 from airledger.sources.tables import append_batch, read_table, read_upserted
-from airledger.streaming.feed import Feed, replay
+from airledger.streaming.feed import Feed, drop_copies, replay
 from airledger.vocabulary import INVENTORY_LABELS
 
 SECTOR_TOTALS_KEY = ("em", "country", "report_sector", "yr")
@@ -53,7 +53,7 @@ def start_sector_totals(feed: Feed, mapping: DataFrame) -> StreamingQuery:
     """Keep Mt by species, country, reporting sector and year in ``totals``. A series counts once per year."""
     values = reportable(feed.read("inventory_values")).select("series_id", "yr", "em", "country", "sector", "amount")
     totals = (
-        map_labels(values.dropDuplicates(["series_id", "yr"]), mapping)
+        map_labels(drop_copies(values, ["series_id", "yr"]), mapping)
         .groupBy(*SECTOR_TOTALS_KEY)
         .agg((F.sum("amount") * mass_factor("kt", "Mt")).alias("amount_mt"), F.count("*").alias("n_series"))
     )
@@ -80,8 +80,8 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 def stream_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per file after all inventory lines have been taken in as a stream."""
-    source_files = load(spark, data_dir, "source_files")
-    feed = replay(spark, data_dir, "inventory_lines", F.col("line_id"), lambda feed: start_line_intake(feed, source_files))
+    source_files, arrival = load(spark, data_dir, "source_files"), F.col("line_id")
+    feed = replay(spark, data_dir, "inventory_lines", arrival, lambda feed: start_line_intake(feed, source_files))
     return read_file_totals(feed)
 
 

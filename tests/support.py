@@ -12,9 +12,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airledger.crosscheck import with_dependencies
+from airledger.session import build_session
 from airledger.sources.inputs import SCHEMAS, input_path
 
 
+def start_spark() -> SparkSession:
+    """A local session. Its zone has daylight saving time, which no result may depend on."""
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+    }
+    session = build_session("local[4]", settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
