@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger import plans, streaming
 from airledger.errors import CheckFailed, InputError
+from airledger.operators.grid import EARTHS
 from airledger.plans.fire.countries import COUNTRY_TABLE
 from airledger.plans.fire.importing import import_fire_inputs
 from airledger.plans.fire.report import REPORT_TABLE, FireJob
@@ -65,7 +66,8 @@ def _import_fire(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _fire(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare the fire report from a data folder, resuming a stopped run."""
-    FireJob(spark, options.input, options.output, options.fire_release, options.voc_unit).run(resume=not options.redo)
+    settings = {"release": options.fire_release, "voc_unit": options.voc_unit, "earth": EARTHS[options.earth]}
+    FireJob(spark, options.input, options.output, **settings).run(resume=not options.redo)
     _print_folders(spark, *(f"{options.output}/{name}" for name in (COUNTRY_TABLE, REPORT_TABLE)))
 
 
@@ -120,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
     fire = command("fire", _fire, "--input", "--output")
     fire.add_argument("--redo", action="store_true", help="ignore a saved country table")
+    fire.add_argument("--earth", default="sphere", choices=EARTHS, help="the shape that cell areas are measured on")
     refresh = command("refresh", _refresh, "--input", "--output")
     for with_inventory in (inventory, refresh):
         with_inventory.add_argument("--release", default=INVENTORY_RELEASE)

@@ -40,6 +40,7 @@ class Earth:
 
 SPHERE = Earth(6_371_000.0)
 WGS84 = Earth(6_378_137.0, 1 / 298.257223563)
+EARTHS = {"sphere": SPHERE, "wgs84": WGS84}
 
 
 @dataclass(frozen=True, eq=False)

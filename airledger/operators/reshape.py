@@ -4,13 +4,13 @@ The wide form carries the labels once per series instead of once per year, which
 shuffle whenever series are dense. Its year columns are named by the bare year.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.numbers import known, or_zero
+from airledger.functions.numbers import known
 
 
 def year_columns(wide: DataFrame) -> list[str]:
@@ -23,6 +23,23 @@ def label_columns(wide: DataFrame) -> list[str]:
     return [name for name in wide.columns if not name.isdecimal()]
 
 
+def select_wide(wide: DataFrame, labels: Sequence[str], years: Sequence[str] | None = None) -> DataFrame:
+    """These labels, followed by the given year columns or else by all, in ascending order."""
+    years = sorted(year_columns(wide) if years is None else years, key=int)
+    return wide.selectExpr(*(f"`{name}`" for name in (*labels, *years)))
+
+
+def year_array(wide: DataFrame, years: Sequence[str] | None = None) -> Column:
+    """A wide row's amounts in the given years, or else in all, as an array. A year without a column gives null."""
+    amounts = (f"`{year}`" if year in wide.columns else "NULL" for year in years or year_columns(wide))
+    return F.expr(f"array({', '.join(amounts)})").cast("array<double>")
+
+
+def year_numbers(years: Iterable[int | str]) -> Column:
+    """The years as a constant array."""
+    return F.expr(f"array({', '.join(map(str, years))})").cast("array<int>")
+
+
 def to_wide(rows: DataFrame, labels: Sequence[str], years: Sequence[int], value: str = "amount") -> DataFrame:
     """Sum the values into one column per year, null where there is nothing to sum.
 
@@ -36,16 +53,15 @@ def to_wide(rows: DataFrame, labels: Sequence[str], years: Sequence[int], value:
 
 def to_long(wide: DataFrame, value: str = "amount") -> DataFrame:
     """One row per series and year column, empty fields included."""
-    labels, years = label_columns(wide), year_columns(wide)
-    cells = wide.select(*labels, F.posexplode(F.array(*years).cast("array<double>")).alias("position", value))
-    year = F.expr(f"CAST(array({', '.join(years)}) AS array<int>)[position]")
-    return cells.select(*labels, year.alias("yr"), value)
+    labels = label_columns(wide)
+    cells = wide.select(*labels, F.posexplode(year_array(wide)).alias("position", value))
+    return cells.select(*labels, F.get(year_numbers(year_columns(wide)), "position").alias("yr"), value)
 
 
 def to_vectors(rows: DataFrame, labels: Sequence[str], years: Sequence[int], value: str) -> DataFrame:
     """One row per series with its sums in the array ``series``, in the order of ``years`` and 0 for absent ones."""
-    wide = to_wide(rows, labels, years, value)
-    return wide.select(*labels, F.array(*map(or_zero, year_columns(wide))).cast("array<double>").alias("series"))
+    wide = to_wide(rows, labels, years, value).fillna(0.0)
+    return wide.select(*labels, year_array(wide).alias("series"))
 
 
 def for_each(rows: DataFrame, column: str, values: Sequence[Any], kind: str = "string") -> DataFrame:

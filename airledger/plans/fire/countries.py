@@ -9,8 +9,9 @@ from airledger.functions.labels import format_label, relabel
 from airledger.functions.periods import month_start
 from airledger.functions.units import mass_factor
 from airledger.operators.aggregate import scale, sum_by
+from airledger.operators.grid import SPHERE, Earth
 from airledger.operators.regrid import Bilinear
-from airledger.operators.reshape import for_each, to_long, to_wide, year_columns
+from airledger.operators.reshape import for_each, select_wide, to_long, to_wide, year_columns
 from airledger.operators.zones import align_mask, unusable_mask_rows, zonal_sum
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.plans.fire.gridding import both_grids, regridded_dry_matter
@@ -34,15 +35,17 @@ class CountryFires:
     mask: DataFrame
 
     @classmethod
-    def of(cls, archive: RasterArchive, template: DataFrame, mask: DataFrame) -> "CountryFires":
+    def of(cls, archive: RasterArchive, template: DataFrame, mask: DataFrame, earth: Earth = SPHERE) -> "CountryFires":
         """For a mask on the template's grid."""
-        return cls(archive, Bilinear(*both_grids(archive, template)), mask)
+        return cls(archive, Bilinear(*both_grids(archive, template, earth)), mask)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, folder: str = RAW_FOLDER) -> "CountryFires":
+    def load(
+        cls, spark: SparkSession, data_dir: str, folder: str = RAW_FOLDER, earth: Earth = SPHERE
+    ) -> "CountryFires":
         """For the tables of a data folder."""
         archive = RasterArchive.load(spark, data_dir, folder)
-        return cls.of(archive, load(spark, data_dir, "grid_template"), load(spark, data_dir, "country_mask"))
+        return cls.of(archive, load(spark, data_dir, "grid_template"), load(spark, data_dir, "country_mask"), earth)
 
     def monthly(self) -> DataFrame:
         """``country, yr, month, fire_type, dm_kg, n_cells`` wherever something burned."""
@@ -65,12 +68,12 @@ class CountryFires:
         every_series = for_each(self.mask.select(F.col("iso").alias("country")).distinct(), "fire_type", FIRE_TYPES)
         burned = self.yearly().unionByName(every_series, allowMissingColumns=True)
         dry_matter = to_wide(burned, series, self.archive.years, "dm_kg").fillna(0.0)
-        years = year_columns(dry_matter)
 
         species = dry_matter.join(factors.per_dry_matter(voc_unit), "fire_type")
         substance = relabel("em", {"BC": "C", "NMVOC": voc_unit.removeprefix("kg ")})
         labelled = species.withColumn("unit", format_label("kt {substance}", substance=substance))
-        return scale(labelled, F.col("factor") * mass_factor("kg", "kt"), years).select(*COUNTRY_LABELS, *years)
+        in_kt = scale(labelled, F.col("factor") * mass_factor("kg", "kt"), year_columns(dry_matter))
+        return select_wide(in_kt, COUNTRY_LABELS)
 
     def _by_country(self, cells: DataFrame, *labels: str) -> DataFrame:
         grid = self.bilinear.target
@@ -79,11 +82,11 @@ class CountryFires:
 
 
 def load_fires_and_factors(
-    spark: SparkSession, data_dir: str, folder: str = RAW_FOLDER
+    spark: SparkSession, data_dir: str, folder: str = RAW_FOLDER, earth: Earth = SPHERE
 ) -> tuple[CountryFires, EmissionFactors]:
     """What it takes to compute a data folder's fire emissions by country."""
     fires, factors = side_by_side(
-        spark, lambda: CountryFires.load(spark, data_dir, folder), lambda: EmissionFactors.load(spark, data_dir)
+        spark, lambda: CountryFires.load(spark, data_dir, folder, earth), lambda: EmissionFactors.load(spark, data_dir)
     )
     return fires, factors
 

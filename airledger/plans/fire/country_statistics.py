@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airledger.functions.numbers import median_of_sorted, or_zero
 from airledger.functions.periods import MONTHS, month_start
 from airledger.operators.aggregate import sum_by
-from airledger.operators.reshape import for_each, to_vectors
+from airledger.operators.reshape import for_each, to_vectors, year_numbers
 from airledger.plans.fire.countries import CountryFires
 
 # Two years count as equal if they differ by no more than this part of the larger.
@@ -40,7 +40,7 @@ def monthly_anomalies(monthly: DataFrame, years: Sequence[int]) -> DataFrame:
 
 def robust_trends(monthly: DataFrame, years: Sequence[int]) -> DataFrame:
     """The Theil-Sen slope of each country and fire type, and the Mann-Kendall counts of rises and falls."""
-    points = F.arrays_zip(F.lit(list(years)).cast("array<int>").alias("yr"), F.col("series").alias("kg"))
+    points = F.arrays_zip(year_numbers(years).alias("yr"), F.col("series").alias("kg"))
     series = to_vectors(monthly, ["country", "fire_type"], years, "dm_kg").withColumn("points", points)
 
     def changes_up_to(later: Column, position: Column) -> Column:

@@ -7,7 +7,7 @@ from airledger.functions.labels import look_up
 from airledger.functions.numbers import is_not_zero
 from airledger.functions.periods import month_start, year_from_filename
 from airledger.operators.bounded import distinct_values
-from airledger.operators.grid import Grid
+from airledger.operators.grid import SPHERE, Earth, Grid
 from airledger.operators.regrid import Bilinear, with_overlaps
 from airledger.operators.strips import split_among, split_by_shares, to_cells
 from airledger.session import side_by_side
@@ -19,9 +19,9 @@ from airledger.sources.workspace import run_folder
 from airledger.vocabulary import FIRE_TYPES, RASTER_UNITS
 
 
-def both_grids(archive: RasterArchive, template: DataFrame) -> list[Grid]:
+def both_grids(archive: RasterArchive, template: DataFrame, earth: Earth = SPHERE) -> list[Grid]:
     """The archive's grid and the template's."""
-    return side_by_side(template.sparkSession, lambda: archive.grid, lambda: Grid.from_template(template))
+    return side_by_side(template.sparkSession, lambda: archive.grid, lambda: Grid.from_template(template, earth))
 
 
 def regridded_dry_matter(archive: RasterArchive, bilinear: Bilinear) -> DataFrame:
@@ -71,7 +71,8 @@ def variables_side_by_side(archive: RasterArchive, chunks: DataFrame) -> DataFra
     )
     decoded = decode_chunks(chunks.where(F.col("file_path").isin(list(archive.files.values()))))
     growth = RasterArchive(decoded.where(F.isnull("reason")), archive.folder).monthly_strips({"npp": PLANT_GROWTH})
-    merged = archive.with_area(cells).join(to_cells(growth, "npp"), ["yr", "month", "iy", "ix"], "left")
+    # Spark would judge these cells by the size of their compressed chunks, and might broadcast them.
+    merged = archive.with_area(cells).join(to_cells(growth, "npp").hint("merge"), ["yr", "month", "iy", "ix"], "left")
     return grid.with_coordinates(merged).select(
         month_start(), "iy", "ix", "lat", "lon", "area_m2", "dm", "carbon", "burned_fraction", "npp"
     )

@@ -1,6 +1,6 @@
 """The fire job: yearly raster files become yearly Mt by country and report variable."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airledger.functions.labels import format_label, relabel
 from airledger.functions.units import rewrite_unit, unit_factor
 from airledger.operators.aggregate import scale, sum_with_world
+from airledger.operators.grid import SPHERE, Earth
 from airledger.operators.profile import summarise_labels
 from airledger.operators.reshape import label_columns, to_long, year_columns
 from airledger.plans.fire.countries import COUNTRY_TABLE, load_fires_and_factors, write_country_table
@@ -63,6 +64,7 @@ class FireJob:
     release: str = FIRE_RELEASE
     voc_unit: str = VOC_AS_MASS
     raw_folder: str = RAW_FOLDER
+    earth: Earth = SPHERE
 
     def __post_init__(self) -> None:
         check_voc_unit(self.voc_unit)
@@ -77,7 +79,7 @@ class FireJob:
     def country_parameters(self) -> dict:
         """All that the country table depends on."""
         inputs = fingerprint_inputs(self.spark, self.data_dir, FIRE_INPUTS)
-        return {"voc_unit": self.voc_unit, "raw_folder": self.raw_folder, "inputs": inputs}
+        return {"voc_unit": self.voc_unit, "raw_folder": self.raw_folder, "earth": asdict(self.earth), "inputs": inputs}
 
     def report_parameters(self) -> dict:
         """All that the report depends on."""
@@ -91,7 +93,9 @@ class FireJob:
         """First stage: from the rasters to kt by country, fire type and species."""
         parameters = self.country_parameters()
         _, (fires, factors) = side_by_side(
-            self.spark, self.check_files, lambda: load_fires_and_factors(self.spark, self.data_dir, self.raw_folder)
+            self.spark,
+            self.check_files,
+            lambda: load_fires_and_factors(self.spark, self.data_dir, self.raw_folder, self.earth),
         )
         write_country_table(fires, factors, self.output, **parameters)
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from airledger.errors import InputError
 from airledger.functions.labels import format_label, label_of_greatest, relabel
-from airledger.functions.numbers import or_zero
+from airledger.functions.numbers import array_total
 from airledger.operators.aggregate import sum_by
 from airledger.operators.bounded import distinct_values
-from airledger.operators.reshape import for_each, to_long, year_columns
+from airledger.operators.reshape import for_each, to_long, year_array, year_columns
 from airledger.plans.history.national import FIRE, INVENTORY, SERIES, YEARLY_UNIT, Sources
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
@@ -81,17 +81,18 @@ def starting_values(history: DataFrame, span: int = 10) -> DataFrame:
         raise InputError("the sources have no year in common")
     base_year = max(map(int, year_columns(history)))
     recent = [year for year in year_columns(history) if int(year) > base_year - span]
-    mean = sum(map(or_zero, recent)) / len(recent)
+    amounts = year_array(history, recent)
+    mean = array_total(amounts) / len(recent)
     return history.select(
         *SERIES,
         F.lit(base_year).alias("base_yr"),
         F.when(F.col("origin") == FIRE, mean).otherwise(F.col(str(base_year))).alias("base_mt"),
-        F.array_min(F.array(*recent)).alias("low_mt"),
-        F.array_max(F.array(*recent)).alias("high_mt"),
+        F.array_min(amounts).alias("low_mt"),
+        F.array_max(amounts).alias("high_mt"),
     )
 
 
-def harmonization_table(history: DataFrame, scenario: str) -> DataFrame:
+def scenario_table(history: DataFrame, scenario: str) -> DataFrame:
     """The wide history under the five labels of the IAMC format, with a total for each species above its sectors."""
     species = format_label(VARIABLE_ROOT + "|{em}", em=relabel("em", REPORT_SPECIES))
     variables = F.explode(F.array(species, format_label("{species}|{sector}", species=species)))
@@ -140,9 +141,9 @@ def base_year_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return starting_values(Sources.load(spark, data_dir).history())
 
 
-def export_harmonization_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_scenario_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sources as one published IAMC-format file that reaches back to the inventory's first year."""
     history = with_early_fires(Sources.load(spark, data_dir)).history()
-    path = run_folder(spark, "harmonization-table")
-    write_wide_csv(harmonization_table(history, f"{INVENTORY_RELEASE}+{FIRE_RELEASE}"), path)
+    path = run_folder(spark, "scenario-table")
+    write_wide_csv(scenario_table(history, f"{INVENTORY_RELEASE}+{FIRE_RELEASE}"), path)
     return to_long(read_wide_csv(spark, path))

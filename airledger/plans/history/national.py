@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airledger.errors import CheckFailed
 from airledger.functions.labels import format_label, group_label
 from airledger.operators.aggregate import scale, sum_with_world
-from airledger.operators.reshape import to_long, year_columns
+from airledger.operators.reshape import select_wide, to_long, year_columns
 from airledger.plans.fire.countries import load_fires_and_factors
 from airledger.plans.fire.report import in_burning_sectors
 from airledger.plans.inventory.prepare import national_inventory
@@ -58,7 +58,7 @@ class Sources:
     def inventory_rows(self) -> DataFrame:
         """The inventory's national series, in Mt."""
         national = self.inventory.where(F.col("country") != WORLD).withColumnRenamed("gas", "em")
-        return national.withColumn("origin", F.lit(INVENTORY)).select(*SERIES, *year_columns(national))
+        return national.withColumn("origin", F.lit(INVENTORY)).drop("unit")
 
     def fire_rows(self) -> DataFrame:
         """The fire series in the inventory's terms: Mt, merged country codes and NOx as NO2. Not yet added up."""
@@ -69,7 +69,8 @@ class Sources:
 
     def stacked(self, years: Sequence[str]) -> DataFrame:
         """The national rows of both, in the given year columns."""
-        return self.inventory_rows().select(*SERIES, *years).unionByName(self.fire_rows().select(*SERIES, *years))
+        inventory, fires = (select_wide(rows, SERIES, years) for rows in (self.inventory_rows(), self.fire_rows()))
+        return inventory.union(fires)
 
     def history(self) -> DataFrame:
         """Wide table of Mt per year by origin, country, species and sector, with World totals, in the common years."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import array_total, total
-from airledger.operators.reshape import year_columns
+from airledger.operators.reshape import year_array, year_columns
 from airledger.plans.fire.countries import COUNTRY_TABLE, load_fires_and_factors
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.plans.fire.report import FIRE_INPUTS, REPORT_TABLE, FireJob
@@ -95,7 +95,7 @@ class Refresh:
 
 def _describe(name: str, wide: DataFrame) -> DataFrame:
     years = year_columns(wide)
-    size = array_total(F.transform(F.array(*years).cast("array<double>"), lambda amount: F.abs(amount)))
+    size = array_total(F.transform(year_array(wide), lambda amount: F.abs(amount)))
     return wide.agg(
         F.lit(name).alias("output_name"),
         F.count("*").alias("n_series"),

@@ -14,7 +14,7 @@ from airledger.functions.labels import group_label, look_up
 from airledger.functions.units import mass_factor
 from airledger.operators.aggregate import scale, sum_with_world
 from airledger.operators.labels import map_labels
-from airledger.operators.reshape import to_long, year_columns
+from airledger.operators.reshape import select_wide, to_long, year_columns
 from airledger.plans.inventory.audits import mapping_findings, unit_findings
 from airledger.plans.inventory.intake import export_stored_release
 from airledger.plans.inventory.rules import REPORTING_PREFIX, judge_labels, judge_sectors
@@ -42,15 +42,10 @@ def national_inventory(
     """
     lines = map_labels(Release(judge_labels(release.lines), release.years).wide(), mapping)
     years = year_columns(lines)
-    relabelled = lines.select(
-        F.col("em").alias("gas"),
-        group_label("country", country_groups).alias("country"),
-        F.col("report_sector").alias("sector"),
-        *years,
-    )
-    sums = sum_with_world(relabelled, ["gas", "country", "sector"], years)
+    labels = {"gas": F.col("em"), "country": group_label("country", country_groups), "sector": F.col("report_sector")}
+    sums = sum_with_world(lines.withColumns(labels), list(labels), years)
     in_mt = scale(sums, mass_factor(REPORTING_PREFIX, "Mt"), years)
-    return in_mt.select("gas", "country", "sector", look_up("gas", units).alias("unit"), *years)
+    return select_wide(in_mt.withColumn("unit", look_up("gas", units)), [*labels, "unit"])
 
 
 def run_inventory_job(

@@ -7,7 +7,7 @@ from airledger.functions.evaluation import computed_once
 from airledger.functions.numbers import array_total
 from airledger.operators.aggregate import sum_by
 from airledger.operators.balancing import Balancing
-from airledger.operators.reshape import year_columns
+from airledger.operators.reshape import year_array, year_columns, year_numbers
 from airledger.plans.inventory.rules import SERIES, has_reportable_labels, wide_totals_kt
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
@@ -17,19 +17,16 @@ from airledger.sources.release import Release
 def pair_series(old: DataFrame, new: DataFrame) -> DataFrame:
     """Match two wide tables of series. ``points`` has ``(yr, old_kt, new_kt)`` for each year with either amount."""
     years = sorted({*year_columns(old), *year_columns(new)}, key=int)
-
-    def as_array(wide: DataFrame, name: str) -> DataFrame:
-        amounts = ", ".join(f"`{year}`" if year in wide.columns else "NULL" for year in years)
-        return wide.selectExpr(*SERIES, f"CAST(array({amounts}) AS array<double>) AS {name}")
-
-    both = as_array(old, "old_kt").join(as_array(new, "new_kt"), list(SERIES), "full")
+    old_series = old.select(*SERIES, year_array(old, years).alias("old_kt"))
+    new_series = new.select(*SERIES, year_array(new, years).alias("new_kt"))
+    both = old_series.join(new_series, list(SERIES), "full")
     sides = (F.coalesce(name, F.array()).alias(name) for name in ("old_kt", "new_kt"))
-    points = F.arrays_zip(F.expr(f"array({', '.join(years)})").alias("yr"), *sides)
+    points = F.arrays_zip(year_numbers(years).alias("yr"), *sides)
     present = F.filter(points, lambda point: F.coalesce(point["old_kt"], point["new_kt"]).isNotNull())
     return both.select(*SERIES, computed_once(points=present))
 
 
-def load_paired_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def _load_paired_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """``pair_series`` of the reportable sums of a data folder's stored values and of its current release."""
     old, lines = side_by_side(
         spark,
@@ -84,14 +81,14 @@ def _by_year(paired: DataFrame) -> DataFrame:
 
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the current release adds, removes and revises against the stored one."""
-    return revisions(load_paired_series(spark, data_dir))
+    return revisions(_load_paired_series(spark, data_dir))
 
 
 def splice_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored series, extended backwards, forwards and across gaps with the current release."""
-    return splice(load_paired_series(spark, data_dir))
+    return splice(_load_paired_series(spark, data_dir))
 
 
 def balance_to_release_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables rescaled to meet the current release's country totals and sector totals together."""
-    return balance(load_paired_series(spark, data_dir))
+    return balance(_load_paired_series(spark, data_dir))

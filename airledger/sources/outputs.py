@@ -7,8 +7,9 @@ job what may go. An output has one writer at a time.
 """
 
 import json
-import re
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,6 @@ from airledger.errors import InputError
 from airledger.sources import files
 
 VERSION = "version"
-_VERSION_NAME = re.compile(rf"{VERSION}=(\d+)")
-_RECORD_NAME = re.compile(r"_published-(\d+)\.json")
 
 
 @dataclass(frozen=True)
@@ -30,13 +29,18 @@ class Publication:
     schema: dict[str, Any] | None = None
     n_bytes: int | None = None
 
+    @property
+    def versions(self) -> set[str]:
+        """The version folders that it draws on."""
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
 def published(spark: SparkSession, path: str) -> Publication | None:
     """The output's current publication, or None if no write has finished yet."""
-    number = _last_number(spark, path, _RECORD_NAME)
+    number = _n_records(spark, path)
     if not number:
         return None
-    return Publication(**json.loads(files.first_line(spark, f"{path}/_published-{number}.json")))
+    return Publication(**json.loads(files.first_line(spark, _record(path, number))))
 
 
 def require_published(spark: SparkSession, path: str) -> Publication:
@@ -60,22 +64,33 @@ def is_current(spark: SparkSession, path: str, parameters: dict[str, Any]) -> bo
 
 def new_version(spark: SparkSession, path: str) -> str:
     """The name of an unused folder under the output, past anything that a stopped run left behind."""
-    return f"{VERSION}={_last_number(spark, path, _VERSION_NAME) + 1}"
+    live = (published(spark, path) or Publication([])).versions
+    last = max([_n_records(spark, path), *(int(name.removeprefix(f"{VERSION}=")) for name in live)])
+    names = (f"{VERSION}={number}" for number in count(last + 1))
+    return next(name for name in names if not files.exists(spark, f"{path}/{name}"))
 
 
 def publish(spark: SparkSession, path: str, publication: Publication) -> None:
     """Make completely written folders the output's content."""
-    number = _last_number(spark, path, _RECORD_NAME) + 1
-    files.create_text(spark, f"{path}/_published-{number}.json", json.dumps(asdict(publication)))
+    files.create_text(spark, _record(path, _n_records(spark, path) + 1), json.dumps(asdict(publication)))
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
     """The version folders that are no part of the current publication. Ask only while no job writes the output."""
-    live = {folder.partition("/")[0] for folder in require_published(spark, path).folders}
+    live = require_published(spark, path).versions
     names = files.list_names(spark, path)
-    return [f"{path}/{name}" for name in names if _VERSION_NAME.fullmatch(name) and name not in live]
+    return [f"{path}/{name}" for name in names if name.startswith(f"{VERSION}=") and name not in live]
+
+
+def _record(path: str, number: int) -> str:
+    return f"{path}/_published-{number}.json"
+
+
+def _n_records(spark: SparkSession, path: str) -> int:
+    """Records are numbered without gaps, so bisection finds the last one however long a stream has been running."""
 
+    def is_absent(number: int) -> bool:
+        return not files.exists(spark, _record(path, number))
 
-def _last_number(spark: SparkSession, path: str, pattern: re.Pattern) -> int:
-    matches = map(pattern.fullmatch, files.list_names(spark, path))
-    return max((int(match[1]) for match in matches if match), default=0)
+    beyond = next(2**power for power in count() if is_absent(2**power))
+    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)

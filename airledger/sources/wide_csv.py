@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from airledger.errors import InputError
 from airledger.functions.numbers import known
-from airledger.operators.reshape import label_columns, year_columns
+from airledger.operators.reshape import label_columns, select_wide, year_columns
 from airledger.session import side_by_side
 from airledger.sources import files
 from airledger.sources.outputs import Publication, new_version, publish, published
@@ -28,8 +28,7 @@ _OWN_FILES = {"lineSep": _LINE_END, "nullValue": "\0"}
 def write_wide_csv(wide: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any) -> None:
     """``write_csv`` for a wide table, with its lines in the order of their labels and its years ascending."""
     labels = [*partition_by, *(name for name in label_columns(wide) if name not in partition_by)]
-    ordered = wide.select(*labels, *sorted(year_columns(wide), key=int)).orderBy(*labels)
-    write_csv(ordered, path, partition_by, **options)
+    write_csv(select_wide(wide, labels).orderBy(*labels), path, partition_by, **options)
 
 
 def write_csv(

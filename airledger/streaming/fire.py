@@ -13,10 +13,12 @@ from airledger.functions.units import mass_factor
 from airledger.plans.fire.countries import CountryFires, load_fires_and_factors
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.sources.rasters import RasterArchive, is_provisional
-from airledger.sources.tables import append_batch, read_table, replace_partitions
+from airledger.sources.tables import read_table, replace_partitions
 from airledger.sources.workspace import stage
 from airledger.streaming.feed import Feed, replay
 
+ALERTS_SCHEMA = "month_start date, iy int, ix int, dm double, record_dm double, first_fire boolean"
+
 
 def start_country_totals(feed: Feed, fires: CountryFires, factors: EmissionFactors) -> StreamingQuery:
     """Keep yearly kt by country, fire type and species in ``totals``, with the grids and the mask of ``fires``.
@@ -41,14 +43,16 @@ def cell_records(archive: RasterArchive) -> DataFrame:
 
 
 def start_alerts(feed: Feed, records: DataFrame) -> StreamingQuery:
-    """Append to ``alerts`` each month of a provisional file that burns more in a cell than its static record."""
+    """Raise an alert for each month of a provisional file that burns more in a cell than its static record.
+
+    They go to the folder ``alerts`` through Spark's own Parquet sink, which appends each exactly once.
+    """
     months = RasterArchive(feed.read("fire_rasters")).where(is_provisional()).burning_cells()
     compared = months.join(records, ["iy", "ix"], "left").withColumn("record_dm", or_zero("record_dm"))
     alerts = compared.where(F.col("dm") > F.col("record_dm")).select(
         month_start(), "iy", "ix", "dm", "record_dm", (F.col("record_dm") == 0).alias("first_fire")
     )
-    path = feed.path("alerts")
-    return feed.start(alerts.writeStream.foreachBatch(lambda rows, batch_id: append_batch(rows, path, batch_id)))
+    return feed.start(alerts.writeStream.format("parquet").option("path", feed.path("alerts")))
 
 
 def stream_fire_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +67,4 @@ def stream_fire_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised while all strips arrive as a stream, from north to south."""
     records = stage(cell_records(RasterArchive.load(spark, data_dir)))
     feed = replay(spark, data_dir, "fire_rasters", F.col("iy"), lambda feed: start_alerts(feed, records))
-    return read_table(spark, feed.path("alerts"))
+    return spark.read.schema(ALERTS_SCHEMA).parquet(feed.path("alerts"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airledger.cli import main
 from airledger.errors import InputError
+from airledger.operators.grid import WGS84
 from airledger.plans.fire.factors import EmissionFactors, run_factor_job
 from airledger.plans.fire.gridding import merge_raster_variables, write_monthly_grid
 from airledger.plans.fire.intake import (
@@ -150,8 +151,9 @@ def test_a_restart_redoes_the_first_stage_only_if_its_file_does_not_fit(spark, a
     FireJob(spark, awkward, output).save_countries()
     monkeypatch.setattr(FireJob, "save_countries", refuse)
     assert FireJob(spark, awkward, output).run().count() > 0
-    with pytest.raises(RuntimeError, match="reading rasters"):
-        FireJob(spark, awkward, output, voc_unit="kg C").run()
+    for other_parameter in ({"voc_unit": "kg C"}, {"earth": WGS84}):
+        with pytest.raises(RuntimeError, match="reading rasters"):
+            FireJob(spark, awkward, output, **other_parameter).run()
     next(Path(output).glob("fire_countries/version=1/part-*")).write_text("country\n")
     with pytest.raises(RuntimeError, match="reading rasters"):
         FireJob(spark, awkward, output).run()

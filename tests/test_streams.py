@@ -71,7 +71,7 @@ def test_alerts(spark, awkward, output):
     archive = RasterArchive.load(spark, awkward)
     deliveries = archive.all_strips.where("ix0 > 0"), archive.all_strips.where("ix0 = 0")
     feed = deliver_with_a_crash(output, deliveries, lambda feed: start_alerts(feed, cell_records(archive)))
-    check(read_table(spark, feed.path("alerts")), awkward, "stream_fire_alerts")
+    check(spark.read.parquet(feed.path("alerts")), awkward, "stream_fire_alerts")
 
 
 def test_country_totals(spark, awkward, output):
