@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -22,12 +23,22 @@ from airledger.sources.outputs import require_published, superseded
 from airledger.sources.release import FILE_NAME, Release, ReleaseFiles
 from airledger.sources.sheets import SPECIES_COLUMNS, read_sector_mapping, read_species_sheet
 from airledger.sources.tables import write_table
-from airledger.vocabulary import FIRE_RELEASE, INVENTORY_RELEASE, SPECIES, VOC_AS_MASS, VOC_UNITS
+from airledger.vocabulary import (
+    FIRE_RELEASE,
+    INVENTORY_RELEASE,
+    INVENTORY_UNITS,
+    SPECIES,
+    VOC_AS_MASS,
+    VOC_UNITS,
+    YEARLY_UNITS,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command. Returns 1, with the reason on standard error, if an input or a check stops it."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("airledger").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(options.master), options)
     except (InputError, CheckFailed) as error:
@@ -41,20 +52,25 @@ def entry_points() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                takes_folder = list(signature.parameters) == ["spark", "data_dir"]
-                if function.__module__ == module.name and takes_folder and signature.return_annotation is DataFrame:
-                    found[name] = function
+            found.update(inspect.getmembers(importlib.import_module(module.name), _is_entry_point))
     return dict(sorted(found.items()))
 
 
+def _is_entry_point(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    is_job = member.__module__.startswith((plans.__name__, streaming.__name__))
+    return is_job and list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare the inventory from a folder of wide CSV files."""
     mapping = read_sector_mapping(spark, options.mapping, *options.mapping_columns)
     files = ReleaseFiles(options.release, options.input, options.species, options.file_name)
     release = Release.from_files(spark, files)
-    run_inventory_job(release, mapping, options.output, strict=options.strict, inventory_release=options.release)
+    units = YEARLY_UNITS if options.all_units else INVENTORY_UNITS
+    run_inventory_job(release, mapping, options.output, units, options.strict, inventory_release=options.release)
     _print_folders(spark, f"{options.output}/{INVENTORY_TABLE}")
 
 
@@ -114,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     inventory.add_argument("--file-name", default=FILE_NAME, help="the files' name, with {em} and {release}")
     inventory.add_argument("--species", nargs="+", default=SPECIES)
     inventory.add_argument("--mapping-columns", nargs=2, default=("sector", "report_sector"), metavar=("FROM", "TO"))
+    inventory.add_argument("--all-units", action="store_true", help="give N2O a unit too")
     inventory.add_argument("--strict", action="store_true", help="stop if a sector is unmapped")
 
     sources = ("--rasters", "--factors", "--species-sheet", "--mask", "--template")

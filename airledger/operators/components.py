@@ -25,8 +25,8 @@ class _Dimension(NamedTuple):
     tile_bits: int
 
 
-# Time, row and column. A tile of 512 x 64 x 64 holds at most two million points.
-_DIMENSIONS = (_Dimension(46, 17, 9), _Dimension(23, 23, 6), _Dimension(0, 23, 6))
+# Time, row and column. A tile of 128 x 32 x 32 holds at most 131,072 points.
+_DIMENSIONS = (_Dimension(46, 17, 7), _Dimension(23, 23, 5), _Dimension(0, 23, 5))
 
 
 def point_code(time: Column, row: Column, column: Column) -> Column:

@@ -71,15 +71,27 @@ def unclaimed_mass(fires: CountryFires) -> DataFrame:
 
 
 def audit_stored_cell_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cell areas that the fire files store, against those of a sphere and of the WGS84 ellipsoid."""
+    """The cell areas that the fire files store, against those of a sphere and of the WGS84 ellipsoid.
+
+    Gives each source cell's ``stored_m2``, ``sphere_ratio`` and ``ellipsoid_ratio``. The ratio nearer 1 is the
+    earth model that the files were made with.
+    """
     return stored_area_ratios(RasterArchive.load(spark, data_dir))
 
 
 def compare_regrid_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far interpolation, which doesn't conserve mass, moves each country's yearly dry matter."""
+    """How far interpolation, which doesn't conserve mass, moves each country's yearly dry matter.
+
+    Gives ``bilinear_kg``, ``conservative_kg`` and their ``ratio`` per ``country`` and ``yr``. Small countries
+    differ most.
+    """
     return totals_by_method(CountryFires.load(spark, data_dir))
 
 
 def recover_unclaimed_fires(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dry matter that each country would gain if the mask's gaps went to the nearest country."""
+    """The dry matter that each country would gain if the mask's gaps went to the nearest country.
+
+    Gives ``partial_kg`` and ``unmasked_kg`` per ``country`` and ``yr``; ``farthest_steps`` shows how far the
+    assignment had to reach.
+    """
     return unclaimed_mass(CountryFires.load(spark, data_dir))

@@ -121,21 +121,36 @@ def carbon_consistency(archive: RasterArchive, factors: DataFrame, tolerance: fl
 
 
 def profile_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every raster of every fire file."""
+    """A profile of every raster of every fire file.
+
+    Shows a truncated, empty or rescaled raster at a glance. Only stored elements count.
+    """
     return raster_profiles(load(spark, data_dir, "fire_rasters"))
 
 
 def audit_fire_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Burning cells whose fire-type shares are missing or don't add up to one."""
+    """Burning cells whose fire-type shares are missing or don't add up to one.
+
+    Splitting uses shares as they are, so these cells lose or gain mass. Gives each one's ``problem``, unsplit
+    ``amount`` and ``share_sum``.
+    """
     return faulty_shares(RasterArchive.load(spark, data_dir))
 
 
 def audit_fire_mass_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's burned mass at every stage of the fire job, to show where it is lost or gained."""
+    """Each year's burned mass at every stage of the fire job, to show where it is lost or gained.
+
+    From ``source_kg`` to ``split_kg`` the shares are at fault, from there to ``regridded_kg`` the interpolation,
+    and from there to ``attributed_kg`` the mask.
+    """
     return mass_by_stage(CountryFires.load(spark, data_dir))
 
 
 def audit_carbon_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files' carbon rasters against the carbon that their dry matter and the emission factors imply."""
+    """The files' carbon rasters against the carbon that their dry matter and the emission factors imply.
+
+    A month with many cells in ``n_off``, or with ``stored_kg`` far from ``implied_kg``, suggests that files and
+    factors are of different editions.
+    """
     factors = parse_factors(load(spark, data_dir, "factor_lines"), [DRY_MATTER_LINE, CARBON_LINE])
     return carbon_consistency(RasterArchive.load(spark, data_dir), factors)

@@ -112,18 +112,30 @@ def organic_compounds(fires: CountryFires, factors: EmissionFactors) -> DataFram
 
 
 def country_monthly_dry_matter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kilograms of dry matter burned in each country, month and fire type."""
+    """Kilograms of dry matter burned in each country, month and fire type.
+
+    A border cell feeds each of its countries by its mask weight. Gives ``dm_kg`` and the ``n_cells`` that burned;
+    months without fire have no row.
+    """
     monthly = CountryFires.load(spark, data_dir).monthly()
     return monthly.select("country", month_start(), "fire_type", "dm_kg", "n_cells")
 
 
 def grid_to_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly kt of each species by country and fire type, as saved in the fire job's intermediate file."""
+    """Yearly kt of each species by country and fire type, as saved in the fire job's intermediate file.
+
+    Gives ``country, fire_type, em, unit, yr, amount`` for every country of the mask, with 0 where nothing burned.
+    Countries aren't merged and there is no World.
+    """
     output = run_folder(spark, "fire-countries")
     write_country_table(*load_fires_and_factors(spark, data_dir), output)
     return to_long(read_wide_csv(spark, f"{output}/{COUNTRY_TABLE}"))
 
 
 def speciate_fire_voc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's fire NMVOC, broken down into single organic compounds."""
+    """Each country's fire NMVOC, broken down into single organic compounds.
+
+    Chemistry models need the compounds, not their sum. ``amount_kt`` times ``n_listed``, added over the compounds,
+    gives the NMVOC of ``grid_to_country``.
+    """
     return organic_compounds(*load_fires_and_factors(spark, data_dir))

@@ -88,18 +88,27 @@ def bootstrap_means(monthly: DataFrame, years: Sequence[int], n_resamples: int =
 
 
 def fire_monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's monthly burning against what is usual for that calendar month."""
+    """Each country's monthly burning against what is usual for that calendar month.
+
+    ``z_score`` separates an exceptional month from an ordinary fire season. Months without fire count as 0.
+    """
     fires = CountryFires.load(spark, data_dir)
     return monthly_anomalies(fires.monthly(), fires.archive.years)
 
 
 def fire_country_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Robust long-term trends of burning for each country and fire type."""
+    """Robust long-term trends of burning for each country and fire type.
+
+    ``slope_kg`` is the median change per year over all pairs of years, so a single great fire doesn't make a trend.
+    """
     fires = CountryFires.load(spark, data_dir)
     return robust_trends(fires.monthly(), fires.archive.years)
 
 
 def bootstrap_fire_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An uncertainty range on each country's mean yearly burning, from resampling its years."""
+    """An uncertainty range on each country's mean yearly burning, from resampling its years.
+
+    Gives ``mean_kg``, its standard error ``error_kg``, and the 5% and 95% quantiles ``low_kg`` and ``high_kg``.
+    """
     fires = CountryFires.load(spark, data_dir)
     return bootstrap_means(fires.monthly(), fires.archive.years)

@@ -101,7 +101,11 @@ def run_factor_job(factor_path: str, sheet: DataFrame, output: str) -> DataFrame
 
 
 def prepare_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kilograms of each species per kilogram of dry matter, by fire type and VOC unit."""
+    """Kilograms of each species per kilogram of dry matter, by fire type and VOC unit.
+
+    The stored lines are first written out as the text file that they come from. Gives ``voc_unit, em, fire_type,
+    factor``.
+    """
     folder = run_folder(spark, "factors")
     write_factor_file(load(spark, data_dir, "factor_lines"), f"{folder}/factors.txt")
     return run_factor_job(f"{folder}/factors.txt", load(spark, data_dir, "species_sheet"), folder)

@@ -79,14 +79,22 @@ def variables_side_by_side(archive: RasterArchive, chunks: DataFrame) -> DataFra
 
 
 def assemble_monthly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All yearly files as one dated table of monthly cells, split by fire type and stored by year."""
+    """All yearly files as one dated table of monthly cells, split by fire type and stored by year.
+
+    Gives ``month_start, var_name, fire_type, iy, ix, amount, unit``. Cells that are 0 have no row, missing ones a
+    null amount, and a variable without shares has the type ``ALL``.
+    """
     path = run_folder(spark, "monthly-grid")
     write_monthly_grid(RasterArchive.load(spark, data_dir), path)
     return read_table(spark, path).drop("yr")
 
 
 def regrid_bilinear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly dry matter by fire type, interpolated onto the template's grid."""
+    """Monthly dry matter by fire type, interpolated onto the template's grid.
+
+    Gives ``amount`` in kg per m² by ``month_start, fire_type, lat, lon``: null next to a missing source cell, and
+    no row where it is 0.
+    """
     archive = RasterArchive.load(spark, data_dir)
     bilinear = Bilinear(*both_grids(archive, load(spark, data_dir, "grid_template")))
     cells = bilinear.target.with_coordinates(regridded_dry_matter(archive, bilinear))
@@ -94,17 +102,27 @@ def regrid_bilinear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regrid_conservative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly burned mass on the template's grid, moved by area overlap so that none is made or lost."""
+    """Yearly burned mass on the template's grid, moved by area overlap so that none is made or lost.
+
+    Use this where totals matter more than point values. Gives ``dm_kg`` and the ``n_sources`` that burned per ``yr,
+    lat, lon``.
+    """
     archive = RasterArchive.load(spark, data_dir)
     return conservative_mass(archive, *both_grids(archive, load(spark, data_dir, "grid_template")))
 
 
 def target_cell_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area of every cell of the template's grid, on a sphere."""
+    """The area of every cell of the template's grid, on a sphere.
+
+    Gives ``lat, lon, area_m2``, which turns amounts per square metre into masses.
+    """
     grid = Grid.from_template(load(spark, data_dir, "grid_template"))
     return grid.with_area(grid.with_coordinates(grid.cells())).select("lat", "lon", "area_m2")
 
 
 def merge_raster_variables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry matter, carbon, burned area and plant growth side by side for each burning cell and month."""
+    """Dry matter, carbon, burned area and plant growth side by side for each burning cell and month.
+
+    The table for studying the variables against each other, with each cell's coordinates and area.
+    """
     return variables_side_by_side(RasterArchive.load(spark, data_dir), load(spark, data_dir, "raster_chunks"))

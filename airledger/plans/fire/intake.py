@@ -127,19 +127,29 @@ def compare_issues(old: RasterArchive, new: RasterArchive) -> DataFrame:
 
 
 def fire_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly raster files with their year, issue and contents, flagging years that come twice."""
+    """The yearly raster files with their year, issue and contents, flagging years that come twice.
+
+    Shows before a run whether a file is empty, lacks months or competes with another for its year, and which one
+    supplies the coordinates (``gives_static``).
+    """
     return describe_fire_files(load(spark, data_dir, "source_files"), load(spark, data_dir, "fire_rasters"))
 
 
 def ingest_raster_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compressed raster blocks decoded into a stored table of raster rows, with damaged blocks set aside."""
+    """Compressed raster blocks decoded into a stored table of raster rows, with damaged blocks set aside.
+
+    Gives ``chunk_id`` and the columns of a strip. A damaged block gives no row at all and doesn't stop the job.
+    """
     path = run_folder(spark, "raster-rows")
     ingest_chunks(load(spark, data_dir, "raster_chunks"), path)
     return read_ingested_rows(spark, path)
 
 
 def replace_beta_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly burned mass per cell, after incoming final files have replaced their provisional years."""
+    """Yearly burned mass per cell, after incoming final files have replaced their provisional years.
+
+    Gives ``yr, iy, ix, dm_kg`` and the ``file_path`` that the year now comes from. No year ever mixes two files.
+    """
     path = run_folder(spark, "yearly-mass")
     for folder in (RAW_FOLDER, INCOMING_FOLDER):
         load_yearly_mass(RasterArchive.load(spark, data_dir, folder), path)
@@ -147,5 +157,9 @@ def replace_beta_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_beta_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each incoming file differs, month by month, from the provisional file of its year."""
+    """How each incoming file differs, month by month, from the provisional file of its year.
+
+    Look at this before replacing a year: both masses, and how many cells stopped burning, started to, changed or
+    stayed the same.
+    """
     return compare_issues(RasterArchive.load(spark, data_dir), RasterArchive.load(spark, data_dir, INCOMING_FOLDER))

@@ -71,7 +71,11 @@ def overview_maps(archive: RasterArchive, block_sizes: Sequence[int] = BLOCK_SIZ
 
 
 def gridded_species_flux(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly emission flux maps on the template's grid, for each species and burning sector."""
+    """Monthly emission flux maps on the template's grid, for each species and burning sector.
+
+    Gives ``flux`` in kg per m² and second by ``em, sector, month_start, lat, lon``, as atmosphere models read it.
+    NOx is as NO.
+    """
     archive, template = RasterArchive.load(spark, data_dir), load(spark, data_dir, "grid_template")
     grids, factors = side_by_side(
         spark, lambda: both_grids(archive, template), lambda: EmissionFactors.load(spark, data_dir)
@@ -82,10 +86,18 @@ def gridded_species_flux(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def native_grid_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fire emissions by five-degree latitude band, without regridding or a mask."""
+    """Fire emissions by five-degree latitude band, without regridding or a mask.
+
+    An independent check of the country totals, since it also counts fires that no country claims. Gives
+    ``amount_mt`` per ``yr, band_south, fire_type, em``.
+    """
     return emissions_by_latitude(RasterArchive.load(spark, data_dir), EmissionFactors.load(spark, data_dir))
 
 
 def coarsen_fire_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overview maps of yearly burned mass at five resolutions, each with the same totals."""
+    """Overview maps of yearly burned mass at five resolutions, each with the same totals.
+
+    Gives ``dm_kg`` and ``dm_per_m2`` per ``block_size, yr, block_y, block_x``, for drawing maps without reading
+    every cell.
+    """
     return overview_maps(RasterArchive.load(spark, data_dir))

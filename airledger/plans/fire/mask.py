@@ -62,15 +62,26 @@ def grow_mask(mask: DataFrame, grid: Grid) -> DataFrame:
 
 
 def load_country_mask(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's area in each cell of the target grid, as stored."""
+    """Each country's area in each cell of the target grid, as stored.
+
+    Gives ``iso``, the indices ``ty, tx``, the ``weight`` as it came, the claimed ``area_m2`` and its
+    ``country_share``.
+    """
     return store_mask(*load_mask_and_grid(spark, data_dir), run_folder(spark, "country-mask"))
 
 
 def audit_mask_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fully and how often the country mask claims each target cell."""
+    """How fully and how often the country mask claims each target cell.
+
+    Fire in an ``empty`` or ``partial`` cell is lost to the national totals, and in an ``over`` one it is counted
+    more than once. ``off_grid`` rows are never used.
+    """
     return mask_coverage(*load_mask_and_grid(spark, data_dir))
 
 
 def assign_unmasked_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A country for every target cell, so that fires on coasts outside the mask aren't lost."""
+    """A country for every target cell, so that fires on coasts outside the mask aren't lost.
+
+    Gives ``lat, lon, iso`` and the ``n_steps`` to the claim that it was taken from, which is 0 for a claimed cell.
+    """
     return grow_mask(*load_mask_and_grid(spark, data_dir))

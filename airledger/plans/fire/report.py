@@ -111,12 +111,20 @@ class FireJob:
 
 
 def prepare_fire_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole fire job and return its report, one row per country, variable and year."""
+    """Run the whole fire job and return its report, one row per country, variable and year.
+
+    Gives ``model, scenario, country, variable, unit, yr`` and ``amount`` in Mt, for every country of the mask and
+    the World, with 0 where nothing burned.
+    """
     return to_long(FireJob(spark, data_dir, run_folder(spark, "fire")).run(resume=False))
 
 
 def resume_fire_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fire report with organic compounds as carbon, from a job that stops after its first stage and restarts."""
+    """The fire report with organic compounds as carbon, from a job that stops after its first stage and restarts.
+
+    The restart reads no raster: it finishes from the saved country table. The rows are those of
+    ``prepare_fire_report`` but for the VOC variables.
+    """
     output = run_folder(spark, "fire")
     FireJob(spark, data_dir, output, voc_unit=VOC_AS_CARBON).save_countries()
     return to_long(FireJob(spark, data_dir, output, voc_unit=VOC_AS_CARBON).run())

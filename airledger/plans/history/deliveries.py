@@ -118,31 +118,50 @@ def _by_origin(groups: GroupedData, *more: Column) -> DataFrame:
 
 
 def build_regional_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combined history summed to the regions of each grouping."""
+    """The combined history summed to the regions of each grouping.
+
+    Gives ``amount`` in Mt and ``n_countries`` per ``scheme, region, em, sector, yr``. Every country is in exactly
+    one region of a scheme, if need be ``Unassigned``, so the regions add up to the World.
+    """
     links = load(spark, data_dir, "region_links")
     regional = publish_regional_history(Sources.load(spark, data_dir), links, run_folder(spark, "history"))
     return to_long(regional).select("scheme", "region", "em", "sector", "yr", "amount", "n_countries")
 
 
 def build_global_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """World totals per species and year from both sources, also published as CSV."""
+    """World totals per species and year from both sources, also published as CSV.
+
+    The input of a global climate model. ``total_mt`` and ``cumulative_mt`` are null in years that only one source
+    has.
+    """
     totals = checkpoint(world_totals(Sources.load(spark, data_dir)).orderBy("em", "yr"))
     write_csv(totals, run_folder(spark, "global-history"))
     return totals
 
 
 def fire_share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each country's emissions of each species comes from open fires."""
+    """How much of each country's emissions of each species comes from open fires.
+
+    ``fire_share`` is null where a source lacks the country, the inventory is a net sink or nothing is emitted.
+    """
     return fire_shares(Sources.load(spark, data_dir).history())
 
 
 def base_year_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The historical values that future scenarios are aligned to, with the erratic fire sectors smoothed."""
+    """The historical values that future scenarios are aligned to, with the erratic fire sectors smoothed.
+
+    Gives ``base_mt`` for ``base_yr``, the last year of the history, and the range ``low_mt`` to ``high_mt`` of the
+    ten years up to it.
+    """
     return starting_values(Sources.load(spark, data_dir).history())
 
 
 def export_scenario_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sources as one published IAMC-format file that reaches back to the inventory's first year."""
+    """Both sources as one published IAMC-format file that reaches back to the inventory's first year.
+
+    Gives ``model, scenario, region, variable, unit, yr, amount``. Fires before their record are an assumption, the
+    mean of its first ten years.
+    """
     history = with_early_fires(Sources.load(spark, data_dir)).history()
     path = run_folder(spark, "scenario-table")
     write_wide_csv(scenario_table(history, f"{INVENTORY_RELEASE}+{FIRE_RELEASE}"), path)

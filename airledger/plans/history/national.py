@@ -121,5 +121,9 @@ def publish_history(sources: Sources, output: str, **parameters) -> DataFrame:
 
 
 def build_national_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inventory and fire emissions in one table by country, species, sector and year."""
+    """Inventory and fire emissions in one table by country, species, sector and year.
+
+    Covers the years that both sources have, in Mt per year, with the same merged countries and with NOx as NO2.
+    ``origin`` names the source, and each has its World rows.
+    """
     return to_long(publish_history(Sources.load(spark, data_dir), run_folder(spark, "history")))

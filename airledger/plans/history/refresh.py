@@ -1,5 +1,6 @@
 """One entry point that runs both jobs and the combined history, and picks up after a stop."""
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -25,6 +26,8 @@ from airledger.vocabulary import FIRE_RELEASE, INVENTORY_RELEASE, VOC_AS_MASS, W
 
 OUTPUTS = (INVENTORY_TABLE, COUNTRY_TABLE, REPORT_TABLE, HISTORY_TABLE)
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -48,7 +51,9 @@ class Refresh:
     def steps(self) -> Iterator[str]:
         """Like ``run``, but yields each name as its output is published. It is safe to stop at any point."""
         for name, (parameters, publish) in self._checked_steps().items():
-            if not is_current(self.spark, f"{self.output}/{name}", parameters):
+            if is_current(self.spark, f"{self.output}/{name}", parameters):
+                logger.info("%s is up to date", name)
+            else:
                 publish()
                 yield name
 
@@ -107,7 +112,11 @@ def _describe(name: str, wide: DataFrame) -> DataFrame:
 
 
 def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all four outputs in a run that stops after the first and is started again; describe the files."""
+    """Publish all four outputs in a run that stops after the first and is started again; describe the files.
+
+    One row per ``output_name`` with its numbers of series and countries, its years and its ``abs_total``, which
+    serves as a checksum.
+    """
     output = run_folder(spark, "outputs")
     next(Refresh(spark, data_dir, output).steps())
     restarted = Refresh(spark, data_dir, output)

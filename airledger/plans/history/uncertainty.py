@@ -67,7 +67,11 @@ def uncertainty_ranges(series: DataFrame, errors: ErrorModel, coverage: float =
 
 
 def propagate_emission_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National and world totals with 95% ranges, from errors in inventory values, dry matter and emission factors."""
+    """National and world totals with 95% ranges, from errors in inventory values, dry matter and emission factors.
+
+    Gives each source's part, ``total_mt``, its standard error ``error_mt`` and the range ``low_mt`` to ``high_mt``,
+    under the default ``ErrorModel``.
+    """
     sources = Sources.load(spark, data_dir)
     years = sources.common_years
     return uncertainty_ranges(to_long(sum_by(sources.stacked(years), SERIES, years)), ErrorModel())

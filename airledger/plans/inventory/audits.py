@@ -145,37 +145,63 @@ def country_code_findings(values: DataFrame, mask: DataFrame, links: DataFrame)
 
 
 def audit_sector_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sectors the mapping misses, entries nothing uses, sectors counted twice, and rows with missing labels."""
+    """Sectors the mapping misses, entries nothing uses, sectors counted twice, and rows with missing labels.
+
+    One row per ``sector, report_sector`` and ``reason``, with the ``n_rows`` affected. Each is emissions that a
+    total loses or doubles, or a stale line in the sheet.
+    """
     return mapping_findings(load(spark, data_dir, "inventory_values"), load_sector_mapping(spark, data_dir))
 
 
 def audit_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of species and unit on which the stored inventory and the wanted units differ."""
+    """The pairs of species and unit on which the stored inventory and the wanted units differ.
+
+    The inventory job labels its output without converting substances, so a pair that is ``found_only`` deserves a
+    look. ``n_rows`` says how common it is.
+    """
     return unit_findings(load(spark, data_dir, "inventory_values"))
 
 
 def describe_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of the values in each label column of the stored inventory."""
+    """A summary of the values in each label column of the stored inventory.
+
+    A quick way to spot stray spellings and missing labels: one row per ``label_name``.
+    """
     return summarise_labels(load(spark, data_dir, "inventory_values"), INVENTORY_LABELS)
 
 
 def audit_mass_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What lies between the current release's raw total and its reported World total."""
+    """What lies between the current release's raw total and its reported World total.
+
+    Per species and year, ``raw_kt - bad_label_kt - unmapped_kt + doubled_kt`` equals ``reported_kt``.
+    """
     return mass_balance(Release.load(spark, data_dir).long(), load_sector_mapping(spark, data_dir))
 
 
 def audit_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combinations of labels and year that the stored inventory has more than once."""
+    """Combinations of labels and year that the stored inventory has more than once.
+
+    Separate sites (``n_series``) rightly add up; repeated deliveries (``n_copies``) don't, and ``excess_amount`` is
+    what they add to a plain sum.
+    """
     return repeated_keys(load(spark, data_dir, "inventory_values"))
 
 
 def audit_series_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly values far out of line with their neighbours, such as unit slips."""
+    """Yearly values far out of line with their neighbours, such as unit slips.
+
+    Gives each suspect ``amount`` beside the ``typical`` one of the three years on either side, and whether it is
+    too ``high`` or too ``low``.
+    """
     return spikes(load(spark, data_dir, "inventory_values"))
 
 
 def audit_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which country codes each source knows, before the sources are combined."""
+    """Which country codes each source knows, before the sources are combined.
+
+    A code that only one source has gets only that source's emissions. ``likely_code`` points out those that differ
+    from a mask code just by case or spaces.
+    """
     return country_code_findings(
         *(load(spark, data_dir, name) for name in ("inventory_values", "country_mask", "region_links"))
     )

@@ -163,7 +163,11 @@ def _stored_until(values: DataFrame, fixes: DataFrame, moment: str, how: str) ->
 
 
 def apply_inventory_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored inventory after the feed of corrections has been merged into it, batch by batch as received."""
+    """The stored inventory after the feed of corrections has been merged into it, batch by batch as received.
+
+    One row per ``series_id`` and ``yr`` that is left, as read back from the table, with the ``fix_id`` that set it
+    or null.
+    """
     inventory = CorrectedInventory(spark, run_folder(spark, "corrected-inventory"))
     fixes = load(spark, data_dir, "inventory_fixes")
     _, batch = side_by_side(
@@ -177,7 +181,11 @@ def apply_inventory_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_fix_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each corrected inventory value, as stored in the history table."""
+    """Every version of each corrected inventory value, as stored in the history table.
+
+    Answers what a value was at any time: version ``version_no`` held from ``valid_from`` to ``valid_to``, either of
+    which is null at an open end.
+    """
     path = run_folder(spark, "value-history")
     values, fixes = load(spark, data_dir, "inventory_values"), load(spark, data_dir, "inventory_fixes")
     write_table(value_history(values, fixes), path)
@@ -185,5 +193,9 @@ def inventory_fix_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The world totals as they were known at the end of each month of corrections."""
+    """The world totals as they were known at the end of each month of corrections.
+
+    This reproduces figures that were quoted at the time: a fix counts from when it was received, not issued. Gives
+    ``amount_kt`` and ``n_rows`` per ``as_of, em, yr``.
+    """
     return totals_by_month_end(load(spark, data_dir, "inventory_values"), load(spark, data_dir, "inventory_fixes"))

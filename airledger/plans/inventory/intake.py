@@ -50,7 +50,7 @@ def release_status(source_files: DataFrame, lines: DataFrame) -> DataFrame:
         status.alias("status"),
         F.when(is_sound, first).alias("first_yr"),
         F.when(is_sound, last).alias("last_yr"),
-        or_zero("count").alias("n_lines"),
+        or_zero(F.when(is_sound.isNotNull(), F.col("count"))).alias("n_lines"),
     )
 
 
@@ -78,12 +78,20 @@ def export_stored_release(spark: SparkSession, data_dir: str, release: str = INV
 
 
 def check_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each release has all ten species' files, with sound headers."""
+    """Whether each release has all ten species' files, with sound headers.
+
+    Run this before a job, which would stop at the first fault. One row per ``release_name`` and ``em``, with its
+    ``status``, the span of its header's years and its number of lines.
+    """
     return release_status(load(spark, data_dir, "source_files"), load(spark, data_dir, "inventory_lines"))
 
 
 def quarantine_inventory_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw inventory line that cannot be used, with the reason, as stored in the quarantine table."""
+    """Every raw inventory line that cannot be used, with the reason, as stored in the quarantine table.
+
+    This is what to send back to the supplier: ``line_id, file_path, line_text`` and the first ``reason`` found,
+    checking a line's form before its labels and its labels before its sector's mapping.
+    """
     source_files, lines = load(spark, data_dir, "source_files"), load(spark, data_dir, "inventory_lines")
     path = run_folder(spark, "line-quarantine")
     write_table(unusable_lines(source_files, lines, load_sector_mapping(spark, data_dir)), path)
@@ -91,7 +99,11 @@ def quarantine_inventory_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_inventory_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current release's CSV files, whose headers differ, as one typed long table under their listed paths."""
+    """The current release's CSV files, whose headers differ, as one typed long table under their listed paths.
+
+    One row per well-formed line and year of its file, with the labels untouched and a null ``amount`` where the
+    value is missing. Nothing is summed or mapped, so this is the place to see what was really delivered.
+    """
     release = Release.from_files(spark, export_stored_release(spark, data_dir))
     values = store_release(release, run_folder(spark, "release-values"))
     return values.withColumn("file_path", look_up("species", ReleaseFiles().paths)).drop("species")

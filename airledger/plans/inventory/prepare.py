@@ -80,7 +80,11 @@ def run_inventory_job(
 
 
 def prepare_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole inventory job on the current release and return its output, one row per series and year."""
+    """Run the whole inventory job on the current release and return its output, one row per series and year.
+
+    The stored release is first laid out as CSV files, which is how releases are delivered. Gives ``gas, country,
+    sector, unit, yr`` and ``amount`` in Mt, as read back from the published file.
+    """
     mapping = read_sector_mapping(spark, input_path(data_dir, "sector_map"))
     release = Release.from_files(spark, export_stored_release(spark, data_dir))
     return to_long(run_inventory_job(release, mapping, run_folder(spark, "inventory")))

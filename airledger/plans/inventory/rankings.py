@@ -104,20 +104,35 @@ def systematic_sample(values: DataFrame, n_marks: int = 50) -> DataFrame:
 
 
 def top_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest emitting countries of every species and year."""
+    """The ten largest emitting countries of every species and year.
+
+    Gives ``rank_no, country, amount_kt``, the ``world_share`` of all positive totals, and the ``previous_rank`` a
+    year before, however low that was.
+    """
     return largest_emitters(load(spark, data_dir, "inventory_values"))
 
 
 def key_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detailed sectors that together make up 95 percent of each country's emissions of a species."""
+    """The detailed sectors that together make up 95 percent of each country's emissions of a species.
+
+    These are the sectors where better data pays off most. Each comes with its ``rank_no``, ``sector_share`` and
+    ``running_share`` within its country, species and year.
+    """
     return key_sectors(load(spark, data_dir, "inventory_values"))
 
 
 def growth_and_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's yearly growth, five-year mean, cumulative emissions and peak so far, by species."""
+    """Each country's yearly growth, five-year mean, cumulative emissions and peak so far, by species.
+
+    One row per ``em, country, yr``. ``growth_factor`` is null unless the calendar year before has a positive total.
+    """
     return national_trajectories(load(spark, data_dir, "inventory_values"))
 
 
 def sample_series_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of series for experts to check, in proportion to their emissions."""
+    """A repeatable sample of series for experts to check, in proportion to their emissions.
+
+    Fifty draws per species. A series that holds more than a fiftieth of the total is certain to be drawn, and
+    ``n_marks`` says how often it was.
+    """
     return systematic_sample(load(spark, data_dir, "inventory_values"))

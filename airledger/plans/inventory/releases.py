@@ -80,15 +80,27 @@ def _by_year(paired: DataFrame) -> DataFrame:
 
 
 def release_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the current release adds, removes and revises against the stored one."""
+    """What the current release adds, removes and revises against the stored one.
+
+    One row per series and year that differs by more than a thousandth, with its ``status``, ``old_kt`` and
+    ``new_kt``.
+    """
     return revisions(_load_paired_series(spark, data_dir))
 
 
 def splice_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored series, extended backwards, forwards and across gaps with the current release."""
+    """The stored series, extended backwards, forwards and across gaps with the current release.
+
+    Scaling by each series' ``ratio`` avoids a jump where the releases meet. ``origin`` tells a ``stored`` amount
+    from a ``spliced`` one.
+    """
     return splice(_load_paired_series(spark, data_dir))
 
 
 def balance_to_release_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tables rescaled to meet the current release's country totals and sector totals together."""
+    """The stored tables rescaled to meet the current release's country totals and sector totals together.
+
+    This keeps the stored pattern under the new totals. After twenty passes ``balanced_kt`` meets the sector totals
+    exactly and the country totals nearly.
+    """
     return balance(_load_paired_series(spark, data_dir))

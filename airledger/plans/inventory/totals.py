@@ -81,22 +81,38 @@ def spread_over_grid(values: DataFrame, mask: DataFrame, grid: Grid, report_path
 
 
 def variable_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored inventory under hierarchical variable names, with subtotals at every level."""
+    """The stored inventory under hierarchical variable names, with subtotals at every level.
+
+    Gives ``amount_mt`` per ``country, variable, yr``. A variable equals the sum of its children and World that of
+    the countries; unmapped sectors are in neither.
+    """
     return variable_tree(load(spark, data_dir, "inventory_values"), load_sector_mapping(spark, data_dir))
 
 
 def co2_equivalent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's greenhouse gases as one CO2-equivalent total per year."""
+    """Each country's greenhouse gases as one CO2-equivalent total per year.
+
+    Gives each gas's part, ``total_mt``, and ``is_complete``, which warns against comparing a total that lacks a gas
+    with one that doesn't.
+    """
     return co2_equivalents(load(spark, data_dir, "inventory_values"))
 
 
 def region_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National emissions rolled up through nested region groupings of any depth."""
+    """National emissions rolled up through nested region groupings of any depth.
+
+    Gives ``amount_kt`` and ``n_countries`` per ``scheme, region, em, yr``. A country with two parents counts in
+    both, so regions need not add up to the World.
+    """
     return region_totals(load(spark, data_dir, "inventory_values"), load(spark, data_dir, "region_links"))
 
 
 def spread_inventory_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National totals spread over the target grid by each country's area."""
+    """National totals spread over the target grid by each country's area.
+
+    The reverse of summing by country, for models that take maps. Gives ``amount_kt`` and the ``n_countries`` that
+    contribute per ``em, yr, lat, lon``.
+    """
     grid = Grid.from_template(load(spark, data_dir, "grid_template"))
     values, mask = load(spark, data_dir, "inventory_values"), load(spark, data_dir, "country_mask")
     return spread_over_grid(values, mask, grid, run_folder(spark, "unplaced-countries"))

@@ -66,39 +66,66 @@ def export_series(values: DataFrame, path: str) -> None:
 
 
 def map_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detailed sectors summed into reporting sectors through the mapping sheet."""
+    """Detailed sectors summed into reporting sectors through the mapping sheet.
+
+    Unlike the inventory job this loses nothing: sectors without a target are summed as ``Unmapped``. Gives
+    ``amount_kt`` and the ``n_sectors`` behind it per ``em, country, report_sector, yr``.
+    """
     return by_reporting_sector(load(spark, data_dir, "inventory_values"), load_sector_mapping(spark, data_dir))
 
 
 def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored value rescaled from its own mass unit to Mt per year."""
+    """Every stored value rescaled from its own mass unit to Mt per year.
+
+    Keeps every row. ``status`` tells the ``converted`` ones from those with ``no_unit`` or an ``unknown_unit``,
+    which must not be added to them.
+    """
     converted = in_unit(load(spark, data_dir, "inventory_values"))
     return converted.select("series_id", "yr", "em", "unit", "amount", "status")
 
 
 def combine_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored inventory with countries merged that other data sets only report together."""
+    """The stored inventory with countries merged that other data sets only report together.
+
+    One row per combination of labels and year, with its ``amount`` and ``n_members``. Units are never mixed and
+    totals don't change.
+    """
     return merge_countries(load(spark, data_dir, "inventory_values"))
 
 
 def add_world_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every national row of the stored inventory, followed by World totals."""
+    """Every national row of the stored inventory, followed by World totals.
+
+    A World row sums all countries, unnamed ones too, for one species, sector, unit and year. World rows that were
+    delivered with the data are replaced.
+    """
     values = load(spark, data_dir, "inventory_values").select(*INVENTORY_LABELS, "yr", "amount")
     return add_total(values, ["em", "sector", "units", "yr"])
 
 
 def complete_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fully labelled series in every year, with gaps filled by zero and marked."""
+    """Every fully labelled series in every year, with gaps filled by zero and marked.
+
+    For tools that need a full rectangle of years. ``is_filled`` tells a filled zero from a reported one.
+    """
     return complete(load(spark, data_dir, "inventory_values").dropna(subset=list(INVENTORY_LABELS)), INVENTORY_LABELS)
 
 
 def fill_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored series with its inner gaps filled by straight lines."""
+    """Each stored series with its inner gaps filled by straight lines.
+
+    Gives ``series_id, yr, amount`` and the ``gap_years`` that a value bridges. Nothing is extended beyond the first
+    or last known year.
+    """
     return interpolate_gaps(load(spark, data_dir, "inventory_values"))
 
 
 def wide_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored series, exported as a wide CSV and read back."""
+    """The stored series, exported as a wide CSV and read back.
+
+    One row per series and year column, null where the field is empty. Comparing it with the stored values shows
+    that the export loses neither a character nor a digit.
+    """
     path = run_folder(spark, "series-export")
     export_series(load(spark, data_dir, "inventory_values"), path)
     return to_long(read_wide_csv(spark, path))

@@ -58,7 +58,10 @@ def _features() -> dict[str, Column]:
 
 
 def estimate_burned_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The burned fraction of each burning cell-month from 2014 on, by a saved model of the years before."""
+    """The burned fraction of each burning cell-month from 2014 on, by a saved model of the years before.
+
+    Gives ``estimated`` beside ``observed``, so the final years that have both show how far to trust it.
+    """
     cells = burning_with_labels(RasterArchive.load(spark, data_dir))
     path = run_folder(spark, "burned-fraction-model")
     fit_burned_fraction(cells.where(F.col("yr") <= LAST_TRAINING_YEAR)).save(spark, path)

@@ -11,6 +11,7 @@ from airledger.sources.rasters import RasterArchive
 from airledger.sources.tables import read_table, write_table
 from airledger.sources.workspace import run_folder, stage
 
+_MIN_TASKS = 8
 _CELLS_PER_TASK = 250_000
 _MAX_ATTEMPTS = 5
 
@@ -43,7 +44,7 @@ def _fit(vectors: DataFrame, n_cells: int, n_regimes: int) -> KMeansModel:
 
     An unlucky start can leave a regime empty; it is then tried again from another.
     """
-    laid_out = vectors.repartition(n_cells // _CELLS_PER_TASK + 1, "iy", "ix").sortWithinPartitions("iy", "ix")
+    laid_out = vectors.repartition(_MIN_TASKS + n_cells // _CELLS_PER_TASK, "iy", "ix").sortWithinPartitions("iy", "ix")
     for attempt in range(_MAX_ATTEMPTS):
         means = KMeans(k=n_regimes, predictionCol="regime", seed=attempt, initSteps=2 + attempt, maxIter=60, tol=2e-3)
         model = means.fit(laid_out)
@@ -54,5 +55,9 @@ def _fit(vectors: DataFrame, n_cells: int, n_regimes: int) -> KMeansModel:
 
 
 def cluster_fire_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell that ever burns, in one of six regimes by the seasonal pattern of its burning."""
+    """Every cell that ever burns, in one of six regimes by the seasonal pattern of its burning.
+
+    Gives ``iy, ix, peak_month, regime`` and the ``distance`` of the cell's twelve monthly shares from its regime's
+    mean.
+    """
     return group_profiles(seasonal_profiles(RasterArchive.load(spark, data_dir)), run_folder(spark, "fire-regimes"))

@@ -68,7 +68,11 @@ def _greatest_type() -> Column:
 
 
 def predict_fire_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted main type of each burning cell-month that is from 2021 on or has no usable shares."""
+    """The predicted main type of each burning cell-month that is from 2021 on or has no usable shares.
+
+    Gives ``predicted`` beside ``observed``, which is null where the shares are unusable and otherwise tests the
+    model.
+    """
     cells = stage(burning_with_main_type(RasterArchive.load(spark, data_dir)))
     is_early = F.col("yr") <= LAST_TRAINING_YEAR
     predictions = FireTypeModel.fit(cells.where(is_early)).predict(cells.where(~is_early | F.isnull("observed")))

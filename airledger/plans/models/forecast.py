@@ -80,5 +80,9 @@ def _mean(rates: Column) -> Column:
 
 
 def forecast_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored series carried from 2018 to 2021, beside what was really reported for these years."""
+    """Each stored series carried from 2018 to 2021, beside what was really reported for these years.
+
+    ``forecast`` is worth using where it is nearer to ``observed`` than ``last_known``, the value that would
+    otherwise be held constant.
+    """
     return forecast_series(load(spark, data_dir, "inventory_values"))

@@ -64,5 +64,9 @@ def _traits() -> Column:
 
 
 def suggest_sector_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested reporting sector for every detailed sector of the stored inventory, mapped or not."""
+    """A suggested reporting sector for every detailed sector of the stored inventory, mapped or not.
+
+    ``suggested`` is a proposal for whoever keeps the sheet, with a ``confidence`` from 0 to 1. Where it differs
+    from ``mapped_to``, the sheet may be wrong.
+    """
     return suggest_targets(load(spark, data_dir, "inventory_values"), load_sector_mapping(spark, data_dir))

@@ -1,6 +1,6 @@
 """The input tables. A data folder holds each as ``<name>.parquet``, a single file or a folder of parts."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,13 +38,18 @@ def input_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
+    require_inputs(spark, data_dir, [name])
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def fingerprint_inputs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, str]:
-    """A fingerprint of each table, by which a saved result is known to be stale. Fails if any table is absent."""
-    paths = {name: input_path(data_dir, name) for name in names}
-    absent = [name for name, path in paths.items() if not files.exists(spark, path)]
+def require_inputs(spark: SparkSession, data_dir: str, names: Collection[str]) -> None:
+    """Fail if the data folder lacks any of the tables."""
+    absent = sorted(name for name in names if not files.exists(spark, input_path(data_dir, name)))
     if absent:
         raise InputError(f"{data_dir} lacks the tables {', '.join(absent)}")
-    return {name: files.fingerprint(spark, path) for name, path in paths.items()}
+
+
+def fingerprint_inputs(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, str]:
+    """A fingerprint of each table, by which a saved result is known to be stale. Fails if any table is absent."""
+    require_inputs(spark, data_dir, names)
+    return {name: files.fingerprint(spark, input_path(data_dir, name)) for name in names}

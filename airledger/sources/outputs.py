@@ -7,6 +7,7 @@ job what may go. An output has one writer at a time.
 """
 
 import json
+import logging
 from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
 from itertools import count
@@ -19,6 +20,8 @@ from airledger.sources import files
 
 VERSION = "version"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -73,6 +76,7 @@ def new_version(spark: SparkSession, path: str) -> str:
 def publish(spark: SparkSession, path: str, publication: Publication) -> None:
     """Make completely written folders the output's content."""
     files.create_text(spark, _record(path, _n_records(spark, path) + 1), json.dumps(asdict(publication)))
+    logger.info("published %s", path)
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:

@@ -41,12 +41,20 @@ def start_fix_activity(feed: Feed) -> StreamingQuery:
 
 
 def stream_latest_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current correction of every series and year after all fixes have arrived as a stream."""
+    """The current correction of every series and year after all fixes have arrived as a stream.
+
+    Gives the winning fix's ``fix_id, op, issued_at, amount`` and the ``n_fixes`` that it won against, itself
+    included.
+    """
     feed = replay(spark, data_dir, "inventory_fixes", epoch_seconds("received_at"), start_latest_fixes)
     return read_upserted(spark, feed.path("latest"), KEY)
 
 
 def stream_fix_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrections per country in sliding weeks after all fixes have arrived as a stream."""
+    """Corrections per country in sliding weeks after all fixes have arrived as a stream.
+
+    Gives ``n_fixes``, ``n_deletes``, the ``n_late`` that took over a day to arrive and ``max_delay_s``, per
+    ``country`` and ``window_start``.
+    """
     feed = replay(spark, data_dir, "inventory_fixes", epoch_seconds("received_at"), start_fix_activity)
     return read_upserted(spark, feed.path("activity"), ACTIVITY_KEY)

@@ -56,7 +56,10 @@ def start_alerts(feed: Feed, records: DataFrame) -> StreamingQuery:
 
 
 def stream_fire_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fire emissions by country after all yearly files have arrived as a stream, in no particular order."""
+    """Fire emissions by country after all yearly files have arrived as a stream, in no particular order.
+
+    Gives the rows of ``grid_to_country`` that aren't 0, without ever computing a year twice.
+    """
     fires, factors = load_fires_and_factors(spark, data_dir)
     start = partial(start_country_totals, fires=fires, factors=factors)
     feed = replay(spark, data_dir, "fire_rasters", F.crc32("file_path"), start, n_deliveries=3)
@@ -64,7 +67,11 @@ def stream_fire_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fire_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised while all strips arrive as a stream, from north to south."""
+    """The alerts raised while all strips arrive as a stream, from north to south.
+
+    Gives each alert's ``dm`` beside the ``record_dm`` that it broke; ``first_fire`` marks cells that had never
+    burned.
+    """
     records = stage(cell_records(RasterArchive.load(spark, data_dir)))
     feed = replay(spark, data_dir, "fire_rasters", F.col("iy"), lambda feed: start_alerts(feed, records))
     return spark.read.schema(ALERTS_SCHEMA).parquet(feed.path("alerts"))

@@ -79,14 +79,22 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 def stream_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per file after all inventory lines have been taken in as a stream."""
+    """Totals per file after all inventory lines have been taken in as a stream.
+
+    Gives each file's numbers of accepted and rejected lines, and the ``n_values``, ``n_missing`` and ``total_kt``
+    of the accepted ones.
+    """
     source_files, arrival = load(spark, data_dir, "source_files"), F.col("line_id")
     feed = replay(spark, data_dir, "inventory_lines", arrival, lambda feed: start_line_intake(feed, source_files))
     return read_file_totals(feed)
 
 
 def stream_inventory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals by country and reporting sector after all stored values have arrived as a stream."""
+    """Totals by country and reporting sector after all stored values have arrived as a stream.
+
+    Unlike the batch totals, these count a value once however often it was delivered. Gives ``amount_mt`` and
+    ``n_series``.
+    """
     mapping, arrival = load_sector_mapping(spark, data_dir), epoch_seconds("reported_at")
     feed = replay(spark, data_dir, "inventory_values", arrival, lambda feed: start_sector_totals(feed, mapping))
     return read_upserted(spark, feed.path("totals"), SECTOR_TOTALS_KEY)

@@ -131,6 +131,7 @@ def _release(dice: random.Random) -> tuple[dict[str, str | None], list[tuple[str
     faulty = ["em,country,sector,units", "em,em,sector,units,X2000", "em,country,sector,units,X2000,Y2000", None]
     headers |= dict(zip(draft.values(), [*faulty, "units,sector,country,em,Y2003,X2001"], strict=False))
     lines += [(draft["CO2"], "CO2,aaa,Cars,ktCO2,1"), ("inventory/unlisted.csv", ""), (draft["BC"], "BC,aaa,Cars,kt")]
+    lines += [(draft["SO2"], "SO2,aaa,Cars,ktSO2,1")]
     return headers, lines
 
 
