@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.operators.bounded import broadcast_if_small
 from airledger.session import ship_with_tasks
 from airledger.sources.workspace import stage
 
@@ -64,12 +65,13 @@ class Balancing:
             factors = stage(by_row.select(*column_keys).distinct().withColumn("factor", F.lit(1.0)))
             scaled = by_row.withColumn("row_scaled", F.col("start"))
             for _ in range(self.passes):
-                scaled = by_row.join(factors, column_keys).withColumn("row_scaled", row_scaled).drop("factor")
+                with_factors = by_row.join(broadcast_if_small(factors), column_keys)
+                scaled = with_factors.withColumn("row_scaled", row_scaled).drop("factor")
                 factors = stage(scaled.groupBy(*column_keys).agg(column_factor))
         finally:
             by_row.unpersist()
         balanced = (F.col("row_scaled") * F.col("factor")).alias("balanced")
-        return scaled.join(factors, column_keys).select(*cells.columns, balanced)
+        return scaled.join(broadcast_if_small(factors), column_keys).select(*cells.columns, balanced)
 
 
 def _numbered(labels: pa.ChunkedArray) -> np.ndarray:

@@ -1,23 +1,27 @@
-"""The one place where rows are collected or broadcast, always behind a check of their number.
+"""Collecting and broadcasting, always behind a check of size.
 
-Only descriptions of the data come through here: years, file headers and the axes of a grid. Tables that grow with
-the data are joined without a hint, which leaves it to Spark to broadcast or shuffle them by their measured size.
+Only descriptions of the data come through here: years, file headers, lookup sheets and the axes of a grid. Tables
+that grow with the data are joined without a hint, so Spark broadcasts or shuffles them by their measured size.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.errors import InputError
+from airledger.sources import files
 
 # More years, months or files than any emissions record has.
 MAX_DISTINCT = 50_000
 
-# Lookup tables above this size are joined by shuffling.
+# Lookup tables above these sizes, in memory and as compressed files, are joined by shuffling.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -39,3 +43,22 @@ def lookup_table(spark: SparkSession, columns: Mapping[str, Sequence[Any]] | pa.
     table = pa.table(columns)
     rows = spark.createDataFrame(table)
     return F.broadcast(rows) if hint and table.nbytes <= MAX_BROADCAST_BYTES else rows
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if the files that it is drawn from are small; else leave the join to Spark.
+
+    Lookups have few keys, such as sectors or fire types, so shuffling by them would be uneven.
+    """
+    paths = lookup.inputFiles()
+    sizes = accumulate(files.size_in_bytes(lookup.sparkSession, unquote(path)) for path in paths)
+    return F.broadcast(lookup) if paths and all(size <= MAX_BROADCAST_FILE_BYTES for size in sizes) else lookup
+
+
+def broadcast_if_few(summary: DataFrame, limit: int = MAX_DISTINCT) -> DataFrame:
+    """Compute a summary of large groups now and mark it for broadcast, unless it has more than ``limit`` rows.
+
+    Joining it back then shuffles nothing. With more groups, adaptive execution splits the hot ones instead.
+    """
+    table = summary.limit(limit + 1).toArrow()
+    return lookup_table(summary.sparkSession, table) if table.num_rows <= limit else summary

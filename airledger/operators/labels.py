@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.errors import InputError
+from airledger.operators.bounded import broadcast_if_small
 
 
 def require_columns(table: DataFrame, columns: Sequence[str], what: str) -> DataFrame:
@@ -26,8 +27,8 @@ def build_mapping(sheet: DataFrame, source: str = "sector", target: str = "repor
 
 
 def mapping_targets(mapping: DataFrame) -> DataFrame:
-    """The number of targets, ``n_targets``, of every mapped ``sector``."""
-    return mapping.groupBy("sector").agg(F.count("*").alias("n_targets"))
+    """A lookup of the number of targets, ``n_targets``, of every mapped ``sector``."""
+    return broadcast_if_small(mapping.groupBy("sector").agg(F.count("*").alias("n_targets")))
 
 
 def map_labels(rows: DataFrame, mapping: DataFrame, unmapped: str | None = None) -> DataFrame:
@@ -36,8 +37,8 @@ def map_labels(rows: DataFrame, mapping: DataFrame, unmapped: str | None = None)
     Rows without a target get the label ``unmapped``, or are left out if there is none.
     """
     if unmapped is None:
-        return rows.join(mapping, "sector")
-    return rows.join(mapping, "sector", "left").fillna({"report_sector": unmapped})
+        return rows.join(broadcast_if_small(mapping), "sector")
+    return rows.join(broadcast_if_small(mapping), "sector", "left").fillna({"report_sector": unmapped})
 
 
 def upsert_rows(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.labels import label_of_greatest
 from airledger.functions.numbers import is_known, is_positive
+from airledger.operators.bounded import broadcast_if_few
 from airledger.operators.grid import Grid
 
 
@@ -29,7 +30,7 @@ def unusable_mask_rows(mask: DataFrame, grid: Grid) -> DataFrame:
 
 def with_country_share(zones: DataFrame) -> DataFrame:
     """Add to an aligned mask the part of its country's area that each row holds."""
-    countries = zones.groupBy("iso").agg(F.sum("area_m2").alias("country_m2"))
+    countries = broadcast_if_few(zones.groupBy("iso").agg(F.sum("area_m2").alias("country_m2")))
     share = F.try_divide("area_m2", "country_m2").alias("country_share")
     return zones.join(countries, "iso").select(*zones.columns, share)
 

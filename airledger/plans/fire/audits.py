@@ -57,8 +57,8 @@ def faulty_shares(archive: RasterArchive) -> DataFrame:
         .when(F.col("share_sum") > most, "over")
         .alias("problem")
     )
-    judged = cells.select(month_start(), "var_name", "iy", "ix", problem, "amount", "share_sum", "n_missing")
-    return judged.where(F.isnotnull("problem"))
+    screened = cells.select(month_start(), "var_name", "iy", "ix", problem, "amount", "share_sum", "n_missing")
+    return screened.where(F.isnotnull("problem"))
 
 
 def mass_by_stage(fires: CountryFires) -> DataFrame:

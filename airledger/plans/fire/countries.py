@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.labels import format_label, relabel
+from airledger.functions.labels import relabel
 from airledger.functions.periods import month_start
 from airledger.functions.units import mass_factor
-from airledger.operators.aggregate import scale, sum_by
+from airledger.operators.aggregate import sum_by
+from airledger.operators.bounded import broadcast_if_small
 from airledger.operators.grid import SPHERE, Earth
 from airledger.operators.regrid import Bilinear
 from airledger.operators.reshape import for_each, select_wide, to_long, to_wide, year_columns
@@ -68,12 +69,9 @@ class CountryFires:
         every_series = for_each(self.mask.select(F.col("iso").alias("country")).distinct(), "fire_type", FIRE_TYPES)
         burned = self.yearly().unionByName(every_series, allowMissingColumns=True)
         dry_matter = to_wide(burned, series, self.archive.years, "dm_kg").fillna(0.0)
-
-        species = dry_matter.join(factors.per_dry_matter(voc_unit), "fire_type")
+        in_kt = factors.apply(dry_matter, year_columns(dry_matter), "kt", voc_unit)
         substance = relabel("em", {"BC": "C", "NMVOC": voc_unit.removeprefix("kg ")})
-        labelled = species.withColumn("unit", format_label("kt {substance}", substance=substance))
-        in_kt = scale(labelled, F.col("factor") * mass_factor("kg", "kt"), year_columns(dry_matter))
-        return select_wide(in_kt, COUNTRY_LABELS)
+        return select_wide(in_kt.withColumn("unit", F.concat(F.lit("kt "), substance)), COUNTRY_LABELS)
 
     def _by_country(self, cells: DataFrame, *labels: str) -> DataFrame:
         grid = self.bilinear.target
@@ -105,7 +103,7 @@ def organic_compounds(fires: CountryFires, factors: EmissionFactors) -> DataFram
     yearly = sum_by(fires.monthly(), ["country", "yr", "fire_type"], ["dm_kg"])
     amount = F.sum(F.col("dm_kg") * F.col("factor")) * mass_factor("kg", "kt")
     return (
-        yearly.join(factors.compounds(), "fire_type")
+        yearly.join(broadcast_if_small(factors.compounds()), "fire_type")
         .groupBy("country", "compound", "yr")
         .agg(amount.alias("amount_kt"), F.max("n_listed").alias("n_listed"))
     )

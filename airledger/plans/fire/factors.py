@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from airledger.errors import InputError
 from airledger.functions.labels import strip_alias
 from airledger.functions.numbers import total
+from airledger.functions.units import mass_factor
+from airledger.operators.aggregate import scale
+from airledger.operators.bounded import broadcast_if_small
 from airledger.session import side_by_side
 from airledger.sources.factor_file import parse_factors, read_factor_file, write_factor_file
 from airledger.sources.inputs import load
@@ -65,6 +68,11 @@ class EmissionFactors:
         """``by_fire_type`` in long form: ``fire_type, em, factor``."""
         return self.by_fire_type(voc_unit).unpivot("fire_type", list(self.species), "em", "factor")
 
+    def apply(self, burned: DataFrame, values: Sequence[str], prefix: str, voc_unit: str = VOC_AS_MASS) -> DataFrame:
+        """Repeat each row of a ``fire_type`` per species ``em``, turning its kg of dry matter into emitted mass."""
+        species = burned.join(broadcast_if_small(self.per_dry_matter(voc_unit)), "fire_type")
+        return scale(species, F.col("factor") * mass_factor("kg", prefix), values).drop("factor")
+
     def compounds(self) -> DataFrame:
         """NMVOC's members: ``compound, fire_type``, ``factor`` in kg per kg, and how often the sheet lists each."""
         dry_matter = self.factors.where(F.col("species") == DRY_MATTER_LINE)

@@ -71,7 +71,7 @@ def variables_side_by_side(archive: RasterArchive, chunks: DataFrame) -> DataFra
     )
     decoded = decode_chunks(chunks.where(F.col("file_path").isin(list(archive.files.values()))))
     growth = RasterArchive(decoded.where(F.isnull("reason")), archive.folder).monthly_strips({"npp": PLANT_GROWTH})
-    # Spark would judge these cells by the size of their compressed chunks, and might broadcast them.
+    # Spark would size these cells by their compressed chunks, and might broadcast them.
     merged = archive.with_area(cells).join(to_cells(growth, "npp").hint("merge"), ["yr", "month", "iy", "ix"], "left")
     return grid.with_coordinates(merged).select(
         month_start(), "iy", "ix", "lat", "lon", "area_m2", "dm", "carbon", "burned_fraction", "npp"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from airledger.functions.labels import relabel
 from airledger.functions.periods import month_start, seconds_in_month
-from airledger.functions.units import mass_factor
 from airledger.operators.aggregate import scale, sum_by
+from airledger.operators.bounded import broadcast_if_small
 from airledger.operators.regrid import Bilinear
 from airledger.operators.reshape import for_each
 from airledger.plans.fire.factors import EmissionFactors
@@ -30,8 +30,7 @@ def write_flux_maps(archive: RasterArchive, bilinear: Bilinear, factors: Emissio
     """
     grid, species = bilinear.target, list(factors.species)
     burning = regridded_dry_matter(archive, bilinear).where(F.col("amount") > 0)
-    # One row per fire type of the factor file's header.
-    emitted = scale(burning.join(F.broadcast(factors.by_fire_type()), "fire_type"), F.col("amount"), species)
+    emitted = scale(burning.join(broadcast_if_small(factors.by_fire_type()), "fire_type"), F.col("amount"), species)
     by_sector = sum_by(
         emitted.withColumn("sector", relabel("fire_type", BURNING_SECTORS)),
         ["yr", "month", "sector", grid.y, grid.x],
@@ -52,8 +51,8 @@ def emissions_by_latitude(archive: RasterArchive, factors: EmissionFactors, band
         .groupBy("yr", band, "fire_type")
         .agg(F.sum(F.col("amount") * F.col("area_m2")).alias("dm_kg"))
     )
-    amount = (F.col("dm_kg") * F.col("factor") * mass_factor("kg", "Mt")).alias("amount_mt")
-    return masses.join(factors.per_dry_matter(), "fire_type").select("yr", "band_south", "fire_type", "em", amount)
+    emitted = factors.apply(masses, ["dm_kg"], "Mt")
+    return emitted.select("yr", "band_south", "fire_type", "em", F.col("dm_kg").alias("amount_mt"))
 
 
 def overview_maps(archive: RasterArchive, block_sizes: Sequence[int] = BLOCK_SIZES) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airledger.functions.labels import format_label, look_up
 from airledger.functions.numbers import or_zero
 from airledger.operators.reshape import for_each
-from airledger.plans.inventory.rules import judge_labels, judge_sectors
+from airledger.plans.inventory.rules import screen_labels, screen_sectors
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.release import (
@@ -56,8 +56,8 @@ def release_status(source_files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def unusable_lines(source_files: DataFrame, lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every line, of any release, that cannot enter the inventory, with the first reason that applies."""
-    judged = judge_sectors(judge_labels(parse_lines(lines, describe_headers(source_files))), mapping)
-    return judged.where(F.isnotnull("reason")).select("line_id", "file_path", "reason", "line_text")
+    screened = screen_sectors(screen_labels(parse_lines(lines, describe_headers(source_files))), mapping)
+    return screened.where(F.isnotnull("reason")).select("line_id", "file_path", "reason", "line_text")
 
 
 def store_release(release: Release, output: str) -> DataFrame:

@@ -17,7 +17,7 @@ from airledger.operators.labels import map_labels
 from airledger.operators.reshape import select_wide, to_long, year_columns
 from airledger.plans.inventory.audits import mapping_findings, unit_findings
 from airledger.plans.inventory.intake import export_stored_release
-from airledger.plans.inventory.rules import REPORTING_PREFIX, judge_labels, judge_sectors
+from airledger.plans.inventory.rules import REPORTING_PREFIX, screen_labels, screen_sectors
 from airledger.sources.inputs import input_path
 from airledger.sources.release import MALFORMED, Release
 from airledger.sources.sheets import read_sector_mapping
@@ -40,7 +40,7 @@ def national_inventory(
     Repeated lines add up, a sector with several targets counts fully in each, and missing values and years that a
     file lacks count as 0. ``units`` only labels the rows.
     """
-    lines = map_labels(Release(judge_labels(release.lines), release.years).wide(), mapping)
+    lines = map_labels(Release(screen_labels(release.lines), release.years).wide(), mapping)
     years = year_columns(lines)
     labels = {"gas": F.col("em"), "country": group_label("country", country_groups), "sector": F.col("report_sector")}
     sums = sum_with_world(lines.withColumns(labels), list(labels), years)
@@ -62,8 +62,8 @@ def run_inventory_job(
     ``strict``, a line of an unmapped sector stops the job instead of vanishing from the totals.
     """
     spark = mapping.sparkSession
-    judged = judge_sectors(judge_labels(release.lines), mapping)
-    parsed = stage(judged.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
+    screened = screen_sectors(screen_labels(release.lines), mapping)
+    parsed = stage(screened.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
     release = Release(parsed, release.years)
     well_formed = parsed.where(~F.col("reason").isin(*MALFORMED).eqNullSafe(True))
     unmapped = parsed.where(F.col("reason") == "unmapped_sector").select("sector").first() if strict else None

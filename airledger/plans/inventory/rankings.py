@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.operators.aggregate import top_rows
+from airledger.operators.bounded import broadcast_if_few
 from airledger.operators.ordering import running_sum
 from airledger.plans.inventory.rules import reportable, totals_kt
 from airledger.sources.inputs import load
@@ -23,7 +24,7 @@ def largest_emitters(values: DataFrame, count: int = 10) -> DataFrame:
 
     standing = F.struct((-F.col("amount_kt")).alias("behind"), "country").alias("standing")
     year_before = totals.select("em", (F.col("yr") + 1).alias("yr"), "country", standing)
-    leaders_before = year_before.join(leaders, [*year, "country"], "left_semi")
+    leaders_before = broadcast_if_few(year_before.join(leaders, [*year, "country"], "left_semi"))
     previous_ranks = (
         year_before.select(*year, F.col("standing").alias("rival"))
         .join(leaders_before, year)
@@ -87,11 +88,12 @@ def systematic_sample(values: DataFrame, n_marks: int = 50) -> DataFrame:
     The series are laid end to end by id, and those that hold one of the evenly spaced marks are drawn. Lengths are
     counted in whole ticks, so their running sum is exact in any order and every mark falls in exactly one series.
     """
-    sizes = reportable(values).groupBy("em", "series_id").agg(F.sum(F.abs("amount")).alias("size_kt"))
-    sizes = sizes.where(F.col("size_kt") > 0)
+    rows, size = reportable(values).where(F.col("amount") != 0), F.sum(F.abs("amount"))
+    sizes = rows.groupBy("em", "series_id").agg(size.alias("size_kt"))
+    # The finest power of two that keeps the arithmetic below within 64 bits.
     tick_bits = 61 - (2 * n_marks).bit_length()
-    ticks_per_kt = F.pow(2, tick_bits - F.ceil(F.log2(F.sum("size_kt")))).alias("ticks_per_kt")
-    measured = sizes.join(sizes.groupBy("em").agg(ticks_per_kt), "em").select(
+    ticks_per_kt = F.pow(2, tick_bits - F.ceil(F.log2(size))).alias("ticks_per_kt")
+    measured = sizes.join(broadcast_if_few(rows.groupBy("em").agg(ticks_per_kt)), "em").select(
         "em", "series_id", "size_kt", F.floor(F.col("size_kt") * F.col("ticks_per_kt")).alias("ticks")
     )
 

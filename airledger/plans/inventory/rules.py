@@ -38,7 +38,7 @@ def wide_totals_kt(rows: DataFrame) -> DataFrame:
     return to_wide(reportable(rows), SERIES, distinct_values(rows, "yr"))
 
 
-def judge_labels(lines: DataFrame) -> DataFrame:
+def screen_labels(lines: DataFrame) -> DataFrame:
     """Give a ``reason`` also to the well-formed lines that their labels rule out."""
     fault = (
         F.when(reduce(or_, map(F.isnull, INVENTORY_LABELS)), "null_label")
@@ -48,7 +48,7 @@ def judge_labels(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", F.coalesce("reason", fault))
 
 
-def judge_sectors(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+def screen_sectors(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """Give a ``reason`` also to the otherwise usable lines whose sector has no target."""
     fault = F.when(F.isnull("n_targets"), "unmapped_sector")
     targeted = lines.join(mapping_targets(mapping), "sector", "left")

@@ -1,5 +1,5 @@
 -- The raw total of the current release, and what is dropped from it or counted twice.
-WITH judged AS (
+WITH screened AS (
     SELECT em, yr, amount,
            country IS NULL OR country = 'World' OR sector IS NULL AS is_bad,
            (SELECT count(*) FROM sector_pairs p WHERE p.sector = r.sector) AS n_targets
@@ -12,5 +12,5 @@ SELECT em, yr,
        sum(if(NOT is_bad AND n_targets = 0, amount, 0)) AS unmapped_kt,
        sum(if(is_bad, 0, amount * greatest(n_targets - 1, 0))) AS doubled_kt,
        sum(if(is_bad, 0, amount * n_targets)) AS reported_kt
-FROM judged
+FROM screened
 GROUP BY em, yr

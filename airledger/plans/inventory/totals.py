@@ -13,6 +13,7 @@ from airledger.operators.grid import Grid
 from airledger.operators.hierarchy import ancestors
 from airledger.operators.labels import map_labels
 from airledger.operators.reshape import to_long, year_columns
+from airledger.operators.skew import fan_out
 from airledger.operators.zones import align_mask, with_country_share
 from airledger.plans.inventory.rules import reportable, totals_kt, wide_totals_kt
 from airledger.session import side_by_side
@@ -73,7 +74,7 @@ def spread_over_grid(values: DataFrame, mask: DataFrame, grid: Grid, report_path
     write_table(totals.join(zones.select("country").distinct(), "country", "left_anti"), report_path)
 
     key = ["em", "yr", grid.y, grid.x]
-    parts = zones.join(totals, "country").withColumn("amount_kt", F.col("amount_kt") * F.col("country_share"))
+    parts = fan_out(zones, totals, "country").withColumn("amount_kt", F.col("amount_kt") * F.col("country_share"))
     inland = parts.where(~F.col("is_shared")).select(*key, "amount_kt", F.lit(1).cast("long").alias("n_countries"))
     borders = sum_by(parts.where("is_shared"), key, ["amount_kt"], n_countries=F.count("*"))
     cells = grid.with_coordinates(inland.unionByName(borders))

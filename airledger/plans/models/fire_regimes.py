@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.periods import MONTHS
+from airledger.operators.bounded import broadcast_if_small
 from airledger.plans.fire.cell_statistics import by_calendar_month
 from airledger.sources.rasters import RasterArchive
 from airledger.sources.tables import read_table, write_table
@@ -35,7 +36,7 @@ def group_profiles(profiles: DataFrame, means_path: str, n_regimes: int = 6) ->
     mean = F.array(*(F.avg(F.col("profile")[month - 1]) for month in MONTHS)).alias("mean_profile")
     write_table(grouped.groupBy("regime").agg(mean, F.count("*").alias("n_cells")), means_path)
     distance = F.sqrt(sum((F.col("profile")[month - 1] - F.col("mean_profile")[month - 1]) ** 2 for month in MONTHS))
-    means = read_table(profiles.sparkSession, means_path)
+    means = broadcast_if_small(read_table(profiles.sparkSession, means_path))
     return grouped.join(means, "regime").select("iy", "ix", "peak_month", "regime", distance.alias("distance"))
 
 

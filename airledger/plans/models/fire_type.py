@@ -45,7 +45,9 @@ class FireTypeModel:
         labelled = _with_contexts(cells.where(F.isnotnull("observed")))
         by_type = (F.count_if(F.col("observed") == name).alias(name) for name in _TYPES)
         counts = F.struct(*by_type, F.count("*").alias("all")).alias("counts")
-        return cls([labelled.groupBy(*context).agg(counts) for context in CONTEXTS])
+        seasons, *places = (labelled.groupBy(*context).agg(counts) for context in CONTEXTS)
+        # Twelve months times the 2,098 powers of two that a double can have bound the first table.
+        return cls([F.broadcast(seasons), *places])
 
     def predict(self, cells: DataFrame) -> DataFrame:
         """Add the most likely type as ``predicted``."""

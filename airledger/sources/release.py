@@ -16,7 +16,7 @@ from airledger.errors import InputError
 from airledger.functions.csv_fields import field_number, has_only_numbers, split_fields, unquote
 from airledger.functions.evaluation import computed_once
 from airledger.functions.periods import year_from_header
-from airledger.operators.bounded import collect_bounded, lookup_table
+from airledger.operators.bounded import broadcast_if_small, collect_bounded, lookup_table
 from airledger.session import side_by_side
 from airledger.sources import files
 from airledger.sources.inputs import load
@@ -57,7 +57,7 @@ def describe_headers(headers: DataFrame) -> DataFrame:
     described = headers.withColumns(
         {
             "label_names": F.slice(fields, 1, N_LABELS),
-            "years": F.transform(_after_labels(fields), lambda field: year_from_header(field)),
+            "years": F.transform(_after_labels(fields), year_from_header),
         }
     )
     n_years = F.array_size(F.array_distinct(F.array_compact("years")))
@@ -83,7 +83,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     }
     return (
         lines.select("*", computed_once(fields=split_fields("line_text")))
-        .join(headers, "file_path", "left")
+        .join(broadcast_if_small(headers), "file_path", "left")
         .select("*", computed_once(**labels, reason=reason))
         .withColumn("amounts", F.transform(_after_labels(F.col("fields")), field_number))
         .drop("fields", "label_names", "is_sound")

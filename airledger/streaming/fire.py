@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.numbers import or_zero
 from airledger.functions.periods import month_start
-from airledger.functions.units import mass_factor
 from airledger.plans.fire.countries import CountryFires, load_fires_and_factors
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.sources.rasters import RasterArchive, is_provisional
@@ -29,10 +28,9 @@ def start_country_totals(feed: Feed, fires: CountryFires, factors: EmissionFacto
 
     def store(strips: DataFrame, batch_id: int) -> None:
         arrived = replace(fires, archive=RasterArchive(strips, fires.archive.folder))
-        amount = (F.col("dm_kg") * F.col("factor") * mass_factor("kg", "kt")).alias("amount_kt")
-        totals = arrived.yearly().join(factors.per_dry_matter(), "fire_type")
-        emitted = totals.select("country", "fire_type", "em", "yr", amount).where(F.col("amount_kt") > 0)
-        replace_partitions(emitted, feed.path("totals"), ["yr"])
+        emitted = factors.apply(arrived.yearly(), ["dm_kg"], "kt")
+        totals = emitted.select("country", "fire_type", "em", "yr", F.col("dm_kg").alias("amount_kt"))
+        replace_partitions(totals.where(F.col("amount_kt") > 0), feed.path("totals"), ["yr"])
 
     return feed.start(feed.read("fire_rasters").where(F.col("dataset").contains("/DM")).writeStream.foreachBatch(store))
 

@@ -8,7 +8,7 @@ from airledger.functions.numbers import array_total, or_zero
 from airledger.functions.periods import epoch_seconds
 from airledger.functions.units import mass_factor
 from airledger.operators.labels import map_labels
-from airledger.plans.inventory.rules import judge_labels, reportable
+from airledger.plans.inventory.rules import screen_labels, reportable
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.release import describe_headers, parse_lines
@@ -40,8 +40,8 @@ def start_line_intake(feed: Feed, source_files: DataFrame) -> StreamingQuery:
         finally:
             lines.unpersist()
 
-    judged = judge_labels(parse_lines(feed.read("inventory_lines"), describe_headers(source_files)))
-    return feed.start(judged.writeStream.foreachBatch(store))
+    screened = screen_labels(parse_lines(feed.read("inventory_lines"), describe_headers(source_files)))
+    return feed.start(screened.writeStream.foreachBatch(store))
 
 
 def read_file_totals(feed: Feed) -> DataFrame:

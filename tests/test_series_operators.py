@@ -10,11 +10,12 @@ from airledger.errors import InputError
 from airledger.operators.aggregate import add_total, sum_by, sum_with_world
 from airledger.operators.balancing import Balancing
 from airledger.operators.batches import batch_number
-from airledger.operators.bounded import collect_bounded
+from airledger.operators.bounded import broadcast_if_few, broadcast_if_small, collect_bounded
 from airledger.operators.labels import build_mapping, upsert_rows
 from airledger.operators.ordering import running_sum
 from airledger.operators.profile import summarise_labels
 from airledger.operators.reshape import to_long, to_wide
+from airledger.operators.skew import fan_out
 from airledger.plans.inventory.rankings import systematic_sample
 from tests.support import assert_same_rows, frame, tuples
 
@@ -70,6 +71,26 @@ def test_collecting_stops_at_its_bound(spark):
         collect_bounded(spark.range(4), 3, "rows")
 
 
+def test_only_small_lookups_are_marked_for_broadcast(spark, output, capsys, monkeypatch):
+    def is_marked(rows):
+        rows.explain(extended=True)
+        return "broadcast" in capsys.readouterr().out.replace(output, "")
+
+    spark.range(4).write.parquet(f"{output}/a b")
+    stored = spark.read.parquet(f"{output}/a b")
+    assert is_marked(broadcast_if_few(stored, 4)) and is_marked(broadcast_if_small(stored))
+    monkeypatch.setattr("airledger.operators.bounded.MAX_BROADCAST_FILE_BYTES", 10)
+    assert broadcast_if_few(stored, 3) is stored and broadcast_if_small(stored) is stored
+
+
+def test_fanning_out_spreads_a_hot_key_and_gives_the_plain_join(spark):
+    rows = frame(spark, "key string, cell int", zip(["a", "b", None] + ["hot"] * 200, itertools.count()))
+    partners = frame(spark, "key string, yr int", itertools.product(["hot", "a", "c", None], range(3)))
+    joined = fan_out(rows, partners, "key", rows_per_task=20)
+    assert tuples(joined) == tuples(rows.join(partners, "key"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
+
+
 @pytest.mark.parametrize(
     "arrivals, batches", [([None, 0, 5, 9], [1, 1, 2, 3]), ([4, 4], [1, 1]), ([None], [1]), ([], [])]
 )
