@@ -7,11 +7,13 @@ read files with different headers, check numbers strictly and keep the text of a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airledger.functions.numbers import as_column, known
+from airledger.functions.numbers import as_column
 
 # The quantifiers are possessive so that matching takes linear time and no stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 _NUMBER_OR_MISSING = r"(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN|NA)?+"
+# A shortcut for the commonest kind of number.
+_PLAIN_NUMBER = r"[0-9]++\.?+[0-9]*+(?![eE])"
 
 
 def split_fields(line: Column | str) -> Column:
@@ -30,9 +32,11 @@ def unquote(field: Column) -> Column:
 def has_only_numbers(line: Column | str, n_labels: int) -> Column:
     """Whether every field after the labels is a decimal number, empty, ``NA`` or ``NaN``."""
     labels = rf"(?>{_FIELD})(?:,(?>{_FIELD})){{0,{n_labels - 1}}}+"
-    return as_column(line).rlike(rf'\A{labels}(?:,(?:"{_NUMBER_OR_MISSING}"|{_NUMBER_OR_MISSING}))*+\z')
+    number = f',{_PLAIN_NUMBER}|,"{_NUMBER_OR_MISSING}"|,{_NUMBER_OR_MISSING}'
+    return as_column(line).rlike(rf"\A{labels}(?:{number})*+\z")
 
 
-def field_number(field: Column) -> Column:
-    """The number in a field that ``has_only_numbers`` accepts, null if the field marks it as missing."""
-    return known(F.btrim(field, F.lit('"')).try_cast("double"))
+def field_numbers(fields: Column) -> Column:
+    """The numbers in an array of fields that ``has_only_numbers`` accepts; a missing one is null or NaN."""
+    is_quoted = F.array_join(fields, "").contains('"')
+    return F.when(is_quoted, F.transform(fields, unquote)).otherwise(fields).try_cast("array<double>")

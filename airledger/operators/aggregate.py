@@ -30,16 +30,17 @@ def sum_by(
     return rows.groupBy(*labels).agg(*sums, *(aggregate.alias(name) for name, aggregate in extra.items()))
 
 
+def also_for_world(rows: DataFrame) -> DataFrame:
+    """Each row under its own ``country`` and again under World. Fails on a World row, which would count twice."""
+    country = F.when(F.col("country") == WORLD, F.raise_error(f"the input already has {WORLD} rows"))
+    return rows.withColumn("country", F.explode(F.array(country.otherwise(F.col("country")), F.lit(WORLD))))
+
+
 def sum_with_world(
     rows: DataFrame, labels: Sequence[str], values: Sequence[str] = AMOUNT, empty_is_zero: bool = True
 ) -> DataFrame:
-    """``sum_by`` over labels that include ``country``, with World totals from the same pass.
-
-    Fails on an input row of the World, which would be counted twice.
-    """
-    country = F.when(F.col("country") == WORLD, F.raise_error(f"the input already has {WORLD} rows"))
-    both = F.explode(F.array(country.otherwise(F.col("country")), F.lit(WORLD)))
-    return sum_by(rows.withColumn("country", both), labels, values, empty_is_zero)
+    """``sum_by`` over labels that include ``country``, with World totals from the same shuffle."""
+    return sum_by(also_for_world(rows), labels, values, empty_is_zero)
 
 
 def add_total(rows: DataFrame, groups: Sequence[str], values: Sequence[str] = AMOUNT) -> DataFrame:

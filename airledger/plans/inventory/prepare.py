@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airledger.errors import CheckFailed
 from airledger.functions.labels import group_label, look_up
 from airledger.functions.units import mass_factor
-from airledger.operators.aggregate import scale, sum_with_world
+from airledger.operators.aggregate import also_for_world, scale, sum_by
 from airledger.operators.labels import map_labels
 from airledger.operators.reshape import select_wide, to_long, year_columns
 from airledger.plans.inventory.audits import mapping_findings, unit_findings
@@ -40,11 +40,12 @@ def national_inventory(
     Repeated lines add up, a sector with several targets counts fully in each, and missing values and years that a
     file lacks count as 0. ``units`` only labels the rows.
     """
-    lines = map_labels(Release(screen_labels(release.lines), release.years).wide(), mapping)
-    years = year_columns(lines)
     labels = {"gas": F.col("em"), "country": group_label("country", country_groups), "sector": F.col("report_sector")}
-    sums = sum_with_world(lines.withColumns(labels), list(labels), years)
-    in_mt = scale(sums, mass_factor(REPORTING_PREFIX, "Mt"), years)
+    # Lines are relabelled while their amounts are still one array, which is cheaper to copy than a column per year.
+    lines = map_labels(screen_labels(release.lines).where(F.isnull("reason")), mapping).withColumns(labels)
+    series = release.with_lines(also_for_world(lines)).wide(list(labels))
+    years = year_columns(series)
+    in_mt = scale(sum_by(series, list(labels), years), mass_factor(REPORTING_PREFIX, "Mt"), years)
     return select_wide(in_mt.withColumn("unit", look_up("gas", units)), [*labels, "unit"])
 
 
@@ -62,9 +63,9 @@ def run_inventory_job(
     ``strict``, a line of an unmapped sector stops the job instead of vanishing from the totals.
     """
     spark = mapping.sparkSession
-    screened = screen_sectors(screen_labels(release.lines), mapping)
+    screened = screen_sectors(screen_labels(release.lines), mapping).drop("years")
     parsed = stage(screened.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
-    release = Release(parsed, release.years)
+    release = release.with_lines(parsed)
     well_formed = parsed.where(~F.col("reason").isin(*MALFORMED).eqNullSafe(True))
     unmapped = parsed.where(F.col("reason") == "unmapped_sector").select("sector").first() if strict else None
     if unmapped:

@@ -4,7 +4,7 @@ All files are read in a single scan. Every line is joined to a description of it
 so a file is split over as many tasks as its size calls for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.errors import InputError
-from airledger.functions.csv_fields import field_number, has_only_numbers, split_fields, unquote
+from airledger.functions.csv_fields import field_numbers, has_only_numbers, split_fields, unquote
 from airledger.functions.evaluation import computed_once
+from airledger.functions.numbers import known
 from airledger.functions.periods import year_from_header
 from airledger.operators.bounded import broadcast_if_small, collect_bounded, lookup_table
 from airledger.session import side_by_side
@@ -68,8 +69,8 @@ def describe_headers(headers: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Parse each ``line_text`` by its described header. Works on streams too.
 
-    Adds the header's columns, the four labels (null if empty), ``amounts`` in the order of the header's years, and
-    ``reason``, which says why the line is malformed and is null if it isn't.
+    Adds the header's columns, the four labels (null if empty), ``amounts`` in the order of the header's years (null or
+    NaN if missing), and ``reason``, which says why the line is malformed and is null if it isn't.
     """
     reason = (
         F.when(F.isnull("label_names"), "no_header")
@@ -85,21 +86,21 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         lines.select("*", computed_once(fields=split_fields("line_text")))
         .join(broadcast_if_small(headers), "file_path", "left")
         .select("*", computed_once(**labels, reason=reason))
-        .withColumn("amounts", F.transform(_after_labels(F.col("fields")), field_number))
+        .withColumn("amounts", field_numbers(_after_labels(F.col("fields"))))
         .drop("fields", "label_names", "is_sound")
     )
 
 
 @dataclass(frozen=True)
 class Release:
-    """The parsed lines of a release, well-formed or not, and every year that one of its headers has.
+    """The parsed lines of a release, well-formed or not, and the years of each of its files by path.
 
     Besides the columns of ``parse_lines``, the lines have ``file_path`` and the ``species`` that their file is for.
     A line that equals its header has the path of its part file in ``header_of``.
     """
 
     lines: DataFrame
-    years: list[int]
+    file_years: Mapping[str, list[int]]
 
     @classmethod
     def from_files(cls, spark: SparkSession, where: ReleaseFiles) -> "Release":
@@ -125,17 +126,30 @@ class Release:
         source_files, lines = load(spark, data_dir, "source_files"), load(spark, data_dir, "inventory_lines")
         return cls.from_tables(source_files, lines, ReleaseFiles(release))
 
+    @property
+    def years(self) -> list[int]:
+        """Every year that one of the headers has."""
+        return sorted(set().union(*self.file_years.values()))
+
+    def with_lines(self, lines: DataFrame) -> "Release":
+        """The same release, with lines that were worked on further."""
+        return Release(lines, self.file_years)
+
     def long(self) -> DataFrame:
         """One row per line without a ``reason`` and year of its own file."""
         # No line is without amounts; the outer form only spares Spark from parsing them again to find that out.
         values = F.posexplode_outer("amounts").alias("position", "amount")
         kept = self.lines.where(F.isnull("reason")).select("*", values)
-        return kept.select("species", "file_path", *INVENTORY_LABELS, F.get("years", "position").alias("yr"), "amount")
+        year = F.get("years", "position").alias("yr")
+        return kept.select("species", "file_path", *INVENTORY_LABELS, year, known("amount").alias("amount"))
 
-    def wide(self) -> DataFrame:
+    def wide(self, labels: Sequence[str] = INVENTORY_LABELS) -> DataFrame:
         """One row per line without a ``reason``, with a column for every year of the release."""
-        amounts = (f"get(amounts, get(positions, {column})) AS `{year}`" for column, year in enumerate(self.years))
-        return self.lines.where(F.isnull("reason")).selectExpr(*INVENTORY_LABELS, *amounts)
+        years = self.years
+        positions = [[own.index(year) if year in own else -1 for year in years] for own in self.file_years.values()]
+        layouts = {"file_path": list(self.file_years), "positions": pa.array(positions, pa.list_(pa.int32()))}
+        kept = self.lines.where(F.isnull("reason")).join(lookup_table(self.lines.sparkSession, layouts), "file_path")
+        return kept.selectExpr(*labels, *(f"get(amounts, positions[{i}]) AS `{year}`" for i, year in enumerate(years)))
 
     def rejected(self) -> DataFrame:
         """The texts that have a ``reason``, with the number of lines that hold each.
@@ -184,8 +198,8 @@ def _stored_headers(source_files: DataFrame, where: ReleaseFiles) -> dict[str, s
 
 def _checked_headers(
     spark: SparkSession, where: ReleaseFiles, header_lines: dict[str, str | None]
-) -> tuple[DataFrame, list[int]]:
-    """The described headers as a lookup, with the ``positions`` of the release's years in each; and those years."""
+) -> tuple[DataFrame, dict[str, list[int]]]:
+    """The described headers as a lookup, and each file's years. Fails if a file is absent or its header unsound."""
     absent = [path for path in where.paths.values() if path not in header_lines]
     if absent:
         raise InputError(f"release {where.release} lacks {', '.join(absent)}")
@@ -196,7 +210,4 @@ def _checked_headers(
     unsound = [header["file_path"] for header in headers.to_pylist() if not header["is_sound"]]
     if unsound:
         raise InputError(f"the header isn't four labels followed by distinct years in {', '.join(unsound)}")
-    file_years = headers["years"].to_pylist()
-    years = sorted(set().union(*file_years))
-    positions = [[own.index(year) if year in own else None for year in years] for own in file_years]
-    return lookup_table(spark, headers.append_column("positions", pa.array(positions, pa.list_(pa.int32())))), years
+    return lookup_table(spark, headers), {header["file_path"]: header["years"] for header in headers.to_pylist()}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.functions.numbers import array_total, or_zero
+from airledger.functions.numbers import array_total, is_known, or_zero
 from airledger.functions.periods import epoch_seconds
 from airledger.functions.units import mass_factor
 from airledger.operators.labels import map_labels
@@ -62,7 +62,7 @@ def start_sector_totals(feed: Feed, mapping: DataFrame) -> StreamingQuery:
 
 def _tally(lines: DataFrame) -> DataFrame:
     is_accepted = F.isnull("reason")
-    values = F.when(is_accepted, F.array_compact("amounts"))
+    values = F.when(is_accepted, F.filter("amounts", is_known))
     counts = lines.withColumn("values", values).select(
         "file_path",
         is_accepted.cast("int").alias("n_accepted"),

@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airledger.functions.csv_fields import field_number, has_only_numbers, split_fields, unquote
+from airledger.functions.csv_fields import field_numbers, has_only_numbers, split_fields, unquote
 from airledger.functions.labels import format_label, group_label, loose_code, relabel, strip_alias
-from airledger.functions.numbers import is_not_zero, is_positive, median_of_sorted
+from airledger.functions.numbers import is_not_zero, is_positive, known, median_of_sorted
 from airledger.functions.periods import seconds_between, seconds_in_month, year_from_filename, year_from_header
 from airledger.functions.units import rewrite_unit, unit_factor
 from tests.support import frame
@@ -86,7 +86,7 @@ def test_numbers_are_checked_strictly(spark):
     bad = ["1d", " 1", "1 ", "Infinity", "0x1", "1e", "-", "nan", "NAN", '"1,5"', "١"]
     line = F.concat(F.lit('"a,1",b,7,'), "x")
     check(spark, has_only_numbers(line, 2), dict.fromkeys(good, True) | dict.fromkeys(bad, False))
-    check(spark, field_number(F.col("x")), good)
+    check(spark, known(field_numbers(F.array("x"))[0]), good)
 
 
 def test_very_long_lines_are_parsed_whole(spark):
