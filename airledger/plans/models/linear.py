@@ -36,7 +36,7 @@ class LinearModel:
         entries, totals = collect_bounded(sums, width**2, "sums of products").columns
         products = np.zeros((width, width))
         products.flat[entries.to_numpy()] = totals.to_numpy()
-        solution = np.linalg.solve(products[:-1, :-1] + ridge * np.eye(len(features)), products[:-1, -1])
+        solution, *_ = np.linalg.lstsq(products[:-1, :-1] + ridge * np.eye(len(features)), products[:-1, -1])
         return cls(dict(zip(features, np.around(solution, _STABLE_DECIMALS).tolist(), strict=True)))
 
     @classmethod

@@ -14,6 +14,8 @@ SETTINGS = {
     # Sparse rasters compress thirtyfold, so even a megabyte of them is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # With a writer open for each of the ten species, tables partitioned by species need no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Wide tables have an expression per year, which makes recording call sites and formatting plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
