@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airledger.cli import main
 from airledger.errors import InputError
 from airledger.operators.grid import WGS84
+from airledger.plans.fire.countries import load_fires_and_factors
 from airledger.plans.fire.factors import EmissionFactors, run_factor_job
 from airledger.plans.fire.gridding import merge_raster_variables, write_monthly_grid
 from airledger.plans.fire.intake import (
@@ -20,6 +21,7 @@ from airledger.plans.fire.intake import (
     read_quarantined_chunks,
     require_one_file_per_year,
 )
+from airledger.plans.fire.maps import write_flux_maps
 from airledger.plans.fire.mask import load_mask_and_grid, store_mask
 from airledger.plans.fire.report import FireJob
 from airledger.sources.inputs import load
@@ -178,6 +180,13 @@ def test_incoming_files_replace_only_their_years(spark, awkward, output, store):
     assert tuples(read_table(spark, output)) == once
 
 
+def test_one_species_and_year_of_the_flux_maps_can_be_read_alone(spark, awkward, output):
+    fires, factors = load_fires_and_factors(spark, awkward)
+    write_flux_maps(fires.archive, fires.bilinear, factors, output)
+    sql = "SELECT * EXCLUDE (em) FROM gridded_species_flux WHERE em = 'NOx' AND year(month_start) = 2000"
+    assert_same_rows(spark.read.parquet(f"{output}/version=1/em=NOx/yr=2000").toArrow(), run_sql(awkward, sql))
+
+
 def decoded_rows(data_dir):
     """The rows of the good chunks, unpacked one number at a time."""
     for chunk in run_sql(data_dir, "SELECT DISTINCT * FROM raster_chunks ORDER BY chunk_id").to_pylist():

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from airledger.cli import main
 from airledger.errors import InputError
+from airledger.operators.aggregate import sum_by
+from airledger.plans.fire.mask import load_mask_and_grid
 from airledger.plans.inventory.corrections import CorrectedInventory
 from airledger.plans.inventory.intake import export_stored_release, store_release
+from airledger.plans.inventory.totals import spread_over_grid
 from airledger.sources.inputs import load
 from airledger.sources.outputs import published
 from airledger.sources.release import Release, ReleaseFiles, export_release
@@ -64,8 +67,8 @@ def test_the_worked_example_and_its_reports(spark, folder, output):
     units = read_table(spark, f"{output}/reports/units").where("side = 'found_only'")
     assert tuples(units, "unit") == [("Mt N2O/yr",), ("Mt tCO2/yr",)]
 
-    assert run_job(folder, output, "--species", "N2O") == 0
-    assert tuples(read_wide_csv(spark, f"{output}/inventory"), "gas") == [("N2O",)] * 2
+    assert run_job(folder, output, "--species", "N2O", "--all-units") == 0
+    assert tuples(read_wide_csv(spark, f"{output}/inventory"), "gas", "unit") == [("N2O", "Mt N2O/yr")] * 2
 
 
 @pytest.mark.parametrize(
@@ -110,6 +113,15 @@ def test_a_release_exported_in_many_parts_reads_like_the_stored_one(spark, awkwa
     assert tuples(quarantine.drop("file_path")) == tuples(original.rejected().drop("file_path"))
 
 
+def test_what_cannot_be_spread_over_the_grid_is_reported(spark, awkward, output):
+    placed = spread_over_grid(load(spark, awkward, "inventory_values"), *load_mask_and_grid(spark, awkward), output)
+    unplaced = read_table(spark, output)
+    assert not {"isr", "pse", "aaa"} & {country for (country,) in tuples(unplaced, "country")}
+    found = sum_by(placed.unionByName(unplaced, allowMissingColumns=True), ["em"], ["amount_kt"])
+    expected = run_sql(awkward, "SELECT em, sum(amount_kt) AS amount_kt FROM national_totals GROUP BY em")
+    assert_same_rows(found.toArrow(), expected)
+
+
 def test_a_late_older_fix_undoes_neither_a_set_nor_a_delete(spark, output):
     def fixes(*changes):
         rows = [(*change, "CO", "a", "s", "kt", float(day), datetime(2024, 1, day)) for *change, day in changes]

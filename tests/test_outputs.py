@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -123,3 +124,10 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, out
     session.conf.set("spark.checkpoint.dir", output)
     assert run_folder(session, "job").startswith(output)
     assert all(output in path for path in stage(session.range(3)).inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(InputError, match="spark.checkpoint.dir"):
+        run_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
