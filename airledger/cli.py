@@ -17,6 +17,7 @@ from airledger.plans.fire.countries import COUNTRY_TABLE
 from airledger.plans.fire.importing import import_fire_inputs
 from airledger.plans.fire.report import REPORT_TABLE, FireJob
 from airledger.plans.history.refresh import OUTPUTS, Refresh
+from airledger.plans.inventory.importing import import_release
 from airledger.plans.inventory.prepare import INVENTORY_TABLE, run_inventory_job
 from airledger.session import build_session
 from airledger.sources.outputs import require_published, superseded
@@ -67,13 +68,18 @@ def _is_entry_point(member: object) -> bool:
 def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare the inventory from a folder of wide CSV files."""
     mapping = read_sector_mapping(spark, options.mapping, *options.mapping_columns)
-    files = ReleaseFiles(options.release, options.input, options.species, options.file_name)
-    release = Release.from_files(spark, files)
+    release = Release.from_files(spark, _release_files(options))
     units = YEARLY_UNITS if options.all_units else INVENTORY_UNITS
     run_inventory_job(release, mapping, options.output, units, options.strict, inventory_release=options.release)
     _print_folders(spark, f"{options.output}/{INVENTORY_TABLE}")
 
 
+def _import_inventory(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn a release's CSV files and the mapping sheet into the tables of a data folder."""
+    mapping = read_sector_mapping(spark, options.mapping, *options.mapping_columns)
+    import_release(spark, _release_files(options), mapping, options.output)
+
+
 def _import_fire(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn fire files, factors, mask and template into the tables of a data folder."""
     sheet = read_species_sheet(spark, options.species_sheet, options.species_columns)
@@ -108,6 +114,10 @@ def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
         _print_folders(spark, options.path)
 
 
+def _release_files(options: argparse.Namespace) -> ReleaseFiles:
+    return ReleaseFiles(options.release, options.input, options.species, options.file_name)
+
+
 def _print_folders(spark: SparkSession, *paths: str) -> None:
     for path in paths:
         for folder in require_published(spark, path).folders:
@@ -127,21 +137,23 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     inventory = command("inventory", _inventory, "--input", "--mapping", "--output")
-    inventory.add_argument("--file-name", default=FILE_NAME, help="the files' name, with {em} and {release}")
-    inventory.add_argument("--species", nargs="+", default=SPECIES)
-    inventory.add_argument("--mapping-columns", nargs=2, default=("sector", "report_sector"), metavar=("FROM", "TO"))
     inventory.add_argument("--all-units", action="store_true", help="give N2O a unit too")
     inventory.add_argument("--strict", action="store_true", help="stop if a sector is unmapped")
+    import_inventory = command("import-inventory", _import_inventory, "--input", "--mapping", "--output")
+    for of_csv in (inventory, import_inventory):
+        of_csv.add_argument("--file-name", default=FILE_NAME, help="the files' name, with {em} and {release}")
+        of_csv.add_argument("--species", nargs="+", default=SPECIES)
+        of_csv.add_argument("--mapping-columns", nargs=2, default=("sector", "report_sector"), metavar=("FROM", "TO"))
 
     sources = ("--rasters", "--factors", "--species-sheet", "--mask", "--template")
-    importing = command("import-fire", _import_fire, *sources, "--output")
-    importing.add_argument("--species-columns", nargs=4, default=SPECIES_COLUMNS, metavar=SPECIES_COLUMNS)
+    import_fire = command("import-fire", _import_fire, *sources, "--output")
+    import_fire.add_argument("--species-columns", nargs=4, default=SPECIES_COLUMNS, metavar=SPECIES_COLUMNS)
 
     fire = command("fire", _fire, "--input", "--output")
     fire.add_argument("--redo", action="store_true", help="ignore a saved country table")
     fire.add_argument("--earth", default="sphere", choices=EARTHS, help="the shape that cell areas are measured on")
     refresh = command("refresh", _refresh, "--input", "--output")
-    for with_inventory in (inventory, refresh):
+    for with_inventory in (inventory, import_inventory, refresh):
         with_inventory.add_argument("--release", default=INVENTORY_RELEASE)
     for with_fire in (fire, refresh):
         with_fire.add_argument("--fire-release", default=FIRE_RELEASE)

@@ -42,6 +42,14 @@ class Bilinear:
         amount = F.when(F.bool_and(F.isnotnull("amount")), weighted).alias("amount")
         return corners.groupBy(*labels, self.target.y, self.target.x).agg(amount).where(is_not_zero("amount"))
 
+    def full_map(self, cells: DataFrame) -> DataFrame:
+        """Interpolate a single field to every target cell: 0 where it is empty, null outside the source's range."""
+        grid, lat, lon = self.target, self.source.lat.coord, self.source.lon.coord
+        in_range = F.col("lat").between(lat[0], lat[-1]) & F.col("lon").between(lon[0], lon[-1])
+        values = self.apply(cells, []).withColumn("is_stored", F.lit(True))
+        amount = F.when(F.col("is_stored"), F.col("amount")).when(in_range, 0.0).alias("amount")
+        return grid.with_coordinates(grid.cells().join(values, [grid.y, grid.x], "left")).select("lat", "lon", amount)
+
     def _weights(self, axis: str, *names: str) -> DataFrame:
         columns = linear_weights(getattr(self.source, axis), getattr(self.target, axis))
         return lookup_table(self.target.spark, dict(zip(names, columns, strict=True)))

@@ -40,15 +40,21 @@ def year_numbers(years: Iterable[int | str]) -> Column:
     return F.expr(f"array({', '.join(map(str, years))})").cast("array<int>")
 
 
-def to_wide(rows: DataFrame, labels: Sequence[str], years: Sequence[int], value: str = "amount") -> DataFrame:
+def to_wide(
+    rows: DataFrame, labels: Sequence[str], years: Sequence[int], value: str = "amount", unique: bool = False
+) -> DataFrame:
     """Sum the values into one column per year, null where there is nothing to sum.
 
-    Conditional sums need one shuffle of wide rows, where ``pivot`` would first shuffle the long ones.
+    With ``unique``, two rows of the same series and year fail the job instead of adding up. Conditional sums need
+    one shuffle of wide rows, where ``pivot`` would first shuffle the long ones.
     """
     rows = rows.select(*labels, "yr", known(value).alias("value"))
     if not years:
         return rows.select(*labels).distinct()
-    return rows.groupBy(*labels).agg(*(F.expr(f"sum(if(yr = {year}, value, null)) AS `{year}`") for year in years))
+    cell = "sum(if(yr = {0}, value, null))"
+    if unique:
+        cell = f"if(count_if(yr = {{0}}) > 1, raise_error('a series has the year {{0}} twice'), {cell})"
+    return rows.groupBy(*labels).agg(*(F.expr(f"{cell.format(year)} AS `{year}`") for year in years))
 
 
 def to_long(wide: DataFrame, value: str = "amount") -> DataFrame:

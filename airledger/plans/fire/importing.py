@@ -7,7 +7,7 @@ from airledger.functions.labels import format_label
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.plans.fire.intake import require_one_file_per_year
 from airledger.sources.factor_file import read_factor_file
-from airledger.sources.inputs import input_path
+from airledger.sources.inputs import add_inputs
 from airledger.sources.raster_files import list_files, read_fire_files, read_mask_file, read_template_file
 from airledger.sources.rasters import EXTENSION, RAW_FOLDER
 
@@ -21,7 +21,7 @@ def import_fire_inputs(
     template_path: str,
     data_dir: str,
 ) -> None:
-    """Write the six tables into a data folder that doesn't have them yet. This decodes the rasters, once.
+    """Write the tables into a data folder that doesn't have them yet. This decodes the rasters, once.
 
     The listing and the factor file are checked first, so that a fault in either shows before the long part.
     """
@@ -32,13 +32,12 @@ def import_fire_inputs(
     factor_lines = read_factor_file(spark, factor_path)
     EmissionFactors.from_lines(factor_lines, species_sheet)
 
-    tables = {
-        "factor_lines": factor_lines,
-        "species_sheet": species_sheet,
-        "grid_template": read_template_file(spark, template_path),
-        "country_mask": read_mask_file(spark, mask_path),
-        "fire_rasters": read_fire_files(listing, RAW_FOLDER),
-        "source_files": source_files,
-    }
-    for name, rows in tables.items():
-        rows.write.parquet(input_path(data_dir, name))
+    add_inputs(
+        data_dir,
+        source_files,
+        factor_lines=factor_lines,
+        species_sheet=species_sheet,
+        grid_template=read_template_file(spark, template_path),
+        country_mask=read_mask_file(spark, mask_path),
+        fire_rasters=read_fire_files(listing, RAW_FOLDER),
+    )

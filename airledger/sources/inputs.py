@@ -53,3 +53,16 @@ def fingerprint_inputs(spark: SparkSession, data_dir: str, names: Collection[str
     """A fingerprint of each table, by which a saved result is known to be stale. Fails if any table is absent."""
     require_inputs(spark, data_dir, names)
     return {name: files.fingerprint(spark, input_path(data_dir, name)) for name in names}
+
+
+def add_inputs(data_dir: str, source_files: DataFrame, **tables: DataFrame) -> None:
+    """Write new tables into a data folder and add the files that they came from to its listing.
+
+    The listing comes last, so the files of an import that was stopped are never taken as present.
+    """
+    present = [name for name in tables if files.exists(source_files.sparkSession, input_path(data_dir, name))]
+    if present:
+        raise InputError(f"{data_dir} already has the tables {', '.join(present)}")
+    for name, rows in tables.items():
+        rows.write.parquet(input_path(data_dir, name))
+    source_files.write.parquet(input_path(data_dir, "source_files"), mode="append")

@@ -150,8 +150,10 @@ def _open_arrays(path: str) -> Iterator[Arrays]:
             with zipfile.ZipFile(stream) as archive:
                 yield {name.removesuffix(".npy"): _ZippedArray(archive, name) for name in archive.namelist()}
             return
-        import h5py
-
+        try:
+            import h5py
+        except ImportError as error:
+            raise ImportError(f"{path} isn't a NumPy archive, and reading HDF5 needs h5py on the executors") from error
         with h5py.File(stream, "r") as file:
             names: list[str] = []
             file.visit(names.append)

@@ -152,14 +152,15 @@ class Release:
         return kept.selectExpr(*labels, *(f"get(amounts, positions[{i}]) AS `{year}`" for i, year in enumerate(years)))
 
     def rejected(self) -> DataFrame:
-        """The texts that have a ``reason``, with the number of lines that hold each.
+        """The texts that have a ``reason``, with the number of lines that hold each."""
+        return _count_lines(self.lines.where(F.isnotnull("reason")), "file_path", "reason", "line_text")
 
-        A split scan has no line numbers to tell a part's header from a stray copy of it, so one copy is let off.
-        """
-        columns = ["file_path", "reason", "line_text"]
-        counts = self.lines.where(F.isnotnull("reason")).groupBy(*columns, "header_of").count()
-        n_lines = (F.col("count") - F.isnotnull("header_of").cast("int")).alias("n_lines")
-        return counts.select(*columns, n_lines).where(F.col("n_lines") > 0)
+    def texts(self) -> DataFrame:
+        """The ``species`` and ``line_text`` of every line after a header."""
+        stray_headers = _count_lines(self.lines.where(F.isnotnull("header_of")), "species", "line_text")
+        copies = F.explode(F.array_repeat("line_text", F.col("n_lines").cast("int"))).alias("line_text")
+        others = self.lines.where(F.isnull("header_of")).select("species", "line_text")
+        return others.unionByName(stray_headers.select("species", copies))
 
 
 def export_release(source_files: DataFrame, lines: DataFrame, stored: ReleaseFiles, folder: str) -> ReleaseFiles:
@@ -186,6 +187,12 @@ def export_release(source_files: DataFrame, lines: DataFrame, stored: ReleaseFil
     return exported
 
 
+def _count_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """A split scan has no line numbers to tell a part's header from a stray copy of it, so one copy is let off."""
+    n_lines = (F.col("count") - F.isnotnull("header_of").cast("int")).alias("n_lines")
+    return lines.groupBy(*columns, "header_of").count().select(*columns, n_lines).where(F.col("n_lines") > 0)
+
+
 def _after_labels(fields: Column) -> Column:
     return F.slice(fields, N_LABELS + 1, F.array_size(fields))
 

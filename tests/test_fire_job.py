@@ -109,6 +109,16 @@ def test_rasters_read_in_bands_keep_the_same_strips_for_a_whole_month(spark, tmp
         np.testing.assert_array_equal(values, rasters[dataset][iy, ix0 : ix0 + 16])
 
 
+def test_hdf5_files_read_like_numpy_archives(spark, tmp_path):
+    h5py = pytest.importorskip("h5py")
+    save_arrays(tmp_path / "numpy/F_2000.hdf5", yearly_file(january=1))
+    with h5py.File(tmp_path / "F_2000.hdf5", "w") as file:
+        file.update(yearly_file(january=1))
+    paths = f"{tmp_path}/F_2000.hdf5", f"{tmp_path}/numpy"
+    from_hdf5, from_numpy = (tuples(read_fire_files(list_files(spark, path), "in")) for path in paths)
+    assert from_hdf5 == from_numpy
+
+
 def test_a_mask_read_in_bands_keeps_all_but_its_zeros(spark, tmp_path):
     weights = np.random.default_rng(5).integers(0, 3, (2, 5, 3)) / 2
     codes, lats, lons = [b"aaa", b"bb"], [4.0, 3.0, 2.0, 1.0, 0.0], [7.0, 8.0, 9.0]

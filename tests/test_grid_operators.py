@@ -46,6 +46,13 @@ def test_a_missing_corner_matters_unless_its_weight_is_zero(spark):
     assert tuples(Bilinear(source, target).apply(cells, []), "tx", "amount") == [(0, None), (1, 4.0), (2, 2.0)]
 
 
+def test_a_full_map_tells_empty_cells_from_unknown_ones(spark):
+    source = Grid(spark, Axis.of([0.0]), Axis.of([0.0, 1.0, 2.0, 3.0]), "iy", "ix")
+    target = Grid(spark, Axis.of([0.0, 1.0]), Axis.of([0.5, 1.5, 2.5, 3.5]))
+    full = Bilinear(source, target).full_map(frame(spark, CELLS, [(0, 0, None), (0, 1, 4.0)]))
+    assert [amount for _, _, amount in tuples(full)] == [None, 2.0, 0.0, None] + [None] * 4
+
+
 @pytest.mark.parametrize("earth, surface", [(SPHERE, 4 * math.pi * 6_371_000**2), (WGS84, 510_065_621_724_088)])
 def test_cell_areas_and_overlaps_add_up_to_the_globe(spark, earth, surface):
     source = Grid(spark, Axis.of(np.arange(-88, 90, 4)), Axis.of(np.arange(-175, 180, 10)), "iy", "ix")

@@ -10,7 +10,7 @@ from airledger.errors import InputError
 from airledger.operators.aggregate import sum_by
 from airledger.plans.fire.mask import load_mask_and_grid
 from airledger.plans.inventory.corrections import CorrectedInventory
-from airledger.plans.inventory.intake import export_stored_release, store_release
+from airledger.plans.inventory.intake import export_stored_release, quarantine_inventory_lines, store_release
 from airledger.plans.inventory.totals import spread_over_grid
 from airledger.sources.inputs import load
 from airledger.sources.outputs import published
@@ -44,10 +44,10 @@ def folder(tmp_path):
     return tmp_path
 
 
-def run_job(folder, output, *more):
+def run_job(folder, output, *more, command="inventory"):
     paths = ["--input", str(folder), "--mapping", f"{folder}/mapping.csv", "--output", output]
     naming = ["--release", "r1", "--file-name", "{em}-{release}.csv", "--mapping-columns", "Detailed", "Reported"]
-    return main(["inventory", *paths, *naming, "--species", "CO2", "N2O", *more])
+    return main([command, *paths, *naming, "--species", "CO2", "N2O", *more])
 
 
 def test_the_worked_example_and_its_reports(spark, folder, output):
@@ -86,6 +86,19 @@ def test_a_faulty_input_stops_the_job_before_it_publishes(spark, folder, output,
     assert published(spark, f"{output}/inventory") is None
 
 
+def test_an_imported_release_reads_like_its_files(spark, folder, output, capsys):
+    assert run_job(folder, output, command="import-inventory") == 0
+    tables = load(spark, output, "source_files"), load(spark, output, "inventory_lines")
+    imported = Release.from_tables(*tables, ReleaseFiles("r1", species=["CO2", "N2O"]))
+    delivered = Release.from_files(spark, ReleaseFiles("r1", str(folder), ["CO2", "N2O"], "{em}-{release}.csv"))
+    for view in (Release.long, Release.rejected):
+        assert tuples(view(imported).drop("file_path")) == tuples(view(delivered).drop("file_path"))
+    assert quarantine_inventory_lines(spark, output).select("line_id").distinct().count() == 6
+
+    assert run_job(folder, output, command="import-inventory") == 1
+    assert "already has" in capsys.readouterr().err
+
+
 def test_compressed_files_with_odd_names_are_read(spark, tmp_path):
     (tmp_path / "N2O + é 100%.csv.gz").write_bytes(gzip.compress(FILES["N2O-r1.csv"].encode()))
     release = Release.from_files(spark, ReleaseFiles("r1", str(tmp_path), ["N2O"], "{em} + é 100%.csv.gz"))

@@ -34,6 +34,9 @@ def test_wide_and_back_gives_every_series_every_year(spark):
     expected = [(None, 1990, None), (None, 1992, 4.0), ("a", 1990, 3.0), ("a", 1992, None)]
     assert tuples(to_long(to_wide(rows, ["country"], [1990, 1992]))) == expected
     assert to_long(to_wide(rows, ["country"], [])).count() == 0
+    assert tuples(to_wide(rows, ["country"], [1992], unique=True)) == [(None, 4.0), ("a", None)]
+    with pytest.raises(PySparkException, match="1990 twice"):
+        to_wide(rows, ["country"], [1990, 1992], unique=True).collect()
 
 
 def test_adding_world_totals_twice_changes_nothing(spark):
