@@ -1,7 +1,8 @@
 """Connected components, of cells that touch in space and time and of graphs in general."""
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -17,51 +18,29 @@ ship_with_tasks(__name__)
 MAX_LOCAL_EDGES = 4_000_000
 
 
-class _Dimension(NamedTuple):
-    """Where a coordinate lies in a point's 63-bit code, and how many of its low bits vary within a tile."""
+def label_touching(points: DataFrame, tile: Mapping[str, int], max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+    """Add ``component`` to distinct points of a lattice, which touch if they differ by one in a single coordinate.
 
-    shift: int
-    bits: int
-    tile_bits: int
-
-
-# Time, row and column. A tile of 128 x 32 x 32 holds at most 131,072 points.
-_DIMENSIONS = (_Dimension(46, 17, 7), _Dimension(23, 23, 5), _Dimension(0, 23, 5))
-
-
-def point_code(time: Column, row: Column, column: Column) -> Column:
-    """One number for a point of the lattice, ordered like the three coordinates. Fails if one is out of range."""
-    code = F.lit(0).cast("long")
-    for coordinate, dimension in zip((time, row, column), _DIMENSIONS, strict=True):
-        checked = F.when(coordinate.between(0, 2**dimension.bits - 2), coordinate.cast("long"))
-        code += F.shiftleft(checked.otherwise(F.raise_error("a lattice coordinate is out of range")), dimension.shift)
-    return code
-
-
-def point_coordinates(code: Column) -> list[Column]:
-    """Time, row and column of a ``point_code``."""
-    return [F.shiftright(code, shift).bitwiseAND(2**bits - 1).cast("int") for shift, bits, _ in _DIMENSIONS]
-
-
-def label_touching(points: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
-    """Add ``component`` to rows with a distinct ``point`` each; points touch if one coordinate differs by one.
-
-    Each tile is labelled in memory. What remains is the far smaller graph of pieces that meet at tile borders, so a
-    component may span any number of tiles without ever being gathered in one place.
+    ``tile`` names the coordinate columns, each with the length of a tile along it. A tile is labelled in memory.
+    What remains is the far smaller graph of pieces that meet at tile borders, so a component may span any number of
+    tiles without ever being gathered in one place.
     """
-    within_tile = sum((2**tile_bits - 1) << shift for shift, _, tile_bits in _DIMENSIONS)
-    tiles = points.groupBy(F.col("point").bitwiseAND(~within_tile).alias("tile"))
-    pieces = stage(tiles.applyInArrow(_label_tile, points.withColumn("piece", F.col("point")).schema))
+    tiles = points.groupBy(*(F.floor(F.col(name) / length).alias(f"tile_{name}") for name, length in tile.items()))
+    schema = points.withColumn("rows_back", F.lit(0).cast("long")).schema
+    labelled = tiles.applyInArrow(lambda members: _label_tile(members, tile), schema)
+    # A tile's rows leave the task together, so a piece is identified by the row number of its first point.
+    piece = F.monotonically_increasing_id() - F.col("rows_back")
+    pieces = stage(labelled.select(*points.columns, piece.alias("piece")))
+
+    def step_over_border(along: str) -> Column:
+        neighbour = F.struct(*((F.col(name).cast("long") + int(name == along)).alias(name) for name in tile))
+        return F.when(F.pmod(along, F.lit(tile[along])) == tile[along] - 1, neighbour)
 
-    next_points, is_first = [], F.lit(False)
-    for shift, _, tile_bits in _DIMENSIONS:
-        offset = F.shiftright("point", shift).bitwiseAND(2**tile_bits - 1)
-        next_points.append(F.when(offset == 2**tile_bits - 1, F.col("point") + 2**shift))
-        is_first |= offset == 0
-    leaving = pieces.select(F.explode(F.array(*next_points)).alias("point"), F.col("piece").alias("a"))
-    entering = pieces.where(is_first).select("point", F.col("piece").alias("b"))
-    merged = connected_components(leaving.join(entering, "point"), max_local_edges)
-    return _relabel(pieces, "piece", merged)
+    steps = F.inline(F.array(*map(step_over_border, tile)))
+    leaving = pieces.select(steps, F.col("piece").alias("a"))
+    starts_tile = reduce(or_, (F.pmod(name, F.lit(length)) == 0 for name, length in tile.items()))
+    entering = pieces.where(starts_tile).select(*tile, F.col("piece").alias("b"))
+    return _relabel(pieces, "piece", connected_components(leaving.join(entering, list(tile)), max_local_edges))
 
 
 def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
@@ -103,18 +82,21 @@ def _relabel(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", node)).drop(node)
 
 
-def _label_tile(tile: pa.Table) -> pa.Table:
-    tile = tile.sort_by("point")
-    points = tile["point"].to_numpy()
+def _label_tile(members: pa.Table, tile: Mapping[str, int]) -> pa.Table:
+    """The tile's points in order, each with the number of rows back to the first point that it is connected to."""
+    members = members.sort_by([(name, "ascending") for name in tile])
+    offsets = np.array([members[name].to_numpy() % length for name, length in tile.items()])
+    # One spare layer on the far sides keeps the end of a line from touching the start of the next.
+    shape = [length + 1 for length in tile.values()]
+    places = np.ravel_multi_index(offsets, shape)
     starts, ends = [], []
-    for dimension in _DIMENSIONS:
-        wanted = points + 2**dimension.shift
-        found = np.minimum(np.searchsorted(points, wanted), len(points) - 1)
-        touches = points[found] == wanted
+    for stride in np.ravel_multi_index(np.eye(len(shape), dtype=int), shape):
+        found = np.minimum(np.searchsorted(places, places + stride), len(places) - 1)
+        touches = places[found] == places + stride
         starts.append(np.flatnonzero(touches))
         ends.append(found[touches])
-    roots = _find_roots(len(points), np.concatenate(starts), np.concatenate(ends))
-    return tile.append_column("piece", pa.array(points[roots]))
+    roots = _find_roots(len(places), np.concatenate(starts), np.concatenate(ends))
+    return members.append_column("rows_back", pa.array(np.arange(len(places)) - roots))
 
 
 def _label_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

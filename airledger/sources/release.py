@@ -212,7 +212,7 @@ def _checked_headers(
         raise InputError(f"release {where.release} lacks {', '.join(absent)}")
     paths = list(where.paths.values())
     lines = pa.array([header_lines[path] for path in paths], pa.string())
-    listing = lookup_table(spark, {"species": list(where.paths), "file_path": paths, "header_line": lines})
+    listing = lookup_table(spark, {"species": list(where.paths), "file_path": paths, "header_line": lines}, hint=False)
     headers = collect_bounded(describe_headers(listing), len(paths), "headers")
     unsound = [header["file_path"] for header in headers.to_pylist() if not header["is_sound"]]
     if unsound:

@@ -3,10 +3,9 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from airledger.operators.components import connected_components, label_touching, point_code, point_coordinates
+from airledger.operators.components import connected_components, label_touching
 from airledger.operators.hierarchy import ancestors
 from airledger.plans.fire.cell_statistics import fire_complexes
 from tests.support import arrow_table, assert_same_rows, frame, run_sql, sample_dir, tuples
@@ -40,17 +39,12 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, max_local_edges):
     assert members_by_component(components, "node") == [[-2, -1], list(range(40)), list(range(100, 160))]
 
 
-def test_touching_points_are_joined_across_every_kind_of_tile_border(spark):
+@pytest.mark.parametrize("max_local_edges", [20, 1000])
+def test_touching_points_are_joined_across_tile_borders_at_any_coordinates(spark, max_local_edges):
     is_set = np.random.default_rng(4).random((10, 12, 12)) < 0.33
-    points = [tuple(point) for point in (np.argwhere(is_set) + (507, 58, 122)).tolist()]
-    rows = frame(spark, "t int, y int, x int", points).select(point_code(*map(F.col, "tyx")).alias("point"))
-    coordinates = F.struct(*point_coordinates(F.col("point")))
-    assert members_by_component(label_touching(rows), coordinates) == flood_fill(points)
-
-
-def test_a_coordinate_out_of_range_fails_instead_of_colliding(spark):
-    with pytest.raises(PySparkException, match="out of range"):
-        spark.range(1).select(point_code(F.lit(0), F.col("id") - 1, F.lit(0))).collect()
+    points = [tuple(point) for point in (np.argwhere(is_set) + (507, -6, 2**31 - 12)).tolist()]
+    labelled = label_touching(frame(spark, "t int, y int, x int", points), {"t": 8, "y": 1, "x": 4}, max_local_edges)
+    assert members_by_component(labelled, F.struct(*"tyx")) == flood_fill(points)
 
 
 def test_fire_complexes_match_a_flood_fill(spark, awkward):
