@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airledger.functions.numbers import as_column
+
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # One word, optional spaces, and an alias in brackets that ends the name.
@@ -57,6 +59,12 @@ def loose_code(code: Column | str) -> Column:
     return F.translate(F.trim(code), _UPPER_CASE, _UPPER_CASE.lower())
 
 
+def folder_name(label: Column | str) -> Column:
+    """The label itself if any file system takes it as a name, or else its MD5 digest."""
+    is_plain = F.regexp_like(label, F.lit(r"\A[A-Za-z0-9][\w .-]{0,99}\z"))
+    return F.when(is_plain, as_column(label)).otherwise(F.md5(label))
+
+
 def label_of_greatest(label: Column | str, amount: Column) -> Column:
     """Aggregate: the label with the greatest amount, the smallest label on a tie. Null amounts are skipped."""
     return F.min_by(label, F.when(amount.isNotNull(), F.struct(-amount, label)))

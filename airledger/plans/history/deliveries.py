@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.errors import InputError
-from airledger.functions.labels import format_label, label_of_greatest, relabel
+from airledger.functions.labels import folder_name, format_label, label_of_greatest, relabel
 from airledger.functions.numbers import array_total
 from airledger.operators.aggregate import sum_by
 from airledger.operators.bounded import distinct_values
@@ -42,7 +42,7 @@ def publish_regional_history(sources: Sources, links: DataFrame, output: str) ->
         lambda: checkpoint(by_region),
         lambda: write_table(regions.where(F.col("n_regions") != 1), f"{output}/reports/unclear_regions"),
     )
-    write_wide_csv(regional, f"{output}/regional_history", ["scheme"])
+    write_wide_csv(regional.withColumn("folder", folder_name("scheme")), f"{output}/regional_history", ["folder"])
     return regional
 
 

@@ -86,7 +86,8 @@ _REGION_LINKS = [
     ("isr_pse", "a/b c", "North"),
     ("aaa", "a/b c", None),
     ("global", "a/b c", "R0"),
-    ("aaa", "void", None),
+    ("aaa", "", None),
+    ("aaa", "long " * 80, "North"),
 ]
 
 _SPECIES_SHEET = [

@@ -43,7 +43,7 @@ def test_fires_are_merged_and_converted_like_the_inventory(spark, sources, outpu
 def test_each_scheme_gets_a_folder_and_unclear_countries_are_reported(spark, sources, output):
     links = frame(spark, "region_links", [("usa", "a", "West"), ("usa", "a", "North"), ("isr_pse", "b", "East")])
     publish_regional_history(sources, links, output)
-    scheme = read_wide_csv(spark, f"{output}/regional_history/version=1/scheme=a").where("sector = 'Energy'")
+    scheme = read_wide_csv(spark, f"{output}/regional_history/version=1/folder=a").where("sector = 'Energy'")
     assert tuples(scheme, "region", "2000") == [("North", 2), ("Unassigned", 1)]
     unclear = read_table(spark, f"{output}/reports/unclear_regions")
     assert tuples(unclear, "scheme", "country", "n_regions") == [("a", "isr_pse", 0), ("a", "usa", 2), ("b", "usa", 0)]
