@@ -56,8 +56,7 @@ def nearest_owner(zones: DataFrame, grid: Grid) -> DataFrame:
     Steps along rows and columns add up, so the nearest claim is found within each row first and then within each
     column. That takes two passes however far the mask has to grow. Ties go to the smallest code.
     """
-    unclaimed = grid.cells()
-    claims = zones.select(grid.y, grid.x, "iso", "weight").unionByName(unclaimed, allowMissingColumns=True)
+    claims = zones.select(grid.y, grid.x, "iso", "weight").unionByName(grid.cells(), allowMissingColumns=True)
     owners = (
         claims.repartition(grid.y)
         .groupBy(grid.y, grid.x)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.functions.labels import group_label
+from airledger.functions.labels import group_label, look_up
 from airledger.functions.numbers import known
 from airledger.functions.units import rewrite_unit, unit_factor
 from airledger.operators.aggregate import add_total, sum_by
@@ -46,16 +46,13 @@ def in_unit(values: DataFrame, prefix: str = "Mt") -> DataFrame:
 
 
 def merge_countries(values: DataFrame, groups: Mapping[str, Sequence[str]] = COUNTRY_GROUPS) -> DataFrame:
-    """Sum the fully labelled rows, with each group in place of its members, which are counted in ``n_members``."""
-    # One flag per place in a group counts the distinct members without the second shuffle of a distinct count.
-    places = range(max(map(len, groups.values()), default=0))
-    by_place = ([members[place] for members in groups.values() if place < len(members)] for place in places)
-    member = F.col("member")
-    flags = [member == F.col("country"), *(member.isin(codes) & (member != F.col("country")) for codes in by_place)]
-    merged = values.dropna(subset=list(INVENTORY_LABELS)).withColumns(
-        {"member": F.col("country"), "country": group_label("country", groups)}
-    )
-    return sum_by(merged, [*INVENTORY_LABELS, "yr"], n_members=sum(F.bool_or(flag).cast("long") for flag in flags))
+    """Sum the fully labelled rows, with each group in place of its up to 62 members, counted in ``n_members``."""
+    # Giving each member a bit counts the distinct ones without the second shuffle of a distinct count.
+    bits = {member: 2 << place for members in groups.values() for place, member in enumerate(members)}
+    bit = F.coalesce(look_up("country", bits), F.lit(1))
+    labelled = values.dropna(subset=list(INVENTORY_LABELS))
+    merged = labelled.withColumns({"bit": bit, "country": group_label("country", groups)})
+    return sum_by(merged, [*INVENTORY_LABELS, "yr"], n_members=F.bit_count(F.bit_or("bit")).cast("long"))
 
 
 def export_series(values: DataFrame, path: str) -> None:

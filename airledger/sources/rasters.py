@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.errors import InputError
 from airledger.functions.labels import look_up
 from airledger.functions.numbers import is_positive
 from airledger.functions.periods import MONTHS, year_from_filename
@@ -72,7 +73,10 @@ class RasterArchive:
         """The path of each year's file."""
         paths = self.strips.where(F.col("dataset") == "lat").select("file_path").distinct()
         listing = collect_bounded(paths.withColumn("yr", year_from_filename("file_path")), MAX_DISTINCT, "yearly files")
-        return {file["yr"]: file["file_path"] for file in listing.sort_by("yr").to_pylist()}
+        by_year = {file["yr"]: file["file_path"] for file in listing.sort_by("yr").to_pylist()}
+        if None in by_year or len(by_year) < listing.num_rows:
+            raise InputError(f"the files in {self.folder} don't each have a year of their own in their name")
+        return by_year
 
     @property
     def years(self) -> list[int]:

@@ -151,6 +151,12 @@ def test_the_raw_folder_needs_exactly_one_file_per_year(spark, names, message):
         require_one_file_per_year(frame(spark, "source_files", [[f"fire/data_raw/{name}"] for name in names]))
 
 
+def test_an_archive_with_two_files_for_a_year_is_refused(spark):
+    strips = [(f"fire/data_raw/{name}", "lat", 0, 0, [0.0]) for name in ("F_2000.hdf5", "F_2000_beta.hdf5")]
+    with pytest.raises(InputError, match="year of their own"):
+        RasterArchive(frame(spark, "fire_rasters", strips)).cell_area()
+
+
 def test_an_unknown_voc_unit_is_refused(spark, sample, output):
     with pytest.raises(InputError, match="VOC unit"):
         FireJob(spark, sample, output, voc_unit="kg")
