@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement gives that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airledger.cli import entry_points
@@ -9,10 +11,23 @@ from tests.support import assert_same_rows, run_sql
 CHECKED = {name: job for name, job in entry_points().items() if name in statements()}
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward, sample):
+    """The job's and the statement's rows for each selected case. Small jobs mostly wait, so several run at once."""
+    folders = {"awkward": awkward, "sample": sample}
+
+    def run(name, tables):
+        return CHECKED[name](spark, folders[tables]).toArrow(), run_sql(folders[tables], statements()[name])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["awkward", "sample"])
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, statements()[name])
+def test_job_matches_its_statement(outcomes, name, tables):
+    actual, expected = outcomes[name, tables].result()
     assert expected.num_rows > 0
-    assert_same_rows(CHECKED[name](spark, data_dir).toArrow(), expected)
+    assert_same_rows(actual, expected)
