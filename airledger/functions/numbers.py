@@ -48,6 +48,15 @@ def total_if(condition: Column, value: Column | str) -> Column:
     return total(F.when(condition, as_column(value)))
 
 
+def ranking_size(value: Column | str) -> Column:
+    """The absolute value of a sum that isn't 0, cut to about twelve digits.
+
+    The last digits of a sum depend on the order of adding, and would otherwise decide ties differently in each run.
+    """
+    step = F.pow(2, F.greatest(F.floor(F.log2(F.abs(value))) - 40, F.lit(-1074)))
+    return F.rint(F.abs(value) / step) * step
+
+
 def array_total(values: Column | str) -> Column:
     """The sum of an array's elements that aren't null."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + or_zero(value))

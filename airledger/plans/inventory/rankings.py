@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.numbers import ranking_size
 from airledger.operators.aggregate import top_rows
 from airledger.operators.bounded import broadcast_if_few
 from airledger.operators.ordering import running_sum
@@ -19,10 +20,10 @@ def largest_emitters(values: DataFrame, count: int = 10) -> DataFrame:
     """
     year = ["em", "yr"]
     totals = checkpoint(totals_kt(values, [*year, "country"]).where(F.col("amount_kt") > 0))
-    leaders = top_rows(totals, year, [F.desc("amount_kt"), "country"], count)
+    leaders = top_rows(totals, year, [ranking_size("amount_kt").desc(), "country"], count)
     world = totals.groupBy(*year).agg(F.sum("amount_kt").alias("world_kt"))
 
-    standing = F.struct((-F.col("amount_kt")).alias("behind"), "country").alias("standing")
+    standing = F.struct((-ranking_size("amount_kt")).alias("behind"), "country").alias("standing")
     year_before = totals.select("em", (F.col("yr") + 1).alias("yr"), "country", standing)
     leaders_before = broadcast_if_few(year_before.join(leaders, [*year, "country"], "left_semi"))
     previous_ranks = (
@@ -43,7 +44,7 @@ def key_sectors(values: DataFrame, coverage: float = 0.95) -> DataFrame:
     """
     group = ["em", "country", "yr"]
     size = F.abs("amount_kt")
-    by_size = Window.partitionBy(*group).orderBy(size.desc(), "sector")
+    by_size = Window.partitionBy(*group).orderBy(F.desc("ranked_by"), "sector")
     whole = F.sum(size).over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
     def share_up_to(last_row: int) -> Column:
@@ -52,6 +53,7 @@ def key_sectors(values: DataFrame, coverage: float = 0.95) -> DataFrame:
     ranked = (
         totals_kt(values, [*group, "sector"])
         .where(F.col("amount_kt") != 0)
+        .withColumn("ranked_by", ranking_size("amount_kt"))
         .select(
             *group,
             "sector",

@@ -16,7 +16,7 @@ from airledger.operators.ordering import running_sum
 from airledger.operators.profile import summarise_labels
 from airledger.operators.reshape import to_long, to_wide
 from airledger.operators.skew import fan_out
-from airledger.plans.inventory.rankings import systematic_sample
+from airledger.plans.inventory.rankings import key_sectors, largest_emitters, systematic_sample
 from tests.support import assert_same_rows, frame, tuples
 
 NAN = float("nan")
@@ -119,6 +119,16 @@ def test_running_sums_carry_across_the_slices_of_a_hot_group(spark):
     assert tuples(running_sum(table, ["key"], ["place"], F.col("size"), look_ahead="note")) == expected
 
 
+def test_the_order_of_adding_does_not_decide_a_tie(spark):
+    amounts = {"a": [0.3, 0.2, 0.1], "b": [0.1, 0.2, 0.3], "c": [0.6 + 1e-10]}
+    rows = [(0, year, "CO", code, "s", "kt", x) for year in (2000, 2001) for code in amounts for x in amounts[code]]
+    values = frame(spark, "inventory_values", rows).coalesce(1)
+    leaders = largest_emitters(values).where("yr = 2001")
+    assert tuples(leaders, "rank_no", "previous_rank", "country") == [(1, 1, "c"), (2, 2, "a"), (3, 3, "b")]
+    sectors = key_sectors(values.withColumns({"sector": F.col("country"), "country": F.lit("x")})).where("yr = 2001")
+    assert tuples(sectors, "rank_no", "sector") == [(1, "c"), (2, "a"), (3, "b")]
+
+
 def test_a_mark_on_a_boundary_belongs_to_the_series_that_starts_there(spark):
     values = frame(spark, "inventory_values", [(series, 2000, "CO", "a", "s", "kt", 0.1) for series in range(100)])
     assert tuples(systematic_sample(values), "series_id", "n_marks") == [(series, 1) for series in range(1, 100, 2)]
