@@ -36,7 +36,8 @@ class Feed:
 
     With an ``interval`` such as ``"5 minutes"`` a query keeps running; without one it stops when it has caught up.
     Either way it goes on from its saved progress when started again. ``state_partitions`` is fixed by the first
-    start and defaults to the session's shuffle partitions.
+    start and defaults to the session's shuffle partitions. A backlog is worked off in batches of ``batch_bytes``, so
+    a failure never costs more than one of them.
     """
 
     spark: SparkSession
@@ -44,10 +45,13 @@ class Feed:
     output: str
     interval: str | None = None
     state_partitions: int | None = None
+    batch_bytes: int = 256 * 1024**3
 
-    def read(self, table: str) -> DataFrame:
-        """The inbox as a stream with the schema of an input table."""
-        return self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(self.inbox)
+    def read(self, table: str, whole_deliveries: bool = False) -> DataFrame:
+        """The inbox as a stream with the schema of an input table; with ``whole_deliveries``, in unlimited batches."""
+        limit = {} if whole_deliveries else {"maxBytesPerTrigger": self.batch_bytes}
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limit)
+        return reader.parquet(self.inbox)
 
     def path(self, name: str) -> str:
         """Where the stream keeps the table of this name."""

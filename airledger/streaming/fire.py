@@ -32,7 +32,8 @@ def start_country_totals(feed: Feed, fires: CountryFires, factors: EmissionFacto
         totals = emitted.select("country", "fire_type", "em", "yr", F.col("dm_kg").alias("amount_kt"))
         replace_partitions(totals.where(F.col("amount_kt") > 0), feed.path("totals"), ["yr"])
 
-    return feed.start(feed.read("fire_rasters").where(F.col("dataset").contains("/DM")).writeStream.foreachBatch(store))
+    dry_matter = feed.read("fire_rasters", whole_deliveries=True).where(F.col("dataset").contains("/DM"))
+    return feed.start(dry_matter.writeStream.foreachBatch(store))
 
 
 def cell_records(archive: RasterArchive) -> DataFrame:

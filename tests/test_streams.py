@@ -82,6 +82,15 @@ def test_country_totals(spark, awkward, output):
     check(read_table(spark, feed.path("totals")), awkward, "stream_fire_country_totals")
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, awkward, output):
+    feed = Feed(spark, f"{output}/inbox", output, state_partitions=1, batch_bytes=1)
+    load(spark, awkward, "inventory_fixes").repartition(3).write.parquet(f"{feed.inbox}/backlog")
+    query = start_latest_fixes(feed)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 3
+    check(read_upserted(spark, feed.path("latest"), KEY), awkward, "stream_latest_fixes")
+
+
 def test_a_running_stream_picks_up_deliveries_and_leaves_the_session_as_it_was(spark, awkward, output):
     feed = Feed(spark, f"{output}/inbox", output, interval="100 milliseconds", state_partitions=1)
     Path(feed.inbox).mkdir(parents=True)
