@@ -7,7 +7,7 @@ from airledger.functions.numbers import ranking_size
 from airledger.operators.aggregate import top_rows
 from airledger.operators.bounded import broadcast_if_few
 from airledger.operators.ordering import running_sum
-from airledger.plans.inventory.rules import reportable, totals_kt
+from airledger.plans.inventory.rules import reportable, sector_totals_kt, totals_kt
 from airledger.sources.inputs import load
 from airledger.sources.workspace import checkpoint
 
@@ -51,7 +51,7 @@ def key_sectors(values: DataFrame, coverage: float = 0.95) -> DataFrame:
         return F.sum(size).over(by_size.rowsBetween(Window.unboundedPreceding, last_row)) / whole
 
     ranked = (
-        totals_kt(values, [*group, "sector"])
+        sector_totals_kt(values)
         .where(F.col("amount_kt") != 0)
         .withColumn("ranked_by", ranking_size("amount_kt"))
         .select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airledger.functions.numbers import is_known
 from airledger.operators.bounded import distinct_values
 from airledger.operators.labels import mapping_targets
-from airledger.operators.reshape import to_wide
+from airledger.operators.reshape import to_long, to_wide
 from airledger.vocabulary import INVENTORY_LABELS, WORLD
 
 REPORTING_PREFIX = "kt"
@@ -38,6 +38,15 @@ def wide_totals_kt(rows: DataFrame) -> DataFrame:
     return to_wide(reportable(rows), SERIES, distinct_values(rows, "yr"))
 
 
+def sector_totals_kt(rows: DataFrame) -> DataFrame:
+    """``totals_kt`` by species, country, sector and year, with each country's sectors of a species in one partition.
+
+    Both shuffles move wide rows, and whatever then compares or adds a country's sectors needs none.
+    """
+    by_country = wide_totals_kt(rows).repartition("em", "country")
+    return to_long(by_country, "amount_kt").where(F.isnotnull("amount_kt"))
+
+
 def screen_labels(lines: DataFrame) -> DataFrame:
     """Give a ``reason`` also to the well-formed lines that their labels rule out."""
     fault = (

@@ -13,7 +13,7 @@ from airledger.operators.bounded import distinct_values
 from airledger.operators.labels import map_labels
 from airledger.operators.reshape import to_long, to_wide
 from airledger.operators.series import complete, interpolate_gaps
-from airledger.plans.inventory.rules import totals_kt
+from airledger.plans.inventory.rules import sector_totals_kt
 from airledger.sources.inputs import load
 from airledger.sources.sheets import load_sector_mapping
 from airledger.sources.wide_csv import read_wide_csv, write_wide_csv
@@ -25,7 +25,7 @@ UNMAPPED = "Unmapped"
 
 def by_reporting_sector(values: DataFrame, mapping: DataFrame) -> DataFrame:
     """Kilotonnes per species, country, reporting sector and year, with sectors that have no target kept in view."""
-    detailed = map_labels(totals_kt(values, ["em", "country", "sector", "yr"]), mapping, UNMAPPED)
+    detailed = map_labels(sector_totals_kt(values), mapping, UNMAPPED)
     return sum_by(detailed, ["em", "country", "report_sector", "yr"], ["amount_kt"], n_sectors=F.count("*"))
 
 

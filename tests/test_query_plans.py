@@ -36,6 +36,7 @@ def plan_of(rows, capsys):
         ("fire_return_intervals", 1),
         ("assign_unmasked_cells", 2),
         ("splice_releases", 2),
+        ("key_categories", 2),
         # The strips, both sides of the mask join, and the sums.
         ("country_monthly_dry_matter", 4),
     ],
