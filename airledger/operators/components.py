@@ -1,6 +1,6 @@
 """Connected components, of cells that touch in space and time and of graphs in general."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -14,11 +14,8 @@ from airledger.sources.workspace import checkpoint, stage
 
 ship_with_tasks(__name__)
 
-# A graph with at most this many edges, 64 MB of them, is finished inside one task.
-MAX_LOCAL_EDGES = 4_000_000
 
-
-def label_touching(points: DataFrame, tile: Mapping[str, int], max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def label_touching(points: DataFrame, tile: Mapping[str, int]) -> DataFrame:
     """Add ``component`` to distinct points of a lattice, which touch if they differ by one in a single coordinate.
 
     ``tile`` names the coordinate columns, each with the length of a tile along it. A tile is labelled in memory.
@@ -40,24 +37,25 @@ def label_touching(points: DataFrame, tile: Mapping[str, int], max_local_edges:
     leaving = pieces.select(steps, F.col("piece").alias("a"))
     starts_tile = reduce(or_, (F.pmod(name, F.lit(length)) == 0 for name, length in tile.items()))
     entering = pieces.where(starts_tile).select(*tile, F.col("piece").alias("b"))
-    return _relabel(pieces, "piece", connected_components(leaving.join(entering, list(tile)), max_local_edges))
+    return _relabel(pieces, "piece", connected_components(leaving.join(entering, list(tile))))
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` of the edges ``(a, b)``. A node that gets no row is a component by itself.
 
-    While the graph is large, every node merges into the neighbour with the smallest hash, or stays if that is its
-    own. This shrinks any graph, long chains too, by a constant factor per pass (Bögeholz, Brand and Todor 2020).
+    The graph is contracted until no edge is left. In each pass every node merges into the neighbour that comes first
+    in some order, or stays if that is itself. A random order shrinks any graph, long chains too, by a constant factor
+    (Bögeholz, Brand and Todor 2020). Each order serves two passes, which is what it takes to collapse a star.
     """
     contractions = []
     edges = _simple_edges(edges)
-    while edges.count() > max_local_edges:
-        hubs = checkpoint(_choose_hubs(edges, seed=len(contractions)))
+    while not contractions or not edges.isEmpty():
+        hubs = checkpoint(_choose_hubs(edges, seed=len(contractions) // 2))
         contractions.append(hubs)
         for end in ("a", "b"):
             edges = edges.join(hubs.toDF(end, "hub"), end).withColumn(end, F.col("hub")).drop("hub")
         edges = _simple_edges(edges)
-    components = edges.coalesce(1).mapInArrow(_label_graph, "node long, component long")
+    components = contractions.pop().toDF("node", "component")
     for hubs in reversed(contractions):
         components = _relabel(hubs, "hub", components)
     return components
@@ -70,7 +68,7 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 def _choose_hubs(edges: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
+        return F.xxhash64(node, F.lit(seed)) if seed else F.col(node)
 
     preferred = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("hub"))
@@ -95,19 +93,11 @@ def _label_tile(members: pa.Table, tile: Mapping[str, int]) -> pa.Table:
         touches = places[found] == places + stride
         starts.append(np.flatnonzero(touches))
         ends.append(found[touches])
-    roots = _find_roots(len(places), np.concatenate(starts), np.concatenate(ends))
+    roots = find_roots(len(places), np.concatenate(starts), np.concatenate(ends))
     return members.append_column("rows_back", pa.array(np.arange(len(places)) - roots))
 
 
-def _label_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if batches:
-        edges = pa.Table.from_batches(batches)
-        nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-        yield pa.record_batch({"node": nodes, "component": nodes[_find_roots(len(nodes), *np.split(ends, 2))]})
-
-
-def _find_roots(n_nodes: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def find_roots(n_nodes: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The smallest node of each node's component: hook roots onto smaller ones, flatten the trees, repeat."""
     parent = np.arange(n_nodes)
     while len(starts):

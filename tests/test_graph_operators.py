@@ -2,7 +2,6 @@ import random
 from datetime import date
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from airledger.operators.components import connected_components, label_touching
@@ -30,20 +29,18 @@ def members_by_component(rows, member):
     return sorted(group[1] for group in groups)
 
 
-@pytest.mark.parametrize("max_local_edges", [0, 1000])
-def test_components_of_a_chain_a_star_and_a_pair(spark, max_local_edges):
+def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain = random.Random(3).sample(range(40), 40)
     edges = [*zip(chain, chain[1:], strict=False), *((100, leaf) for leaf in range(101, 160))]
     edges += [(-1, -2), (-2, -1), (7, 7)]
-    components = connected_components(frame(spark, "a long, b long", edges), max_local_edges)
+    components = connected_components(frame(spark, "a long, b long", edges))
     assert members_by_component(components, "node") == [[-2, -1], list(range(40)), list(range(100, 160))]
 
 
-@pytest.mark.parametrize("max_local_edges", [20, 1000])
-def test_touching_points_are_joined_across_tile_borders_at_any_coordinates(spark, max_local_edges):
+def test_touching_points_are_joined_across_tile_borders_at_any_coordinates(spark):
     is_set = np.random.default_rng(4).random((10, 12, 12)) < 0.33
     points = [tuple(point) for point in (np.argwhere(is_set) + (507, -6, 2**31 - 12)).tolist()]
-    labelled = label_touching(frame(spark, "t int, y int, x int", points), {"t": 8, "y": 1, "x": 4}, max_local_edges)
+    labelled = label_touching(frame(spark, "t int, y int, x int", points), {"t": 8, "y": 1, "x": 4})
     assert members_by_component(labelled, F.struct(*"tyx")) == flood_fill(points)
 
 
