@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from airledger.errors import InputError
 from airledger.sources import files
+from airledger.sources.workspace import checkpoint
 
 # More years, months or files than any emissions record has.
 MAX_DISTINCT = 50_000
 
-# Lookup tables above these sizes, in memory and as compressed files, are joined by shuffling.
+# Lookup tables above these sizes, in memory, as compressed files and in rows, are joined by shuffling.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
+MAX_BROADCAST_ROWS = 200_000
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -55,10 +57,10 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if paths and all(size <= MAX_BROADCAST_FILE_BYTES for size in sizes) else lookup
 
 
-def broadcast_if_few(summary: DataFrame, limit: int = MAX_DISTINCT) -> DataFrame:
+def broadcast_if_few(summary: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a summary of large groups now and mark it for broadcast, unless it has more than ``limit`` rows.
 
     Joining it back then shuffles nothing. With more groups, adaptive execution splits the hot ones instead.
     """
-    table = summary.limit(limit + 1).toArrow()
-    return lookup_table(summary.sparkSession, table) if table.num_rows <= limit else summary
+    summary = checkpoint(summary)
+    return F.broadcast(summary) if summary.count() <= limit else summary

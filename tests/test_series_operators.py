@@ -83,7 +83,7 @@ def test_only_small_lookups_are_marked_for_broadcast(spark, output, capsys, monk
     stored = spark.read.parquet(f"{output}/a b")
     assert is_marked(broadcast_if_few(stored, 4)) and is_marked(broadcast_if_small(stored))
     monkeypatch.setattr("airledger.operators.bounded.MAX_BROADCAST_FILE_BYTES", 10)
-    assert broadcast_if_few(stored, 3) is stored and broadcast_if_small(stored) is stored
+    assert not is_marked(broadcast_if_few(stored, 3)) and broadcast_if_small(stored) is stored
 
 
 def test_fanning_out_spreads_a_hot_key_and_gives_the_plain_join(spark):
