@@ -28,6 +28,12 @@ def uri_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getRawPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, location = _locate(spark, path)

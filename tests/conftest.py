@@ -8,8 +8,8 @@ from tests.support import sample_dir, start_spark
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = start_spark()
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    session = start_spark(tmp_path_factory.mktemp("shared"))
     yield session
     session.stop()
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,9 +17,11 @@ from airledger.session import build_session
 from airledger.sources.inputs import SCHEMAS, input_path
 
 
-def start_spark() -> SparkSession:
+def start_spark(scratch: Path) -> SparkSession:
     """A local session. Its zone has daylight saving time, which no result may depend on."""
     settings = {
+        "spark.checkpoint.dir": str(scratch),
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
@@ -31,6 +34,8 @@ def start_spark() -> SparkSession:
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

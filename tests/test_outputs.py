@@ -126,8 +126,9 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, out
     assert all(output in path for path in stage(session.range(3)).inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_without_a_shared_folder_is_refused(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    with pytest.raises(InputError, match="spark.checkpoint.dir"):
-        run_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
+def test_intermediate_results_go_to_the_shared_folder_or_else_to_the_warehouse():
+    settings = {"spark.sql.warehouse.dir": "hdfs://store/warehouse/"}
+    session = SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+    assert run_folder(session, "job").startswith("hdfs://store/warehouse/scratch/")
+    settings["spark.checkpoint.dir"] = "hdfs://store/shared"
+    assert run_folder(session, "job").startswith("hdfs://store/shared/")
