@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm import personal_data, secret_scan
+from airledger.llm.decontamination import Decontamination
+from airledger.llm.graph_search import GraphSearch
+from airledger.llm.language import Vocabulary, fit_language_model, identify_languages
+from airledger.llm.line_templates import LineTemplates
+from airledger.llm.neighbour_graph import NeighbourDescent
 from airledger.llm.packing import cut_into_pieces, pack
 from airledger.llm.simhash import near_duplicate_groups
 from airledger.llm.token_files import read_token_files, write_token_files
 from airledger.llm.tokens import vocabulary_file
+from airledger.llm.toxicity import ToxicityScorer
 from airledger.sources.inputs import input_path
 from airledger.sources.workspace import run_folder
 
@@ -20,6 +26,9 @@ SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 EXPORT_TOKENIZER, EXPORT_END_ID = "word_bpe_49k.json", 2
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+TOXIC_FROM_SCORE = 0.3
+QUERY_EVERY, NEIGHBOURS_PER_QUERY = 50, 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,13 +36,37 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(input_path(data_dir, name))
 
 
-def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of every document, with the checksum of its ids and its place in a sequence of 2048 tokens."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+def language_vocabulary() -> Vocabulary:
+    """The public multilingual vocabulary over which languages are modelled."""
+    return Vocabulary.from_rank_file(vocabulary_file(LANGUAGE_VOCABULARY))
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Every piece of these documents, with the checksum of its ids and its place in a sequence."""
     pieces = cut_into_pieces(docs, vocabulary_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS)
     return pack(_with_checksum(pieces), SEQUENCE_TOKENS)
 
 
+def with_current_length(docs: DataFrame) -> DataFrame:
+    """The documents with ``n_chars``, if they have that column, brought up to date with their texts."""
+    kind = dict(docs.dtypes).get("n_chars")
+    return docs.withColumn("n_chars", F.length("text").cast(kind)) if kind else docs
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document, with the checksum of its ids and its place in a sequence of 2048 tokens."""
+    return packed_pieces(read_corpus_table(spark, data_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and nearest examples, learned from the labels outside a held-out quarter."""
+    held_out = _in_fold(2, of=4)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = ToxicityScorer().score(read_corpus_table(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -46,6 +79,24 @@ def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, personal_data.KINDS, lambda span: ~span["disguised"])
 
 
+def find_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of each one whose id is divisible by 50, from a graph over all of them."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    search = GraphSearch(NeighbourDescent().build(embeddings))
+    return search.nearest(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS_PER_QUERY)
+
+
+def remove_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines whose template ten or more different texts share."""
+    return LineTemplates().clean(read_corpus_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds at least half of a benchmark item, and the tiles that show it."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return Decontamination().report(docs, benchmark)
+
+
 def export_token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as bit-packed token files; return each one's place, length and checksum as read back."""
     folder = output or run_folder(spark, "token_ids")
@@ -54,6 +105,13 @@ def export_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
     return _with_checksum(read_token_files(spark, folder))
 
 
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeliest language and its probability, learned from the documents outside a held-out third."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    guesses = identify_languages(docs, fit_language_model(docs.where(~held_out), language_vocabulary()))
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the secrets that match a pattern, and the spans of all."""
     found = secret_scan.find_secrets(read_corpus_table(spark, data_dir, "documents"))
@@ -61,6 +119,10 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, kinds, lambda span: span["kind"] != secret_scan.RANDOM)
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
