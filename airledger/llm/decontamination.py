@@ -86,7 +86,8 @@ class Decontamination:
         spread = seeds.groupBy("seed").agg((F.count_distinct("item") > _COMMON_SEED_ITEMS).alias("is_common"))
         words = F.sequence("place", F.col("place") + self.min_match - 1)
         common_words = F.collect_list(F.when(F.col("is_common"), words)).over(Window.partitionBy("item"))
-        measured = seeds.join(spread, "seed").withColumn("n_common", F.size(F.array_distinct(F.flatten(common_words))))
+        marked = seeds.join(broadcast_if_few(spread), "seed")
+        measured = marked.withColumn("n_common", F.size(F.array_distinct(F.flatten(common_words))))
         can_skip = F.col("n_common") / F.col("n_words") < self.min_coverage
         probes = measured.where(~(F.col("is_common") & can_skip)).select(
             "seed", "item", "place", "n_words", F.when(can_skip, F.col("n_common")).otherwise(0).alias("n_assumed")

@@ -43,7 +43,7 @@ class LineTemplates:
         uses = lines.select("key", "line_no", "shape").join(templates, "shape")
         by_text = uses.groupBy("template_id", "key.text_hash").agg(F.min("key").alias("first"))
         counts = by_text.groupBy("template_id").agg(F.count("*").alias("n_texts"), F.min("first").alias("first"))
-        dropped = uses.join(counts.where(F.col("n_texts") >= self.min_documents), "template_id")
+        dropped = uses.join(broadcast_if_few(counts.where(F.col("n_texts") >= self.min_documents)), "template_id")
         if self.keep_first:
             dropped = dropped.where(F.col("key.text_hash") != F.col("first.text_hash"))
         return dropped.select("key", "line_no", "template")
