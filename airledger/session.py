@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+MAX_ACTIONS_AT_ONCE = 16
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. No result depends on them."""
@@ -36,7 +38,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     A small report then no longer leaves the cluster idle. The actions keep the caller's job group and pool.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

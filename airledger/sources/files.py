@@ -4,8 +4,11 @@ Data never passes through here; it is read and written by Spark jobs.
 """
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -22,6 +25,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at the path, or an empty folder."""
+    system, location = _locate(spark, path)
+    return not system.exists(location) or not system.listStatusIterator(location).hasNext()
+
+
+def partition_folders(spark: SparkSession, table: str) -> dict[str, str]:
+    """The values of a stored table's first partition column, as text, each with the name of its folder."""
+    return {unquote(name.partition("=")[2]): name for name in list_names(spark, table) if "=" in name}
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """The path as a scan's ``_metadata.file_path`` spells it: absolute and escaped, here without its scheme."""
     system, location = _locate(spark, path)
@@ -40,10 +54,10 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when the file or folder is rewritten: its path, size and modification time."""
-    system, location = _locate(spark, path)
-    return f"{path}:{size_in_bytes(spark, path)}:{system.getFileStatus(location).getModificationTime()}"
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A text that changes with the path, size or modification time of any file in or under these paths."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(paths))
+    return "{}:{}".format(*listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
@@ -51,8 +65,8 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     system, location = _locate(spark, path)
     if not system.isDirectory(location):
         return _read_first_line(spark, system, location)
-    parts = system.globStatus(_java(spark, "org.apache.hadoop.fs.Path")(location, "[^_.]*"))
-    lines = (_read_first_line(spark, system, part.getPath()) for part in parts)
+    parts = (name for name in list_names(spark, path) if not name.startswith(("_", ".")))
+    lines = (first_line(spark, f"{path}/{name}") for name in parts)
     return next((line for line in lines if line is not None), None)
 
 

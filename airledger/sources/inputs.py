@@ -24,6 +24,8 @@ SCHEMAS = {
     "raster_chunks": (
         "chunk_id bigint, file_path string, dataset string, iy0 int, ix0 int, n_rows int, n_cols int, payload binary"
     ),
+    "raster_files": "file_id bigint, file_path string, ix0 int, modified_at timestamp_ntz, payload binary",
+    "grid_files": "file_id bigint, file_path string, payload binary",
     "grid_template": "lat double, lon double, month_no int, flux double",
     "country_mask": "iso string, lat double, lon double, weight double",
     "factor_lines": "line_no bigint, line_text string",
@@ -42,27 +44,31 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def load_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, without rows if the data folder doesn't have it yet."""
+    return spark.createDataFrame([], SCHEMAS[name]) if absent_inputs(spark, data_dir, [name]) else load(spark, data_dir, name)
+
+
+def absent_inputs(spark: SparkSession, data_dir: str, names: Collection[str]) -> list[str]:
+    """Those of the tables that the data folder lacks."""
+    return sorted(name for name in names if not files.exists(spark, input_path(data_dir, name)))
+
+
 def require_inputs(spark: SparkSession, data_dir: str, names: Collection[str]) -> None:
     """Fail if the data folder lacks any of the tables."""
-    absent = sorted(name for name in names if not files.exists(spark, input_path(data_dir, name)))
-    if absent:
+    if absent := absent_inputs(spark, data_dir, names):
         raise InputError(f"{data_dir} lacks the tables {', '.join(absent)}")
 
 
-def fingerprint_inputs(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, str]:
-    """A fingerprint of each table, by which a saved result is known to be stale. Fails if any table is absent."""
+def fingerprint_inputs(spark: SparkSession, data_dir: str, names: Collection[str], optional: Collection[str] = ()) -> str:
+    """A fingerprint of the tables, by which a saved result is known to be stale. Only optional ones may be absent."""
     require_inputs(spark, data_dir, names)
-    return {name: files.fingerprint(spark, input_path(data_dir, name)) for name in names}
-
+    present = {*names, *optional} - set(absent_inputs(spark, data_dir, optional))
+    return files.fingerprint(spark, (input_path(data_dir, name) for name in present))
 
-def add_inputs(data_dir: str, source_files: DataFrame, **tables: DataFrame) -> None:
-    """Write new tables into a data folder and add the files that they came from to its listing.
 
-    The listing comes last, so the files of an import that was stopped are never taken as present.
-    """
-    present = [name for name in tables if files.exists(source_files.sparkSession, input_path(data_dir, name))]
-    if present:
-        raise InputError(f"{data_dir} already has the tables {', '.join(present)}")
-    for name, rows in tables.items():
-        rows.write.parquet(input_path(data_dir, name))
-    source_files.write.parquet(input_path(data_dir, "source_files"), mode="append")
+def add_to_listing(source_files: DataFrame, data_dir: str) -> None:
+    """Add files to the data folder's listing unless they are in it. An import does this last, when their rows are in."""
+    listed = load_or_empty(source_files.sparkSession, data_dir, "source_files")
+    new = source_files.join(listed, "file_path", "left_anti").hint("rebalance")
+    new.write.parquet(input_path(data_dir, "source_files"), mode="append")

@@ -1,16 +1,17 @@
-"""Publishing an output so that readers see the old content or the new, never a part of either.
+"""Publishing an output, so that its path holds one complete result for any tool that reads it.
 
 Spark's overwrite mode first deletes whatever is at the path, so a failed run leaves nothing and a mistyped path
-destroys data. Here each write goes to a new ``version=<n>`` folder and then takes effect by a small record,
-``_published-<n>.json``, that names the folders to read. Nothing is ever deleted: ``superseded`` tells a retention
-job what may go. An output has one writer at a time.
+destroys data. Here a result is written as a draft under ``_versions/<name>/`` beside the output and then renamed into
+place. What it replaces is kept in that folder too, out of a reader's sight, for as long as the owner wants it. Only
+outputs that were published this way are ever replaced, and each has one writer at a time.
 """
 
 import json
 import logging
-from bisect import bisect_left
+import posixpath
+import uuid
 from dataclasses import asdict, dataclass, field
-from itertools import count
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,36 +19,30 @@ from pyspark.sql import SparkSession
 from airledger.errors import InputError
 from airledger.sources import files
 
-VERSION = "version"
+RECORD = "_published.json"
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Publication:
-    """What an output consists of: its folders, relative to its path, and how they were made."""
+    """How an output was made, and what it takes to read it."""
 
-    folders: list[str]
     parameters: dict[str, Any] = field(default_factory=dict)
     schema: dict[str, Any] | None = None
     n_bytes: int | None = None
-
-    @property
-    def versions(self) -> set[str]:
-        """The version folders that it draws on."""
-        return {folder.partition("/")[0] for folder in self.folders}
+    multi_line: bool = False
 
 
 def published(spark: SparkSession, path: str) -> Publication | None:
-    """The output's current publication, or None if no write has finished yet."""
-    number = _n_records(spark, path)
-    if not number:
+    """The output's publication, or None if no write has finished yet."""
+    if not files.exists(spark, f"{path}/{RECORD}"):
         return None
-    return Publication(**json.loads(files.first_line(spark, _record(path, number))))
+    return Publication(**json.loads(files.first_line(spark, f"{path}/{RECORD}")))
 
 
 def require_published(spark: SparkSession, path: str) -> Publication:
-    """The output's current publication; fails if there is none."""
+    """The output's publication; fails if there is none."""
     publication = published(spark, path)
     if publication is None:
         raise InputError(f"nothing is published at {path}")
@@ -55,46 +50,52 @@ def require_published(spark: SparkSession, path: str) -> Publication:
 
 
 def is_current(spark: SparkSession, path: str, parameters: dict[str, Any]) -> bool:
-    """Whether the output was published with these parameters and its files still have the size recorded then."""
+    """Whether the output was published with at least these parameters, and its files still have their size."""
     publication = published(spark, path)
-    if publication is None or publication.parameters != parameters:
-        return False
-    folders = [f"{path}/{folder}" for folder in publication.folders]
-    if not all(files.exists(spark, folder) for folder in folders):
+    if publication is None or publication.parameters | json.loads(json.dumps(parameters)) != publication.parameters:
         return False
-    return publication.n_bytes in (None, sum(files.size_in_bytes(spark, folder) for folder in folders))
+    n_bytes = files.size_in_bytes(spark, path) - files.size_in_bytes(spark, f"{path}/{RECORD}")
+    return publication.n_bytes in (None, n_bytes)
 
 
-def new_version(spark: SparkSession, path: str) -> str:
-    """The name of an unused folder under the output, past anything that a stopped run left behind."""
-    live = (published(spark, path) or Publication([])).versions
-    last = max([_n_records(spark, path), *(int(name.removeprefix(f"{VERSION}=")) for name in live)])
-    names = (f"{VERSION}={number}" for number in count(last + 1))
-    return next(name for name in names if not files.exists(spark, f"{path}/{name}"))
+def new_draft(spark: SparkSession, path: str) -> str:
+    """An unused folder in which to prepare the output. Fails if the path holds something else than an output."""
+    if not files.is_vacant(spark, path) and not files.exists(spark, f"{path}/{RECORD}"):
+        raise InputError(f"{path} holds files that weren't published there, and is left as it is")
+    return _new_version(path, "draft")
 
 
-def publish(spark: SparkSession, path: str, publication: Publication) -> None:
-    """Make completely written folders the output's content."""
-    files.create_text(spark, _record(path, _n_records(spark, path) + 1), json.dumps(asdict(publication)))
+def publish(spark: SparkSession, draft: str, path: str, publication: Publication) -> None:
+    """Make a completely written draft the output."""
+    files.create_text(spark, f"{draft}/{RECORD}", json.dumps(asdict(publication)))
+    _swap(spark, draft, path, _new_version(path, "replaced"))
     logger.info("published %s", path)
 
 
+def publish_folders(spark: SparkSession, draft: str, path: str, names: list[str]) -> None:
+    """One by one, give the output the draft's folders of these names, or none where the draft has none."""
+    replaced = _new_version(path, "replaced")
+    for name in names:
+        _swap(spark, f"{draft}/{name}", f"{path}/{name}", f"{replaced}/{name}")
+
+
 def superseded(spark: SparkSession, path: str) -> list[str]:
-    """The version folders that are no part of the current publication. Ask only while no job writes the output."""
-    live = require_published(spark, path).versions
-    names = files.list_names(spark, path)
-    return [f"{path}/{name}" for name in names if name.startswith(f"{VERSION}=") and name not in live]
+    """The output's earlier versions and abandoned drafts, oldest first. Ask only while no job writes it."""
+    return [f"{_versions(path)}/{name}" for name in files.list_names(spark, _versions(path))]
 
 
-def _record(path: str, number: int) -> str:
-    return f"{path}/_published-{number}.json"
+def _swap(spark: SparkSession, new: str, place: str, kept: str) -> None:
+    if files.exists(spark, place):
+        files.make_folder(spark, posixpath.dirname(kept))
+        files.move(spark, place, kept)
+    if files.exists(spark, new):
+        files.move(spark, new, place)
 
 
-def _n_records(spark: SparkSession, path: str) -> int:
-    """Records are numbered without gaps, so bisection finds the last one however long a stream has been running."""
+def _versions(path: str) -> str:
+    folder, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(folder, "_versions", name)
 
-    def is_absent(number: int) -> bool:
-        return not files.exists(spark, _record(path, number))
 
-    beyond = next(2**power for power in count() if is_absent(2**power))
-    return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
+def _new_version(path: str, kind: str) -> str:
+    return f"{_versions(path)}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{kind}-{uuid.uuid4().hex[:8]}"

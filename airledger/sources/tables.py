@@ -1,11 +1,12 @@
 """Parquet result tables: replace them whole or by partition, append to them, or upsert into them.
 
-Every change is published in one step (see ``outputs``), so a stopped job can simply be run again.
+Every folder appears in one step (see ``outputs``), so a stopped job can simply be run again.
 """
 
+import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +15,22 @@ from pyspark.sql.types import StructType
 from airledger.operators.aggregate import latest_by
 from airledger.operators.labels import upsert_rows
 from airledger.sources import files
-from airledger.sources.outputs import VERSION, Publication, new_version, publish, published, require_published
+from airledger.sources.outputs import Publication, new_draft, publish, publish_folders, published, require_published
 
-# Upserts are folded into the table once this many have piled up, which keeps reading cheap.
-MAX_PENDING_UPSERTS = 16
+# Beyond this many folders of batches, the newest are merged, which keeps reading cheap.
+MAX_BATCH_FOLDERS = 16
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The table's published rows."""
-    publication = require_published(spark, path)
-    return _scan(spark, path, publication, publication.folders).drop(VERSION)
+    return _scan(spark, path, _batches(spark, path))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **parameters: Any) -> None:
     """Make the rows the table's whole content, in place of any earlier one."""
-    version = _write_version(rows, path, partition_by)
-    publish(rows.sparkSession, path, Publication([version], parameters, rows.schema.jsonValue()))
+    draft = new_draft(rows.sparkSession, path)
+    rows.write.partitionBy(*partition_by).parquet(draft)
+    publish(rows.sparkSession, draft, path, Publication(parameters, rows.schema.jsonValue()))
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], values: Iterable[Any] = ()) -> None:
@@ -38,74 +39,90 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str],
     The partitions in ``values`` are replaced even if there are no rows for them, which empties them.
     """
     spark = rows.sparkSession
-    version = _write_version(rows, path, partition_by)
-    written = _partition_folders(spark, path, [version])
-    replaced = {*written, *map(str, values)}
-    kept = [folder for value, folder in stored_partitions(spark, path).items() if value not in replaced]
-    publish(spark, path, Publication([*kept, *written.values()], schema=rows.schema.jsonValue()))
+    if published(spark, path) is None:
+        write_table(rows, path, partition_by)
+        return
+    draft = new_draft(spark, path)
+    rows.write.partitionBy(*partition_by).parquet(draft)
+    stored = files.partition_folders(spark, path)
+    emptied = (stored[value] for value in map(str, values) if value in stored)
+    publish_folders(spark, draft, path, sorted({*files.partition_folders(spark, draft).values(), *emptied}))
 
 
-def stored_partitions(spark: SparkSession, path: str) -> dict[str, str]:
-    """The published values of the table's first partition column, as text, each with its folder."""
-    publication = published(spark, path)
-    return _partition_folders(spark, path, publication.folders if publication else [])
+def start_batches(rows: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Make the rows the first batch of a table, in place of any earlier content."""
+    draft = new_draft(rows.sparkSession, path)
+    rows.write.parquet(f"{draft}/{_name((batch_id, batch_id))}")
+    publish(rows.sparkSession, draft, path, Publication(schema=rows.schema.jsonValue()))
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int | None = None) -> None:
     """Add rows to the table. A batch whose id isn't above the last one's is a repeat and is skipped."""
-    spark = rows.sparkSession
-    before = published(spark, path) or Publication([])
-    if batch_id is not None and batch_id <= before.parameters.get("batch_id", -1):
-        # A stateful stream saves its state only as the batch is computed, so even a repeat has to be.
-        rows.write.format("noop").mode("append").save()
-        return
-    parameters = before.parameters if batch_id is None else {"batch_id": batch_id}
-    folders = [*before.folders, _write_version(rows, path)]
-    publish(spark, path, Publication(folders, parameters, rows.schema.jsonValue()))
+    _add_batch(rows, path, batch_id, keys=())
 
 
 def upsert_batch(rows: DataFrame, path: str, keys: Sequence[str], batch_id: int | None = None) -> None:
     """Insert or replace rows, one per key, in a table that is read with ``read_upserted``.
 
-    Only the changed rows are written, so the cost follows the size of the batch and not that of the table.
+    Only the changed rows are written, and older ones are rewritten only once the changes are about as large. So the
+    cost follows the changes and not the size of the table.
     """
-    spark = rows.sparkSession
-    append_batch(rows, path, batch_id)
-    publication = require_published(spark, path)
-    if len(publication.folders) > MAX_PENDING_UPSERTS:
-        write_table(read_upserted(spark, path, keys), path, **publication.parameters)
+    _add_batch(rows, path, batch_id, keys)
 
 
 def read_upserted(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The last written row of every key."""
-    publication = require_published(spark, path)
-    first, *later = publication.folders
-    stored = _scan(spark, path, publication, [first]).drop(VERSION)
-    if not later:
-        return stored
-    changes = _scan(spark, path, publication, later)
-    if len(later) > 1:
-        changes = latest_by(changes, keys, [VERSION])
-    return upsert_rows(stored, changes.drop(VERSION), keys)
-
-
-def _write_version(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    version = new_version(rows.sparkSession, path)
-    rows.write.partitionBy(*partition_by).parquet(f"{path}/{version}")
-    return version
-
-
-def _scan(spark: SparkSession, path: str, publication: Publication, folders: Sequence[str]) -> DataFrame:
-    schema = StructType.fromJson(publication.schema).add(VERSION, "integer")
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*(f"{path}/{folder}" for folder in folders)).select(*map(F.col, schema.names))
-
-
-def _partition_folders(spark: SparkSession, path: str, folders: Iterable[str]) -> dict[str, str]:
-    found = {}
-    for folder in folders:
-        version, _, partition = folder.partition("/")
-        for name in [partition] if partition else files.list_names(spark, f"{path}/{version}"):
-            if "=" in name:
-                found[unquote(name.partition("=")[2])] = f"{version}/{name}"
-    return found
+    return _merged(spark, path, _batches(spark, path), keys)
+
+
+def _add_batch(rows: DataFrame, path: str, batch_id: int | None, keys: Sequence[str]) -> None:
+    spark = rows.sparkSession
+    batches = _batches(spark, path)
+    if not batches:
+        start_batches(rows, path, batch_id or 0)
+        return
+    next_id = batches[-1][1] + 1
+    if batch_id is not None and batch_id < next_id:
+        # A stateful stream saves its state only as the batch is computed, so even a repeat has to be.
+        rows.write.format("noop").mode("append").save()
+        return
+    batches.append((batch_id or next_id,) * 2)
+    _write_batches(rows, path, batches[-1])
+    if len(batches) > MAX_BATCH_FOLDERS:
+        sizes = [files.size_in_bytes(spark, f"{path}/{_name(span)}") for span in batches]
+        start = len(batches) - 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        newest = batches[start:]
+        _write_batches(_merged(spark, path, newest, keys), path, (newest[0][0], newest[-1][1]), in_place_of=newest)
+
+
+def _write_batches(rows: DataFrame, path: str, span: tuple[int, int], in_place_of: Sequence[tuple] = ()) -> None:
+    draft = new_draft(rows.sparkSession, path)
+    rows.write.parquet(f"{draft}/{_name(span)}")
+    publish_folders(rows.sparkSession, draft, path, [_name(span), *map(_name, in_place_of)])
+
+
+def _batches(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """The first and last batch of each folder in order, without those that a stopped merge left beside their sum."""
+    matches = (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in files.list_names(spark, path))
+    spans = sorted((int(match[1]), int(match[2])) for match in matches if match)
+    return [(a, b) for a, b in spans if sum(first <= a and b <= last for first, last in spans) == 1]
+
+
+def _name(span: tuple[int, int]) -> str:
+    return "batches-{}-{}".format(*span)
+
+
+def _merged(spark: SparkSession, path: str, batches: Sequence[tuple], keys: Sequence[str]) -> DataFrame:
+    if not keys or len(batches) < 2:
+        return _scan(spark, path, batches)
+    stored, *later = (_scan(spark, path, [span]).withColumn("batch", F.lit(span[1])) for span in batches)
+    changes = latest_by(reduce(DataFrame.union, later), keys, ["batch"]) if len(later) > 1 else later[0]
+    return upsert_rows(stored, changes, keys).drop("batch")
+
+
+def _scan(spark: SparkSession, path: str, batches: Sequence[tuple]) -> DataFrame:
+    schema = StructType.fromJson(require_published(spark, path).schema)
+    folders = [f"{path}/{_name(span)}" for span in batches] or [path]
+    return spark.read.schema(schema).parquet(*folders).select(*schema.names)

@@ -2,28 +2,27 @@
 
 import csv
 import re
+import uuid
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from airledger.errors import InputError
 from airledger.functions.numbers import known
-from airledger.operators.reshape import label_columns, select_wide, year_columns
+from airledger.operators.reshape import label_columns, select_wide, to_long, year_columns
 from airledger.session import side_by_side
 from airledger.sources import files
-from airledger.sources.outputs import Publication, new_version, publish, published
+from airledger.sources.outputs import Publication, new_draft, publish, published
 from airledger.sources.tables import write_table
 
 # RFC 4180 quoting, without the trimming that Spark's writer does by default.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _LINE_END = "\n"
 
-# Spark writes null as nothing and an empty label as "". It tells them apart on reading only if null has another name.
-_OWN_FILES = {"lineSep": _LINE_END, "nullValue": "\0"}
-
 
 def write_wide_csv(wide: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any) -> None:
     """``write_csv`` for a wide table, with its lines in the order of their labels and its years ascending."""
@@ -42,28 +41,36 @@ def write_csv(
 
     ``reports`` are tables to write at the same time, by path. The CSV is published only when they are done too.
     """
-    spark = rows.sparkSession
-    version = new_version(spark, path)
+    spark, seen = rows.sparkSession, Observation()
+    draft = new_draft(spark, path)
+    labels = F.concat_ws("", *(F.col(f"`{name}`") for name, kind in rows.dtypes if kind == "string"))
+    watched = rows.observe(seen, F.count_if(labels.rlike("[\r\n]")).alias("n_multi_line"))
     side_by_side(
         spark,
-        lambda: rows.write.partitionBy(*partition_by).csv(f"{path}/{version}", lineSep=_LINE_END, **_DIALECT),
+        lambda: watched.write.partitionBy(*partition_by).csv(draft, lineSep=_LINE_END, **_DIALECT),
         *(partial(write_table, report, report_path) for report_path, report in (reports or {}).items()),
     )
-    publish(spark, path, Publication([version], parameters, n_bytes=files.size_in_bytes(spark, f"{path}/{version}")))
+    n_bytes, multi_line = files.size_in_bytes(spark, draft), bool(seen.get["n_multi_line"])
+    publish(spark, draft, path, Publication(parameters, n_bytes=n_bytes, multi_line=multi_line))
 
 
 def read_wide_csv(
-    spark: SparkSession, path: str, n_labels: int | None = None, year_prefix: str = "", missing: str = "NaN"
+    spark: SparkSession,
+    path: str,
+    n_labels: int | None = None,
+    year_prefix: str = "",
+    missing: str = "NaN",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a published output, or any wide CSV file or folder, with the schema that its header gives.
 
     Year headers are ``year_prefix`` and a number. The labels are the first ``n_labels`` columns, by default all
     before the first year. A number that is empty or ``missing`` is null. A malformed one, or a part with another
-    header, fails the job that reads it.
+    header, fails the job that reads it. A large file is split over many tasks, unless labels hold line breaks: ask
+    for that with ``multi_line``; a published output knows it itself.
     """
     publication = published(spark, path)
-    location = f"{path}/{publication.folders[0]}" if publication else path
-    header = files.first_line(spark, location) if files.exists(spark, location) else None
+    header = files.first_line(spark, path) if files.exists(spark, path) else None
     if header is None:
         raise InputError(f"there is no CSV header at {path}")
     names = next(csv.reader([header]))
@@ -73,13 +80,24 @@ def read_wide_csv(
     if not all(years[n_labels:]):
         raise InputError(f"the header of {path} has a field after its {n_labels} labels that isn't a year")
     kinds = [StringType()] * n_labels + [DoubleType()] * (len(names) - n_labels)
+    if publication:
+        # Null is written as nothing and an empty label as "". Spark tells them apart only if null has another name.
+        options = {"lineSep": _LINE_END, "nullValue": uuid.uuid4().hex, "multiLine": publication.multi_line}
+    else:
+        options = {"nanValue": missing, "multiLine": multi_line}
     wide = spark.read.csv(
-        location,
+        path,
         StructType([StructField(name, kind) for name, kind in zip(names, kinds, strict=True)]),
         mode="FAILFAST",
         enforceSchema=False,
-        multiLine=True,
+        recursiveFileLookup=True,
         **_DIALECT,
-        **(_OWN_FILES if publication else {"nanValue": missing}),
+        **options,
     ).toDF(*names[:n_labels], *(year[1] for year in years[n_labels:]))
     return wide if publication else wide.withColumns({year: known(year) for year in year_columns(wide)})
+
+
+def read_wide_files(spark: SparkSession, paths: Sequence[str], n_labels: int, **options: Any) -> DataFrame:
+    """One long table from files with any number of labels, each with its own order of them and its own years."""
+    wides = side_by_side(spark, *(partial(read_wide_csv, spark, path, n_labels, **options) for path in paths))
+    return reduce(DataFrame.unionByName, map(to_long, wides))

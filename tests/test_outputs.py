@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from airledger.errors import InputError
 from airledger.sources import files, tables
-from airledger.sources.outputs import is_current, published, superseded
+from airledger.sources.outputs import is_current, new_draft, superseded
 from airledger.sources.tables import append_batch, read_table, read_upserted, replace_partitions, write_table
-from airledger.sources.wide_csv import read_wide_csv, write_wide_csv
+from airledger.sources.wide_csv import read_wide_csv, read_wide_files, write_wide_csv
 from airledger.sources.workspace import run_folder, stage
 from tests.support import frame, tuples
 
@@ -18,25 +18,35 @@ ROWS = "key string, amount int"
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
 
-def test_a_rerun_replaces_the_content_and_deletes_nothing(spark, output):
+def contents(folder):
+    return {path.name: path.read_bytes() for path in Path(folder).rglob("part-*")}
+
+
+def test_a_rerun_replaces_the_content_for_plain_readers_and_deletes_nothing(spark, output):
     write_table(frame(spark, ROWS, [("a", 1)]), output)
-    Path(output, "notes.txt").write_text("not the library's")
-    before = set(Path(output).rglob("*"))
+    before = contents(output)
     write_table(frame(spark, ROWS, [("b", 2)]), output, ["key"])
-    assert tuples(read_table(spark, output)) == [("b", 2)]
-    assert before < set(Path(output).rglob("*"))
-    assert superseded(spark, output) == [f"{output}/version=1"]
+    assert tuples(read_table(spark, output)) == tuples(spark.read.parquet(output), "key", "amount") == [("b", 2)]
+    assert list(map(contents, superseded(spark, output))) == [before]
+
+
+def test_a_path_that_holds_something_else_is_left_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the library's")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(InputError, match="weren't published"):
+            write_table(frame(spark, ROWS, []), str(path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def test_a_failed_or_half_done_write_is_never_read(spark, output):
     with pytest.raises(InputError, match="nothing is published"):
         read_table(spark, output)
     replace_partitions(frame(spark, ROWS, [("a", 1)]), output, ["key"])
-    frame(spark, ROWS, [("a", 2)]).write.partitionBy("key").parquet(f"{output}/version=2")
+    frame(spark, ROWS, [("a", 2)]).write.partitionBy("key").parquet(new_draft(spark, output))
     failing = F.when(F.col("id") < 3, 3).otherwise(F.raise_error("stopped")).alias("amount")
     with pytest.raises(JOB_FAILURE):
         replace_partitions(spark.range(4).select(F.lit("a").alias("key"), failing), output, ["key"])
-    assert tuples(read_table(spark, output)) == [("a", 1)]
+    assert tuples(spark.read.parquet(output), "key", "amount") == [("a", 1)]
     replace_partitions(frame(spark, ROWS, [("a", 4)]), output, ["key"])
     assert tuples(read_table(spark, output)) == [("a", 4)]
 
@@ -44,9 +54,11 @@ def test_a_failed_or_half_done_write_is_never_read(spark, output):
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, output):
     kept = "kept/as = is%"
     replace_partitions(frame(spark, ROWS, [(kept, 1), ("007", 2), ("007", 3), ("emptied", 4)]), output, ["key"])
+    folder = f"{output}/{files.partition_folders(spark, output)[kept]}"
+    before = contents(folder)
     replace_partitions(frame(spark, ROWS, [("007", 5), ("new", 6)]), output, ["key"], ["emptied"])
     assert tuples(read_table(spark, output)) == [("007", 5), (kept, 1), ("new", 6)]
-    assert tables.stored_partitions(spark, output)[kept].startswith("version=1/")
+    assert before and contents(folder) == before
 
 
 def test_a_table_without_rows_keeps_its_columns(spark, output):
@@ -62,14 +74,37 @@ def test_a_repeated_batch_is_appended_once(spark, output):
 
 
 def test_upserts_survive_being_folded_into_the_table(spark, output, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(tables, "MAX_BATCH_FOLDERS", 3)
     expected = {}
     for batch_id, keys in enumerate(["abc", "b", "bd", "a", "e"]):
         expected |= dict.fromkeys(keys, batch_id)
         for amount in (batch_id, -1):
             tables.upsert_batch(frame(spark, ROWS, [(key, amount) for key in keys]), output, ["key"], batch_id)
         assert tuples(read_upserted(spark, output, ["key"])) == sorted(expected.items())
-    assert len(published(spark, output).folders) == 2
+    assert len(list(Path(output).glob("batches-*"))) == 2
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BATCH_FOLDERS", 2)
+    append_batch(spark.range(100_000), output)
+    large = contents(output)
+    for _ in range(3):
+        append_batch(spark.range(1), output)
+    assert sorted(path.name for path in Path(output).glob("batches-*")) == ["batches-0-0", "batches-1-3"]
+    assert large.items() < contents(output).items()
+    # A made-up leftover of a merge that was stopped before it had put its parts away.
+    spark.range(1).write.parquet(f"{output}/batches-3-3")
+    assert read_table(spark, output).count() == 100_003
+
+
+def test_a_change_of_the_same_size_in_a_nested_file_alters_the_fingerprint(spark, tmp_path):
+    nested = tmp_path / "yr=2000/part-0"
+    nested.parent.mkdir()
+    nested.write_text("old")
+    before = files.fingerprint(spark, [str(tmp_path)])
+    assert files.fingerprint(spark, [str(tmp_path)]) == before
+    nested.write_text("new")
+    assert files.fingerprint(spark, [str(tmp_path)]) != before
 
 
 def test_a_control_file_is_never_replaced(spark, output):
@@ -79,8 +114,9 @@ def test_a_control_file_is_never_replaced(spark, output):
     assert files.first_line(spark, f"{output}/record") == "first"
 
 
-def test_labels_and_numbers_survive_the_wide_csv(spark, output):
-    labels = [None, "", " ", " a ", "#b", 'c,"d"', '"', '""', "e\\", '\\"', "f\ng", "h\r\ni", "j\r", "\tk"]
+@pytest.mark.parametrize("line_breaks", [[], ["f\ng", "h\r\ni", "j\r"]])
+def test_labels_and_numbers_survive_the_wide_csv(spark, output, line_breaks):
+    labels = [None, "", " ", " a ", "#b", 'c,"d"', '"', '""', "e\\", '\\"', "\tk", "\0", *line_breaks]
     labels += ["NA", "null", "Café", "Café", "label", "1990", "x" * 100_000]
     numbers = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1e-7]
     rows = [(label, numbers[position % 5], None) for position, label in enumerate(labels)]
@@ -93,7 +129,7 @@ def test_labels_and_numbers_survive_the_wide_csv(spark, output):
 def test_the_wide_csv_is_ordered_and_stale_once_damaged(spark, output):
     wide = frame(spark, "label string, `2001` double, `999` double", [("b", 1, 2), ("a", None, 4)])
     write_wide_csv(wide, output, v=1)
-    (part,) = Path(output).glob("version=1/part-*")
+    (part,) = Path(output).glob("part-*")
     assert part.read_text() == "label,999,2001\na,4.0,\nb,2.0,1.0\n"
     assert is_current(spark, output, {"v": 1})
     assert not is_current(spark, output, {"v": 2})
@@ -109,6 +145,26 @@ def test_a_foreign_wide_csv_is_read_by_its_header(spark, tmp_path):
     assert tuples(wide) == [("CO", "NA", 1.5, None)]
 
 
+def test_a_large_wide_csv_is_read_by_many_tasks(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    wide = session.range(10_000).selectExpr("concat('a, \"', id) AS label", "double(id) AS `1990`")
+    write_wide_csv(wide.coalesce(1), output)
+    read = read_wide_csv(session, output)
+    assert read.select(F.spark_partition_id()).distinct().count() > 2 * len(read.inputFiles())
+    assert tuples(read) == tuples(wide)
+
+
+def test_files_with_any_number_of_labels_make_one_long_table(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("country,em,X1990\nx,CO,1\n")
+    (tmp_path / "b.csv").write_text("em,country,X1991,X1992\nBC,y,,3\n")
+    paths = [f"{tmp_path}/a.csv", f"{tmp_path}/b.csv"]
+    expected = [("x", "CO", 1990, 1), ("y", "BC", 1991, None), ("y", "BC", 1992, 3)]
+    assert tuples(read_wide_files(spark, paths, 2, year_prefix="X")) == expected
+    with pytest.raises(InputError, match="isn't a year"):
+        read_wide_files(spark, paths, 1, year_prefix="X")
+
+
 # These files are made up and corrupted on purpose.
 @pytest.mark.parametrize("second_part", ["em,1990\nCO,#REF!\n", "em,1970\nCO,1\n", "em,1990\nCO,1,2\n"])
 def test_a_malformed_number_line_or_header_fails_the_read(spark, tmp_path, second_part):
