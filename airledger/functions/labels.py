@@ -17,6 +17,8 @@ _ALIASED_NAME = r"(?sU)\A(\w+) *\(.*\)\z"
 
 def look_up(label: Column | str, table: Mapping[Any, Any]) -> Column:
     """The table's entry for the label, null if it has none."""
+    if not table:
+        return F.lit(None)
     return F.try_element_at(F.create_map(*(F.lit(item) for entry in table.items() for item in entry)), label)
 
 

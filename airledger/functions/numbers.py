@@ -48,13 +48,16 @@ def total_if(condition: Column, value: Column | str) -> Column:
     return total(F.when(condition, as_column(value)))
 
 
-def ranking_size(value: Column | str) -> Column:
-    """The absolute value of a sum that isn't 0, cut to about twelve digits.
+def exact_sum(value: Column | str) -> Column:
+    """Aggregate: a sum that doesn't depend on the order of adding, so that equal totals tie in every run.
 
-    The last digits of a sum depend on the order of adding, and would otherwise decide ties differently in each run.
+    Each value is split into a whole number and fractions of 26 bits each, which add up without rounding; only the
+    sums of these parts are rounded, as they are put together (Demmel and Nguyen 2013).
     """
-    step = F.pow(2, F.greatest(F.floor(F.log2(F.abs(value))) - 40, F.lit(-1074)))
-    return F.rint(F.abs(value) / step) * step
+    whole = F.rint(value)
+    fraction = as_column(value) - whole
+    coarse, fine = (F.rint(fraction * 2.0**bits) / 2.0**bits for bits in (26, 52))
+    return F.sum(whole) + F.sum(coarse) + (F.sum(fine - coarse) + F.sum(fraction - fine))
 
 
 def array_total(values: Column | str) -> Column:

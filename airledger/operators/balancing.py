@@ -3,76 +3,49 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators.bounded import broadcast_if_small
-from airledger.session import ship_with_tasks
-from airledger.sources.workspace import stage
+from airledger.operators.bounded import MAX_BROADCAST_ROWS
+from airledger.sources.workspace import checkpoint, stage
 
-ship_with_tasks(__name__)
+# So many passes run as one Spark job, between two checkpoints of the factors.
+_PASSES_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
 class Balancing:
     """Fits one matrix per combination of ``groups``, whose cells are placed by the columns ``row`` and ``column``.
 
-    Each pass scales the rows to their totals and then the columns to theirs. A matrix of up to ``max_local_cells``
-    is fitted inside one task; larger ones stay spread over the cluster, with the same result.
+    Each pass scales the rows to their totals and then the columns to theirs. The cells are partitioned by row once
+    and never move again. The only state is a factor per column, so a pass shuffles nothing but column sums.
     """
 
     groups: Sequence[str]
     row: str
     column: str
     passes: int = 20
-    max_local_cells: int = 1_000_000
 
     def apply(self, cells: DataFrame) -> DataFrame:
         """Add ``balanced``: the positive values ``start``, fitted to the totals of the positive values ``goal``."""
-        cells = stage(cells)
-        large = cells.groupBy(*self.groups).count().where(F.col("count") > self.max_local_cells)
-        if large.isEmpty():
-            return self._fit_in_tasks(cells)
-        small_cells, large_cells = (cells.join(large, list(self.groups), how) for how in ("left_anti", "left_semi"))
-        return self._fit_in_tasks(small_cells).unionByName(self._fit_across_tasks(large_cells))
-
-    def _fit_in_tasks(self, cells: DataFrame) -> DataFrame:
-        row, column, passes = self.row, self.column, self.passes
-
-        def fit(matrix: pa.Table) -> pa.Table:
-            values, goal = matrix["start"].to_numpy().copy(), matrix["goal"].to_numpy()
-            lines = [_numbered(matrix[row]), _numbered(matrix[column])]
-            totals = [np.bincount(line, goal) for line in lines]
-            for _ in range(passes):
-                for line, wanted in zip(lines, totals, strict=True):
-                    values *= (wanted / np.bincount(line, values))[line]
-            return matrix.append_column("balanced", pa.array(values))
-
-        return cells.groupBy(*self.groups).applyInArrow(fit, cells.withColumn("balanced", F.col("start")).schema)
-
-    def _fit_across_tasks(self, cells: DataFrame) -> DataFrame:
-        """The state is one factor per column. Cells stay partitioned by row, so a pass shuffles only column sums."""
         row_keys, column_keys = [*self.groups, self.row], [*self.groups, self.column]
         in_row = Window.partitionBy(*row_keys)
-        current = F.col("start") * F.col("factor")
-        row_scaled = F.col("start") * F.sum("goal").over(in_row) / F.sum(current).over(in_row)
+        row_scaled = F.col("start") * F.col("row_goal") / F.sum(F.col("start") * F.col("factor")).over(in_row)
         column_factor = (F.sum("goal") / F.sum("row_scaled")).alias("factor")
 
-        by_row = cells.repartition(*row_keys).sortWithinPartitions(*row_keys).persist()
+        by_row = stage(cells).repartition(*row_keys).withColumn("row_goal", F.sum("goal").over(in_row)).persist()
         try:
-            factors = stage(by_row.select(*column_keys).distinct().withColumn("factor", F.lit(1.0)))
+            factors = checkpoint(by_row.select(*column_keys).distinct().withColumn("factor", F.lit(1.0)))
+            strategy = "broadcast" if factors.count() <= MAX_BROADCAST_ROWS else "merge"
             scaled = by_row.withColumn("row_scaled", F.col("start"))
-            for _ in range(self.passes):
-                with_factors = by_row.join(broadcast_if_small(factors), column_keys)
+            for n_left in reversed(range(self.passes)):
+                with_factors = by_row.join(factors.hint(strategy), column_keys)
                 scaled = with_factors.withColumn("row_scaled", row_scaled).drop("factor")
-                factors = stage(scaled.groupBy(*column_keys).agg(column_factor))
+                factors = scaled.groupBy(*column_keys).agg(column_factor)
+                # The result is made from the last two sets of factors, so both are kept.
+                if n_left % _PASSES_PER_CHECKPOINT == 1 or not n_left:
+                    factors = checkpoint(factors)
         finally:
             by_row.unpersist()
         balanced = (F.col("row_scaled") * F.col("factor")).alias("balanced")
-        return scaled.join(broadcast_if_small(factors), column_keys).select(*cells.columns, balanced)
-
-
-def _numbered(labels: pa.ChunkedArray) -> np.ndarray:
-    return labels.combine_chunks().dictionary_encode().indices.to_numpy()
+        return scaled.join(factors.hint(strategy), column_keys).select(*cells.columns, balanced)

@@ -17,8 +17,13 @@ from airledger.errors import InputError
 from airledger.sources import files
 from airledger.sources.workspace import checkpoint
 
-# More years, months or files than any emissions record has.
-MAX_DISTINCT = 50_000
+# How much may be collected, unless the session's setting ``spark.airledger.<name>`` says otherwise.
+SIZE_LIMITS = {
+    # More files, releases or year columns than any emissions record has.
+    "maxFiles": 50_000,
+    # Both axes of a global grid of 15 m cells, on which a single raster would take 28 TB.
+    "maxAxisPoints": 4_000_000,
+}
 
 # Lookup tables above these sizes, in memory, as compressed files and in rows, are joined by shuffling.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
@@ -26,6 +31,11 @@ MAX_BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 MAX_BROADCAST_ROWS = 200_000
 
 
+def size_limit(spark: SparkSession, name: str) -> int:
+    """One of the ``SIZE_LIMITS``, as the session has it."""
+    return int(spark.conf.get(f"spark.airledger.{name}", str(SIZE_LIMITS[name])))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """All the rows; fails if there are more than ``limit``, without fetching the rest."""
     table = rows.limit(limit + 1).toArrow()
@@ -35,8 +45,9 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
 
 
 def distinct_values(rows: DataFrame, column: str) -> list[Any]:
-    """The sorted values of a column that has few of them by its nature, such as a year. Null is left out."""
-    values = collect_bounded(rows.select(column).dropna().distinct(), MAX_DISTINCT, f"values of {column}")
+    """The sorted values of a column that name files or the columns of one, such as years. Null is left out."""
+    limit = size_limit(rows.sparkSession, "maxFiles")
+    values = collect_bounded(rows.select(column).dropna().distinct(), limit, f"values of {column}")
     return sorted(values[column].to_pylist())
 
 

@@ -11,10 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.errors import InputError
-from airledger.operators.bounded import collect_bounded, lookup_table
-
-# Both axes of a global grid of 15 m cells, on which a single raster would take 28 TB.
-MAX_AXIS_POINTS = 4_000_000
+from airledger.operators.bounded import collect_bounded, lookup_table, size_limit
 
 
 @dataclass(frozen=True)
@@ -84,7 +81,8 @@ class Grid:
     def from_template(cls, template: DataFrame, earth: Earth = SPHERE) -> "Grid":
         """The grid spanned by the distinct ``lat`` and the distinct ``lon`` of any table."""
         points = template.select(F.posexplode(F.array("lat", "lon")).alias("axis", "coord")).distinct()
-        table = collect_bounded(points, MAX_AXIS_POINTS, "distinct coordinates in the grid template")
+        limit = size_limit(template.sparkSession, "maxAxisPoints")
+        table = collect_bounded(points, limit, "distinct coordinates in the grid template")
         is_lat, coord = table["axis"].to_numpy() == 0, table["coord"].to_numpy()
         return cls(template.sparkSession, Axis.of(coord[is_lat]), Axis.of(coord[~is_lat]), earth=earth)
 

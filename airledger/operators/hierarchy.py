@@ -1,30 +1,32 @@
 """Following parent links to any depth."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.session import side_by_side
 from airledger.sources.workspace import checkpoint
 
 
-def ancestors(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Every distinct ``(child, parent)`` joined by one or more such links that agree in the columns ``within``.
+def ancestors(links: DataFrame, starts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """For each ``child`` of ``starts``, every ``parent`` at the end of one or more links that agree in ``within``.
 
-    Several parents and loops are allowed. Leaves, which are most of a hierarchy, take no part in the iteration: it
-    runs on the inner nodes and doubles the depth covered with each pass.
+    Several parents and loops are allowed. Each pass extends what the starts have reached by jumps of twice the
+    length, so the passes grow with the logarithm of the depth, and no path is kept that doesn't begin at a start.
     """
     links = checkpoint(links.select(*within, "child", "parent").dropna().distinct())
-    parents = links.select(*within, F.col("parent").alias("child")).distinct()
-    paths = links.join(parents, [*within, "child"], "left_semi").withColumn("length", F.lit(1))
-    depth = 1
+    reached = links.join(starts, "child", "left_semi")
+    jumps = links.join(links.select(*within, F.col("parent").alias("child")), [*within, "child"], "left_semi")
+    n_before = None
     while True:
-        longest = paths.where(F.col("length") == depth).drop("length")
-        longer = _follow(longest, paths, within).withColumn("length", F.col("length") + depth)
-        shortest = paths.unionByName(longer).groupBy(*within, "child", "parent").agg(F.min("length").alias("length"))
-        paths, depth = checkpoint(shortest), depth * 2
-        if paths.where(F.col("length") == depth).isEmpty():
-            return links.unionByName(_follow(links, paths.drop("length"), within)).distinct()
+        farther = reached.unionByName(_follow(reached, jumps, within)).distinct()
+        longer = _follow(jumps, jumps, within).distinct()
+        reached, jumps = side_by_side(links.sparkSession, partial(checkpoint, farther), partial(checkpoint, longer))
+        if jumps.isEmpty() or (n_reached := reached.count()) == n_before:
+            return reached.select(*within, "child", "parent")
+        n_before = n_reached
 
 
 def _follow(first: DataFrame, second: DataFrame, within: Sequence[str]) -> DataFrame:

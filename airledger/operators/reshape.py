@@ -45,16 +45,23 @@ def to_wide(
 ) -> DataFrame:
     """Sum the values into one column per year, null where there is nothing to sum.
 
-    With ``unique``, two rows of the same series and year fail the job instead of adding up. Conditional sums need
-    one shuffle of wide rows, where ``pivot`` would first shuffle the long ones.
+    With ``unique``, two rows of the same series and year fail the job instead of adding up. The rows are summed in
+    long form first, so their cost doesn't depend on the number of years.
     """
-    rows = rows.select(*labels, "yr", known(value).alias("value"))
-    if not years:
-        return rows.select(*labels).distinct()
-    cell = "sum(if(yr = {0}, value, null))"
+    wanted = F.when(F.array_contains(year_numbers(years), F.col("yr")), F.col("yr"))
+    series = year_maps(rows.withColumn("yr", wanted) if unique else rows, labels, value, unique)
+    return series.selectExpr(*(f"`{name}`" for name in labels), *(f"by_year[{year}] AS `{year}`" for year in years))
+
+
+def year_maps(rows: DataFrame, labels: Sequence[str], value: str = "amount", unique: bool = False) -> DataFrame:
+    """One row per series with the map ``by_year`` of its sums, in the years that have something to sum."""
+    amount = F.sum(known(value))
     if unique:
-        cell = f"if(count_if(yr = {{0}}) > 1, raise_error('a series has the year {{0}} twice'), {cell})"
-    return rows.groupBy(*labels).agg(*(F.expr(f"{cell.format(year)} AS `{year}`") for year in years))
+        twice = F.raise_error(F.format_string("a series has the year %s twice", "yr"))
+        amount = F.when(F.count("yr") > 1, twice).otherwise(amount)
+    sums = rows.groupBy(*labels, "yr").agg(amount.alias("sum"))
+    entry = F.when(F.isnotnull("yr") & F.isnotnull("sum"), F.struct("yr", "sum"))
+    return sums.groupBy(*labels).agg(F.map_from_entries(F.collect_list(entry)).alias("by_year"))
 
 
 def to_long(wide: DataFrame, value: str = "amount") -> DataFrame:
@@ -73,3 +80,14 @@ def to_vectors(rows: DataFrame, labels: Sequence[str], years: Sequence[int], val
 def for_each(rows: DataFrame, column: str, values: Sequence[Any], kind: str = "string") -> DataFrame:
     """Repeat every row for each of a short, fixed list of values, given in the new column."""
     return rows.withColumn(column, F.explode(F.lit(list(values)).cast(f"array<{kind}>")))
+
+
+def for_each_row(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """Repeat every row for each row of ``others``, for a result that is meant to be the full rectangle.
+
+    The rows are dealt into slices by their ``key`` and the others join every slice, so neither side is gathered.
+    """
+    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = rows.withColumn("slice", F.pmod(F.hash(key), F.lit(n_slices)))
+    repeated = others.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
+    return sliced.join(repeated, "slice").drop("slice")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import is_known
-from airledger.operators.bounded import distinct_values
-from airledger.operators.reshape import to_long, to_wide
+from airledger.operators.reshape import year_maps
 
 
 def series_points(rows: DataFrame, labels: Sequence[str] = ("series_id",)) -> DataFrame:
@@ -21,8 +20,10 @@ def series_points(rows: DataFrame, labels: Sequence[str] = ("series_id",)) -> Da
 
 def complete(rows: DataFrame, labels: Sequence[str], fill: float = 0.0) -> DataFrame:
     """Sum ``amount`` by the labels for every year that any row has; ``is_filled`` marks where there was nothing."""
-    every_year = to_long(to_wide(rows, labels, distinct_values(rows, "yr")))
-    return every_year.withColumns({"amount": F.coalesce("amount", F.lit(fill)), "is_filled": F.isnull("amount")})
+    years = rows.agg(F.collect_set("yr")).scalar()
+    every_year = year_maps(rows, labels).withColumn("years", years).withColumn("yr", F.explode_outer("years"))
+    amount = F.try_element_at("by_year", "yr")
+    return every_year.select(*labels, "yr", F.nvl(amount, F.lit(fill)).alias("amount"), amount.isNull().alias("is_filled"))
 
 
 def interpolate_gaps(rows: DataFrame, labels: Sequence[str] = ("series_id",)) -> DataFrame:

@@ -7,8 +7,7 @@ from airledger.errors import InputError
 from airledger.functions.labels import folder_name, format_label, label_of_greatest, relabel
 from airledger.functions.numbers import array_total
 from airledger.operators.aggregate import sum_by
-from airledger.operators.bounded import distinct_values
-from airledger.operators.reshape import for_each, to_long, year_array, year_columns
+from airledger.operators.reshape import for_each_row, to_long, year_array, year_columns
 from airledger.plans.history.national import FIRE, INVENTORY, SERIES, YEARLY_UNIT, Sources
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
@@ -25,7 +24,7 @@ def assign_regions(countries: DataFrame, links: DataFrame) -> DataFrame:
     parents = links.groupBy("scheme", F.col("area_code").alias("country")).agg(
         F.min("parent_code").alias("region"), F.count_distinct("parent_code").alias("n_regions")
     )
-    in_schemes = for_each(countries.select("country").distinct(), "scheme", distinct_values(links, "scheme"))
+    in_schemes = for_each_row(countries.select("country").distinct(), "country", links.select("scheme").distinct())
     return in_schemes.join(parents, ["scheme", "country"], "left").fillna({"region": UNASSIGNED, "n_regions": 0})
 
 

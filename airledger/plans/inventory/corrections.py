@@ -10,16 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import known
-from airledger.functions.periods import epoch_seconds
+from airledger.functions.periods import epoch_seconds, month_number, month_number_start
 from airledger.operators.aggregate import latest_by
 from airledger.operators.batches import batch_number
-from airledger.operators.bounded import distinct_values
+from airledger.operators.bounded import broadcast_if_few
 from airledger.operators.ordering import running_sum
-from airledger.operators.reshape import for_each
 from airledger.plans.inventory.rules import reportable
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
-from airledger.sources.tables import read_table, read_upserted, upsert_batch, write_table
+from airledger.sources.tables import read_table, read_upserted, start_batches, upsert_batch, write_table
 from airledger.sources.workspace import run_folder
 from airledger.vocabulary import INVENTORY_LABELS
 
@@ -58,7 +57,7 @@ class CorrectedInventory:
         """Start over from uncorrected values, with copies collapsed."""
         rows = values.select(*KEY, *INVENTORY_LABELS, known("amount").alias("amount")).distinct()
         unfixed = {"issued_at": F.lit(None).cast("timestamp_ntz"), "fix_id": F.lit(None).cast("long")}
-        write_table(rows.withColumns({**unfixed, "is_deleted": F.lit(False)}), self._table)
+        start_batches(rows.withColumns({**unfixed, "is_deleted": F.lit(False)}), self._table)
 
     def merge(self, fixes: DataFrame) -> None:
         """Apply a batch of fixes, and put those with an unknown ``op`` into the quarantine."""
@@ -118,7 +117,7 @@ def totals_by_month_end(values: DataFrame, fixes: DataFrame) -> DataFrame:
     The inventory is read once, not once per month: every version of a row gets the span of dates for which it was
     the current one, rows are summed per span, and only these sums are repeated for their dates.
     """
-    fixes = fixes.withColumn("since", F.add_months(F.trunc(F.col("received_at").cast("date"), "month"), 1))
+    fixes = fixes.withColumn("since", month_number(F.year("received_at"), F.month("received_at")) + 1)
     stored = _stored_until(reportable(values), counting_fixes(fixes), "since", "left")
     spans = (
         _corrected_spans(counting_fixes(fixes))
@@ -126,11 +125,14 @@ def totals_by_month_end(values: DataFrame, fixes: DataFrame) -> DataFrame:
         .groupBy("em", "yr", "since", "until")
         .agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount_kt"))
     )
-    as_of = F.col("as_of")
+    months = broadcast_if_few(fixes.select(F.col("since").alias("month")).distinct())
+    first, last = (fixes.agg(extreme("since")).scalar() for extreme in (F.min, F.max))
     return (
-        for_each(spans, "as_of", distinct_values(fixes, "since"), "date")
-        .where((F.isnull("since") | (F.col("since") <= as_of)) & (F.isnull("until") | (as_of < F.col("until"))))
-        .groupBy("as_of", "em", "yr")
+        spans.withColumns({"first": F.coalesce("since", first), "last": F.coalesce(F.col("until") - 1, last)})
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("month", F.explode(F.sequence("first", "last")))
+        .join(months, "month")
+        .groupBy(month_number_start(F.col("month")).alias("as_of"), "em", "yr")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("amount_kt").alias("amount_kt"))
     )
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.numbers import ranking_size
+from airledger.functions.numbers import exact_sum
 from airledger.operators.aggregate import top_rows
 from airledger.operators.bounded import broadcast_if_few
 from airledger.operators.ordering import running_sum
-from airledger.plans.inventory.rules import reportable, sector_totals_kt, totals_kt
+from airledger.plans.inventory.rules import reportable, totals_kt
 from airledger.sources.inputs import load
 from airledger.sources.workspace import checkpoint
 
@@ -19,11 +19,11 @@ def largest_emitters(values: DataFrame, count: int = 10) -> DataFrame:
     that were ahead of it then, which is a count that all tasks can share.
     """
     year = ["em", "yr"]
-    totals = checkpoint(totals_kt(values, [*year, "country"]).where(F.col("amount_kt") > 0))
-    leaders = top_rows(totals, year, [ranking_size("amount_kt").desc(), "country"], count)
+    totals = checkpoint(totals_kt(values, [*year, "country"], exact_sum).where(F.col("amount_kt") > 0))
+    leaders = top_rows(totals, year, [F.desc("amount_kt"), "country"], count)
     world = totals.groupBy(*year).agg(F.sum("amount_kt").alias("world_kt"))
 
-    standing = F.struct((-ranking_size("amount_kt")).alias("behind"), "country").alias("standing")
+    standing = F.struct((-F.col("amount_kt")).alias("behind"), "country").alias("standing")
     year_before = totals.select("em", (F.col("yr") + 1).alias("yr"), "country", standing)
     leaders_before = broadcast_if_few(year_before.join(leaders, [*year, "country"], "left_semi"))
     previous_ranks = (
@@ -51,9 +51,9 @@ def key_sectors(values: DataFrame, coverage: float = 0.95) -> DataFrame:
         return F.sum(size).over(by_size.rowsBetween(Window.unboundedPreceding, last_row)) / whole
 
     ranked = (
-        sector_totals_kt(values)
+        totals_kt(values, [*group, "sector"], exact_sum)
         .where(F.col("amount_kt") != 0)
-        .withColumn("ranked_by", ranking_size("amount_kt"))
+        .withColumn("ranked_by", size)
         .select(
             *group,
             "sector",

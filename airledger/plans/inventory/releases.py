@@ -7,32 +7,26 @@ from airledger.functions.evaluation import computed_once
 from airledger.functions.numbers import array_total
 from airledger.operators.aggregate import sum_by
 from airledger.operators.balancing import Balancing
-from airledger.operators.reshape import year_array, year_columns, year_numbers
-from airledger.plans.inventory.rules import SERIES, has_reportable_labels, wide_totals_kt
-from airledger.session import side_by_side
+from airledger.operators.reshape import year_array, year_columns, year_maps, year_numbers
+from airledger.plans.inventory.rules import SERIES, has_reportable_labels, reportable
 from airledger.sources.inputs import load
 from airledger.sources.release import Release
 
 
 def pair_series(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Match two wide tables of series. ``points`` has ``(yr, old_kt, new_kt)`` for each year with either amount."""
-    years = sorted({*year_columns(old), *year_columns(new)}, key=int)
-    old_series = old.select(*SERIES, year_array(old, years).alias("old_kt"))
-    new_series = new.select(*SERIES, year_array(new, years).alias("new_kt"))
-    both = old_series.join(new_series, list(SERIES), "full")
-    sides = (F.coalesce(name, F.array()).alias(name) for name in ("old_kt", "new_kt"))
-    points = F.arrays_zip(year_numbers(years).alias("yr"), *sides)
-    present = F.filter(points, lambda point: F.coalesce(point["old_kt"], point["new_kt"]).isNotNull())
-    return both.select(*SERIES, computed_once(points=present))
+    """Match the series of a long table and a wide one. ``points`` has ``(yr, old_kt, new_kt)`` where either has a sum."""
+    new_by_year = F.map_from_arrays(year_numbers(year_columns(new)), year_array(new))
+    new_series = new.select(*SERIES, F.map_filter(new_by_year, lambda _, amount: amount.isNotNull()).alias("new"))
+    both = year_maps(old, SERIES).join(new_series, list(SERIES), "full")
+    sides = (F.coalesce(name, F.create_map().cast("map<int, double>")) for name in ("by_year", "new"))
+    points = F.map_zip_with(*sides, lambda yr, a, b: F.struct(yr.alias("yr"), a.alias("old_kt"), b.alias("new_kt")))
+    return both.select(*SERIES, computed_once(points=F.sort_array(F.map_values(points))))
 
 
 def _load_paired_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """``pair_series`` of the reportable sums of a data folder's stored values and of its current release."""
-    old, lines = side_by_side(
-        spark,
-        lambda: wide_totals_kt(load(spark, data_dir, "inventory_values")),
-        lambda: Release.load(spark, data_dir).wide().where(has_reportable_labels()),
-    )
+    old = reportable(load(spark, data_dir, "inventory_values"))
+    lines = Release.load(spark, data_dir).wide().where(has_reportable_labels())
     return pair_series(old, sum_by(lines, SERIES, year_columns(lines), empty_is_zero=False))
 
 

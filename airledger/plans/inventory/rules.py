@@ -1,6 +1,6 @@
 """Which inventory rows may enter a total, and why the others may not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import is_known
-from airledger.operators.bounded import distinct_values
 from airledger.operators.labels import mapping_targets
-from airledger.operators.reshape import to_long, to_wide
 from airledger.vocabulary import INVENTORY_LABELS, WORLD
 
 REPORTING_PREFIX = "kt"
@@ -28,23 +26,9 @@ def reportable(rows: DataFrame) -> DataFrame:
     return rows.where(has_reportable_labels() & is_known("amount"))
 
 
-def totals_kt(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+def totals_kt(rows: DataFrame, labels: Sequence[str], add: Callable[[str], Column] = F.sum) -> DataFrame:
     """The reportable rows summed by the labels into ``amount_kt``."""
-    return reportable(rows).groupBy(*labels).agg(F.sum("amount").alias("amount_kt"))
-
-
-def wide_totals_kt(rows: DataFrame) -> DataFrame:
-    """The reportable rows summed by species, country and sector into a column per year, null without rows."""
-    return to_wide(reportable(rows), SERIES, distinct_values(rows, "yr"))
-
-
-def sector_totals_kt(rows: DataFrame) -> DataFrame:
-    """``totals_kt`` by species, country, sector and year, with each country's sectors of a species in one partition.
-
-    Both shuffles move wide rows, and whatever then compares or adds a country's sectors needs none.
-    """
-    by_country = wide_totals_kt(rows).repartition("em", "country")
-    return to_long(by_country, "amount_kt").where(F.isnotnull("amount_kt"))
+    return reportable(rows).groupBy(*labels).agg(add("amount").alias("amount_kt"))
 
 
 def screen_labels(lines: DataFrame) -> DataFrame:

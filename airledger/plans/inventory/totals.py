@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from airledger.functions.labels import format_label, relabel
 from airledger.functions.numbers import or_zero
 from airledger.functions.units import mass_factor
-from airledger.operators.aggregate import scale, sum_by, sum_with_world
+from airledger.operators.aggregate import sum_by, sum_with_world
 from airledger.operators.grid import Grid
 from airledger.operators.hierarchy import ancestors
 from airledger.operators.labels import map_labels
-from airledger.operators.reshape import to_long, year_columns
 from airledger.operators.skew import fan_out
 from airledger.operators.zones import align_mask, with_country_share
-from airledger.plans.inventory.rules import reportable, totals_kt, wide_totals_kt
+from airledger.plans.inventory.rules import SERIES, reportable, totals_kt
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.sheets import load_sector_mapping
@@ -26,16 +25,15 @@ from airledger.vocabulary import REPORT_SPECIES, VARIABLE_ROOT
 # Global warming potentials over a hundred years.
 WARMING_WEIGHTS = {"CO2": 1.0, "CH4": 27.9, "N2O": 273.0}
 
-_VARIABLE_LEVELS = ("|{em}", "|{em}|{report_sector}", "|{em}|{report_sector}|{sector}")
-
 
 def variable_tree(values: DataFrame, mapping: DataFrame) -> DataFrame:
     """Megatonnes under the variable of each species, reporting sector and detailed sector, by country and World."""
-    em = relabel("em", REPORT_SPECIES)
-    variables = F.explode(F.array(*(format_label(VARIABLE_ROOT + level, em=em) for level in _VARIABLE_LEVELS)))
-    series = map_labels(wide_totals_kt(values), mapping).withColumn("variable", variables)
-    sums = sum_with_world(series, ["country", "variable"], year_columns(series), empty_is_zero=False)
-    return scale(to_long(sums, "amount_mt").where(F.isnotnull("amount_mt")), mass_factor("kt", "Mt"), ["amount_mt"])
+    levels = ("|{em}", "|{em}|{report_sector}", "|{em}|{report_sector}|{sector}")
+    variables = F.array(*(format_label(level, em=relabel("em", REPORT_SPECIES)) for level in levels))
+    series = map_labels(totals_kt(values, [*SERIES, "yr"]), mapping).withColumn("variable", F.explode(variables))
+    sums = sum_with_world(series, ["country", "variable", "yr"], ["amount_kt"])
+    amount = (F.col("amount_kt") * mass_factor("kt", "Mt")).alias("amount_mt")
+    return sums.select("country", format_label(VARIABLE_ROOT + "{variable}").alias("variable"), "yr", amount)
 
 
 def co2_equivalents(values: DataFrame, weights: Mapping[str, float] = WARMING_WEIGHTS) -> DataFrame:
@@ -53,9 +51,10 @@ def co2_equivalents(values: DataFrame, weights: Mapping[str, float] = WARMING_WE
 
 def region_totals(values: DataFrame, links: DataFrame) -> DataFrame:
     """Kilotonnes of every region that countries reach within a scheme. A country counts once, by however many paths."""
-    reached = ancestors(links.withColumnsRenamed({"area_code": "child", "parent_code": "parent"}), ["scheme"])
-    members = reached.withColumnsRenamed({"child": "country", "parent": "region"})
-    national = totals_kt(values, ["country", "em", "yr"]).join(members, "country")
+    totals = stage(totals_kt(values, ["country", "em", "yr"]))
+    steps = links.withColumnsRenamed({"area_code": "child", "parent_code": "parent"})
+    reached = ancestors(steps, totals.select(F.col("country").alias("child")).distinct(), ["scheme"])
+    national = totals.join(reached.toDF("scheme", "country", "region"), "country")
     return sum_by(national, ["scheme", "region", "em", "yr"], ["amount_kt"], n_countries=F.count("*"))
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.labels import group_label, look_up
-from airledger.functions.numbers import known
+from airledger.functions.numbers import known, or_zero
 from airledger.functions.units import rewrite_unit, unit_factor
 from airledger.operators.aggregate import add_total, sum_by
 from airledger.operators.bounded import distinct_values
 from airledger.operators.labels import map_labels
 from airledger.operators.reshape import to_long, to_wide
 from airledger.operators.series import complete, interpolate_gaps
-from airledger.plans.inventory.rules import sector_totals_kt
+from airledger.plans.inventory.rules import SERIES, totals_kt
 from airledger.sources.inputs import load
 from airledger.sources.sheets import load_sector_mapping
 from airledger.sources.wide_csv import read_wide_csv, write_wide_csv
@@ -25,7 +25,7 @@ UNMAPPED = "Unmapped"
 
 def by_reporting_sector(values: DataFrame, mapping: DataFrame) -> DataFrame:
     """Kilotonnes per species, country, reporting sector and year, with sectors that have no target kept in view."""
-    detailed = map_labels(sector_totals_kt(values), mapping, UNMAPPED)
+    detailed = map_labels(totals_kt(values, [*SERIES, "yr"]), mapping, UNMAPPED)
     return sum_by(detailed, ["em", "country", "report_sector", "yr"], ["amount_kt"], n_sectors=F.count("*"))
 
 
@@ -46,13 +46,14 @@ def in_unit(values: DataFrame, prefix: str = "Mt") -> DataFrame:
 
 
 def merge_countries(values: DataFrame, groups: Mapping[str, Sequence[str]] = COUNTRY_GROUPS) -> DataFrame:
-    """Sum the fully labelled rows, with each group in place of its up to 62 members, counted in ``n_members``."""
-    # Giving each member a bit counts the distinct ones without the second shuffle of a distinct count.
-    bits = {member: 2 << place for members in groups.values() for place, member in enumerate(members)}
-    bit = F.coalesce(look_up("country", bits), F.lit(1))
-    labelled = values.dropna(subset=list(INVENTORY_LABELS))
-    merged = labelled.withColumns({"bit": bit, "country": group_label("country", groups)})
-    return sum_by(merged, [*INVENTORY_LABELS, "yr"], n_members=F.bit_count(F.bit_or("bit")).cast("long"))
+    """Sum the fully labelled rows, with each group in place of its members, which are counted in ``n_members``."""
+    # A bit for each member, in as many words as it takes, counts the distinct ones without a second shuffle.
+    places = {member: place for members in groups.values() for place, member in enumerate(members, 1)}
+    words = range(max(places.values(), default=0) // 64 + 1)
+    n_members = sum(F.expr(f"bit_count(bit_or(if(place div 64 = {word}, shiftleft(1L, place % 64), 0L)))") for word in words)
+    labels = {"place": or_zero(look_up("country", places)), "country": group_label("country", groups)}
+    merged = values.dropna(subset=list(INVENTORY_LABELS)).withColumns(labels)
+    return sum_by(merged, [*INVENTORY_LABELS, "yr"], n_members=n_members.cast("long"))
 
 
 def export_series(values: DataFrame, path: str) -> None:

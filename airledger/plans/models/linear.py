@@ -1,18 +1,15 @@
 """Ridge regression that is fitted in one pass and scored as a plain column expression."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airledger.operators.bounded import MAX_DISTINCT, collect_bounded, lookup_table
-from airledger.session import ship_with_tasks
+from airledger.operators.bounded import collect_bounded, lookup_table
 from airledger.sources.tables import read_table, write_table
 
-ship_with_tasks(__name__)
-
 # Digits beyond these depend on the order in which the tasks' sums were added.
 _STABLE_DECIMALS = 6
 
@@ -30,19 +27,19 @@ class LinearModel:
         Each task reduces its rows to the sums of products of the features and the label. These are added up, and
         all that is solved locally is one equation per feature.
         """
-        width = len(features) + 1
-        examples = rows.select(*(x.cast("double").alias(f"x{i}") for i, x in enumerate([*features.values(), label])))
-        sums = examples.mapInArrow(_sums_of_products, "entry long, part double").groupBy("entry").sum("part")
-        entries, totals = collect_bounded(sums, width**2, "sums of products").columns
-        products = np.zeros((width, width))
-        products.flat[entries.to_numpy()] = totals.to_numpy()
+        names = [f"x{i}" for i in range(len(features) + 1)]
+        examples = rows.select(*(x.cast("double") for x in [*features.values(), label])).toDF(*names)
+        by_factor = examples.select("*", F.posexplode(F.array(*names)).alias("row", "factor")).groupBy("row")
+        products = np.zeros((len(names), len(names)))
+        for row, *sums in by_factor.agg(*(F.sum(F.col("factor") * F.col(name)) for name in names)).collect():
+            products[row] = sums
         solution, *_ = np.linalg.lstsq(products[:-1, :-1] + ridge * np.eye(len(features)), products[:-1, -1])
         return cls(dict(zip(features, np.around(solution, _STABLE_DECIMALS).tolist(), strict=True)))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+    def load(cls, spark: SparkSession, path: str, max_features: int = 10_000) -> "LinearModel":
         """Read a saved model."""
-        table = collect_bounded(read_table(spark, path), MAX_DISTINCT, "coefficients")
+        table = collect_bounded(read_table(spark, path), max_features, "coefficients")
         return cls({row["feature"]: row["coefficient"] for row in table.to_pylist()})
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -53,10 +50,3 @@ class LinearModel:
     def predict(self, features: Mapping[str, Column]) -> Column:
         """The weighted sum of the features."""
         return sum(feature * self.coefficients[name] for name, feature in features.items())
-
-
-def _sums_of_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        examples = np.array([column.to_numpy() for column in batch.columns])
-        products = (examples @ examples.T).ravel()
-        yield pa.record_batch({"entry": np.arange(len(products)), "part": products})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.labels import label_of_greatest, look_up
 from airledger.functions.numbers import or_zero
+from airledger.operators.bounded import broadcast_if_few
 from airledger.sources.inputs import load
 from airledger.sources.sheets import load_sector_mapping
 from airledger.sources.workspace import checkpoint
@@ -35,7 +36,7 @@ def suggest_targets(values: DataFrame, mapping: DataFrame) -> DataFrame:
     # A trait speaks loudly only if its sectors are many and agree. Decimals add up the same in any order.
     vote = (look_up("kind", TRAIT_VOTES) * (agreeing / others) ** 2 * agreeing / (others + 1)).cast("decimal(18,9)")
     scores = (
-        traits.join(tallies, trait, "left")
+        traits.join(broadcast_if_few(tallies), trait, "left")
         .groupBy("sector", "mapped_to", "target")
         .agg(F.sum(F.when(agreeing > 0, vote)).alias("score"))
     )

@@ -9,28 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.errors import InputError
-from airledger.operators.bounded import collect_bounded
-from airledger.sources import files
+from airledger.operators.ordering import running_sum
+from airledger.sources.workspace import stage
 
 HEADER_LINE = 16
 HEADER_MARKER = ["#", "SPECIE"]
 
-# The file is a hand-written page of a few dozen lines.
-MAX_LINES = 10_000
-
 
 def read_factor_file(spark: SparkSession, path: str) -> DataFrame:
-    """The file's lines as ``line_no, line_text``. It is read whole because a split scan knows no line numbers."""
-    lines = spark.read.text(path, wholetext=True).select(F.posexplode(F.split("value", r"\r?\n")))
-    return lines.select((F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line_text"))
+    """The lines of a text file, or of a folder's parts in the order of their names, as ``line_no, line_text``."""
+    order = ["file_name", "file_block_start", "row"]
+    places = ("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id(), F.lit(path))
+    lines = spark.read.text(path).select(*places, "value").toDF(*order, "source", "line_text")
+    return stage(running_sum(lines, ["source"], order, F.lit(1)).select(F.col("running").alias("line_no"), "line_text"))
 
 
 def write_factor_file(lines: DataFrame, path: str) -> None:
-    """Create the text file that a table of numbered lines holds."""
-    table = collect_bounded(lines, MAX_LINES, "lines of emission factors")
-    text_of = {line["line_no"]: line["line_text"] for line in table.to_pylist()}
-    text = "".join(f"{text_of.get(number, '')}\n" for number in range(1, max(text_of, default=0) + 1))
-    files.create_text(lines.sparkSession, path, text)
+    """Write a table of numbered lines as text, in ordered parts. Lines missing before the header become blank ones."""
+    leading = lines.sparkSession.range(1, HEADER_LINE + 1, numPartitions=1).select("id", F.lit(""))
+    numbered = lines.select("line_no", "line_text").union(leading).repartitionByRange("line_no")
+    texts = numbered.groupBy("line_no").agg(F.max("line_text").alias("line_text"))
+    texts.sortWithinPartitions("line_no").select("line_text").write.text(path)
 
 
 def parse_factors(lines: DataFrame, required: Iterable[str] = ()) -> DataFrame:
@@ -40,12 +39,13 @@ def parse_factors(lines: DataFrame, required: Iterable[str] = ()) -> DataFrame:
     parsed = lines.select(is_header.alias("is_header"), F.get(words, 0).alias("species"), words.alias("words"))
 
     required = list(required)
-    outline = parsed.where(F.col("is_header") | F.col("species").isin(required))
-    found = collect_bounded(outline, MAX_LINES, "lines of emission factors").to_pylist()
-    header = next((line["words"] for line in found if line["is_header"]), [])
+    header, found = parsed.agg(
+        F.coalesce(F.max(F.when(F.col("is_header"), F.col("words"))), F.array()),
+        F.collect_set(F.when(F.col("species").isin(required), F.col("species"))),
+    ).first()
     if header[: len(HEADER_MARKER)] != HEADER_MARKER:
         raise InputError(f"line {HEADER_LINE} of the emission factors doesn't start with {' '.join(HEADER_MARKER)!r}")
-    absent = sorted(set(required) - {line["species"] for line in found})
+    absent = sorted(set(required) - set(found))
     if absent:
         raise InputError(f"the emission factors lack {', '.join(absent)}")
 

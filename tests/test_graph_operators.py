@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from airledger.operators.components import connected_components, label_touching
 from airledger.operators.hierarchy import ancestors
 from airledger.plans.fire.cell_statistics import fire_complexes
+from airledger.plans.inventory.releases import balance_to_release_totals
 from tests.support import arrow_table, assert_same_rows, frame, run_sql, sample_dir, tuples
 
 
@@ -61,6 +62,13 @@ def test_fire_complexes_match_a_flood_fill(spark, awkward):
 
 def test_ancestors_at_any_depth_and_in_loops(spark):
     links = [*((step, step + 1) for step in range(19)), (50, 51), (51, 50), (52, 50), (52, 50), (53, None)]
-    chain = [(child, parent) for child in range(19) for parent in range(child + 1, 20)]
-    loop = [(child, parent) for child in (50, 51, 52) for parent in (50, 51)]
-    assert tuples(ancestors(frame(spark, "child int, parent int", links))) == chain + loop
+    chain = [(child, parent) for child in (0, 17) for parent in range(child + 1, 20)]
+    loop = [(child, parent) for child in (50, 52) for parent in (50, 51)]
+    starts = frame(spark, "child int", [[0], [17], [50], [52], [53], [99]])
+    assert tuples(ancestors(frame(spark, "child int, parent int", links), starts)) == chain + loop
+
+
+def test_balancing_matches_its_statement_on_a_larger_sample(spark):
+    data_dir = sample_dir("sf0.01")
+    expected = run_sql(data_dir, "SELECT * FROM balance_to_release_totals")
+    assert_same_rows(balance_to_release_totals(spark, data_dir).toArrow(), expected)

@@ -10,14 +10,15 @@ from airledger.errors import InputError
 from airledger.operators.aggregate import add_total, sum_by, sum_with_world
 from airledger.operators.balancing import Balancing
 from airledger.operators.batches import batch_number
-from airledger.operators.bounded import broadcast_if_few, broadcast_if_small, collect_bounded
+from airledger.operators.bounded import broadcast_if_few, broadcast_if_small, collect_bounded, distinct_values
 from airledger.operators.labels import build_mapping, upsert_rows
 from airledger.operators.ordering import running_sum
 from airledger.operators.profile import summarise_labels
 from airledger.operators.reshape import to_long, to_wide
 from airledger.operators.skew import fan_out
 from airledger.plans.inventory.rankings import key_sectors, largest_emitters, systematic_sample
-from tests.support import assert_same_rows, frame, tuples
+from airledger.plans.inventory.transforms import merge_countries
+from tests.support import frame, tuples
 
 NAN = float("nan")
 SERIES = "country string, yr int, amount double"
@@ -120,7 +121,7 @@ def test_running_sums_carry_across_the_slices_of_a_hot_group(spark):
 
 
 def test_the_order_of_adding_does_not_decide_a_tie(spark):
-    amounts = {"a": [0.3, 0.2, 0.1], "b": [0.1, 0.2, 0.3], "c": [0.6 + 1e-10]}
+    amounts = {"a": [0.3, 0.2, 0.1], "b": [0.1, 0.2, 0.3], "c": [0.6 + 1e-15]}
     rows = [(0, year, "CO", code, "s", "kt", x) for year in (2000, 2001) for code in amounts for x in amounts[code]]
     values = frame(spark, "inventory_values", rows).coalesce(1)
     leaders = largest_emitters(values).where("yr = 2001")
@@ -134,18 +135,33 @@ def test_a_mark_on_a_boundary_belongs_to_the_series_that_starts_there(spark):
     assert tuples(systematic_sample(values), "series_id", "n_marks") == [(series, 1) for series in range(1, 100, 2)]
 
 
-def test_large_and_small_matrices_are_balanced_alike(spark):
-    dice = random.Random(2)
-    shapes = {"large": (9, 4), "small": (2, 3), "single": (1, 1)}
-    rows = [
-        (name, f"r{row}", f"c{column}", dice.uniform(0.01, 9), dice.uniform(0.01, 9))
-        for name, shape in shapes.items()
-        for row, column in np.ndindex(shape)
-        if (row, column) != (1, 1)
-    ]
-    cells = frame(spark, "name string, row string, column string, start double, goal double", rows)
-    in_tasks = Balancing(["name"], "row", "column", passes=3).apply(cells)
-    across_tasks = Balancing(["name"], "row", "column", passes=3, max_local_cells=10).apply(cells)
-    assert_same_rows(across_tasks.toArrow(), in_tasks.toArrow())
-    for _, _, goal, balanced in in_tasks.groupBy("name", "column").sum("goal", "balanced").collect():
-        assert balanced == pytest.approx(goal)
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_matrices_are_balanced_as_by_scaling_them_in_turn(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("airledger.operators.balancing.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    dice, rows, expected = np.random.default_rng(2), [], []
+    for name, shape in {"large": (9, 4), "single": (1, 1), "small": (2, 3)}.items():
+        start, goal = dice.uniform(0.01, 9, (2, *shape))
+        start[1:2, 1:2] = goal[1:2, 1:2] = 0
+        fitted = start.copy()
+        for axis in (1, 0) * 3:
+            fitted *= goal.sum(axis, keepdims=True) / fitted.sum(axis, keepdims=True)
+        rows += [(name, row, column, start[row, column], goal[row, column]) for row, column in np.argwhere(start)]
+        expected += fitted[start > 0].tolist()
+    cells = frame(spark, "name string, row int, column int, start double, goal double", rows)
+    balanced = Balancing(["name"], "row", "column", passes=3).apply(cells)
+    assert [row[-1] for row in tuples(balanced)] == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_group_of_any_size_is_merged(spark):
+    members = [f"c{number}" for number in range(130)]
+    values = frame(spark, "inventory_values", [(0, 2000, "CO", code, "s", "kt", 1.0) for code in [*members * 2, "x"]])
+    merged = merge_countries(values, {"all": members})
+    assert tuples(merged, "country", "amount", "n_members") == [("all", 260, 130), ("x", 1, 1)]
+    assert merge_countries(values, {}).count() == 131
+
+
+def test_the_session_sets_how_much_may_be_collected(spark):
+    session = spark.newSession()
+    session.conf.set("spark.airledger.maxFiles", 2)
+    with pytest.raises(InputError, match="more than 2 values"):
+        distinct_values(session.range(3), "id")
