@@ -8,6 +8,7 @@ labels hold each type's share of it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,43 @@ from airledger.functions.numbers import is_not_zero, known
 # The fire type of a variable that comes without shares.
 UNSPLIT = "ALL"
 
+# Layers meet in tiles of one row and this many columns. Stored cell tables are written in bands of this many rows.
+TILE_WIDTH = 16
+BAND_ROWS = 128
+
+
+def row_band(row: str) -> Column:
+    """The band of a grid row. With the year, it spreads the writing of a table that is partitioned by year alone."""
+    return F.floor(F.col(row) / BAND_ROWS)
+
+
+def cut_at_tiles(strips: DataFrame) -> DataFrame:
+    """Cut the strips at the borders of tiles, and add each part's ``tile``."""
+    start, end = F.col("ix0"), F.col("ix0") + F.array_size("vals")
+    tiles = F.sequence(*(F.floor(column / TILE_WIDTH).cast("int") for column in (start, F.greatest(end - 1, start))))
+    first = F.greatest(start, F.col("tile") * TILE_WIDTH)
+    part = F.slice("vals", first - start + 1, (F.col("tile") + 1) * TILE_WIDTH - first)
+    return strips.withColumn("tile", F.explode(tiles)).withColumns({"ix0": first, "vals": part})
+
+
+def in_tiles(strips: DataFrame) -> DataFrame:
+    """The strips, cut and partitioned by tile. Their cells can be paired and given layers without another shuffle."""
+    return cut_at_tiles(strips).repartition("iy", "tile")
+
+
+def attach_layer(cells: DataFrame, layer: DataFrame, name: str) -> DataFrame:
+    """Add to the cells of strips ``in_tiles`` their value in a layer, whose strips match them in all other labels.
+
+    The layer is shuffled as strips too, and each of its tiles becomes a map. Cells that it doesn't cover get null.
+    """
+    keys = [*_others(layer, "iy", "ix0", "vals"), "ix"]
+    tiles = to_cells(in_tiles(layer), name)
+    for depth in reversed(range(len(keys))):
+        by_key = F.map_from_entries(F.collect_list(F.struct(keys[depth], name)))
+        tiles = tiles.groupBy("iy", "tile", *keys[:depth]).agg(by_key.alias(name))
+    joined = cells.join(tiles.hint("shuffle_hash"), ["iy", "tile"], "left")
+    return joined.withColumn(name, reduce(F.try_element_at, keys, F.col(name)))
+
 
 def to_cells(strips: DataFrame, value: str = "amount") -> DataFrame:
     """One row per stored element, with its column ``ix`` and the other columns of its strip. NaN becomes null."""
@@ -38,44 +76,32 @@ def pair_with_shares(strips: DataFrame) -> DataFrame:
     )
 
 
-def split_by_shares(strips: DataFrame) -> DataFrame:
-    """The cells of each fire type: ``amount`` is value times share, missing if either is. Zeros are left out."""
-    cells = pair_with_shares(strips).withColumns(
-        {"amount": F.col("value") * F.col("share"), "fire_type": F.coalesce("fire_type", F.lit(UNSPLIT))}
-    )
-    return cells.where(is_not_zero("amount")).drop("ix0", "value", "share")
+def split_by_shares(strips: DataFrame, layout: DataFrame) -> DataFrame:
+    """``split_among`` for variables whose ``fire_types`` are in a lookup by some of the labels, empty if unsplit."""
+    paired = _beside_variable(_without_empty_shares(strips)).join(layout, _others(layout, "fire_types"))
+    return _split(paired, _others(strips, "fire_type", "ix0", "vals"), F.col("fire_types"))
 
 
 def split_among(strips: DataFrame, fire_types: Sequence[str]) -> DataFrame:
-    """``split_by_shares`` for a variable that is known to have shares of exactly these types.
+    """The cells of each fire type: ``amount`` is value times share, missing if either is. Zeros are left out.
 
-    Most share strips are all zero, and here they are dropped at the scan. All they could give is a missing amount
-    where the variable is missing, and the variable's own strip supplies those for every type.
+    Most share strips are all zero, and they are dropped at the scan. All they could give is a missing amount where
+    the variable is missing, and the variable's own strip supplies those for every one of the types.
     """
-    is_share = F.isnotnull("fire_type")
-    paired = _beside_variable(strips.where(~is_share | _has_content()))
-    has_missing = ~F.array_contains("vals", float("nan")).eqNullSafe(False)
-    stands_for = F.when(is_share, F.array("fire_type")).when(has_missing, F.lit(list(fire_types)))
-    value = known(F.get("variable", "position"))
-    return (
-        _elements(paired.withColumn("type", F.explode(stands_for)), "vals")
-        .where(is_share == value.isNotNull())
-        .select(
-            *_others(strips, "fire_type", "ix0", "vals"),
-            F.col("type").alias("fire_type"),
-            _ix(),
-            (value * known("element")).alias("amount"),
-        )
-        .where(is_not_zero("amount"))
-    )
+    paired = _beside_variable(_without_empty_shares(strips))
+    return _split(paired, _others(strips, "fire_type", "ix0", "vals"), F.lit(list(fire_types)))
 
 
 def merge_layers(strips: DataFrame, layers: Sequence[str]) -> DataFrame:
-    """One row per cell with a column for each ``layer``, null if missing. Strips that are 0 in all give no rows."""
+    """One row per cell with a column for each ``layer``, null if missing, for strips ``in_tiles``.
+
+    Strips that are 0 in all layers give no rows.
+    """
+    if len(layers) == 1:
+        return to_cells(strips.where(_has_content()).drop("layer"), *layers)
     labels = _others(strips, "layer", "ix0", "vals")
     stacked = (
         strips.where(_has_content())
-        .repartition(*labels, "ix0")
         .groupBy(*labels, "ix0")
         .agg(*(F.first(F.when(F.col("layer") == name, F.col("vals")), ignorenulls=True).alias(name) for name in layers))
     )
@@ -83,6 +109,24 @@ def merge_layers(strips: DataFrame, layers: Sequence[str]) -> DataFrame:
     return _elements(stacked, F.coalesce(*layers)).select(*labels, _ix(), *values)
 
 
+def _without_empty_shares(strips: DataFrame) -> DataFrame:
+    return strips.where(F.isnull("fire_type") | _has_content())
+
+
+def _split(paired: DataFrame, labels: Sequence[str], fire_types: Column) -> DataFrame:
+    is_share, is_unsplit = F.isnotnull("fire_type"), F.array_size(fire_types) == 0
+    has_missing = ~F.array_contains("vals", float("nan")).eqNullSafe(False)
+    stands_for = F.when(is_share, F.array("fire_type")).when(is_unsplit, F.lit([UNSPLIT])).when(has_missing, fire_types)
+    value = known(F.get("variable", "position"))
+    amount = F.when(is_share, value * known("element")).otherwise(value).alias("amount")
+    return (
+        _elements(paired.withColumn("type", F.explode(stands_for)), "vals")
+        .where(is_unsplit | (is_share == value.isNotNull()))
+        .select(*labels, F.col("type").alias("fire_type"), _ix(), amount)
+        .where(is_not_zero("amount"))
+    )
+
+
 def _beside_variable(strips: DataFrame) -> DataFrame:
     """Add the ``variable``'s values at each strip's place, and ``n_shares``. A window holds one strip per type."""
     same_place = Window.partitionBy(*_others(strips, "fire_type", "vals"))

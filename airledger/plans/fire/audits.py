@@ -8,7 +8,7 @@ from airledger.functions.periods import month_start
 from airledger.operators.aggregate import sum_by
 from airledger.operators.reshape import for_each
 from airledger.operators.strips import pair_with_shares
-from airledger.operators.zones import align_mask, zonal_sum
+from airledger.operators.zones import align_mask
 from airledger.plans.fire.countries import CountryFires
 from airledger.plans.fire.factors import DRY_MATTER_LINE, factor_of
 from airledger.plans.fire.gridding import regridded_dry_matter
@@ -64,19 +64,22 @@ def faulty_shares(archive: RasterArchive) -> DataFrame:
 def mass_by_stage(fires: CountryFires) -> DataFrame:
     """Each year's dry matter in kg as stored, split by fire type, regridded and attributed to countries."""
     archive, grid = fires.archive, fires.bilinear.target
-    cells = archive.monthly_cells({"dm": DRY_MATTER, **DRY_MATTER_SHARES}).where(F.col("dm") != 0)
-    cells = cells.select("yr", "iy", "ix", "dm", sum(map(or_zero, FIRE_TYPES)).alias("share_sum"))
-    mass = F.col("dm") * F.col("area_m2")
-    on_source_grid = (
-        archive.with_area(cells)
-        .groupBy("yr")
-        .agg(total(mass).alias("source_kg"), total(mass * F.col("share_sum")).alias("split_kg"))
-    )
+    cells = archive.cells_with_area({"dm": DRY_MATTER, **DRY_MATTER_SHARES}).where(F.col("dm") != 0)
+    mass, share_sum = F.col("dm") * F.col("area_m2"), sum(map(or_zero, FIRE_TYPES))
+    on_source_grid = cells.groupBy("yr").agg(total(mass).alias("source_kg"), total(mass * share_sum).alias("split_kg"))
 
     # The whole grid joins the mask as one more zone, without a code, so that one pass measures both stages.
     zones = align_mask(fires.mask, grid).unionByName(grid.with_area(grid.cells()), allowMissingColumns=True)
+    # A cell's months and types travel to the mask together, as one row per year.
+    regridded = regridded_dry_matter(archive, fires.bilinear).where(F.isnotnull("amount"))
+    months = F.collect_list(F.struct("month", "fire_type", "amount")).alias("months")
     on_target_grid = (
-        zonal_sum(regridded_dry_matter(archive, fires.bilinear), zones, grid, ["yr", "month", "fire_type"])
+        regridded.groupBy("yr", grid.y, grid.x)
+        .agg(months)
+        .join(zones, [grid.y, grid.x])
+        .select("iso", "yr", "area_m2", F.inline("months"))
+        .groupBy("iso", "yr", "month", "fire_type")
+        .agg(F.sum(F.col("amount") * F.col("area_m2")).alias("total"))
         .groupBy("yr")
         .agg(
             total_if(F.isnull("iso"), "total").alias("regridded_kg"),
@@ -101,22 +104,18 @@ def carbon_consistency(archive: RasterArchive, factors: DataFrame, tolerance: fl
     )
     content = sum(F.col(name) * F.col("contents")[name] for name in FIRE_TYPES)
     cells = (
-        archive.monthly_cells({"dm": DRY_MATTER, "stored": CARBON, **DRY_MATTER_SHARES})
+        archive.cells_with_area({"dm": DRY_MATTER, "stored": CARBON, **DRY_MATTER_SHARES})
         .where(F.col("dm") > 0)
         .dropna(subset=["stored", *FIRE_TYPES])
         .withColumn("contents", contents.scalar())
-        .select("yr", "month", "iy", "ix", "stored", (GRAMS_PER_KG * F.col("dm") * content).alias("implied"))
+        .select("yr", "month", "area_m2", "stored", (GRAMS_PER_KG * F.col("dm") * content).alias("implied"))
     )
     stored, implied = F.col("stored"), F.col("implied")
-    return (
-        archive.with_area(cells)
-        .groupBy(month_start())
-        .agg(
-            F.count("*").alias("n_cells"),
-            F.count_if(F.abs(stored - implied) > tolerance * stored).alias("n_off"),
-            (F.sum(stored * F.col("area_m2")) / GRAMS_PER_KG).alias("stored_kg"),
-            (F.sum(implied * F.col("area_m2")) / GRAMS_PER_KG).alias("implied_kg"),
-        )
+    return cells.groupBy(month_start()).agg(
+        F.count("*").alias("n_cells"),
+        F.count_if(F.abs(stored - implied) > tolerance * stored).alias("n_off"),
+        (F.sum(stored * F.col("area_m2")) / GRAMS_PER_KG).alias("stored_kg"),
+        (F.sum(implied * F.col("area_m2")) / GRAMS_PER_KG).alias("implied_kg"),
     )
 
 

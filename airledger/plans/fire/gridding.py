@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from airledger.functions.labels import look_up
 from airledger.functions.numbers import is_not_zero
 from airledger.functions.periods import month_start, year_from_filename
-from airledger.operators.bounded import distinct_values
+from airledger.operators.bounded import broadcast_if_few, distinct_values
 from airledger.operators.grid import SPHERE, Earth, Grid
 from airledger.operators.regrid import Bilinear, with_overlaps
-from airledger.operators.strips import split_among, split_by_shares, to_cells
+from airledger.operators.strips import attach_layer, row_band, split_among, split_by_shares
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.raster_chunks import decode_chunks
@@ -35,11 +35,18 @@ def regridded_dry_matter(archive: RasterArchive, bilinear: Bilinear) -> DataFram
 
 
 def write_monthly_grid(archive: RasterArchive, path: str) -> None:
-    """Store every emissions variable as monthly cells by fire type, replacing the archive's years and no others."""
-    cells = split_by_shares(archive.variable_strips()).hint("rebalance", "yr")
+    """Store every emissions variable as monthly cells by fire type, replacing the archive's years and no others.
+
+    The strips are shuffled once, by year and band of rows, and their cells are written from those partitions.
+    """
+    strips = archive.variable_strips()
+    datasets = RasterArchive(archive.strips.dropDuplicates(["file_path", "dataset"]), archive.folder).variable_strips()
+    types = datasets.groupBy("yr", "month", "var_name").agg(F.collect_set("fire_type").alias("fire_types"))
+    layout, years = side_by_side(strips.sparkSession, lambda: broadcast_if_few(types), lambda: archive.years)
+    cells = split_by_shares(strips.withColumn("band", row_band("iy")).repartition("yr", "band"), layout)
     unit = look_up("var_name", RASTER_UNITS).alias("unit")
     dated = cells.select(month_start(), "var_name", "fire_type", "iy", "ix", "amount", unit, "yr")
-    replace_partitions(dated, path, ["yr"], archive.years)
+    replace_partitions(dated, path, ["yr"], years)
 
 
 def conservative_mass(archive: RasterArchive, source: Grid, target: Grid) -> DataFrame:
@@ -65,15 +72,13 @@ def variables_side_by_side(archive: RasterArchive, chunks: DataFrame) -> DataFra
         lambda: distinct_values(with_burned_area.select(year_from_filename("file_path").alias("yr")), "yr"),
     )
     cells = (
-        archive.monthly_cells({"dm": DRY_MATTER, "carbon": CARBON, "burned_fraction": BURNED_FRACTION})
+        archive.cells_with_area({"dm": DRY_MATTER, "carbon": CARBON, "burned_fraction": BURNED_FRACTION})
         .where(is_not_zero("dm") | is_not_zero("carbon") | is_not_zero("burned_fraction"))
         .withColumn("burned_fraction", F.when(F.col("yr").isin(measured_years), F.col("burned_fraction")))
     )
     decoded = decode_chunks(chunks.where(F.col("file_path").isin(list(archive.files.values()))))
     growth = RasterArchive(decoded.where(F.isnull("reason")), archive.folder).monthly_strips({"npp": PLANT_GROWTH})
-    # Spark would size these cells by their compressed chunks, and might broadcast them.
-    merged = archive.with_area(cells).join(to_cells(growth, "npp").hint("merge"), ["yr", "month", "iy", "ix"], "left")
-    return grid.with_coordinates(merged).select(
+    return grid.with_coordinates(attach_layer(cells, growth.drop("layer"), "npp")).select(
         month_start(), "iy", "ix", "lat", "lon", "area_m2", "dm", "carbon", "burned_fraction", "npp"
     )
 

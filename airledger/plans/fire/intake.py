@@ -7,10 +7,10 @@ from airledger.errors import InputError
 from airledger.functions.labels import look_up
 from airledger.functions.numbers import or_zero, total
 from airledger.functions.periods import MONTHS, month_start, year_from_filename
-from airledger.operators.aggregate import sum_by
-from airledger.operators.bounded import MAX_DISTINCT, collect_bounded
 from airledger.operators.reshape import for_each
+from airledger.operators.strips import in_tiles, merge_layers, row_band
 from airledger.session import side_by_side
+from airledger.sources.files import partition_folders
 from airledger.sources.inputs import load
 from airledger.sources.raster_chunks import decode_chunks
 from airledger.sources.rasters import (
@@ -22,19 +22,18 @@ from airledger.sources.rasters import (
     in_folder,
     is_provisional,
 )
-from airledger.sources.tables import read_table, replace_partitions, stored_partitions
+from airledger.sources.tables import read_table, replace_partitions
 from airledger.sources.workspace import run_folder
 
 
 def require_one_file_per_year(source_files: DataFrame, folder: str = RAW_FOLDER) -> None:
     """Fail if the folder has no raster file, or two for one year, which would both be summed."""
     listing = source_files.where(in_folder(folder)).select(year_from_filename("file_path").alias("yr")).dropna()
-    years = collect_bounded(listing, MAX_DISTINCT, f"files in {folder}")["yr"].value_counts().to_pylist()
-    if not years:
+    busiest = listing.groupBy("yr").count().orderBy(F.desc("count"), "yr").first()
+    if busiest is None:
         raise InputError(f"{folder} has no yearly {EXTENSION} file")
-    repeated = sorted(year["values"] for year in years if year["counts"] > 1)
-    if repeated:
-        raise InputError(f"{folder} has more than one file for {repeated}")
+    if busiest["count"] > 1:
+        raise InputError(f"{folder} has more than one file for {busiest['yr']}")
 
 
 def describe_fire_files(source_files: DataFrame, strips: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def ingest_chunks(chunks: DataFrame, path: str) -> None:
     A file's rows and its damaged chunks are partitions of the same table. They are written in one pass and
     published in one step, so a stopped run leaves a file either done or untouched.
     """
-    done = list(stored_partitions(chunks.sparkSession, path))
+    done = list(partition_folders(chunks.sparkSession, path))
     decoded = decode_chunks(chunks.where(~F.col("file_path").isin(done)))
     status = F.when(F.isnull("reason"), "decoded").otherwise("quarantined")
     replace_partitions(decoded.withColumn("status", status), path, ["file_path", "status"])
@@ -93,9 +92,10 @@ def read_quarantined_chunks(spark: SparkSession, path: str) -> DataFrame:
 
 def load_yearly_mass(archive: RasterArchive, path: str) -> None:
     """Put each of the archive's years, whole, into the table of burned mass per cell. Other years aren't touched."""
-    cells = archive.yearly_mass().where(F.col("dm_kg") > 0).hint("rebalance", "yr")
+    cells = archive.yearly_mass().where(F.col("dm_kg") > 0).withColumn("band", row_band("iy"))
+    in_bands = cells.hint("rebalance", "yr", "band").drop("band")
     origin = look_up("yr", archive.files).cast("string")
-    replace_partitions(cells.withColumn("file_path", origin), path, ["yr"], archive.years)
+    replace_partitions(in_bands.withColumn("file_path", origin), path, ["yr"], archive.years)
 
 
 def compare_issues(old: RasterArchive, new: RasterArchive) -> DataFrame:
@@ -104,10 +104,11 @@ def compare_issues(old: RasterArchive, new: RasterArchive) -> DataFrame:
     old_files, new_files = side_by_side(spark, lambda: old.files, lambda: new.files)
     years = sorted(old_files.keys() & new_files.keys())
     compared = F.col("file_path").isin([paths[year] for paths in (old_files, new_files) for year in years])
-    old_cells = old.where(compared).burning_cells().withColumnRenamed("dm", "old")
-    new_cells = new.where(compared).burning_cells().withColumnRenamed("dm", "new")
-    both = old_cells.unionByName(new_cells, allowMissingColumns=True)
-    cells = old.with_area(sum_by(both, ["yr", "month", "iy", "ix"], ["old", "new"]))
+    old_strips = old.where(compared).monthly_strips({"old": DRY_MATTER})
+    new_strips = new.where(compared).monthly_strips({"new": DRY_MATTER})
+    both = merge_layers(in_tiles(old_strips.union(new_strips)), ["old", "new"])
+    burning = both.withColumns({name: F.greatest(name, F.lit(0.0)) for name in ("old", "new")})
+    cells = old.with_area(burning.where(F.greatest("old", "new") > 0))
 
     one_row = spark.range(1, numPartitions=1).select()
     every_month = for_each(for_each(one_row, "yr", years, "int"), "month", MONTHS, "int")

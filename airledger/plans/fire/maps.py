@@ -11,6 +11,7 @@ from airledger.operators.aggregate import scale, sum_by
 from airledger.operators.bounded import broadcast_if_small
 from airledger.operators.regrid import Bilinear
 from airledger.operators.reshape import for_each
+from airledger.operators.strips import in_tiles, row_band, split_among
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.plans.fire.gridding import both_grids, regridded_dry_matter
 from airledger.session import side_by_side
@@ -18,7 +19,7 @@ from airledger.sources.inputs import load
 from airledger.sources.rasters import RasterArchive
 from airledger.sources.tables import read_table, write_table
 from airledger.sources.workspace import run_folder
-from airledger.vocabulary import BURNING_SECTORS
+from airledger.vocabulary import BURNING_SECTORS, FIRE_TYPES
 
 BLOCK_SIZES = (2, 4, 8, 16, 32)
 
@@ -36,7 +37,8 @@ def write_flux_maps(archive: RasterArchive, bilinear: Bilinear, factors: Emissio
         ["yr", "month", "sector", grid.y, grid.x],
         species,
     )
-    placed = grid.with_coordinates(by_sector).withColumn("month_start", month_start()).hint("rebalance", "yr")
+    in_bands = by_sector.withColumn("band", row_band(grid.y)).hint("rebalance", "yr", "band")
+    placed = grid.with_coordinates(in_bands).withColumn("month_start", month_start())
     masses = placed.unpivot(["sector", "month_start", "lat", "lon", "yr"], species, "em", "kg_per_m2")
     flux = (F.col("kg_per_m2") / seconds_in_month("month_start")).alias("flux")
     write_table(masses.select("em", "sector", "month_start", "lat", "lon", flux, "yr"), path, ["em", "yr"])
@@ -46,7 +48,7 @@ def emissions_by_latitude(archive: RasterArchive, factors: EmissionFactors, band
     """Yearly Mt of each species by latitude band and fire type, from the source cells and their stored areas."""
     band = (F.floor(F.col("lat") / band_degrees) * band_degrees).cast("int").alias("band_south")
     masses = (
-        archive.with_area(archive.dry_matter_by_type().where(F.col("amount") > 0))
+        archive.with_area(split_among(in_tiles(archive.dry_matter_strips()), FIRE_TYPES).where(F.col("amount") > 0))
         .join(archive.grid.rows(), "iy")
         .groupBy("yr", band, "fire_type")
         .agg(F.sum(F.col("amount") * F.col("area_m2")).alias("dm_kg"))

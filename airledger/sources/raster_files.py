@@ -1,14 +1,14 @@
 """Turning array files into tables: yearly fire files, a country mask and a grid template.
 
 A file is HDF5 or NetCDF-4, which needs ``h5py`` on the executors, or a NumPy ``.npz`` archive; its content tells
-which. The unit of work is a band of rows, so neither a file nor a raster has to fit into one task.
+which. The unit of work is a band of rows. HDF5 is read band by band; an archive's arrays are unpacked one at a time.
 """
 
-import math
 import re
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
 from itertools import groupby
 from typing import Any
 from urllib.parse import quote
@@ -40,6 +40,20 @@ def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return listing.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
 
 
+def strips_with_content(raster: np.ndarray) -> np.ndarray:
+    """For each row and strip of a raster, whether it has anything but zeros."""
+    return np.logical_or.reduceat(raster != 0, np.arange(0, raster.shape[1], STRIP_WIDTH), axis=1)
+
+
+def cut_into_strips(raster: np.ndarray, is_kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row, first column and values of the kept strips, as doubles with NaN as null."""
+    starts = np.arange(0, raster.shape[1], STRIP_WIDTH, dtype=np.int32)
+    widths = np.diff(starts, append=raster.shape[1])
+    rows, strips = np.nonzero(is_kept)
+    values = pa.array(raster[np.repeat(is_kept, widths, axis=1)].astype(np.float64), from_pandas=True)
+    return rows.astype(np.int32), starts[strips], pa.ListArray.from_arrays(np.append(0, widths[strips].cumsum()), values)
+
+
 def read_fire_files(
     listing: DataFrame, folder: str, datasets: str = USED_DATASETS, cells_per_band: int = CELLS_PER_BAND
 ) -> DataFrame:
@@ -59,20 +73,16 @@ def read_fire_files(
             yield {"path": [file["path"]], "names": [names], "is_monthly": [key not in names], **size}
 
     def read_strips(arrays: Arrays, band: dict) -> Iterator[dict]:
-        rasters = np.array([arrays[name][band["start"] : band["stop"]] for name in band["names"]], dtype=np.float64)
-        n_cols = rasters.shape[2]
-        starts = np.arange(0, n_cols, STRIP_WIDTH, dtype=np.int32)
-        widths = np.diff(starts, append=n_cols)
-        is_kept = np.logical_or.reduceat((rasters != 0).any(axis=0) | (not band["is_monthly"]), starts, axis=1)
-        rows, strips = np.nonzero(is_kept)
-        offsets = np.concatenate([[0], np.cumsum(widths[strips])]).astype(np.int32)
-        for name, values in zip(band["names"], rasters[:, np.repeat(is_kept, widths, axis=1)], strict=True):
+        rasters = [np.array(arrays[name][band["start"] : band["stop"]]) for name in band["names"]]
+        is_kept = np.any(list(map(strips_with_content, rasters)), axis=0) | (not band["is_monthly"])
+        for name, raster in zip(band["names"], rasters, strict=True):
+            iy, ix0, vals = cut_into_strips(raster, is_kept)
             yield {
-                "file_path": pa.repeat(f"{folder}/{band['path'].rpartition('/')[2]}", len(rows)),
-                "dataset": pa.repeat(name, len(rows)),
-                "iy": (rows + band["start"]).astype(np.int32),
-                "ix0": starts[strips],
-                "vals": pa.ListArray.from_arrays(offsets, values),
+                "file_path": pa.repeat(f"{folder}/{band['path'].rpartition('/')[2]}", len(iy)),
+                "dataset": pa.repeat(name, len(iy)),
+                "iy": iy + band["start"],
+                "ix0": ix0,
+                "vals": vals,
             }
 
     group_schema = "path string, names array<string>, is_monthly boolean, n_rows long, row_cells long"
@@ -143,12 +153,13 @@ def _map_files(units: DataFrame, read: Callable[[Arrays, dict], Iterator[dict]],
 
 @contextmanager
 def _open_arrays(path: str) -> Iterator[Arrays]:
-    """A file's arrays by name. They have a ``shape`` and read only the rows that are sliced from them."""
+    """A file's arrays by name. They have a ``shape`` and can be sliced."""
     system, location = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
     with system.open_input_file(location) as stream:
         if zipfile.is_zipfile(stream):
-            with zipfile.ZipFile(stream) as archive:
-                yield {name.removesuffix(".npy"): _ZippedArray(archive, name) for name in archive.namelist()}
+            stream.seek(0)
+            with np.load(stream) as archive:
+                yield _RecentArrays(archive)
             return
         try:
             import h5py
@@ -164,25 +175,17 @@ def _axis(arrays: Arrays, name: str) -> np.ndarray:
     return np.asarray(arrays[name][:], dtype=np.float64)
 
 
-class _ZippedArray:
-    """An array of a ``.npz`` archive. Unlike ``numpy.load`` it reads a slice of rows without holding the rest."""
-
-    def __init__(self, archive: zipfile.ZipFile, name: str) -> None:
-        self._archive, self._name = archive, name
-        with archive.open(name) as member:
-            major, _ = np.lib.format.read_magic(member)
-            read_header = np.lib.format.read_array_header_1_0 if major == 1 else np.lib.format.read_array_header_2_0
-            self.shape, by_column, self._kind = read_header(member)
-            self._data_start = member.tell()
-        if by_column:
-            raise ValueError(f"{name} isn't stored row after row")
-
-    def __getitem__(self, key: slice | tuple) -> np.ndarray:
-        *layer, rows = key if isinstance(key, tuple) else (key,)
-        start, stop, _ = rows.indices(self.shape[len(layer)])
-        row_shape = self.shape[len(layer) + 1 :]
-        row_bytes = math.prod(row_shape) * self._kind.itemsize
-        first_row = int(np.ravel_multi_index((*layer, start), self.shape[: len(layer) + 1]))
-        with self._archive.open(self._name) as member:
-            member.seek(self._data_start + first_row * row_bytes)
-            return np.frombuffer(member.read((stop - start) * row_bytes), self._kind).reshape(-1, *row_shape)
+class _RecentArrays(Mapping):
+    """An archive that keeps its last few arrays, so that the bands of one mask don't each unpack it again."""
+
+    def __init__(self, archive: Arrays) -> None:
+        self._names, self._unpack = list(archive), lru_cache(maxsize=3)(lambda name: archive[name])
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self._unpack(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)

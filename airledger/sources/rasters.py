@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from airledger.errors import InputError
 from airledger.functions.labels import look_up
 from airledger.functions.numbers import is_positive
 from airledger.functions.periods import MONTHS, year_from_filename
-from airledger.operators.bounded import MAX_DISTINCT, collect_bounded
-from airledger.operators.grid import MAX_AXIS_POINTS, Axis, Grid
-from airledger.operators.strips import merge_layers, split_among, to_cells
-from airledger.sources.inputs import load
+from airledger.operators.aggregate import latest_by
+from airledger.operators.bounded import broadcast_if_few, collect_bounded, size_limit
+from airledger.operators.grid import Axis, Grid
+from airledger.operators.strips import attach_layer, cut_at_tiles, in_tiles, merge_layers, split_among, to_cells
+from airledger.sources.array_archives import FILE, STRIP
+from airledger.sources.inputs import absent_inputs, input_path, load
+from airledger.sources.tables import read_table
 from airledger.vocabulary import FIRE_TYPES
 
 RAW_FOLDER = "fire/data_raw"
@@ -26,6 +31,9 @@ INCOMING_FOLDER = "fire/incoming"
 EXTENSION = ".hdf5"
 PROVISIONAL_ENDING = "_beta.hdf5"
 
+# The table of a data folder that holds the decoded files which came after the import.
+DELIVERIES = "fire_deliveries"
+
 # The datasets of a file; {month} stands for the month's two digits.
 CELL_AREA = "ancill/grid_cell_area"
 DRY_MATTER = "emissions/{month}/DM"
@@ -56,8 +64,28 @@ class RasterArchive:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, folder: str = RAW_FOLDER) -> "RasterArchive":
-        """The archive in a data folder's ``fire_rasters`` table."""
-        return cls(load(spark, data_dir, "fire_rasters"), folder)
+        """The archive in a data folder's ``fire_rasters`` table; for the raw folder, with what was delivered since."""
+        imported = cls(load(spark, data_dir, "fire_rasters"), folder)
+        if folder != RAW_FOLDER or absent_inputs(spark, data_dir, [DELIVERIES]):
+            return imported
+        return imported.with_deliveries(read_table(spark, input_path(data_dir, DELIVERIES)))
+
+    def with_deliveries(self, decoded: DataFrame) -> "RasterArchive":
+        """The archive with the newest sound file of each year and tile in place of all that it had there."""
+        sound = decoded.where((F.col("kind") == FILE) & F.isnull("reason"))
+        dated = sound.select("file_id", "modified_at", "ix0", "n_cols", year_from_filename("file_path").alias("yr"))
+        new_name = F.format_string(f"{self.folder}/delivered_%04d{EXTENSION}", "yr")
+        winners = latest_by(dated.dropna(), ["yr", "ix0"], ["modified_at", "file_id"]).select(
+            "file_id",
+            F.coalesce(look_up("yr", self.files), new_name).alias("stands_for"),
+            F.col("ix0").alias("first_ix"),
+            (F.col("ix0") + F.col("n_cols") - 1).alias("last_ix"),
+        )
+        winners, strip = broadcast_if_few(winners), ("dataset", "iy", "ix0", "vals")
+        in_tile = (F.col("file_path") == F.col("stands_for")) & F.col("ix0").between(F.col("first_ix"), F.col("last_ix"))
+        kept = cut_at_tiles(self.all_strips).join(winners, in_tile, "left_anti").select("file_path", *strip)
+        delivered = decoded.where(F.col("kind") == STRIP).join(winners, "file_id").select("stands_for", *strip)
+        return RasterArchive(kept.union(delivered), self.folder)
 
     def where(self, condition: Column) -> "RasterArchive":
         """The archive of the strips that meet a condition."""
@@ -71,12 +99,7 @@ class RasterArchive:
     @cached_property
     def files(self) -> dict[int, str]:
         """The path of each year's file."""
-        paths = self.strips.where(F.col("dataset") == "lat").select("file_path").distinct()
-        listing = collect_bounded(paths.withColumn("yr", year_from_filename("file_path")), MAX_DISTINCT, "yearly files")
-        by_year = {file["yr"]: file["file_path"] for file in listing.sort_by("yr").to_pylist()}
-        if None in by_year or len(by_year) < listing.num_rows:
-            raise InputError(f"the files in {self.folder} don't each have a year of their own in their name")
-        return by_year
+        return {file["yr"]: file["file_path"] for file in self._listing.sort_by("yr").to_pylist()}
 
     @property
     def years(self) -> list[int]:
@@ -87,23 +110,35 @@ class RasterArchive:
     def grid(self) -> Grid:
         """The grid that the ``lat`` and ``lon`` rasters describe, indexed by ``iy`` and ``ix``."""
         is_lat = F.col("dataset") == "lat"
-        points = (
-            to_cells(self._static("lat", "lon"), "coord")
-            .groupBy(is_lat.alias("is_lat"), F.when(is_lat, F.col("iy")).otherwise(F.col("ix")).alias("index"))
-            .agg(F.min("coord").alias("coord"))
-        )
-        table = collect_bounded(points, MAX_AXIS_POINTS, "rows and columns in the fire grid")
-        lat, index, coord = (column.to_numpy() for column in table.columns)
+        start = F.when(is_lat, F.col("iy")).otherwise(F.col("ix0")).alias("ix0")
+        coords = F.when(is_lat, F.slice("vals", 1, 1)).otherwise(F.col("vals")).alias("vals")
+        points = to_cells(self._static("lat", "lon").select(is_lat.alias("is_lat"), start, coords).distinct())
         spark = self.all_strips.sparkSession
-        return Grid(spark, Axis.of(coord[lat], index[lat]), Axis.of(coord[~lat], index[~lat]), "iy", "ix")
+        table = collect_bounded(points, size_limit(spark, "maxAxisPoints"), "rows and columns in the fire grid")
+        lat, index, coord = (column.to_numpy() for column in table.columns)
+
+        def axis(chosen: np.ndarray) -> Axis:
+            indices, firsts = np.unique(index[chosen], return_index=True)
+            return Axis.of(coord[chosen][firsts], indices)
+
+        return Grid(spark, axis(lat), axis(~lat), "iy", "ix")
 
     def cell_area(self) -> DataFrame:
         """The stored ``area_m2`` of every cell ``(iy, ix)``."""
         return to_cells(self._static(CELL_AREA).drop("dataset"), "area_m2")
 
     def with_area(self, cells: DataFrame) -> DataFrame:
-        """Add the stored ``area_m2`` to a table of cells."""
-        return cells.join(self.cell_area(), ["iy", "ix"])
+        """Add the stored ``area_m2`` to cells that come from strips ``in_tiles``, without shuffling them."""
+        return attach_layer(cells, self._static(CELL_AREA).drop("dataset"), "area_m2")
+
+    def cells_with_area(self, layers: Mapping[str, str]) -> DataFrame:
+        """``monthly_cells`` with the stored ``area_m2``. Grouping them by ``iy``, ``tile`` and more needs no shuffle."""
+        return self.with_area(merge_layers(in_tiles(self.monthly_strips(layers)), list(layers)))
+
+    def report_strips(self) -> DataFrame:
+        """The strips that the fire report is made from: the grid, dry matter and its shares."""
+        of_grid = self.strips.where(F.col("dataset").isin("lat", "lon", CELL_AREA))
+        return of_grid.union(self._all_months(DRY_MATTER, *DRY_MATTER_SHARES.values()))
 
     def monthly_strips(self, layers: Mapping[str, str]) -> DataFrame:
         """The strips of some monthly datasets, with ``yr``, ``month`` and, in ``layer``, the name given to each."""
@@ -114,7 +149,7 @@ class RasterArchive:
     def monthly_cells(self, layers: Mapping[str, str]) -> DataFrame:
         """One row per cell and month, with a column for each of some monthly datasets. Zeros may be left out."""
         strips = self.monthly_strips(layers)
-        return merge_layers(strips, list(layers)) if len(layers) > 1 else to_cells(strips.drop("layer"), *layers)
+        return merge_layers(in_tiles(strips) if len(layers) > 1 else strips, list(layers))
 
     def burning_cells(self) -> DataFrame:
         """The cells and months with dry matter above 0: ``yr, month, iy, ix, dm`` in kg per m²."""
@@ -127,8 +162,9 @@ class RasterArchive:
 
     def yearly_mass(self) -> DataFrame:
         """``yearly_dry_matter`` times the stored area: ``yr, iy, ix, dm_kg``."""
-        mass = (F.col("dm") * F.col("area_m2")).alias("dm_kg")
-        return self.with_area(self.yearly_dry_matter()).select("yr", "iy", "ix", mass)
+        months = self.cells_with_area({"dm": DRY_MATTER}).where(F.col("dm") != 0)
+        mass = (F.sum("dm") * F.first("area_m2")).alias("dm_kg")
+        return months.groupBy("yr", "iy", "tile", "ix").agg(mass).drop("tile")
 
     def dry_matter_strips(self) -> DataFrame:
         """The strips of dry matter, with a null ``fire_type``, and of each fire type's share of it."""
@@ -160,7 +196,19 @@ class RasterArchive:
         month = F.substring("dataset", F.locate("/", "dataset") + 1, 2).try_cast("int")
         return strips.select(year.alias("yr"), month.alias("month"), *labels, "iy", "ix0", "vals")
 
+    @cached_property
+    def _listing(self) -> pa.Table:
+        """Each file's path, ``yr`` and number of strips of the grid."""
+        sizes = self.strips.where(F.col("dataset") == "lat").groupBy("file_path").count()
+        limit = size_limit(self.all_strips.sparkSession, "maxFiles")
+        listing = collect_bounded(sizes.withColumn("yr", year_from_filename("file_path")), limit, "yearly files")
+        if len(listing["yr"].drop_null().unique()) < len(listing):
+            raise InputError(f"the files in {self.folder} don't each have a year of their own in their name")
+        return listing
+
     def _static(self, *datasets: str) -> DataFrame:
-        first_file = min(self.files.values(), default="")
+        """From the first file that has the whole grid; a newly delivered year may have only some tiles."""
+        by_size = self._listing.sort_by([("count", "descending"), ("file_path", "ascending")])
+        first_file = next(iter(by_size["file_path"].to_pylist()), "")
         wanted = (F.col("file_path") == first_file) & F.col("dataset").isin(*datasets)
         return self.all_strips.where(wanted).select("dataset", "iy", "ix0", "vals")

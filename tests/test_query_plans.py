@@ -5,7 +5,9 @@ import re
 import pytest
 
 from airledger.cli import entry_points
+from airledger.plans.fire import gridding
 from airledger.plans.fire.countries import CountryFires
+from airledger.sources.rasters import RasterArchive
 
 
 @pytest.fixture(scope="module")
@@ -28,25 +30,63 @@ def plan_of(rows, capsys):
         ("target_cell_area", 0),
         ("add_world_total", 1),
         ("combine_countries", 1),
-        ("complete_series", 1),
+        # The long sums, and one map of years per series.
+        ("complete_series", 2),
+        ("map_sectors", 3),
         ("fill_year_gaps", 1),
         ("audit_series_spikes", 1),
         ("regrid_bilinear", 1),
         ("audit_fire_shares", 1),
         ("fire_return_intervals", 1),
         ("assign_unmasked_cells", 2),
-        ("splice_releases", 2),
+        # The long sums and maps of the stored release, and the lines of the new one.
+        ("splice_releases", 3),
         ("key_categories", 2),
         # The strips, both sides of the mask join, and the sums.
         ("country_monthly_dry_matter", 4),
     ],
 )
 def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_they_must(cluster, sample, capsys, name, max_shuffles):
-    plan = plan_of(entry_points()[name](cluster, sample), capsys)
+    # A subquery, such as that for the years of a table, is a small job of its own.
+    plan = re.sub(r"(?m)^( +):  \+- Subquery.*\n(\1:.*\n)*", "", plan_of(entry_points()[name](cluster, sample), capsys))
     assert len(re.findall(r"\bExchange ", plan)) <= max_shuffles
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Arrow|Pandas", plan)
 
 
+def shuffles_cells(node, in_shuffle=False):
+    """Whether a plan shuffles the elements of strips before anything has added them up."""
+    name = node.nodeName()
+    if in_shuffle and name == "Generate" and "element" in node.generatorOutput().toString():
+        return True
+    in_shuffle = name == "Exchange" or in_shuffle and "Aggregate" not in name
+    return any(shuffles_cells(node.children().apply(i), in_shuffle) for i in range(node.children().size()))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "assemble_monthly_grid",
+        "native_grid_emissions",
+        "audit_carbon_consistency",
+        "audit_fire_mass_loss",
+        "merge_raster_variables",
+        "compare_beta_final",
+        "coarsen_fire_grid",
+    ],
+)
+def test_rasters_are_shuffled_as_strips_and_never_as_monthly_cells(cluster, sample, monkeypatch, name):
+    written = []
+    monkeypatch.setattr(gridding, "replace_partitions", lambda rows, *_: written.append(rows))
+    monkeypatch.setattr(gridding, "read_table", lambda *_: written[0])
+    rows = entry_points()[name](cluster, sample)
+    assert not shuffles_cells(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_a_shuffle_of_cells_would_be_noticed(cluster, sample):
+    cells = RasterArchive.load(cluster, sample).burning_cells().repartition("ix")
+    assert shuffles_cells(cells._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def test_the_fire_job_broadcasts_only_axes_and_reads_only_dry_matter(cluster, sample, capsys):
     plan = plan_of(CountryFires.load(cluster, sample).yearly(), capsys)
     assert set(re.findall(r"BroadcastExchange.*\n[ :+-]*(\w+)", plan)) == {"LocalTableScan"}
