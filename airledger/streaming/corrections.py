@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airledger.functions.periods import SECONDS_PER_DAY, epoch_seconds, seconds_between
+from airledger.functions.periods import SECONDS_PER_DAY, seconds_between
 from airledger.operators.aggregate import latest_by
 from airledger.plans.inventory.corrections import DELETE, KEY, PRECEDENCE, counting_fixes
 from airledger.sources.tables import read_upserted
-from airledger.streaming.feed import Feed, drop_copies, replay
+from airledger.streaming.feed import Feed, backfill, drop_copies
 
 ACTIVITY_KEY = ("country", "window_start")
 
@@ -46,7 +46,7 @@ def stream_latest_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives the winning fix's ``fix_id, op, issued_at, amount`` and the ``n_fixes`` that it won against, itself
     included.
     """
-    feed = replay(spark, data_dir, "inventory_fixes", epoch_seconds("received_at"), start_latest_fixes)
+    feed = backfill(spark, data_dir, "inventory_fixes", start_latest_fixes)
     return read_upserted(spark, feed.path("latest"), KEY)
 
 
@@ -56,5 +56,5 @@ def stream_fix_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives ``n_fixes``, ``n_deletes``, the ``n_late`` that took over a day to arrive and ``max_delay_s``, per
     ``country`` and ``window_start``.
     """
-    feed = replay(spark, data_dir, "inventory_fixes", epoch_seconds("received_at"), start_fix_activity)
+    feed = backfill(spark, data_dir, "inventory_fixes", start_fix_activity)
     return read_upserted(spark, feed.path("activity"), ACTIVITY_KEY)

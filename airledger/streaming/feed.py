@@ -1,18 +1,16 @@
-"""What all streams share: an inbox of Parquet deliveries, saved progress, and replaying a stored table."""
+"""What all streams share: an inbox of Parquet deliveries, saved progress, and backfilling from a stored table."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airledger.operators.batches import batch_number
 from airledger.sources import files
-from airledger.sources.inputs import SCHEMAS, input_path, load
+from airledger.sources.inputs import SCHEMAS, input_path, require_inputs
 from airledger.sources.tables import upsert_batch
 from airledger.sources.workspace import run_folder
 
@@ -26,9 +24,12 @@ _STATE_SETTINGS = {
 }
 _SETTINGS_LOCK = Lock()
 
-# The Parquet input that one partition of a replayed stream's state stands for, at most.
+# The Parquet input that one partition of a backfilled stream's state stands for, at most.
 _INPUT_BYTES_PER_STATE_PARTITION = 256 * 1024 * 1024
 
+# The copies of one key are thinned out in up to this many tasks.
+_COPY_SALTS = 1024
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -47,11 +48,14 @@ class Feed:
     state_partitions: int | None = None
     batch_bytes: int = 256 * 1024**3
 
-    def read(self, table: str, whole_deliveries: bool = False) -> DataFrame:
-        """The inbox as a stream with the schema of an input table; with ``whole_deliveries``, in unlimited batches."""
-        limit = {} if whole_deliveries else {"maxBytesPerTrigger": self.batch_bytes}
-        reader = self.spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, **limit)
-        return reader.parquet(self.inbox)
+    def read(self, table: str) -> DataFrame:
+        """The inbox as a stream with the schema of an input table."""
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=self.batch_bytes).parquet(self.inbox)
+
+    def delivered(self, table: str) -> DataFrame:
+        """All that is in the inbox now."""
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.inbox, recursiveFileLookup=True)
 
     def path(self, name: str) -> str:
         """Where the stream keeps the table of this name."""
@@ -74,42 +78,25 @@ class Feed:
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let a stream's row through only the first time that its keys are seen, in whichever batch.
 
-    Spark's streaming deduplication sends every copy of a key to the same task. Copies that lie close together are
-    dropped before that shuffle, so a row that was sent a billion times doesn't stall the stream.
+    Spark's streaming deduplication sends every copy of a key to the same task. So copies are first dropped under a
+    salt that differs from one input split to the next, and a row that was sent a billion times stalls nothing.
     """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("position", pa.array(np.arange(batch.num_rows)))
-            yield batch.take(numbered.group_by(keys).aggregate([("position", "min")])["position_min"].combine_chunks())
-
-    return rows.mapInArrow(first_of_each, rows.schema).dropDuplicates(list(keys))
+    salted = rows.withColumn("salt", F.spark_partition_id() % _COPY_SALTS)
+    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    arrival: Column,
-    start: Callable[[Feed], StreamingQuery],
-    n_deliveries: int = 2,
-) -> Feed:
-    """Backfill a new stream with a whole stored table, delivered in order of the number ``arrival``.
+def backfill(spark: SparkSession, data_dir: str, table: str, start: Callable[[Feed], StreamingQuery]) -> Feed:
+    """Run a new stream over the files of a stored table, where they lie.
 
-    The query is started after each delivery and stops when it has caught up, as a scheduled job would.
+    The query stops when it has caught up. It is then restarted from its saved progress, for what arrived meanwhile.
     """
-    folder = run_folder(spark, f"{table}-stream")
+    require_inputs(spark, data_dir, [table])
     by_size = files.size_in_bytes(spark, input_path(data_dir, table)) // _INPUT_BYTES_PER_STATE_PARTITION
-    feed = Feed(spark, f"{folder}/inbox", folder, state_partitions=max(by_size, spark.sparkContext.defaultParallelism))
-    rows, outbox = load(spark, data_dir, table), f"{folder}/outbox"
-    rows.withColumn("delivery", batch_number(rows, arrival, n_deliveries)).write.partitionBy("delivery").parquet(outbox)
-    deliveries = [name for name in files.list_names(spark, outbox) if name.startswith("delivery=")]
-    if not deliveries:
-        deliveries = ["delivery=1"]
-        rows.write.parquet(f"{outbox}/{deliveries[0]}")
-    files.make_folder(spark, feed.inbox)
-    for name in sorted(deliveries, key=lambda name: int(name.partition("=")[2])):
-        files.move(spark, f"{outbox}/{name}", f"{feed.inbox}/{name}")
+    # A stream reads a folder or a pattern, and the table may be a single file.
+    inbox = input_path(data_dir, f"{{{table}}}")
+    n_partitions = max(by_size, spark.sparkContext.defaultParallelism)
+    feed = Feed(spark, inbox, run_folder(spark, f"{table}-stream"), state_partitions=n_partitions)
+    for _ in range(2):
         start(feed).awaitTermination()
     return feed
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.numbers import or_zero
-from airledger.functions.periods import month_start
+from airledger.functions.periods import month_start, year_from_filename
+from airledger.operators.bounded import distinct_values
 from airledger.plans.fire.countries import CountryFires, load_fires_and_factors
 from airledger.plans.fire.factors import EmissionFactors
-from airledger.sources.rasters import RasterArchive, is_provisional
+from airledger.sources.files import partition_folders
+from airledger.sources.rasters import RasterArchive, in_folder, is_provisional
 from airledger.sources.tables import read_table, replace_partitions
 from airledger.sources.workspace import stage
-from airledger.streaming.feed import Feed, replay
+from airledger.streaming.feed import Feed, backfill
 
 ALERTS_SCHEMA = "month_start date, iy int, ix int, dm double, record_dm double, first_fire boolean"
 
@@ -22,18 +24,22 @@ ALERTS_SCHEMA = "month_start date, iy int, ix int, dm double, record_dm double,
 def start_country_totals(feed: Feed, fires: CountryFires, factors: EmissionFactors) -> StreamingQuery:
     """Keep yearly kt by country, fire type and species in ``totals``, with the grids and the mask of ``fires``.
 
-    All strips of a file must come in one delivery. A batch then holds whole years, so it needs no state, touches no
-    earlier year, and replaces its own years if it is repeated.
+    All strips of a file must come in one delivery. A batch, whose size is bounded, only names the files that have
+    arrived; those of years not yet stored are then read whole from the inbox. So the stream needs no state, touches
+    no earlier year and computes none twice, wherever the batches are cut and however often one is repeated.
     """
+    folder, path = fires.archive.folder, feed.path("totals")
 
-    def store(strips: DataFrame, batch_id: int) -> None:
-        arrived = replace(fires, archive=RasterArchive(strips, fires.archive.folder))
-        emitted = factors.apply(arrived.yearly(), ["dm_kg"], "kt")
+    def store(names: DataFrame, batch_id: int) -> None:
+        is_stored = year_from_filename("file_path").isin(list(map(int, partition_folders(feed.spark, path))))
+        new_files = distinct_values(names.distinct().where(~is_stored), "file_path")
+        strips = feed.delivered("fire_rasters").where(F.col("file_path").isin(new_files))
+        emitted = factors.apply(replace(fires, archive=RasterArchive(strips, folder)).yearly(), ["dm_kg"], "kt")
         totals = emitted.select("country", "fire_type", "em", "yr", F.col("dm_kg").alias("amount_kt"))
-        replace_partitions(totals.where(F.col("amount_kt") > 0), feed.path("totals"), ["yr"])
+        replace_partitions(totals.where(F.col("amount_kt") > 0), path, ["yr"])
 
-    dry_matter = feed.read("fire_rasters", whole_deliveries=True).where(F.col("dataset").contains("/DM"))
-    return feed.start(dry_matter.writeStream.foreachBatch(store))
+    arrivals = feed.read("fire_rasters").where(in_folder(folder) & F.col("dataset").endswith("/DM"))
+    return feed.start(arrivals.select("file_path").writeStream.foreachBatch(store))
 
 
 def cell_records(archive: RasterArchive) -> DataFrame:
@@ -61,16 +67,16 @@ def stream_fire_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fires, factors = load_fires_and_factors(spark, data_dir)
     start = partial(start_country_totals, fires=fires, factors=factors)
-    feed = replay(spark, data_dir, "fire_rasters", F.crc32("file_path"), start, n_deliveries=3)
+    feed = backfill(spark, data_dir, "fire_rasters", start)
     return read_table(spark, feed.path("totals"))
 
 
 def stream_fire_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised while all strips arrive as a stream, from north to south.
+    """The alerts raised while all strips arrive as a stream.
 
     Gives each alert's ``dm`` beside the ``record_dm`` that it broke; ``first_fire`` marks cells that had never
     burned.
     """
     records = stage(cell_records(RasterArchive.load(spark, data_dir)))
-    feed = replay(spark, data_dir, "fire_rasters", F.col("iy"), lambda feed: start_alerts(feed, records))
+    feed = backfill(spark, data_dir, "fire_rasters", lambda feed: start_alerts(feed, records))
     return spark.read.schema(ALERTS_SCHEMA).parquet(feed.path("alerts"))

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.numbers import array_total, is_known, or_zero
-from airledger.functions.periods import epoch_seconds
 from airledger.functions.units import mass_factor
 from airledger.operators.labels import map_labels
-from airledger.plans.inventory.rules import screen_labels, reportable
+from airledger.plans.inventory.rules import reportable, screen_labels
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.release import describe_headers, parse_lines
 from airledger.sources.sheets import load_sector_mapping
 from airledger.sources.tables import append_batch, read_table, read_upserted
-from airledger.streaming.feed import Feed, drop_copies, replay
+from airledger.streaming.feed import Feed, backfill, drop_copies
 from airledger.vocabulary import INVENTORY_LABELS
 
 SECTOR_TOTALS_KEY = ("em", "country", "report_sector", "yr")
@@ -84,8 +83,8 @@ def stream_release_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives each file's numbers of accepted and rejected lines, and the ``n_values``, ``n_missing`` and ``total_kt``
     of the accepted ones.
     """
-    source_files, arrival = load(spark, data_dir, "source_files"), F.col("line_id")
-    feed = replay(spark, data_dir, "inventory_lines", arrival, lambda feed: start_line_intake(feed, source_files))
+    source_files = load(spark, data_dir, "source_files")
+    feed = backfill(spark, data_dir, "inventory_lines", lambda feed: start_line_intake(feed, source_files))
     return read_file_totals(feed)
 
 
@@ -95,6 +94,6 @@ def stream_inventory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike the batch totals, these count a value once however often it was delivered. Gives ``amount_mt`` and
     ``n_series``.
     """
-    mapping, arrival = load_sector_mapping(spark, data_dir), epoch_seconds("reported_at")
-    feed = replay(spark, data_dir, "inventory_values", arrival, lambda feed: start_sector_totals(feed, mapping))
+    mapping = load_sector_mapping(spark, data_dir)
+    feed = backfill(spark, data_dir, "inventory_values", lambda feed: start_sector_totals(feed, mapping))
     return read_upserted(spark, feed.path("totals"), SECTOR_TOTALS_KEY)

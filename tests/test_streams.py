@@ -82,6 +82,16 @@ def test_country_totals(spark, awkward, output):
     check(read_table(spark, feed.path("totals")), awkward, "stream_fire_country_totals")
 
 
+def test_bounded_batches_compute_each_year_once_from_its_whole_file(spark, awkward, output):
+    feed = Feed(spark, f"{output}/inbox", output, batch_bytes=1)
+    load(spark, awkward, "fire_rasters").repartition(2).write.parquet(f"{feed.inbox}/backlog")
+    query = start_country_totals(feed, *load_fires_and_factors(spark, awkward))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2
+    assert not list(Path(output).glob("_versions/totals/*replaced*"))
+    check(read_table(spark, feed.path("totals")), awkward, "stream_fire_country_totals")
+
+
 def test_a_backlog_is_worked_off_in_several_batches(spark, awkward, output):
     feed = Feed(spark, f"{output}/inbox", output, state_partitions=1, batch_bytes=1)
     load(spark, awkward, "inventory_fixes").repartition(3).write.parquet(f"{feed.inbox}/backlog")
