@@ -14,21 +14,25 @@ from airledger import plans, streaming
 from airledger.errors import CheckFailed, InputError
 from airledger.operators.grid import EARTHS
 from airledger.plans.fire.countries import COUNTRY_TABLE
-from airledger.plans.fire.importing import import_fire_inputs
+from airledger.plans.fire.importing import import_fire_files, import_fire_lookups
 from airledger.plans.fire.report import REPORT_TABLE, FireJob
-from airledger.plans.history.refresh import OUTPUTS, Refresh
-from airledger.plans.inventory.importing import import_release
+from airledger.plans.fire.updates import add_delivered_files
+from airledger.plans.history.refresh import Refresh
+from airledger.plans.inventory.importing import ReleaseStore, import_release_files
 from airledger.plans.inventory.prepare import INVENTORY_TABLE, run_inventory_job
+from airledger.scope import Scope
 from airledger.session import build_session
-from airledger.sources.outputs import require_published, superseded
+from airledger.sources.inputs import SCHEMAS, input_path
+from airledger.sources.outputs import superseded
+from airledger.sources.rasters import INCOMING_FOLDER, RAW_FOLDER
 from airledger.sources.release import FILE_NAME, Release, ReleaseFiles
 from airledger.sources.sheets import SPECIES_COLUMNS, read_sector_mapping, read_species_sheet
 from airledger.sources.tables import write_table
 from airledger.vocabulary import (
     FIRE_RELEASE,
+    INVENTORY_LABELS,
     INVENTORY_RELEASE,
     INVENTORY_UNITS,
-    SPECIES,
     VOC_AS_MASS,
     VOC_UNITS,
     YEARLY_UNITS,
@@ -68,60 +72,69 @@ def _is_entry_point(member: object) -> bool:
 def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare the inventory from a folder of wide CSV files."""
     mapping = read_sector_mapping(spark, options.mapping, *options.mapping_columns)
-    release = Release.from_files(spark, _release_files(options))
-    units = YEARLY_UNITS if options.all_units else INVENTORY_UNITS
-    run_inventory_job(release, mapping, options.output, units, options.strict, inventory_release=options.release)
-    _print_folders(spark, f"{options.output}/{INVENTORY_TABLE}")
+    release = Release.from_files(spark, _release_files(options, [*INVENTORY_LABELS, *options.more_labels]))
+    units, groups = YEARLY_UNITS if options.all_units else INVENTORY_UNITS, _scope(options).country_groups
+    run_inventory_job(release, mapping, options.output, units, options.strict, groups, inventory_release=options.release)
+    print(f"{options.output}/{INVENTORY_TABLE}")
 
 
 def _import_inventory(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Turn a release's CSV files and the mapping sheet into the tables of a data folder."""
+    """Add a release's CSV files to a data folder, whose inventory_values is then the newest complete release."""
     mapping = read_sector_mapping(spark, options.mapping, *options.mapping_columns)
-    import_release(spark, _release_files(options), mapping, options.output)
+    delivered = _release_files(options, INVENTORY_LABELS)
+    import_release_files(spark, delivered, options.output)
+    write_table(mapping, input_path(options.output, "sector_map"))
+    ReleaseStore(spark, options.output, delivered.species).add(options.release)
 
 
 def _import_fire(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Turn fire files, factors, mask and template into the tables of a data folder."""
-    sheet = read_species_sheet(spark, options.species_sheet, options.species_columns)
-    import_fire_inputs(spark, options.rasters, options.factors, sheet, options.mask, options.template, options.output)
+    """Add the fire files that a data folder lacks, and give it new factors, a mask or a template."""
+    sheet = read_species_sheet(spark, options.species_sheet, options.species_columns) if options.species_sheet else None
+    import_fire_lookups(spark, options.output, options.factors, sheet, options.mask, options.template)
+    if options.rasters:
+        import_fire_files(spark, options.rasters, options.output, INCOMING_FOLDER if options.incoming else RAW_FOLDER)
+
+
+def _add_fire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Let a Parquet table of delivered array files add or replace years and tiles in a data folder."""
+    delivered = spark.read.schema(SCHEMAS["raster_files"]).parquet(options.files)
+    for file in add_delivered_files(delivered, options.output).toLocalIterator():
+        print(f"set aside {file['file_path']}: {file['reason']}")
 
 
 def _fire(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare the fire report from a data folder, resuming a stopped run."""
     settings = {"release": options.fire_release, "voc_unit": options.voc_unit, "earth": EARTHS[options.earth]}
-    FireJob(spark, options.input, options.output, **settings).run(resume=not options.redo)
-    _print_folders(spark, *(f"{options.output}/{name}" for name in (COUNTRY_TABLE, REPORT_TABLE)))
+    FireJob(spark, options.input, options.output, **settings, scope=_scope(options)).run(resume=not options.redo)
+    print(*(f"{options.output}/{name}" for name in (COUNTRY_TABLE, REPORT_TABLE)), sep="\n")
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring the inventory, the fire report and the national history up to date."""
-    Refresh(spark, options.input, options.output, options.release, options.voc_unit, options.fire_release).run()
-    _print_folders(spark, *(f"{options.output}/{name}" for name in OUTPUTS))
+    """Bring the inventory, the fire report and the national history up to date, and print those that weren't."""
+    settings = (options.release, options.voc_unit, options.fire_release, _scope(options))
+    for name in Refresh(spark, options.input, options.output, *settings).steps():
+        print(f"{options.output}/{name}")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the result of any job or analysis on a data folder as Parquet."""
     write_table(entry_points()[options.name](spark, options.input), options.output)
-    _print_folders(spark, options.output)
+    print(options.output)
 
 
-def _locate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the folders that hold an output now, or those that no longer do."""
-    if options.superseded:
-        for folder in superseded(spark, options.path):
-            print(folder)
-    else:
-        _print_folders(spark, options.path)
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders that hold an output's earlier versions and abandoned drafts."""
+    for folder in superseded(spark, options.path):
+        print(folder)
 
 
-def _release_files(options: argparse.Namespace) -> ReleaseFiles:
-    return ReleaseFiles(options.release, options.input, options.species, options.file_name)
+def _scope(options: argparse.Namespace) -> Scope:
+    return Scope.from_file(options.scope) if options.scope else Scope()
 
 
-def _print_folders(spark: SparkSession, *paths: str) -> None:
-    for path in paths:
-        for folder in require_published(spark, path).folders:
-            print(f"{path}/{folder}")
+def _release_files(options: argparse.Namespace, labels: Sequence[str]) -> ReleaseFiles:
+    species = options.species or _scope(options).inventory_species
+    return ReleaseFiles(options.release, options.input, species, options.file_name, labels)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,14 +152,18 @@ def _parser() -> argparse.ArgumentParser:
     inventory = command("inventory", _inventory, "--input", "--mapping", "--output")
     inventory.add_argument("--all-units", action="store_true", help="give N2O a unit too")
     inventory.add_argument("--strict", action="store_true", help="stop if a sector is unmapped")
+    inventory.add_argument("--more-labels", nargs="+", default=(), help="further label columns, such as a site")
     import_inventory = command("import-inventory", _import_inventory, "--input", "--mapping", "--output")
     for of_csv in (inventory, import_inventory):
         of_csv.add_argument("--file-name", default=FILE_NAME, help="the files' name, with {em} and {release}")
-        of_csv.add_argument("--species", nargs="+", default=SPECIES)
+        of_csv.add_argument("--species", nargs="+", help="in place of those of the scope")
         of_csv.add_argument("--mapping-columns", nargs=2, default=("sector", "report_sector"), metavar=("FROM", "TO"))
 
-    sources = ("--rasters", "--factors", "--species-sheet", "--mask", "--template")
-    import_fire = command("import-fire", _import_fire, *sources, "--output")
+    command("add-fire", _add_fire, "--files", "--output")
+    import_fire = command("import-fire", _import_fire, "--output")
+    for source in ("--rasters", "--factors", "--species-sheet", "--mask", "--template"):
+        import_fire.add_argument(source, metavar="PATH")
+    import_fire.add_argument("--incoming", action="store_true", help="the files are new issues of stored years")
     import_fire.add_argument("--species-columns", nargs=4, default=SPECIES_COLUMNS, metavar=SPECIES_COLUMNS)
 
     fire = command("fire", _fire, "--input", "--output")
@@ -155,13 +172,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "--input", "--output")
     for with_inventory in (inventory, import_inventory, refresh):
         with_inventory.add_argument("--release", default=INVENTORY_RELEASE)
+    for scoped in (inventory, import_inventory, fire, refresh):
+        scoped.add_argument("--scope", metavar="PATH", help="a JSON file of species, country groups and burning sectors")
     for with_fire in (fire, refresh):
         with_fire.add_argument("--fire-release", default=FIRE_RELEASE)
         with_fire.add_argument("--voc-unit", default=VOC_AS_MASS, choices=VOC_UNITS)
 
     query = command("query", _query, "--input", "--output")
     query.add_argument("name", choices=entry_points(), metavar="NAME", help="one of %(choices)s")
-    locate = command("locate", _locate)
-    locate.add_argument("path")
-    locate.add_argument("--superseded", action="store_true")
+    command("superseded", _superseded).add_argument("path")
     return parser

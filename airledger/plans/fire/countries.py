@@ -1,5 +1,6 @@
 """Fire by country: dry matter summed over each country's area, and the species it gives off."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from airledger.sources.inputs import load
 from airledger.sources.rasters import RAW_FOLDER, RasterArchive
 from airledger.sources.wide_csv import read_wide_csv, write_wide_csv
 from airledger.sources.workspace import run_folder
-from airledger.vocabulary import FIRE_TYPES, VOC_AS_MASS
+from airledger.vocabulary import FIRE_TYPES, SPECIES, VOC_AS_MASS
 
 COUNTRY_TABLE = "fire_countries"
 COUNTRY_LABELS = ("country", "fire_type", "em", "unit")
@@ -80,11 +81,17 @@ class CountryFires:
 
 
 def load_fires_and_factors(
-    spark: SparkSession, data_dir: str, folder: str = RAW_FOLDER, earth: Earth = SPHERE
+    spark: SparkSession,
+    data_dir: str,
+    folder: str = RAW_FOLDER,
+    earth: Earth = SPHERE,
+    species: Sequence[str] = SPECIES,
 ) -> tuple[CountryFires, EmissionFactors]:
     """What it takes to compute a data folder's fire emissions by country."""
     fires, factors = side_by_side(
-        spark, lambda: CountryFires.load(spark, data_dir, folder, earth), lambda: EmissionFactors.load(spark, data_dir)
+        spark,
+        lambda: CountryFires.load(spark, data_dir, folder, earth),
+        lambda: EmissionFactors.load(spark, data_dir, species),
     )
     return fires, factors
 

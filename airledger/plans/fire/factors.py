@@ -49,9 +49,9 @@ class EmissionFactors:
         return cls(parse_factors(lines, {DRY_MATTER_LINE, *species} - {LUMPED}), sheet, species)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> "EmissionFactors":
+    def load(cls, spark: SparkSession, data_dir: str, species: Sequence[str] = SPECIES) -> "EmissionFactors":
         """The factors of a data folder."""
-        return cls.from_lines(load(spark, data_dir, "factor_lines"), load(spark, data_dir, "species_sheet"))
+        return cls.from_lines(load(spark, data_dir, "factor_lines"), load(spark, data_dir, "species_sheet"), species)
 
     def by_fire_type(self, voc_unit: str = VOC_AS_MASS) -> DataFrame:
         """One row per ``fire_type``, with a column of kg per kg of dry matter for each species.

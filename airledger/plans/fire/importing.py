@@ -1,43 +1,50 @@
-"""Building the fire job's input tables from the files in which the data is published."""
+"""Building and extending the fire job's input tables from the files in which the data is published."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.labels import format_label
-from airledger.plans.fire.factors import EmissionFactors
+from airledger.plans.fire.factors import DRY_MATTER_LINE
 from airledger.plans.fire.intake import require_one_file_per_year
-from airledger.sources.factor_file import read_factor_file
-from airledger.sources.inputs import add_inputs
+from airledger.sources.factor_file import parse_factors, read_factor_file
+from airledger.sources.inputs import add_to_listing, input_path, load_or_empty
 from airledger.sources.raster_files import list_files, read_fire_files, read_mask_file, read_template_file
 from airledger.sources.rasters import EXTENSION, RAW_FOLDER
+from airledger.sources.tables import write_table
 
 
-def import_fire_inputs(
+def import_fire_lookups(
     spark: SparkSession,
-    raster_folder: str,
-    factor_path: str,
-    species_sheet: DataFrame,
-    mask_path: str,
-    template_path: str,
     data_dir: str,
+    factor_path: str | None = None,
+    species_sheet: DataFrame | None = None,
+    mask_path: str | None = None,
+    template_path: str | None = None,
 ) -> None:
-    """Write the tables into a data folder that doesn't have them yet. This decodes the rasters, once.
+    """Give a data folder those of the four tables whose sources are named, in place of earlier imports."""
+    tables = {}
+    if factor_path:
+        tables["factor_lines"] = read_factor_file(spark, factor_path)
+        parse_factors(tables["factor_lines"], [DRY_MATTER_LINE])
+    if species_sheet is not None:
+        tables["species_sheet"] = species_sheet
+    if mask_path:
+        tables["country_mask"] = read_mask_file(spark, mask_path)
+    if template_path:
+        tables["grid_template"] = read_template_file(spark, template_path)
+    for name, rows in tables.items():
+        write_table(rows, input_path(data_dir, name))
 
-    The listing and the factor file are checked first, so that a fault in either shows before the long part.
-    """
-    listing = list_files(spark, raster_folder, f"*{EXTENSION}")
-    file_path = format_label(RAW_FOLDER + "/{name}", name=F.substring_index("path", "/", -1)).alias("file_path")
-    source_files = listing.select(file_path, F.lit(None).cast("string").alias("header_line"), "modified_at")
-    require_one_file_per_year(source_files)
-    factor_lines = read_factor_file(spark, factor_path)
-    EmissionFactors.from_lines(factor_lines, species_sheet)
 
-    add_inputs(
-        data_dir,
-        source_files,
-        factor_lines=factor_lines,
-        species_sheet=species_sheet,
-        grid_template=read_template_file(spark, template_path),
-        country_mask=read_mask_file(spark, mask_path),
-        fire_rasters=read_fire_files(listing, RAW_FOLDER),
-    )
+def import_fire_files(spark: SparkSession, raster_folder: str, data_dir: str, folder: str = RAW_FOLDER) -> None:
+    """Decode those yearly files whose names the data folder doesn't have yet, and store them as files of ``folder``.
+
+    A second file for a stored year is refused before any decoding; a new issue of a year goes to the incoming folder.
+    """
+    file_path = format_label(folder + "/{name}", name=F.substring_index("path", "/", -1))
+    listing = list_files(spark, raster_folder, f"*{EXTENSION}").withColumn("file_path", file_path)
+    stored = load_or_empty(spark, data_dir, "fire_rasters").where(F.col("dataset") == "lat").select("file_path")
+    require_one_file_per_year(listing.select("file_path").union(stored).distinct(), folder)
+    strips = read_fire_files(listing.join(stored.distinct(), "file_path", "left_anti"), folder)
+    strips.write.parquet(input_path(data_dir, "fire_rasters"), mode="append")
+    add_to_listing(listing.select("file_path", F.lit(None).cast("string").alias("header_line"), "modified_at"), data_dir)

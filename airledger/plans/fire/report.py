@@ -1,6 +1,7 @@
 """The fire job: yearly raster files become yearly Mt by country and report variable."""
 
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ from airledger.operators.reshape import label_columns, to_long, year_columns
 from airledger.plans.fire.countries import COUNTRY_TABLE, load_fires_and_factors, write_country_table
 from airledger.plans.fire.factors import check_voc_unit
 from airledger.plans.fire.intake import require_one_file_per_year
+from airledger.scope import Scope
 from airledger.session import side_by_side
-from airledger.sources.inputs import fingerprint_inputs, load
-from airledger.sources.outputs import is_current
-from airledger.sources.rasters import RAW_FOLDER
+from airledger.sources.inputs import absent_inputs, fingerprint_inputs, load
+from airledger.sources.outputs import is_current, require_published
+from airledger.sources.rasters import DELIVERIES, RAW_FOLDER, RasterArchive
+from airledger.sources.tables import write_table
 from airledger.sources.wide_csv import read_wide_csv, write_wide_csv
-from airledger.sources.workspace import run_folder
+from airledger.sources.workspace import checkpoint, run_folder
 from airledger.vocabulary import (
     BURNING_SECTORS,
     FIRE_RELEASE,
@@ -31,21 +34,23 @@ from airledger.vocabulary import (
 )
 
 REPORT_TABLE = "fire_report"
-FIRE_INPUTS = ("source_files", "fire_rasters", "grid_template", "country_mask", "factor_lines", "species_sheet")
+FIRE_INPUTS = ("fire_rasters", "grid_template", "country_mask", "factor_lines", "species_sheet")
 
 
-def in_burning_sectors(countries: DataFrame) -> DataFrame:
+def in_burning_sectors(countries: DataFrame, sectors: Mapping[str, str] = BURNING_SECTORS) -> DataFrame:
     """The wide country table in Mt, with each fire type's reporting ``sector`` in its place. Nothing is added up."""
     in_mt = scale(countries, unit_factor("unit", "Mt"), year_columns(countries))
-    labels = {"unit": rewrite_unit("unit", "Mt"), "sector": relabel("fire_type", BURNING_SECTORS)}
+    labels = {"unit": rewrite_unit("unit", "Mt"), "sector": relabel("fire_type", sectors)}
     return in_mt.withColumns(labels).drop("fire_type")
 
 
-def format_report(countries: DataFrame, release: str = FIRE_RELEASE) -> DataFrame:
+def format_report(
+    countries: DataFrame, release: str = FIRE_RELEASE, sectors: Mapping[str, str] = BURNING_SECTORS
+) -> DataFrame:
     """The wide report of a wide country table: Mt by country and variable, with World totals."""
     years = year_columns(countries)
     variable = format_label(VARIABLE_ROOT + "|{em}|{sector}", em=relabel("em", REPORT_SPECIES))
-    named = in_burning_sectors(countries).withColumn("variable", variable)
+    named = in_burning_sectors(countries, sectors).withColumn("variable", variable)
     sums = sum_with_world(named, ["country", "variable", "unit"], years)
     return sums.select(F.lit(REPORT_MODEL).alias("model"), F.lit(release).alias("scenario"), "*")
 
@@ -55,7 +60,7 @@ class FireJob:
     """Publishes ``fire_countries``, then ``fire_report`` from that file, and ``reports/`` under ``output``.
 
     Nearly all the work is in the first stage, so a run skips it when the saved file is complete and was made from
-    the same inputs and parameters.
+    the same inputs and parameters. The second stage needs that file alone, so it also runs where the inputs are gone.
     """
 
     spark: SparkSession
@@ -65,6 +70,7 @@ class FireJob:
     voc_unit: str = VOC_AS_MASS
     raw_folder: str = RAW_FOLDER
     earth: Earth = SPHERE
+    scope: Scope = field(default_factory=Scope)
 
     def __post_init__(self) -> None:
         check_voc_unit(self.voc_unit)
@@ -77,37 +83,57 @@ class FireJob:
         return read_wide_csv(self.spark, f"{self.output}/{REPORT_TABLE}")
 
     def country_parameters(self) -> dict:
-        """All that the country table depends on."""
-        inputs = fingerprint_inputs(self.spark, self.data_dir, FIRE_INPUTS)
-        return {"voc_unit": self.voc_unit, "raw_folder": self.raw_folder, "earth": asdict(self.earth), "inputs": inputs}
+        """All that the country table depends on; the input tables as far as they are there to be compared."""
+        parameters = {
+            "voc_unit": self.voc_unit,
+            "raw_folder": self.raw_folder,
+            "earth": asdict(self.earth),
+            "fire_species": self.scope.fire_species,
+        }
+        if not absent_inputs(self.spark, self.data_dir, FIRE_INPUTS):
+            parameters["fire_inputs"] = fingerprint_inputs(self.spark, self.data_dir, FIRE_INPUTS, [DELIVERIES])
+        return parameters
 
-    def report_parameters(self) -> dict:
-        """All that the report depends on."""
-        return {**self.country_parameters(), "fire_release": self.release}
+    def report_settings(self) -> dict:
+        """What the report depends on besides the country table."""
+        return {"fire_release": self.release, "burning_sectors": self.scope.burning_sectors}
 
     def check_files(self) -> None:
-        """Fail if the raw folder has no file, or two for a year."""
-        require_one_file_per_year(load(self.spark, self.data_dir, "source_files"), self.raw_folder)
+        """Fail if the raw folder has no file, or two for a year: by the listing, or without one by the rasters."""
+        if absent_inputs(self.spark, self.data_dir, ["source_files"]):
+            strips = RasterArchive.load(self.spark, self.data_dir, self.raw_folder).strips
+            listing = strips.where(F.col("dataset") == "lat").select("file_path").distinct()
+        else:
+            listing = load(self.spark, self.data_dir, "source_files")
+        require_one_file_per_year(listing, self.raw_folder)
 
     def save_countries(self) -> None:
         """First stage: from the rasters to kt by country, fire type and species."""
-        parameters = self.country_parameters()
-        _, (fires, factors) = side_by_side(
-            self.spark,
+        spark, species = self.spark, self.scope.fire_species
+        _, parameters, (fires, factors) = side_by_side(
+            spark,
             self.check_files,
-            lambda: load_fires_and_factors(self.spark, self.data_dir, self.raw_folder, self.earth),
+            self.country_parameters,
+            lambda: load_fires_and_factors(spark, self.data_dir, self.raw_folder, self.earth, species),
         )
         write_country_table(fires, factors, self.output, **parameters)
 
     def save_report(self) -> None:
         """Second stage: from the saved country table alone to the report, with a summary of the labels of both."""
-        countries = read_wide_csv(self.spark, f"{self.output}/{COUNTRY_TABLE}")
-        report = format_report(countries, self.release)
-        summaries = {
-            f"{self.output}/reports/{name}_labels": summarise_labels(wide, label_columns(wide))
-            for name, wide in ((COUNTRY_TABLE, countries), (REPORT_TABLE, report))
-        }
-        write_wide_csv(report, f"{self.output}/{REPORT_TABLE}", reports=summaries, **self.report_parameters())
+        saved, reports = f"{self.output}/{COUNTRY_TABLE}", f"{self.output}/reports"
+        parameters = require_published(self.spark, saved).parameters | self.report_settings()
+        countries = read_wide_csv(self.spark, saved)
+        report, _ = side_by_side(
+            self.spark,
+            lambda: checkpoint(format_report(countries, self.release, self.scope.burning_sectors)),
+            lambda: write_table(_label_summary(countries), f"{reports}/{COUNTRY_TABLE}_labels"),
+        )
+        summary = {f"{reports}/{REPORT_TABLE}_labels": _label_summary(report)}
+        write_wide_csv(report, f"{self.output}/{REPORT_TABLE}", reports=summary, **parameters)
+
+
+def _label_summary(wide: DataFrame) -> DataFrame:
+    return summarise_labels(wide, label_columns(wide))
 
 
 def prepare_fire_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The national history: both sources in one table, with common country codes, species and units."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,14 @@ from airledger.operators.reshape import select_wide, to_long, year_columns
 from airledger.plans.fire.countries import load_fires_and_factors
 from airledger.plans.fire.report import in_burning_sectors
 from airledger.plans.inventory.prepare import national_inventory
+from airledger.scope import Scope
 from airledger.session import side_by_side
 from airledger.sources.release import Release
 from airledger.sources.sheets import load_sector_mapping
 from airledger.sources.tables import write_table
 from airledger.sources.wide_csv import write_wide_csv
 from airledger.sources.workspace import checkpoint, run_folder
-from airledger.vocabulary import COUNTRY_GROUPS, NO2_PER_NO, WORLD
+from airledger.vocabulary import NO2_PER_NO, WORLD
 
 HISTORY_TABLE = "national_history"
 INVENTORY, FIRE = "inventory", "fire"
@@ -36,13 +37,15 @@ class Sources:
 
     inventory: DataFrame
     fire_countries: DataFrame
+    scope: Scope = field(default_factory=Scope)
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Sources":
         """Both, computed from the tables of a data folder."""
 
         def inventory() -> DataFrame:
-            return national_inventory(Release.load(spark, data_dir), load_sector_mapping(spark, data_dir))
+            release, mapping = Release.load(spark, data_dir), load_sector_mapping(spark, data_dir)
+            return national_inventory(release, mapping, with_world=False)
 
         def fire_countries() -> DataFrame:
             fires, factors = load_fires_and_factors(spark, data_dir)
@@ -63,9 +66,10 @@ class Sources:
     def fire_rows(self) -> DataFrame:
         """The fire series in the inventory's terms: Mt, merged country codes and NOx as NO2. Not yet added up."""
         years = year_columns(self.fire_countries)
-        labels = {"origin": F.lit(FIRE), "country": group_label("country", COUNTRY_GROUPS)}
+        labels = {"origin": F.lit(FIRE), "country": group_label("country", self.scope.country_groups)}
         to_no2 = F.when(F.col("em") == "NOx", NO2_PER_NO).otherwise(1.0)
-        return scale(in_burning_sectors(self.fire_countries), to_no2, years).withColumns(labels).drop("unit")
+        in_sectors = in_burning_sectors(self.fire_countries, self.scope.burning_sectors)
+        return scale(in_sectors, to_no2, years).withColumns(labels).drop("unit")
 
     def stacked(self, years: Sequence[str]) -> DataFrame:
         """The national rows of both, in the given year columns."""

@@ -2,21 +2,22 @@
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.numbers import array_total, total
-from airledger.operators.reshape import year_array, year_columns
+from airledger.operators.reshape import to_long, year_array, year_columns
 from airledger.plans.fire.countries import COUNTRY_TABLE, load_fires_and_factors
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.plans.fire.report import FIRE_INPUTS, REPORT_TABLE, FireJob
 from airledger.plans.history.national import HISTORY_TABLE, Sources, publish_history
 from airledger.plans.inventory.prepare import INVENTORY_INPUTS, INVENTORY_TABLE, run_inventory_job
+from airledger.scope import Scope
 from airledger.session import side_by_side
-from airledger.sources.inputs import fingerprint_inputs, input_path
+from airledger.sources.inputs import fingerprint_inputs, input_path, require_inputs
 from airledger.sources.outputs import is_current, published
 from airledger.sources.release import Release
 from airledger.sources.sheets import read_sector_mapping
@@ -26,6 +27,20 @@ from airledger.vocabulary import FIRE_RELEASE, INVENTORY_RELEASE, VOC_AS_MASS, W
 
 OUTPUTS = (INVENTORY_TABLE, COUNTRY_TABLE, REPORT_TABLE, HISTORY_TABLE)
 
+# An example of a user's own choices: carbon and NOx only, with land clearing apart from forest fires.
+LAND_USE_SCOPE = Scope(
+    inventory_species=("CH4", "CO2", "NOx"),
+    fire_species=("C", "CH4", "NOx"),
+    country_groups={"group_a": ("xla", "sdn", "ssd"), "group_b": ("srb", "srb (kosovo)")},
+    burning_sectors={
+        "BORF": "Forest Burning",
+        "TEMF": "Forest Burning",
+        "DEFO": "Land Clearing",
+        "PEAT": "Land Clearing",
+        "SAVA": "Grassland Burning",
+    },
+)
+
 logger = logging.getLogger(__name__)
 
 
@@ -43,6 +58,7 @@ class Refresh:
     release: str = INVENTORY_RELEASE
     voc_unit: str = VOC_AS_MASS
     fire_release: str = FIRE_RELEASE
+    scope: Scope = field(default_factory=Scope)
 
     def run(self) -> list[str]:
         """Publish every output that isn't up to date, and return their names."""
@@ -68,31 +84,38 @@ class Refresh:
 
     def _checked_steps(self) -> dict[str, tuple[dict, Callable[[], object]]]:
         """Each output's parameters and the action that publishes it. Fails first if any input is absent or unsound."""
-        spark, data_dir = self.spark, self.data_dir
-        fire_job = FireJob(spark, data_dir, self.output, self.fire_release, self.voc_unit)
-        inputs = fingerprint_inputs(spark, data_dir, {*INVENTORY_INPUTS, *FIRE_INPUTS})
-        release, mapping, _, _ = side_by_side(
+        spark, data_dir, scope = self.spark, self.data_dir, self.scope
+        require_inputs(spark, data_dir, {*INVENTORY_INPUTS, *FIRE_INPUTS})
+        fire_job = FireJob(spark, data_dir, self.output, self.fire_release, self.voc_unit, scope=scope)
+        release, mapping, inputs, countries, _, _ = side_by_side(
             spark,
-            lambda: Release.load(spark, data_dir, self.release),
+            lambda: Release.load(spark, data_dir, self.release, scope.inventory_species),
             lambda: read_sector_mapping(spark, input_path(data_dir, "sector_map")),
-            lambda: EmissionFactors.load(spark, data_dir),
+            lambda: fingerprint_inputs(spark, data_dir, INVENTORY_INPUTS),
+            fire_job.country_parameters,
+            lambda: EmissionFactors.load(spark, data_dir, scope.fire_species),
             fire_job.check_files,
         )
-        inventory = {"inventory_release": self.release, "inputs": {name: inputs[name] for name in INVENTORY_INPUTS}}
-        history = {"inventory_release": self.release, "inputs": inputs}
+        inventory = {
+            "inventory_release": self.release,
+            "inventory_species": scope.inventory_species,
+            "country_groups": scope.country_groups,
+            "inventory_inputs": inputs,
+        }
+        history = inventory | countries | {"burning_sectors": scope.burning_sectors, "voc_unit": VOC_AS_MASS}
         return {
             INVENTORY_TABLE: (inventory, lambda: run_inventory_job(release, mapping, self.output, **inventory)),
-            COUNTRY_TABLE: (fire_job.country_parameters(), fire_job.save_countries),
-            REPORT_TABLE: (fire_job.report_parameters(), fire_job.save_report),
+            COUNTRY_TABLE: (countries, fire_job.save_countries),
+            REPORT_TABLE: (countries | fire_job.report_settings(), fire_job.save_report),
             HISTORY_TABLE: (history, lambda: publish_history(self._sources(), self.output, **history)),
         }
 
     def _sources(self) -> Sources:
         """The inventory counts organic compounds by mass, so a country table that has their carbon cannot be used."""
         if self.voc_unit == VOC_AS_MASS:
-            return Sources(self._read(INVENTORY_TABLE), self._read(COUNTRY_TABLE))
-        fires, factors = load_fires_and_factors(self.spark, self.data_dir)
-        return Sources(self._read(INVENTORY_TABLE), fires.emissions(factors))
+            return Sources(self._read(INVENTORY_TABLE), self._read(COUNTRY_TABLE), self.scope)
+        fires, factors = load_fires_and_factors(self.spark, self.data_dir, species=self.scope.fire_species)
+        return Sources(self._read(INVENTORY_TABLE), fires.emissions(factors), self.scope)
 
     def _read(self, name: str) -> DataFrame:
         return read_wide_csv(self.spark, f"{self.output}/{name}")
@@ -122,3 +145,13 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Refresh(spark, data_dir, output)
     restarted.run()
     return restarted.describe()
+
+
+def build_configured_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both jobs and the national history under a user's own species, country groups and burning sectors.
+
+    Publishes all four outputs for ``LAND_USE_SCOPE`` and returns the history, in the columns of the default one.
+    """
+    output = run_folder(spark, "outputs")
+    Refresh(spark, data_dir, output, scope=LAND_USE_SCOPE).run()
+    return to_long(read_wide_csv(spark, f"{output}/{HISTORY_TABLE}"))

@@ -1,26 +1,113 @@
-"""Adding a release's CSV files to a data folder, where the audits and the combined history can use it."""
+"""Adding releases to a data folder one by one, and making the newest complete one its ``inventory_values``."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.labels import look_up
-from airledger.operators.bounded import lookup_table
+from airledger.operators.bounded import collect_bounded, distinct_values, lookup_table
+from airledger.plans.inventory.intake import release_names, release_status
+from airledger.session import side_by_side
 from airledger.sources import files
-from airledger.sources.inputs import add_inputs
+from airledger.sources.inputs import SCHEMAS, add_to_listing, input_path, load, load_or_empty
+from airledger.sources.outputs import is_current, published
 from airledger.sources.release import Release, ReleaseFiles
+from airledger.sources.tables import read_table, replace_partitions, write_table
+from airledger.sources.workspace import run_folder
+from airledger.vocabulary import INVENTORY_LABELS, SPECIES
+
+# A file is imported if its check ends in one of these.
+USABLE = ("ok", "year_gap")
 
 
-def import_release(spark: SparkSession, delivered: ReleaseFiles, mapping: DataFrame, data_dir: str) -> None:
-    """Write ``inventory_lines`` and ``sector_map`` into a data folder without them, and list the files in it.
+def import_release_files(spark: SparkSession, delivered: ReleaseFiles, data_dir: str) -> None:
+    """Add to ``inventory_lines`` those of a release's CSV files that the data folder doesn't have yet, and list them.
 
     The files get the standard names, whatever theirs are. Faulty lines are kept, for the audits to find.
     """
     listed = ReleaseFiles(delivered.release, species=delivered.species).paths
-    lines = Release.from_files(spark, delivered).texts()
-    file_path = look_up("species", listed).alias("file_path")
-    numbered = lines.select(F.monotonically_increasing_id().alias("line_id"), file_path, "line_text")
+    stored = load_or_empty(spark, data_dir, "inventory_lines")
+    of_release = F.when(F.col("file_path").isin(*listed.values()), F.col("file_path"))
+    present, first_id = stored.agg(F.collect_set(of_release), F.coalesce(F.max("line_id") + 1, F.lit(0))).first()
+    if new := [em for em, path in listed.items() if path not in present]:
+        lines = Release.from_files(spark, replace(delivered, species=new)).texts()
+        line_id = (F.monotonically_increasing_id() + first_id).alias("line_id")
+        numbered = lines.select(line_id, look_up("species", listed).alias("file_path"), "line_text")
+        numbered.write.parquet(input_path(data_dir, "inventory_lines"), mode="append")
 
     headers = [files.first_line(spark, path) for path in delivered.paths.values()]
     listing = lookup_table(spark, {"file_path": list(listed.values()), "header_line": headers}, hint=False)
-    source_files = listing.withColumn("modified_at", F.localtimestamp()).coalesce(1)
-    add_inputs(data_dir, source_files, inventory_lines=numbered, sector_map=mapping)
+    add_to_listing(listing.withColumn("modified_at", F.localtimestamp()), data_dir)
+
+
+@dataclass(frozen=True)
+class ReleaseStore:
+    """The parsed releases of a data folder: under ``releases/``, their ``values``, ``quarantine`` and ``files``.
+
+    Each release is a partition of these tables, so adding one neither reads nor rewrites another.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    species: Sequence[str] = SPECIES
+
+    def add(self, release: str, source_dir: str | None = None) -> None:
+        """Import a release's usable files from the lines of this folder or another. Doing so again changes nothing."""
+        where = ReleaseFiles(release, species=self.species)
+        of_release = F.col("file_path").isin(*where.paths.values())
+        tables = (load(self.spark, source_dir or self.data_dir, name) for name in ("source_files", "inventory_lines"))
+        source_files, lines = (rows.where(of_release) for rows in tables)
+        statuses = collect_bounded(release_status(source_files, lines, self.species), len(self.species), "files")
+
+        def store(name: str, rows: DataFrame) -> None:
+            replace_partitions(rows.withColumn("release_name", F.lit(release)), self._path(name), ["release_name"], [release])
+
+        if usable := [file["em"] for file in statuses.to_pylist() if file["status"] in USABLE]:
+            parsed = Release.from_tables(source_files, lines, replace(where, species=usable)).staged()
+            # The listing has one row per species here.
+            times = F.broadcast(source_files.select("file_path", F.col("modified_at").alias("reported_at")))
+            values = parsed.long("line_id").join(times, "file_path").withColumnRenamed("line_id", "series_id")
+            values = values.select("series_id", "yr", *INVENTORY_LABELS, "amount", "reported_at")
+            side_by_side(self.spark, partial(store, "values", values), partial(store, "quarantine", parsed.rejected()))
+        # The files come last, so a release whose import was stopped is never taken for complete.
+        store("files", lookup_table(self.spark, statuses, hint=False).coalesce(1))
+
+        current, path = self.current(), input_path(self.data_dir, "inventory_values")
+        if current and (current == release or not is_current(self.spark, path, {"release": current})):
+            rows = read_table(self.spark, self._path("values")).where(F.col("release_name") == current)
+            write_table(rows.drop("release_name"), path, release=current)
+
+    def current(self) -> str | None:
+        """The greatest name of a release whose files were all imported, if there is one."""
+        counts = self.files().where(F.col("status").isin(*USABLE)).groupBy("release_name").count()
+        return counts.where(F.col("count") >= len(self.species)).agg(F.max("release_name")).first()[0]
+
+    def files(self) -> DataFrame:
+        """The ``status`` of each species' file in each added release, absent ones included."""
+        return read_table(self.spark, self._path("files"))
+
+    def values(self) -> DataFrame:
+        """The rows of all releases, each with its ``release_name`` and whether that ``is_current``."""
+        if published(self.spark, self._path("values")) is None:
+            return self.spark.createDataFrame([], f"release_name string, is_current boolean, {SCHEMAS['inventory_values']}")
+        rows = read_table(self.spark, self._path("values"))
+        is_latest = F.col("release_name").eqNullSafe(self.current()).alias("is_current")
+        return rows.select("release_name", is_latest, *rows.drop("release_name").columns)
+
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/releases/{name}"
+
+
+def import_inventory_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed release, imported one by one into a new data folder and read back.
+
+    One row per well-formed line and year, in the shape of ``inventory_values`` with the line as ``series_id``. The
+    release that ``is_current`` has become that folder's table of this name.
+    """
+    store = ReleaseStore(spark, run_folder(spark, "release-store"))
+    for release in distinct_values(release_names(load(spark, data_dir, "source_files")), "release_name"):
+        store.add(release, data_dir)
+    return store.values()

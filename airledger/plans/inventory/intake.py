@@ -1,6 +1,7 @@
 """Taking in a release: checking its files, reading it into a long table and setting unusable lines aside."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +26,21 @@ from airledger.sources.tables import read_table, write_table
 from airledger.sources.workspace import run_folder
 from airledger.vocabulary import INVENTORY_RELEASE, SPECIES
 
+_PATH = f"{RAW_FOLDER}/{FILE_NAME}"
 
-def release_status(source_files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The status of each species' file in each release: ``absent``, ``bad_header``, ``year_gap`` or ``ok``."""
-    path = f"{RAW_FOLDER}/{FILE_NAME}"
-    pattern = re.escape(path).replace(r"\{em\}", "[^/]+").replace(r"\{release\}", "([^/]+)")
+
+def release_names(source_files: DataFrame) -> DataFrame:
+    """The distinct ``release_name`` of the listed inventory files."""
+    pattern = re.escape(_PATH).replace(r"\{em\}", "[^/]+").replace(r"\{release\}", "([^/]+)")
     names = source_files.select(F.regexp_extract("file_path", rf"\A{pattern}\z", 1).alias("release_name"))
-    expected = for_each(names.where(F.col("release_name") != "").distinct(), "em", SPECIES)
+    return names.where(F.col("release_name") != "").distinct()
+
+
+def release_status(source_files: DataFrame, lines: DataFrame, species: Sequence[str] = SPECIES) -> DataFrame:
+    """The status of each species' file in each release: ``absent``, ``bad_header``, ``year_gap`` or ``ok``."""
     found = (
-        expected.withColumn("file_path", format_label(path, release=F.col("release_name")))
+        for_each(release_names(source_files), "em", species)
+        .withColumn("file_path", format_label(_PATH, release=F.col("release_name")))
         .join(describe_headers(source_files), "file_path", "left")
         .join(lines.groupBy("file_path").count(), "file_path", "left")
     )
@@ -62,7 +69,7 @@ def unusable_lines(source_files: DataFrame, lines: DataFrame, mapping: DataFrame
 
 def store_release(release: Release, output: str) -> DataFrame:
     """Publish a release's ``values``, partitioned by species, and a ``quarantine`` of its malformed lines."""
-    spark = release.lines.sparkSession
+    spark, release = release.lines.sparkSession, release.staged()
     side_by_side(
         spark,
         lambda: write_table(release.long(), f"{output}/values", ["species"]),

@@ -22,7 +22,7 @@ from airledger.sources.inputs import input_path
 from airledger.sources.release import MALFORMED, Release
 from airledger.sources.sheets import read_sector_mapping
 from airledger.sources.wide_csv import read_wide_csv, write_wide_csv
-from airledger.sources.workspace import run_folder, stage
+from airledger.sources.workspace import run_folder
 from airledger.vocabulary import COUNTRY_GROUPS, INVENTORY_UNITS
 
 INVENTORY_TABLE = "inventory"
@@ -34,8 +34,9 @@ def national_inventory(
     mapping: DataFrame,
     units: Mapping[str, str] = INVENTORY_UNITS,
     country_groups: Mapping[str, Sequence[str]] = COUNTRY_GROUPS,
+    with_world: bool = True,
 ) -> DataFrame:
-    """Wide table of Mt per year by ``gas``, merged ``country`` and reporting ``sector``, with World totals.
+    """Wide table of Mt per year by ``gas``, merged ``country`` and reporting ``sector``, and the World's totals.
 
     Repeated lines add up, a sector with several targets counts fully in each, and missing values and years that a
     file lacks count as 0. ``units`` only labels the rows.
@@ -43,7 +44,7 @@ def national_inventory(
     labels = {"gas": F.col("em"), "country": group_label("country", country_groups), "sector": F.col("report_sector")}
     # Lines are relabelled while their amounts are still one array, which is cheaper to copy than a column per year.
     lines = map_labels(screen_labels(release.lines).where(F.isnull("reason")), mapping).withColumns(labels)
-    series = release.with_lines(also_for_world(lines)).wide(list(labels))
+    series = release.with_lines(also_for_world(lines) if with_world else lines).wide(list(labels))
     years = year_columns(series)
     in_mt = scale(sum_by(series, list(labels), years), mass_factor(REPORTING_PREFIX, "Mt"), years)
     return select_wide(in_mt.withColumn("unit", look_up("gas", units)), [*labels, "unit"])
@@ -55,6 +56,7 @@ def run_inventory_job(
     output: str,
     units: Mapping[str, str] = INVENTORY_UNITS,
     strict: bool = False,
+    country_groups: Mapping[str, Sequence[str]] = COUNTRY_GROUPS,
     **parameters,
 ) -> DataFrame:
     """Publish the wide CSV ``inventory`` under ``output`` and return it as read back.
@@ -63,9 +65,8 @@ def run_inventory_job(
     ``strict``, a line of an unmapped sector stops the job instead of vanishing from the totals.
     """
     spark = mapping.sparkSession
-    screened = screen_sectors(screen_labels(release.lines), mapping).drop("years")
-    parsed = stage(screened.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
-    release = release.with_lines(parsed)
+    release = release.with_lines(screen_sectors(screen_labels(release.lines), mapping)).staged()
+    parsed = release.lines
     well_formed = parsed.where(~F.col("reason").isin(*MALFORMED).eqNullSafe(True))
     unmapped = parsed.where(F.col("reason") == "unmapped_sector").select("sector").first() if strict else None
     if unmapped:
@@ -75,8 +76,8 @@ def run_inventory_job(
         f"{output}/reports/sector_mapping": mapping_findings(well_formed, mapping),
         f"{output}/reports/units": unit_findings(well_formed, units),
     }
-    inventory = national_inventory(release, mapping, units)
-    write_wide_csv(inventory, f"{output}/{INVENTORY_TABLE}", reports=reports, **parameters)
+    inventory = national_inventory(release, mapping, units, country_groups)
+    write_wide_csv(inventory, f"{output}/{INVENTORY_TABLE}", reports=reports, country_groups=country_groups, **parameters)
     return read_wide_csv(spark, f"{output}/{INVENTORY_TABLE}")
 
 

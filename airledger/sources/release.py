@@ -1,12 +1,11 @@
-"""An inventory release: one wide CSV file per species, each with four labels in its own order and its own years.
+"""An inventory release: one wide CSV file per species, each with the labels in its own order and its own years.
 
 All files are read in a single scan. Every line is joined to a description of its file's header and parsed by it,
 so a file is split over as many tasks as its size calls for.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,17 +14,17 @@ from pyspark.sql import functions as F
 from airledger.errors import InputError
 from airledger.functions.csv_fields import field_numbers, has_only_numbers, split_fields, unquote
 from airledger.functions.evaluation import computed_once
+from airledger.functions.labels import look_up
 from airledger.functions.numbers import known
 from airledger.functions.periods import year_from_header
 from airledger.operators.bounded import broadcast_if_small, collect_bounded, lookup_table
-from airledger.session import side_by_side
 from airledger.sources import files
 from airledger.sources.inputs import load
+from airledger.sources.workspace import stage
 from airledger.vocabulary import INVENTORY_LABELS, INVENTORY_RELEASE, SPECIES
 
 RAW_FOLDER = "inventory/data_raw"
 FILE_NAME = "{em}_INV_emissions_by_country_sector_v{release}.csv"
-N_LABELS = len(INVENTORY_LABELS)
 
 # The reasons that parse_lines gives.
 MALFORMED = ("no_header", "blank", "field_count", "bad_number")
@@ -36,12 +35,13 @@ _ROW_IN_PARTITION = 2**33 - 1
 
 @dataclass(frozen=True)
 class ReleaseFiles:
-    """Where the files of one release are."""
+    """Where the files of one release are, and which labels they have."""
 
     release: str = INVENTORY_RELEASE
     folder: str = RAW_FOLDER
     species: Sequence[str] = SPECIES
     file_name: str = FILE_NAME
+    labels: Sequence[str] = INVENTORY_LABELS
 
     @property
     def paths(self) -> dict[str, str]:
@@ -49,44 +49,44 @@ class ReleaseFiles:
         return {em: f"{self.folder}/{self.file_name.format(em=em, release=self.release)}" for em in self.species}
 
 
-def describe_headers(headers: DataFrame) -> DataFrame:
+def describe_headers(headers: DataFrame, labels: Sequence[str] = INVENTORY_LABELS) -> DataFrame:
     """Add to each ``header_line`` its ``label_names``, its ``years`` and whether it ``is_sound``.
 
-    A sound header has the four labels in any order, then at least one year and no year twice.
+    A sound header has the labels in any order, then at least one year and no year twice.
     """
     fields = F.transform(split_fields("header_line"), unquote)
     described = headers.withColumns(
         {
-            "label_names": F.slice(fields, 1, N_LABELS),
-            "years": F.transform(_after_labels(fields), year_from_header),
+            "label_names": F.slice(fields, 1, len(labels)),
+            "years": F.transform(_after(labels, fields), year_from_header),
         }
     )
     n_years = F.array_size(F.array_distinct(F.array_compact("years")))
-    is_sound = (F.sort_array("label_names") == F.lit(sorted(INVENTORY_LABELS))) & (n_years == F.array_size("years"))
+    is_sound = (F.sort_array("label_names") == F.lit(sorted(labels))) & (n_years == F.array_size("years"))
     return described.withColumn("is_sound", (is_sound & (n_years > 0)).eqNullSafe(True))
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: DataFrame, labels: Sequence[str] = INVENTORY_LABELS) -> DataFrame:
     """Parse each ``line_text`` by its described header. Works on streams too.
 
-    Adds the header's columns, the four labels (null if empty), ``amounts`` in the order of the header's years (null or
+    Adds the header's columns, the labels (null if empty), ``amounts`` in the order of the header's years (null or
     NaN if missing), and ``reason``, which says why the line is malformed and is null if it isn't.
     """
     reason = (
         F.when(F.isnull("label_names"), "no_header")
         .when(F.col("line_text") == "", "blank")
         .when(F.array_size("fields") != F.array_size("label_names") + F.array_size("years"), "field_count")
-        .when(~has_only_numbers("line_text", N_LABELS), "bad_number")
+        .when(~has_only_numbers("line_text", len(labels)), "bad_number")
     )
-    labels = {
+    texts = {
         name: F.nullif(unquote(F.get("fields", F.array_position("label_names", name).cast("int") - 1)), F.lit(""))
-        for name in INVENTORY_LABELS
+        for name in labels
     }
     return (
         lines.select("*", computed_once(fields=split_fields("line_text")))
         .join(broadcast_if_small(headers), "file_path", "left")
-        .select("*", computed_once(**labels, reason=reason))
-        .withColumn("amounts", field_numbers(_after_labels(F.col("fields"))))
+        .select("*", computed_once(**texts, reason=reason))
+        .withColumn("amounts", field_numbers(_after(labels, F.col("fields"))))
         .drop("fields", "label_names", "is_sound")
     )
 
@@ -101,6 +101,7 @@ class Release:
 
     lines: DataFrame
     file_years: Mapping[str, list[int]]
+    labels: Sequence[str] = INVENTORY_LABELS
 
     @classmethod
     def from_files(cls, spark: SparkSession, where: ReleaseFiles) -> "Release":
@@ -111,20 +112,24 @@ class Release:
         file_path = F.coalesce(*(F.when(part.contains(f"{files.uri_path(spark, path)}/"), path) for path in paths))
         lines = spark.read.text(paths).select(file_path, "value", part).toDF("file_path", "line_text", "part")
         header_of = F.when(F.col("line_text") == F.col("header_line"), F.col("part"))
-        return cls(parse_lines(lines, headers).withColumn("header_of", header_of).drop("part", "header_line"), years)
+        parsed = parse_lines(lines, headers, where.labels).withColumn("header_of", header_of)
+        return cls(parsed.drop("part", "header_line"), years, where.labels)
 
     @classmethod
     def from_tables(cls, source_files: DataFrame, lines: DataFrame, where: ReleaseFiles) -> "Release":
         """Read files that are stored as a listing with their headers and a table of their lines."""
         headers, years = _checked_headers(lines.sparkSession, where, _stored_headers(source_files, where))
         wanted = lines.where(F.col("file_path").isin(*where.paths.values()))
-        return cls(parse_lines(wanted.withColumn("header_of", F.lit(None).cast("string")), headers), years)
+        parsed = parse_lines(wanted.withColumn("header_of", F.lit(None).cast("string")), headers, where.labels)
+        return cls(parsed.drop("header_line"), years, where.labels)
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, release: str = INVENTORY_RELEASE) -> "Release":
+    def load(
+        cls, spark: SparkSession, data_dir: str, release: str = INVENTORY_RELEASE, species: Sequence[str] = SPECIES
+    ) -> "Release":
         """A release that is stored in a data folder's tables."""
         source_files, lines = load(spark, data_dir, "source_files"), load(spark, data_dir, "inventory_lines")
-        return cls.from_tables(source_files, lines, ReleaseFiles(release))
+        return cls.from_tables(source_files, lines, ReleaseFiles(release, species=species))
 
     @property
     def years(self) -> list[int]:
@@ -133,15 +138,22 @@ class Release:
 
     def with_lines(self, lines: DataFrame) -> "Release":
         """The same release, with lines that were worked on further."""
-        return Release(lines, self.file_years)
+        return replace(self, lines=lines)
 
-    def long(self) -> DataFrame:
-        """One row per line without a ``reason`` and year of its own file."""
+    def staged(self) -> "Release":
+        """The same release, parsed now and once for all who read it. Only lines with a ``reason`` keep their text."""
+        text = F.when(F.isnotnull("reason"), F.col("line_text"))
+        return self.with_lines(stage(self.lines.drop("years").withColumn("line_text", text)))
+
+    def long(self, *more: str) -> DataFrame:
+        """One row per line without a ``reason`` and year of its own file, with any ``more`` columns of the line."""
+        own_years = pa.array(self.file_years.values(), pa.list_(pa.int32()))
+        years = lookup_table(self.lines.sparkSession, {"file_path": list(self.file_years), "years": own_years})
         # No line is without amounts; the outer form only spares Spark from parsing them again to find that out.
         values = F.posexplode_outer("amounts").alias("position", "amount")
-        kept = self.lines.where(F.isnull("reason")).select("*", values)
+        kept = self.lines.where(F.isnull("reason")).drop("years").join(years, "file_path").select("*", values)
         year = F.get("years", "position").alias("yr")
-        return kept.select("species", "file_path", *INVENTORY_LABELS, year, known("amount").alias("amount"))
+        return kept.select("species", "file_path", *self.labels, year, known("amount").alias("amount"), *more)
 
     def wide(self, labels: Sequence[str] = INVENTORY_LABELS) -> DataFrame:
         """One row per line without a ``reason``, with a column for every year of the release."""
@@ -166,24 +178,28 @@ class Release:
 def export_release(source_files: DataFrame, lines: DataFrame, stored: ReleaseFiles, folder: str) -> ReleaseFiles:
     """Write a release that is stored in tables out as CSV under a new folder, and tell where it now is.
 
-    Each file becomes a folder of parts that all start with its header, so no task has to write a whole file.
+    The lines are read once. Each file becomes a folder of parts that all start with its header, so no task has to
+    write a whole file: the first line of a task brings along the headers of all species.
     """
     spark = lines.sparkSession
-    exported = ReleaseFiles(stored.release, folder, stored.species, stored.file_name)
-    headers = _stored_headers(source_files, stored)
-
-    def export(em: str) -> None:
-        if stored.paths[em] not in headers:
-            return
-        header = f"{headers[stored.paths[em]] or ''}\n"
-        starts_part = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-        text = F.concat(F.when(starts_part, header).otherwise(""), "line_text")
-        parts = lines.where(F.col("file_path") == stored.paths[em]).select(text)
-        parts.write.option("maxRecordsPerFile", 0).text(exported.paths[em])
-        if files.first_line(spark, exported.paths[em]) is None:
-            files.create_text(spark, f"{exported.paths[em]}/header.txt", header)
-
-    side_by_side(spark, *(partial(export, em) for em in stored.species))
+    headers = {path: header or "" for path, header in _stored_headers(source_files, stored).items()}
+    if headers:
+        line = F.array(F.struct("file_path", F.lit(1).alias("order"), "line_text"))
+        opening = F.array(*(F.struct(F.lit(path), F.lit(0), F.lit(header)) for path, header in headers.items()))
+        opening = opening.cast("array<struct<file_path: string, order: int, line_text: string>>")
+        starts_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
+        wanted = lines.where(F.col("file_path").isin(*headers)).withColumn("starts_task", starts_task)
+        texts = wanted.select(F.inline(F.when(F.col("starts_task"), F.concat(opening, line)).otherwise(line)))
+        species = look_up("file_path", {path: em for em, path in stored.paths.items()})
+        parts = texts.withColumn("em", species).sortWithinPartitions("em", "order").select("em", "line_text")
+        parts.write.option("maxRecordsPerFile", 0).partitionBy("em").text(folder)
+
+    exported = replace(stored, folder=folder)
+    for em, path in stored.paths.items():
+        if files.exists(spark, f"{folder}/em={em}"):
+            files.move(spark, f"{folder}/em={em}", exported.paths[em])
+        elif path in headers:
+            files.create_text(spark, exported.paths[em], f"{headers[path]}\n")
     return exported
 
 
@@ -193,8 +209,8 @@ def _count_lines(lines: DataFrame, *columns: str) -> DataFrame:
     return lines.groupBy(*columns, "header_of").count().select(*columns, n_lines).where(F.col("n_lines") > 0)
 
 
-def _after_labels(fields: Column) -> Column:
-    return F.slice(fields, N_LABELS + 1, F.array_size(fields))
+def _after(labels: Sequence[str], fields: Column) -> Column:
+    return F.slice(fields, len(labels) + 1, F.array_size(fields))
 
 
 def _stored_headers(source_files: DataFrame, where: ReleaseFiles) -> dict[str, str | None]:
@@ -213,8 +229,8 @@ def _checked_headers(
     paths = list(where.paths.values())
     lines = pa.array([header_lines[path] for path in paths], pa.string())
     listing = lookup_table(spark, {"species": list(where.paths), "file_path": paths, "header_line": lines}, hint=False)
-    headers = collect_bounded(describe_headers(listing), len(paths), "headers")
+    headers = collect_bounded(describe_headers(listing, where.labels), len(paths), "headers")
     unsound = [header["file_path"] for header in headers.to_pylist() if not header["is_sound"]]
     if unsound:
-        raise InputError(f"the header isn't four labels followed by distinct years in {', '.join(unsound)}")
+        raise InputError(f"the header isn't the labels followed by distinct years in {', '.join(unsound)}")
     return lookup_table(spark, headers), {header["file_path"]: header["years"] for header in headers.to_pylist()}

@@ -51,6 +51,8 @@ def write_awkward_tables(folder: str, **replacements: Sequence[Sequence]) -> Non
         "region_links": _REGION_LINKS,
         "fire_rasters": [(path, *strip) for path in FIRE_FILES for strip in _fire_file(dice, path)],
         "raster_chunks": _chunks(dice),
+        "raster_files": [],
+        "grid_files": [],
         "grid_template": [(TARGET_LAT[number % 8], lon, 1) for number, lon in enumerate(TARGET_LON)],
         "country_mask": _mask(dice),
         "factor_lines": enumerate(_factor_lines(dice), 1),

@@ -14,6 +14,7 @@ from airledger.plans.fire.countries import load_fires_and_factors
 from airledger.plans.fire.factors import EmissionFactors, run_factor_job
 from airledger.plans.fire.gridding import merge_raster_variables, write_monthly_grid
 from airledger.plans.fire.intake import (
+    compare_beta_final,
     ingest_chunks,
     ingest_raster_chunks,
     load_yearly_mass,
@@ -27,7 +28,7 @@ from airledger.plans.fire.report import FireJob
 from airledger.sources.inputs import load
 from airledger.sources.raster_files import list_files, read_fire_files, read_mask_file
 from airledger.sources.rasters import INCOMING_FOLDER, RasterArchive
-from airledger.sources.tables import read_table, stored_partitions
+from airledger.sources.tables import read_table
 from airledger.sources.wide_csv import read_wide_csv
 from airledger.vocabulary import FIRE_TYPES
 from tests.support import assert_same_rows, frame, run_sql, tuples
@@ -92,6 +93,18 @@ def test_the_worked_example_from_files_to_report(spark, tmp_path, output):
     labels = read_table(spark, f"{output}/reports/fire_report_labels")
     assert dict(tuples(labels, "label_name", "n_distinct"))["variable"] == 40
 
+    # A year that is already stored isn't decoded again, so it doesn't matter that its file is now ruined on purpose.
+    (tmp_path / "raw files/F1.0_2000.hdf5").write_text("ruined")
+    save_arrays(tmp_path / "raw files/F1.0_2002.hdf5", yearly_file(january=1))
+    save_arrays(tmp_path / "late/F1.0_2001.hdf5", yearly_file(january=8))
+    data_dir = f"{tmp_path}/tables"
+    assert main(["import-fire", "--output", data_dir, "--rasters", f"{tmp_path}/raw files"]) == 0
+    assert main(["import-fire", "--output", data_dir, "--rasters", f"{tmp_path}/late"]) == 1
+    assert main(["import-fire", "--output", data_dir, "--rasters", f"{tmp_path}/late", "--incoming"]) == 0
+    assert RasterArchive.load(spark, data_dir).years == [2000, 2001, 2002]
+    assert load(spark, data_dir, "source_files").count() == 4
+    assert tuples(compare_beta_final(spark, data_dir).where("new_kg > 0"), "n_gained", "n_same") == [(0, 4), (1, 3)]
+
 
 def test_rasters_read_in_bands_keep_the_same_strips_for_a_whole_month(spark, tmp_path):
     burned, share = np.zeros((2, 5, 40))
@@ -106,7 +119,7 @@ def test_rasters_read_in_bands_keep_the_same_strips_for_a_whole_month(spark, tmp
     assert list(places.values()) == [every_strip, *[[(0, 0), (2, 16), (4, 32)]] * 2, [], []]
     for file_path, dataset, iy, ix0, values in strips:
         assert file_path == "in/F_2000.hdf5"
-        np.testing.assert_array_equal(values, rasters[dataset][iy, ix0 : ix0 + 16])
+        np.testing.assert_array_equal(np.array(values, float), rasters[dataset][iy, ix0 : ix0 + 16])
 
 
 def test_hdf5_files_read_like_numpy_archives(spark, tmp_path):
@@ -168,11 +181,12 @@ def test_a_restart_redoes_the_first_stage_only_if_its_file_does_not_fit(spark, a
 
     FireJob(spark, awkward, output).save_countries()
     monkeypatch.setattr(FireJob, "save_countries", refuse)
-    assert FireJob(spark, awkward, output).run().count() > 0
+    report = tuples(FireJob(spark, awkward, output).run())
+    assert report and tuples(FireJob(spark, f"{output}/no inputs", output).run()) == report
     for other_parameter in ({"voc_unit": "kg C"}, {"earth": WGS84}):
         with pytest.raises(RuntimeError, match="reading rasters"):
             FireJob(spark, awkward, output, **other_parameter).run()
-    next(Path(output).glob("fire_countries/version=1/part-*")).write_text("country\n")
+    next(Path(output).glob("fire_countries/part-*")).write_text("country\n")
     with pytest.raises(RuntimeError, match="reading rasters"):
         FireJob(spark, awkward, output).run()
 
@@ -188,8 +202,9 @@ def test_unusable_mask_rows_are_quarantined(spark, awkward, output):
 def test_incoming_files_replace_only_their_years(spark, awkward, output, store):
     incoming = RasterArchive.load(spark, awkward, INCOMING_FOLDER)
     store(RasterArchive.load(spark, awkward), output)
+    before = set(Path(output).rglob("part-*"))
     store(incoming, output)
-    is_new = {year: folder.startswith("version=2") for year, folder in stored_partitions(spark, output).items()}
+    is_new = {part.parent.name.removeprefix("yr="): part not in before for part in Path(output).rglob("part-*")}
     assert is_new == {"1999": False, "2000": False, "2002": False, "2003": True, "2005": True}
     once = tuples(read_table(spark, output))
     store(incoming, output)
@@ -200,7 +215,7 @@ def test_one_species_and_year_of_the_flux_maps_can_be_read_alone(spark, awkward,
     fires, factors = load_fires_and_factors(spark, awkward)
     write_flux_maps(fires.archive, fires.bilinear, factors, output)
     sql = "SELECT * EXCLUDE (em) FROM gridded_species_flux WHERE em = 'NOx' AND year(month_start) = 2000"
-    assert_same_rows(spark.read.parquet(f"{output}/version=1/em=NOx/yr=2000").toArrow(), run_sql(awkward, sql))
+    assert_same_rows(spark.read.parquet(f"{output}/em=NOx/yr=2000").toArrow(), run_sql(awkward, sql))
 
 
 def decoded_rows(data_dir):
@@ -236,10 +251,10 @@ def test_chunks_are_decoded_and_merged_with_the_other_variables(spark, request,
 def test_a_restarted_ingest_skips_finished_files(spark, awkward, output):
     chunks = load(spark, awkward, "raster_chunks")
     ingest_chunks(chunks.where(F.col("file_path").contains("data_raw")), output)
-    finished = stored_partitions(spark, output)
+    finished = set(Path(output).rglob("part-*"))
     for _ in range(2):
         ingest_chunks(chunks, output)
-    assert finished.items() < stored_partitions(spark, output).items()
+    assert finished < set(Path(output).rglob("part-*"))
     assert tuples(read_ingested_rows(spark, output)) == list(decoded_rows(awkward))
     reasons = ["no_payload", "cut_off", "cut_off", "corrupt", "wrong_length", "wrong_length"]
     assert tuples(read_quarantined_chunks(spark, output), "chunk_id", "reason") == list(enumerate(reasons, 2))

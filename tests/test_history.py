@@ -1,3 +1,5 @@
+import json
+from dataclasses import asdict
 from pathlib import Path
 
 import numpy as np
@@ -5,11 +7,13 @@ import pytest
 
 from airledger.cli import main
 from airledger.errors import CheckFailed, InputError
-from airledger.operators.reshape import to_long
+from airledger.operators.reshape import label_columns, to_long
 from airledger.plans.history.deliveries import publish_regional_history
 from airledger.plans.history.national import Sources, check_unique_keys, check_world_totals, publish_history
-from airledger.plans.history.refresh import OUTPUTS, Refresh
+from airledger.plans.history.refresh import LAND_USE_SCOPE, OUTPUTS, Refresh
 from airledger.plans.history.uncertainty import ErrorModel, propagate_emission_uncertainty, uncertainty_ranges
+from airledger.scope import Scope
+from airledger.sources.outputs import new_draft, superseded
 from airledger.sources.tables import read_table
 from airledger.sources.wide_csv import read_wide_csv
 from tests.awkward import write_awkward_tables
@@ -43,8 +47,9 @@ def test_fires_are_merged_and_converted_like_the_inventory(spark, sources, outpu
 def test_each_scheme_gets_a_folder_and_unclear_countries_are_reported(spark, sources, output):
     links = frame(spark, "region_links", [("usa", "a", "West"), ("usa", "a", "North"), ("isr_pse", "b", "East")])
     publish_regional_history(sources, links, output)
-    scheme = read_wide_csv(spark, f"{output}/regional_history/version=1/folder=a").where("sector = 'Energy'")
+    scheme = read_wide_csv(spark, f"{output}/regional_history/folder=a").where("sector = 'Energy'")
     assert tuples(scheme, "region", "2000") == [("North", 2), ("Unassigned", 1)]
+    assert tuples(read_wide_csv(spark, f"{output}/regional_history").select("scheme").distinct()) == [("a",), ("b",)]
     unclear = read_table(spark, f"{output}/reports/unclear_regions")
     assert tuples(unclear, "scheme", "country", "n_regions") == [("a", "isr_pse", 0), ("a", "usa", 2), ("b", "usa", 0)]
 
@@ -66,16 +71,37 @@ def test_a_refresh_does_only_what_is_left_or_stale(spark, awkward, output, capsy
     stopped = Refresh(spark, awkward, output).steps()
     assert [next(stopped), next(stopped)] == list(OUTPUTS[:2])
     # A made-up leftover of a write that was cut off.
-    Path(output, "fire_report/version=1").mkdir(parents=True)
-    Path(output, "fire_report/version=1/part-0.csv").write_text("model,scen")
+    draft = Path(new_draft(spark, f"{output}/fire_report"))
+    draft.mkdir(parents=True)
+    (draft / "part-0.csv").write_text("model,scen")
     assert list(Refresh(spark, awkward, output).run_log()) == list(OUTPUTS[:2])
 
     assert Refresh(spark, awkward, output).run() == list(OUTPUTS[2:])
     assert Refresh(spark, awkward, output).run() == []
     assert main(["refresh", "--input", awkward, "--output", output, "--fire-release", "renamed"]) == 0
-    assert [line[-1] for line in capsys.readouterr().out.split()] == ["1", "1", "3", "1"]
-    assert main(["locate", f"{output}/fire_report", "--superseded"]) == 0
-    assert capsys.readouterr().out.split() == [f"{output}/fire_report/version={number}" for number in (1, 2)]
+    assert capsys.readouterr().out.split() == [f"{output}/fire_report"]
+    assert main(["superseded", f"{output}/fire_report"]) == 0
+    assert [line.split("-")[-2] for line in capsys.readouterr().out.split()] == ["draft", "replaced"]
+
+
+def test_another_scope_replaces_every_file_for_plain_readers(spark, awkward, tmp_path, output):
+    Refresh(spark, awkward, output).run()
+    (tmp_path / "scope.json").write_text(json.dumps(asdict(LAND_USE_SCOPE)))
+    assert main(["refresh", "--input", awkward, "--output", output, "--scope", f"{tmp_path}/scope.json"]) == 0
+    for name in OUTPUTS:
+        plain, own = spark.read.csv(f"{output}/{name}", header=True), read_wide_csv(spark, f"{output}/{name}")
+        assert (plain.columns, plain.count()) == (own.columns, own.select(label_columns(own)).distinct().count())
+        assert len(superseded(spark, f"{output}/{name}")) == 1
+    assert_same_rows(to_long(own).toArrow(), run_sql(awkward, "SELECT * FROM build_configured_history"))
+    with pytest.raises(InputError, match="factors lack SF6"):
+        Refresh(spark, awkward, output, scope=Scope(fire_species=["SF6"])).run()
+
+
+@pytest.mark.parametrize("choice", [{"fire_species": []}, {"country_groups": {"a": ["x"], "b": ["x"]}}, {"gases": []}])
+def test_an_unsound_scope_is_refused(tmp_path, choice):
+    (tmp_path / "scope.json").write_text(json.dumps(choice))
+    with pytest.raises(InputError):
+        Scope.from_file(f"{tmp_path}/scope.json")
 
 
 def test_the_history_counts_organic_compounds_by_mass_whatever_the_report_does(spark, awkward, output):

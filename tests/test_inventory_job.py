@@ -10,8 +10,10 @@ from airledger.errors import InputError
 from airledger.operators.aggregate import sum_by
 from airledger.plans.fire.mask import load_mask_and_grid
 from airledger.plans.inventory.corrections import CorrectedInventory
+from airledger.plans.inventory.importing import ReleaseStore
 from airledger.plans.inventory.intake import export_stored_release, quarantine_inventory_lines, store_release
 from airledger.plans.inventory.totals import spread_over_grid
+from airledger.plans.inventory.transforms import map_sectors
 from airledger.sources.inputs import load
 from airledger.sources.outputs import published
 from airledger.sources.release import Release, ReleaseFiles, export_release
@@ -86,8 +88,9 @@ def test_a_faulty_input_stops_the_job_before_it_publishes(spark, folder, output,
     assert published(spark, f"{output}/inventory") is None
 
 
-def test_an_imported_release_reads_like_its_files(spark, folder, output, capsys):
-    assert run_job(folder, output, command="import-inventory") == 0
+def test_an_imported_release_reads_like_its_files(spark, folder, output):
+    for _ in range(2):
+        assert run_job(folder, output, command="import-inventory") == 0
     tables = load(spark, output, "source_files"), load(spark, output, "inventory_lines")
     imported = Release.from_tables(*tables, ReleaseFiles("r1", species=["CO2", "N2O"]))
     delivered = Release.from_files(spark, ReleaseFiles("r1", str(folder), ["CO2", "N2O"], "{em}-{release}.csv"))
@@ -95,8 +98,27 @@ def test_an_imported_release_reads_like_its_files(spark, folder, output, capsys)
         assert tuples(view(imported).drop("file_path")) == tuples(view(delivered).drop("file_path"))
     assert quarantine_inventory_lines(spark, output).select("line_id").distinct().count() == 6
 
-    assert run_job(folder, output, command="import-inventory") == 1
-    assert "already has" in capsys.readouterr().err
+
+def test_the_newest_imported_release_becomes_the_stored_inventory(spark, folder, output):
+    for em in ("CO2", "N2O"):
+        (folder / f"{em}-r2.csv").write_text(f"em,country,sector,units,X2002\n{em},usa,S1,kt,7\n")
+    assert run_job(folder, output, "--release", "r2", command="import-inventory") == 0
+    stored = set(Path(output).glob("releases/values/*/part-*"))
+    assert run_job(folder, output, command="import-inventory") == 0
+
+    assert stored < set(Path(output).glob("releases/values/*/part-*"))
+    assert tuples(map_sectors(spark, output)) == [(em, "usa", "Energy", 2002, 7, 1) for em in ("CO2", "N2O")]
+    values = ReleaseStore(spark, output, ["CO2", "N2O"]).values()
+    assert tuples(values.groupBy("release_name", "is_current").count()) == [("r1", False, 13), ("r2", True, 2)]
+    assert values.select("series_id").distinct().count() == 9
+
+
+def test_a_release_by_site_is_summed_into_groups_of_ones_own(spark, folder, output):
+    (folder / "CO2-r3.csv").write_text("em,site,country,sector,units,X2000\nCO2,1,usa,S1,kt,500\nCO2,2,can,S1,kt,250\n")
+    (folder / "scope.json").write_text('{"country_groups": {"north": ["can", "usa"]}}')
+    options = ["--release", "r3", "--species", "CO2", "--more-labels", "site", "--scope", f"{folder}/scope.json"]
+    assert run_job(folder, output, *options) == 0
+    assert tuples(read_wide_csv(spark, f"{output}/inventory"), "country", "2000") == [("World", 0.75), ("north", 0.75)]
 
 
 def test_compressed_files_with_odd_names_are_read(spark, tmp_path):
