@@ -74,7 +74,8 @@ def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
     mapping = read_sector_mapping(spark, options.mapping, *options.mapping_columns)
     release = Release.from_files(spark, _release_files(options, [*INVENTORY_LABELS, *options.more_labels]))
     units, groups = YEARLY_UNITS if options.all_units else INVENTORY_UNITS, _scope(options).country_groups
-    run_inventory_job(release, mapping, options.output, units, options.strict, groups, inventory_release=options.release)
+    settings = {"strict": options.strict, "country_groups": groups, "inventory_release": options.release}
+    run_inventory_job(release, mapping, options.output, units, **settings)
     print(f"{options.output}/{INVENTORY_TABLE}")
 
 
@@ -173,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     for with_inventory in (inventory, import_inventory, refresh):
         with_inventory.add_argument("--release", default=INVENTORY_RELEASE)
     for scoped in (inventory, import_inventory, fire, refresh):
-        scoped.add_argument("--scope", metavar="PATH", help="a JSON file of species, country groups and burning sectors")
+        scoped.add_argument("--scope", metavar="PATH", help="a JSON file of species, groups and burning sectors")
     for with_fire in (fire, refresh):
         with_fire.add_argument("--fire-release", default=FIRE_RELEASE)
         with_fire.add_argument("--voc-unit", default=VOC_AS_MASS, choices=VOC_UNITS)

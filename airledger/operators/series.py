@@ -23,7 +23,8 @@ def complete(rows: DataFrame, labels: Sequence[str], fill: float = 0.0) -> DataF
     years = rows.agg(F.collect_set("yr")).scalar()
     every_year = year_maps(rows, labels).withColumn("years", years).withColumn("yr", F.explode_outer("years"))
     amount = F.try_element_at("by_year", "yr")
-    return every_year.select(*labels, "yr", F.nvl(amount, F.lit(fill)).alias("amount"), amount.isNull().alias("is_filled"))
+    filled = F.coalesce(amount, F.lit(fill)).alias("amount")
+    return every_year.select(*labels, "yr", filled, amount.isNull().alias("is_filled"))
 
 
 def interpolate_gaps(rows: DataFrame, labels: Sequence[str] = ("series_id",)) -> DataFrame:

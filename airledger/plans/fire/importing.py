@@ -47,4 +47,5 @@ def import_fire_files(spark: SparkSession, raster_folder: str, data_dir: str, fo
     require_one_file_per_year(listing.select("file_path").union(stored).distinct(), folder)
     strips = read_fire_files(listing.join(stored.distinct(), "file_path", "left_anti"), folder)
     strips.write.parquet(input_path(data_dir, "fire_rasters"), mode="append")
-    add_to_listing(listing.select("file_path", F.lit(None).cast("string").alias("header_line"), "modified_at"), data_dir)
+    no_header = F.lit(None).cast("string").alias("header_line")
+    add_to_listing(listing.select("file_path", no_header, "modified_at"), data_dir)

@@ -63,7 +63,8 @@ class ReleaseStore:
         statuses = collect_bounded(release_status(source_files, lines, self.species), len(self.species), "files")
 
         def store(name: str, rows: DataFrame) -> None:
-            replace_partitions(rows.withColumn("release_name", F.lit(release)), self._path(name), ["release_name"], [release])
+            named = rows.withColumn("release_name", F.lit(release))
+            replace_partitions(named, self._path(name), ["release_name"], [release])
 
         if usable := [file["em"] for file in statuses.to_pylist() if file["status"] in USABLE]:
             parsed = Release.from_tables(source_files, lines, replace(where, species=usable)).staged()
@@ -92,7 +93,8 @@ class ReleaseStore:
     def values(self) -> DataFrame:
         """The rows of all releases, each with its ``release_name`` and whether that ``is_current``."""
         if published(self.spark, self._path("values")) is None:
-            return self.spark.createDataFrame([], f"release_name string, is_current boolean, {SCHEMAS['inventory_values']}")
+            schema = f"release_name string, is_current boolean, {SCHEMAS['inventory_values']}"
+            return self.spark.createDataFrame([], schema)
         rows = read_table(self.spark, self._path("values"))
         is_latest = F.col("release_name").eqNullSafe(self.current()).alias("is_current")
         return rows.select("release_name", is_latest, *rows.drop("release_name").columns)

@@ -77,8 +77,9 @@ def run_inventory_job(
         f"{output}/reports/units": unit_findings(well_formed, units),
     }
     inventory = national_inventory(release, mapping, units, country_groups)
-    write_wide_csv(inventory, f"{output}/{INVENTORY_TABLE}", reports=reports, country_groups=country_groups, **parameters)
-    return read_wide_csv(spark, f"{output}/{INVENTORY_TABLE}")
+    path = f"{output}/{INVENTORY_TABLE}"
+    write_wide_csv(inventory, path, reports=reports, country_groups=country_groups, **parameters)
+    return read_wide_csv(spark, path)
 
 
 def prepare_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

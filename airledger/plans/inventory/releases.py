@@ -14,7 +14,7 @@ from airledger.sources.release import Release
 
 
 def pair_series(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Match the series of a long table and a wide one. ``points`` has ``(yr, old_kt, new_kt)`` where either has a sum."""
+    """Match the series of a long table and a wide one, into ``points`` of ``(yr, old_kt, new_kt)`` with either sum."""
     new_by_year = F.map_from_arrays(year_numbers(year_columns(new)), year_array(new))
     new_series = new.select(*SERIES, F.map_filter(new_by_year, lambda _, amount: amount.isNotNull()).alias("new"))
     both = year_maps(old, SERIES).join(new_series, list(SERIES), "full")

@@ -6,6 +6,8 @@ WITH counts AS (
         FROM inventory_values
     )
     GROUP BY ALL
+    UNION ALL
+    SELECT unnest(['em', 'country', 'sector', 'units']), NULL, 0
 )
 SELECT label_name,
        coalesce(sum(n) FILTER (text IS NULL), 0)::BIGINT AS n_null,

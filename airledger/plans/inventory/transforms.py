@@ -50,7 +50,8 @@ def merge_countries(values: DataFrame, groups: Mapping[str, Sequence[str]] = COU
     # A bit for each member, in as many words as it takes, counts the distinct ones without a second shuffle.
     places = {member: place for members in groups.values() for place, member in enumerate(members, 1)}
     words = range(max(places.values(), default=0) // 64 + 1)
-    n_members = sum(F.expr(f"bit_count(bit_or(if(place div 64 = {word}, shiftleft(1L, place % 64), 0L)))") for word in words)
+    masks = (F.expr(f"bit_or(if(place div 64 = {word}, shiftleft(1L, place % 64), 0L))") for word in words)
+    n_members = sum(map(F.bit_count, masks))
     labels = {"place": or_zero(look_up("country", places)), "country": group_label("country", groups)}
     merged = values.dropna(subset=list(INVENTORY_LABELS)).withColumns(labels)
     return sum_by(merged, [*INVENTORY_LABELS, "yr"], n_members=n_members.cast("long"))

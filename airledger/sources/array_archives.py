@@ -132,4 +132,5 @@ def _grid_rows(file: dict) -> Iterator[tuple[str, dict]]:
         return
     for iso, weights in zip(arrays["iso"].astype(str).tolist(), arrays["weight"], strict=True):
         y, x = np.nonzero(weights)
-        yield CLAIM, {"iso": pa.repeat(iso, len(y)), "lat": lat[y], "lon": lon[x], "weight": weights[y, x].astype(float)}
+        weight = weights[y, x].astype(np.float64)
+        yield CLAIM, {"iso": pa.repeat(iso, len(y)), "lat": lat[y], "lon": lon[x], "weight": weight}

@@ -43,9 +43,9 @@ def uri_path(spark: SparkSession, path: str) -> str:
 
 
 def uri(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, which means the same on every machine."""
+    """The path as a full URI, by which PyArrow finds it on any machine."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -57,7 +57,8 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A text that changes with the path, size or modification time of any file in or under these paths."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(paths))
-    return "{}:{}".format(*listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+    n_files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n_files}:{digest}"
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:

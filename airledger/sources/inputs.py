@@ -46,7 +46,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, without rows if the data folder doesn't have it yet."""
-    return spark.createDataFrame([], SCHEMAS[name]) if absent_inputs(spark, data_dir, [name]) else load(spark, data_dir, name)
+    if absent_inputs(spark, data_dir, [name]):
+        return spark.createDataFrame([], SCHEMAS[name])
+    return load(spark, data_dir, name)
 
 
 def absent_inputs(spark: SparkSession, data_dir: str, names: Collection[str]) -> list[str]:
@@ -60,7 +62,9 @@ def require_inputs(spark: SparkSession, data_dir: str, names: Collection[str]) -
         raise InputError(f"{data_dir} lacks the tables {', '.join(absent)}")
 
 
-def fingerprint_inputs(spark: SparkSession, data_dir: str, names: Collection[str], optional: Collection[str] = ()) -> str:
+def fingerprint_inputs(
+    spark: SparkSession, data_dir: str, names: Collection[str], optional: Collection[str] = ()
+) -> str:
     """A fingerprint of the tables, by which a saved result is known to be stale. Only optional ones may be absent."""
     require_inputs(spark, data_dir, names)
     present = {*names, *optional} - set(absent_inputs(spark, data_dir, optional))
@@ -68,7 +72,7 @@ def fingerprint_inputs(spark: SparkSession, data_dir: str, names: Collection[str
 
 
 def add_to_listing(source_files: DataFrame, data_dir: str) -> None:
-    """Add files to the data folder's listing unless they are in it. An import does this last, when their rows are in."""
+    """Add files to the data folder's listing unless they are in it. An import does this last."""
     listed = load_or_empty(source_files.sparkSession, data_dir, "source_files")
     new = source_files.join(listed, "file_path", "left_anti").hint("rebalance")
     new.write.parquet(input_path(data_dir, "source_files"), mode="append")

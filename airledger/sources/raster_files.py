@@ -51,7 +51,8 @@ def cut_into_strips(raster: np.ndarray, is_kept: np.ndarray) -> tuple[np.ndarray
     widths = np.diff(starts, append=raster.shape[1])
     rows, strips = np.nonzero(is_kept)
     values = pa.array(raster[np.repeat(is_kept, widths, axis=1)].astype(np.float64), from_pandas=True)
-    return rows.astype(np.int32), starts[strips], pa.ListArray.from_arrays(np.append(0, widths[strips].cumsum()), values)
+    bounds = np.append(0, widths[strips].cumsum())
+    return rows.astype(np.int32), starts[strips], pa.ListArray.from_arrays(bounds, values)
 
 
 def read_fire_files(

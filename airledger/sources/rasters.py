@@ -82,7 +82,7 @@ class RasterArchive:
             (F.col("ix0") + F.col("n_cols") - 1).alias("last_ix"),
         )
         winners, strip = broadcast_if_few(winners), ("dataset", "iy", "ix0", "vals")
-        in_tile = (F.col("file_path") == F.col("stands_for")) & F.col("ix0").between(F.col("first_ix"), F.col("last_ix"))
+        in_tile = F.expr("file_path = stands_for AND ix0 BETWEEN first_ix AND last_ix")
         kept = cut_at_tiles(self.all_strips).join(winners, in_tile, "left_anti").select("file_path", *strip)
         delivered = decoded.where(F.col("kind") == STRIP).join(winners, "file_id").select("stands_for", *strip)
         return RasterArchive(kept.union(delivered), self.folder)
@@ -132,7 +132,7 @@ class RasterArchive:
         return attach_layer(cells, self._static(CELL_AREA).drop("dataset"), "area_m2")
 
     def cells_with_area(self, layers: Mapping[str, str]) -> DataFrame:
-        """``monthly_cells`` with the stored ``area_m2``. Grouping them by ``iy``, ``tile`` and more needs no shuffle."""
+        """``monthly_cells`` with the stored ``area_m2``. They come partitioned by ``iy`` and ``tile``."""
         return self.with_area(merge_layers(in_tiles(self.monthly_strips(layers)), list(layers)))
 
     def report_strips(self) -> DataFrame:

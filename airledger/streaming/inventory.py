@@ -52,7 +52,7 @@ def start_sector_totals(feed: Feed, mapping: DataFrame) -> StreamingQuery:
     """Keep Mt by species, country, reporting sector and year in ``totals``. A series counts once per year."""
     values = reportable(feed.read("inventory_values")).select("series_id", "yr", "em", "country", "sector", "amount")
     totals = (
-        map_labels(drop_copies(values, ["series_id", "yr"]), mapping)
+        drop_copies(map_labels(values, mapping).drop("sector"), ["series_id", "yr", "report_sector"])
         .groupBy(*SECTOR_TOTALS_KEY)
         .agg((F.sum("amount") * mass_factor("kt", "Mt")).alias("amount_mt"), F.count("*").alias("n_series"))
     )

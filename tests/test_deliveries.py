@@ -87,7 +87,8 @@ def test_the_updated_report_is_that_of_rasters_replaced_by_hand(spark, sample, t
 
 def test_a_tile_is_replaced_by_its_newest_file_whenever_that_comes(spark, tmp_path, capsys):
     def file(file_id, year, ix0, day, burned, **changes):
-        arrays = {"lat": np.ones((1, 16)), "lon": np.arange(16.0)[None] + ix0, "ancill/grid_cell_area": np.ones((1, 16))}
+        ones = np.ones((1, 16))
+        arrays = {"lat": ones, "lon": ones * np.arange(ix0, ix0 + 16), "ancill/grid_cell_area": ones}
         np.savez(payload := io.BytesIO(), **arrays | {"emissions/01/DM": np.eye(1, 16, dtype=">f4") * burned} | changes)
         return file_id, f"tile_{ix0}/F_{year}.npz", ix0, datetime(2024, 1, day), payload.getvalue()
 

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.operators.series import interpolate_gaps
 from airledger.plans.fire.attribution import unclaimed_mass
@@ -113,7 +114,8 @@ def test_ranks_follow_the_last_digit_and_the_calendar(spark):
 
 def test_the_sector_that_reaches_the_mark_is_the_last_key_category(spark):
     rows = values(spark, *(series(0, {1: kt}, sector=name) for name, kt in {"x": 2, "y": -4, "z": 2, "0": 0}.items()))
-    assert tuples(key_sectors(rows, coverage=0.75), "rank_no", "sector", "running_share") == [(1, "y", 0.5), (2, "x", 0.75)]
+    found = key_sectors(rows, coverage=0.75)
+    assert tuples(found, "rank_no", "sector", "running_share") == [(1, "y", 0.5), (2, "x", 0.75)]
 
 
 def test_growth_and_means_go_by_calendar_year(spark):
@@ -146,7 +148,8 @@ def test_trends_and_anomalies_count_years_without_fire_as_zero(spark):
 
 
 def test_missing_times_zero_is_missing(spark, output):
-    rasters = {"DM": [NAN, 2, 0], "partitioning/DM_PEAT": [0, 0, 0], "partitioning/DM_SAVA": [1, 0.5, None], "C": [0, 3]}
+    shares = {"partitioning/DM_PEAT": [0, 0, 0], "partitioning/DM_SAVA": [1, 0.5, None]}
+    rasters = {"DM": [NAN, 2, 0], "C": [0, 3], **shares}
     strips = [(FILE, f"emissions/01/{name}", 0, 0, vals) for name, vals in rasters.items()]
     write_monthly_grid(RasterArchive(frame(spark, "fire_rasters", strips)), output)
     assert tuples(read_table(spark, output), "fire_type", "ix", "amount") == [
