@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.evaluation import computed_once
@@ -134,24 +134,20 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, vocabulary: Vocabulary, ids_per_language: int = 2000, passes: int = 3, max_languages: int = 250
+    docs: DataFrame, vocabulary: Vocabulary, sample_size: int = 2000, passes: int = 3, max_languages: int = 250
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of the rows that have both, by expectation maximisation.
+    """Learn from the ``text`` and ``lang`` of the rows that have a language, by expectation maximisation.
 
-    The priors come from all these rows. The pieces' probabilities come from a repeatable sample: in each language,
-    the rows of the ``ids_per_language`` ids with the smallest hashes. More than ``max_languages`` are an error.
+    The priors come from all these rows. The pieces' probabilities come from a repeatable sample of about
+    ``sample_size`` rows per language, or all if it has no more. Over ``max_languages`` languages are an error.
     """
-    spark = docs.sparkSession
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", F.xxhash64("doc_id").alias("draw"), "text")
-    per_id = labelled.groupBy("lang", "draw").count()
-    drawn = per_id.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    last_draws = drawn.where(F.col("rank") <= ids_per_language).groupBy("lang").agg(F.max("draw").alias("last_draw"))
-    summary = last_draws.join(labelled.groupBy("lang").count(), "lang")
-    languages = collect_bounded(summary, max_languages, "languages").sort_by("lang")
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", "doc_id", "text")
+    languages = collect_bounded(labelled.groupBy("lang").count(), max_languages, "languages").sort_by("lang")
     n_languages = len(languages)
 
-    numbered = lookup_table(spark, languages.append_column("language", pa.array(range(n_languages), pa.int32())))
-    sample = labelled.join(numbered, "lang").where(F.col("draw") <= F.col("last_draw"))
+    numbered = languages.append_column("language", pa.array(range(n_languages), pa.int32()))
+    is_drawn = F.pmod(F.xxhash64("doc_id", "text"), F.col("count")) < sample_size
+    sample = labelled.join(lookup_table(docs.sparkSession, numbered), "lang").where(is_drawn)
     counted = sample.select("language", whole_text()).mapInArrow(_count_words, "language int, word string, n long")
     word_counts = stage(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
 
@@ -165,7 +161,8 @@ def fit_language_model(
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row, from its text alone; see ``LanguageModel.guess``."""
-    return docs.select("doc_id", model.guess(docs.sparkSession, whole_text()).alias("guess")).select("doc_id", "guess.*")
+    guess = model.guess(docs.sparkSession, whole_text())
+    return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
 
 def keep_identified(
