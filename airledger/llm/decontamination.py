@@ -67,13 +67,14 @@ class Decontamination:
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``(doc_id, contaminated, n_items, item_id, coverage, tiles)`` for every row.
 
-        The last three are of the best covered item, of equals the one with the smallest id; null for a clean document.
+        The last three are of the best covered item, of equals the one with the smallest id. A clean document has
+        neither item nor tiles, and coverage 0.
         """
         best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id"))
         found = self.leaks(docs, benchmark).groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
-        n_items = F.coalesce("n_items", F.lit(0))
         joined = docs.select(document_key()).join(found, "key", "left")
-        return joined.select("key.doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "best.*")
+        report = joined.select("key.doc_id", F.isnotnull("best").alias("contaminated"), "n_items", "best.*")
+        return report.fillna(0, ["n_items", "coverage"])
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents that leak no item."""

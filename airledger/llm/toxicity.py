@@ -80,7 +80,7 @@ class ToxicityScorer:
         verdicts = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
         present = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         present = present.join(docs.select(doc_id()).distinct(), "doc_id", "left_semi")
-        drawn = lookup_table(docs.sparkSession, present.orderBy(F.xxhash64("doc_id")).limit(self.max_examples).toArrow())
+        drawn = F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(self.max_examples))
         sample = docs.select(doc_id(), "text").join(drawn, "doc_id").withColumn("text", whole_text())
         families = sample.withColumn("family", text_function(_family, "long")(F.col("text"))).groupBy("family", "toxic")
         firsts = families.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", "toxic")

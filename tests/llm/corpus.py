@@ -62,7 +62,8 @@ def write_tables(folder, **tables: Iterable[Sequence]) -> str:
 
 def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a stored table."""
-    return list(zip(*pq.read_table(input_path(data_dir, name), columns=list(columns)).to_pydict().values(), strict=True))
+    table = pq.read_table(input_path(data_dir, name), columns=list(columns))
+    return list(zip(*table.to_pydict().values(), strict=True))
 
 
 def plain_ids(tokenizer: str, texts: Iterable[str | None], end_id: int) -> list[list[int]]:

@@ -2,7 +2,6 @@ import math
 import zlib
 
 import numpy as np
-import pytest
 
 from airledger.llm.language import LanguageModel, Vocabulary, fit_language_model, keep_identified
 from airledger.llm.queries import predict_languages

@@ -50,16 +50,16 @@ def test_lines_go_as_a_count_over_the_whole_corpus_says(spark):
 
 
 def test_fields_vary_and_copies_count_once(spark):
-    pages = [
-        (i, f"Page {i} of 9\n{prose(i, 8)}\n\n Posted by  {prose(i, 1)} in the forum today\r\n{i} {i}") for i in range(5)
-    ]
+    page = "Page {0} of 9\n{1}\n\n Posted by  {2} in the forum today\r\n{0} {0}"
+    pages = [(i, page.format(i, prose(i, 8), prose(i, 1))) for i in range(5)]
     copies = [(10 + i, "Only one text has this line\nPage 1 of 2") for i in range(20)]
     docs = documents(spark, [*pages, *copies, (30, "Page 3 of 4"), *ODD_ROWS])
     lines = LineTemplates(min_documents=5)
 
     templates = lines.recurring_lines(docs).select("template").distinct()
     assert tuples(templates) == [("Page <*> of <*>",), ("Posted by <*> in the forum today",)]
-    expected = [(i, f"{prose(i, 8)}\n\n{i} {i}") for i in range(5)] + [(i, "Only one text has this line") for i, _ in copies]
+    expected = [(i, f"{prose(i, 8)}\n\n{i} {i}") for i in range(5)]
+    expected += [(i, "Only one text has this line") for i, _ in copies]
     kept = lines.drop_recurring_lines(docs)
     assert kept.dtypes == docs.dtypes
     assert tuples(kept, "doc_id", "text") == in_order([*expected, *ODD_ROWS])

@@ -39,10 +39,10 @@ def test_groups_match_comparing_all_pairs(spark, tmp_path):
     group = groups_of(fingerprints, all_close_pairs(fingerprints, 4))
     assert max(map(len, group.values())) > 3
     named = [(doc_id, value) for (doc_id, _), value in zip(rows, fingerprints, strict=True)]
-    expected = [
-        (doc_id, f"{value:016x}", min((i for i, other in named if other in group[value] and i is not None), default=None))
-        for doc_id, value in named
-    ]
+    expected = []
+    for doc_id, value in named:
+        reached = (i for i, other in named if other in group[value] and i is not None)
+        expected.append((doc_id, f"{value:016x}", min(reached, default=None)))
     assert tuples(group_near_duplicates(spark, write_tables(tmp_path, documents=rows))) == in_order(expected)
 
 
