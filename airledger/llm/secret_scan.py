@@ -111,8 +111,10 @@ def with_randomness(rows: DataFrame, token: str = "token") -> DataFrame:
     covariance = over_neighbours(lambda a, b: (a - (k - 1) / 2) * (b - (k - 1) / 2))
     serial = 2 * _normal_tail(F.abs(covariance) / ((k * k - 1) / 12) / F.sqrt(n - 1))
 
-    worst_of_four = 1 - (1 - F.least(symbols, classes, runs, serial)) ** 4
-    results = {"encoding": F.col("smallest"), "p_value": worst_of_four}
+    # The worst result, corrected for the number of tests. An alphabet of one class has no test of classes.
+    worst = F.least(symbols, runs, serial)
+    p_value = F.when(alphabet == string.digits, 1 - (1 - worst) ** 3).otherwise(1 - (1 - F.least(worst, classes)) ** 4)
+    results = {"encoding": F.col("smallest"), "p_value": p_value}
     return coded.select(*rows.columns, *(F.when(codes.isNotNull(), c).alias(name) for name, c in results.items()))
 
 

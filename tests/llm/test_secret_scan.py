@@ -62,7 +62,7 @@ def test_random_strings_get_evenly_spread_p_values(spark):
 def test_bare_keys_are_found_and_names_are_not(spark, capsys):
     dice = random.Random(3)
     keys = ["".join(dice.choices(ALPHABETS["base64"], k=40)) for _ in range(200)]
-    texts = [f"é😀 {token}." for token in [*keys, *NOT_KEYS, f"secret: {keys[0]}"]]
+    texts = [f"é😀 {token}!" for token in [*keys, *NOT_KEYS, f"secret: {keys[0]}"]]
     found = find_secrets(documents(spark, enumerate(texts)))
     spans = {doc_id: [(span["kind"], span["start"], span["end"]) for span in own] for doc_id, own in found.collect()}
     assert sum(spans[i] == [("random", 3, 43)] for i in range(200)) >= 196
