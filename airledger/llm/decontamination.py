@@ -24,6 +24,9 @@ from airledger.sources.workspace import stage
 # A seed that more items share is a stock phrase, and is joined only for the items that couldn't be found without it.
 _COMMON_SEED_ITEMS = 8
 
+# A document is sent once for so many of the items that it may leak.
+_ITEMS_PER_ROW = 256
+
 # Spark's bitmap aggregates work in pages of this many bits.
 _PAGE_BITS = 32_768
 
@@ -57,11 +60,15 @@ class Decontamination:
         distinct = benchmark.groupBy(whole_text()).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
         items = distinct.withColumn("item", F.xxhash64("text"))
         texts = docs.select(document_key(), whole_text())
-        candidates = broadcast_if_few(self._candidates(texts, items.select(F.col("item").alias("key"), "text")))
-        pairs = texts.join(candidates, "key").join(items.withColumnRenamed("text", "item_text"), "item")
-        tiled = pairs.dropDuplicates(["key", "item"]).mapInArrow(
-            partial(_tile_pairs, self.min_match), f"{_KEY}, item_id long, coverage double, {_TILES}"
+        candidates = stage(self._candidates(texts, items.select(F.col("item").alias("key"), "text")))
+        suspects = texts.join(broadcast_if_few(candidates.select("key").distinct()), "key", "left_semi")
+        bundle = F.floor(F.row_number().over(Window.partitionBy("key").orderBy("item")) / _ITEMS_PER_ROW)
+        bundles = candidates.join(items, "item").withColumn("bundle", bundle).groupBy("key", "bundle")
+        pairs = suspects.dropDuplicates(["key"]).join(
+            bundles.agg(F.collect_list(F.struct("item_id", "text")).alias("items")), "key"
         )
+        schema = f"{_KEY}, item_id long, coverage double, {_TILES}"
+        tiled = pairs.mapInArrow(partial(_tile_pairs, self.min_match), schema)
         return tiled.where(F.col("coverage") >= self.min_coverage)
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -117,13 +124,18 @@ def greedy_tiles(doc: np.ndarray, item: np.ndarray, min_match: int) -> list[Tile
     Running Karp-Rabin: the hashes of the unmarked windows of both sides are compared at a search length, which is
     bisected until it is that of the longest match left. All matches of this length are marked, and so on.
     """
-    in_doc, in_item = _Unmarked(doc), _Unmarked(item)
+    in_item = _Unmarked(item, np.ones(len(item), bool))
+    seeded = np.flatnonzero(np.isin(RollingHash(doc).windows(min_match), in_item.windows(min_match)[1]))
+    is_seeded = np.zeros(len(doc), bool)
+    is_seeded[seeded[:, None] + np.arange(min_match)] = True
+    # No tile can hold a word outside the shared seeds, so one such word stands for all of a gap.
+    excerpt = np.flatnonzero(is_seeded | np.roll(is_seeded, 1))
+    in_doc = _Unmarked(doc[excerpt], is_seeded[excerpt])
 
     def matches_exist(length: int) -> bool:
         return len(np.intersect1d(in_item.windows(length)[1], in_doc.windows(length)[1])) > 0
 
-    in_doc.keep_only(in_item.windows(min_match)[1], min_match)
-    tiles, too_long = [], min(len(doc), len(item)) + 1
+    tiles, too_long = [], min(len(excerpt), len(item)) + 1
     while matches_exist(min_match):
         length = min_match
         while length + 1 < too_long:
@@ -138,7 +150,7 @@ def greedy_tiles(doc: np.ndarray, item: np.ndarray, min_match: int) -> list[Tile
             while partners and not in_doc.is_free(partners[-1], length):
                 partners.pop()
             if partners:
-                tiles.append(Tile(partners[-1], start, length))
+                tiles.append(Tile(int(excerpt[partners[-1]]), start, length))
                 in_doc.mark(partners[-1], length)
                 in_item.mark(start, length)
         too_long = length
@@ -171,20 +183,27 @@ def _seeds(texts: DataFrame, key: str, length: int, bitmap: np.ndarray | None =
 def _tile_pairs(min_match: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tile_lists = pa.list_(pa.struct(dict.fromkeys(Tile._fields, pa.int32())))
     for batch in text_slices(batches):
-        sides = (split_words(batch[name]) for name in ("text", "item_text"))
-        docs, items = (np.split(words.hashes(), words.bounds[1:-1]) for words in sides)
-        tiles = [greedy_tiles(doc, item, min_match) for doc, item in zip(docs, items, strict=True)]
+        items, owners = batch["items"].flatten(), batch["items"].value_parent_indices().to_numpy()
+        sides = map(split_words, (batch["text"], items.field("text")))
+        doc_words, item_words = (np.split(words.hashes(), words.bounds[1:-1]) for words in sides)
+        tiles = [greedy_tiles(doc_words[row], item, min_match) for row, item in zip(owners, item_words, strict=True)]
         covered = np.array([sum(tile.length for tile in found) for found in tiles])
-        result = batch.select(["key", "item_id"]).append_column("coverage", covered / list(map(len, items)))
-        yield result.append_column("tiles", pa.array(tiles, tile_lists))
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(owners),
+                "item_id": items.field("item_id"),
+                "coverage": covered / list(map(len, item_words)),
+                "tiles": pa.array(tiles, tile_lists),
+            }
+        )
 
 
 class _Unmarked:
     """The words of one side that no tile has taken yet."""
 
-    def __init__(self, words: np.ndarray):
+    def __init__(self, words: np.ndarray, is_free: np.ndarray):
         self._hashes = RollingHash(words)
-        self._free = np.ones(len(words), bool)
+        self._free = is_free
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The starts and the hashes of the windows of this length that are wholly free."""
@@ -192,12 +211,6 @@ class _Unmarked:
         starts = np.flatnonzero(n_free[length:] - n_free[:-length] == length)
         return starts, self._hashes.windows(length)[starts]
 
-    def keep_only(self, seeds: np.ndarray, length: int) -> None:
-        """Mark the words that lie in none of these seeds, since no tile can hold them."""
-        starts, hashes = self.windows(length)
-        self._free[:] = False
-        self._free[starts[np.isin(hashes, seeds), None] + np.arange(length)] = True
-
     def is_free(self, start: int, length: int) -> bool:
         return bool(self._free[start : start + length].all())
 
