@@ -168,7 +168,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The documents that are in one of the ``languages``, by default any of the model's, with at least this score."""
+    """The documents that are in one of the ``languages``, by default any of the model's, with at least this score.
+
+    A model that knows no language has no ground to reject more than the texts without a letter.
+    """
+    if not model.languages and languages is None:
+        return docs.where(F.col("text").rlike(_LETTER.pattern))
     guessed = docs.select(F.struct("*").alias("row"), computed_once(guess=model.guess(docs.sparkSession, whole_text())))
     wanted = F.col("guess.lang_pred").isin(*(model.languages if languages is None else languages))
     return guessed.where(wanted & (F.col("guess.score") >= min_score)).select("row.*")

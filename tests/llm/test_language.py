@@ -47,6 +47,8 @@ def test_a_pass_of_fitting_counts_pieces_over_all_segmentations(spark):
     assert kept.dtypes == docs.dtypes
     assert tuples(kept, "doc_id") == [(1,), (2,)]
     assert tuples(keep_identified(docs, model, min_score=0.9), "doc_id") == [(3,)]
+    unlearned = fit_language_model(docs.where("lang IS NULL"), Vocabulary(PIECES), passes=1)
+    assert tuples(keep_identified(docs, unlearned), "doc_id") == [(1,), (2,), (3,), (4,)]
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, tmp_path):
