@@ -25,6 +25,7 @@ from airledger.sources.workspace import stage
 HASH_SEED = 42
 
 _ENTRIES_PER_TASK = 200_000
+_HASHES_AT_ONCE = 16_384
 _TALLIES_AT_ONCE = 1_000_000
 
 
@@ -117,7 +118,8 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted, strict=False))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    portions = (hashes[start : start + _HASHES_AT_ONCE] for start in range(0, len(hashes) + 1, _HASHES_AT_ONCE))
+    votes = sum(np.unpackbits(part.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32) for part in portions)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
