@@ -68,6 +68,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Sequences are numbered from 0 and filled without gaps. Pieces of one length take their slots in the order of
     ``doc_id``, null first; they are ranked in slices, so a length that most pieces share is no burden on one task.
+    Their other columns, such as the ids, stay where they are until the places are known.
     """
     pieces = pieces.drop("sequence_id", "offset")
     arrival = F.monotonically_increasing_id().alias("arrival")
@@ -77,14 +78,15 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
     slots = lookup_table(pieces.sparkSession, dict(zip(Slots._fields, columns, strict=True)))
 
-    ranked = running_sum(rows, ["length"], ["doc_id", "piece", "arrival"], F.lit(1))
+    ranked = running_sum(rows.drop("row"), ["length"], ["doc_id", "piece", "arrival"], F.lit(1))
     place = F.col("running") - 1 - F.col("first_rank")
     fits = (F.col("length") == F.col("slot_length")) & (place >= 0) & (place < F.col("n_slots"))
-    return ranked.join(slots, fits).select(
-        "row.*",
+    places = ranked.join(slots, fits).select(
+        "arrival",
         (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),
         (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
+    return rows.join(places.hint("shuffle_hash"), "arrival").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -41,10 +41,9 @@ def language_vocabulary() -> Vocabulary:
     return Vocabulary.from_rank_file(vocabulary_file(LANGUAGE_VOCABULARY))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Every piece of these documents, with the checksum of its ids and its place in a sequence."""
-    pieces = cut_into_pieces(docs, vocabulary_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS)
-    return pack(_with_checksum(pieces), SEQUENCE_TOKENS)
+def pieces_of(docs: DataFrame) -> DataFrame:
+    """The documents' ids in pieces that fit a training sequence, each with its checksum."""
+    return _with_checksum(cut_into_pieces(docs, vocabulary_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS))
 
 
 def with_current_length(docs: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def with_current_length(docs: DataFrame) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with the checksum of its ids and its place in a sequence of 2048 tokens."""
-    return packed_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack(pieces_of(read_corpus_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +101,7 @@ def export_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
     folder = output or run_folder(spark, "token_ids")
     docs = read_corpus_table(spark, data_dir, "documents")
     write_token_files(docs, folder, vocabulary_file(EXPORT_TOKENIZER), EXPORT_END_ID)
-    return _with_checksum(read_token_files(spark, folder))
+    return _with_checksum(read_token_files(spark, folder)).drop("ids")
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +123,7 @@ def _in_fold(fold: int, of: int) -> Column:
 
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return rows.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _span_report(found: DataFrame, kinds: Iterable[str], is_base: Callable[[Column], Column]) -> DataFrame:
