@@ -14,6 +14,7 @@ from airledger.llm import queries
 from airledger.llm.decontamination import Decontamination
 from airledger.llm.language import fit_language_model, keep_identified
 from airledger.llm.line_templates import LineTemplates
+from airledger.llm.packing import pack
 from airledger.llm.simhash import drop_near_duplicates
 from airledger.session import build_session
 from airledger.sources.workspace import run_folder
@@ -40,8 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return queries.packed_pieces(docs)
+    """Cut the documents into pieces of token ids, and give every piece its place in a training sequence."""
+    return pack(queries.pieces_of(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
