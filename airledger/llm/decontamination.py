@@ -55,6 +55,10 @@ class Decontamination:
     min_coverage: float = 0.5
     filter_bits: int = 27
 
+    def __post_init__(self) -> None:
+        if self.min_match < 1 or not 0 < self.min_coverage <= 1 or 2**self.filter_bits < _PAGE_BITS:
+            raise ValueError("min_match must be at least 1, min_coverage above 0 up to 1, and filter_bits at least 15")
+
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """``(key, item_id, coverage, tiles)`` for every distinct document and item that it leaks."""
         distinct = benchmark.groupBy(whole_text()).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
@@ -109,10 +113,10 @@ class Decontamination:
         return shared.where(at_most >= self.min_coverage).select("key", "item")
 
     def _bitmap(self, seeds: DataFrame) -> np.ndarray:
-        """Bytes in which the bit numbered by the top bits of each seed is set."""
-        bit = F.shiftrightunsigned("seed", 64 - self.filter_bits)
+        """Bytes in which the bit numbered by the low bits of each seed is set."""
+        bit = F.col("seed").bitwiseAND(2**self.filter_bits - 1)
         pages = seeds.groupBy(F.floor(bit / _PAGE_BITS)).agg(F.bitmap_construct_agg(bit % _PAGE_BITS))
-        bitmap = np.zeros((-(-(2**self.filter_bits) // _PAGE_BITS), _PAGE_BITS // 8), np.uint8)
+        bitmap = np.zeros((2**self.filter_bits // _PAGE_BITS, _PAGE_BITS // 8), np.uint8)
         for number, page in zip(*collect_bounded(pages, len(bitmap), "pages").to_pydict().values(), strict=True):
             bitmap[number] = np.frombuffer(page, np.uint8)
         return bitmap.ravel()
@@ -166,7 +170,7 @@ def _seeds(texts: DataFrame, key: str, length: int, bitmap: np.ndarray | None =
             seeds = RollingHash(words.hashes()).windows(length)
             starts = np.arange(len(seeds))
             if bitmap is not None:
-                bits = (seeds >> (62 - len(bitmap).bit_length())).view(np.int64)
+                bits = seeds.view(np.int64) & (8 * len(bitmap) - 1)
                 starts = np.flatnonzero(bitmap.take(bits >> 3) >> (bits & 7) & 1)
             owner = np.searchsorted(words.bounds, starts, side="right") - 1
             found = {
