@@ -29,6 +29,9 @@ UNDETERMINED = "und"
 # A longer run of letters is scored in parts of this size, which keeps the forward sums within floating point.
 MAX_PART_BYTES = 32
 
+# A word is foreign to a language if another makes it this many times as likely.
+_FOREIGN_ODDS = 1000
+
 _SMOOTHING = 0.1
 _PARTS_AT_ONCE = 4096
 _LETTER = regex.compile(r"\p{L}")
@@ -102,10 +105,11 @@ class LanguageModel:
         return result
 
     def guess(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of the likeliest language, ``lang_pred``, and its posterior probability, ``score``.
+        """A struct of the likeliest language, ``lang_pred``, and a ``score`` from 0 to 1.
 
-        Ties go to the first language by name. A text without a letter is ``und`` with score 0, and so is every text
-        if the model knows no language.
+        The score is the language's posterior probability times the share of words that don't plainly belong to
+        another; the posterior alone would be 1 for any long text, however mixed. Ties go to the first language by
+        name. A text without a letter is ``und`` with score 0, and so is every text if the model knows no language.
         """
 
         def score_words(words: list[str]) -> list[bytes]:
@@ -127,7 +131,9 @@ class LanguageModel:
                 sums = [np.bincount(owners, scores.take(words.codes), len(rows)) for scores in by_language]
                 joint = np.transpose(sums) + log_priors
                 best[rows] = joint.argmax(axis=1)
-                score[rows] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+                fits = by_language >= by_language.max(axis=0) - np.log(_FOREIGN_ODDS)
+                share = np.bincount(owners, fits[best[rows][owners], words.codes]) / np.diff(words.bounds)
+                score[rows] = share / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
         return text_function(of_texts, "struct<lang_pred: string, score: double>")(text)

@@ -55,12 +55,15 @@ def test_held_out_documents_are_identified_without_their_labels(spark, tmp_path)
     rows = read_rows(sample_dir("sf0.01"), "documents", "doc_id", "text", "lang")
     held_out = {doc_id: lang for doc_id, _, lang in rows if zlib.crc32(str(doc_id).encode()) % 3 == 1}
     hidden = [(doc_id, text, "hidden" if doc_id in held_out else lang) for doc_id, text, lang in rows]
-    others = [*ODD_ROWS, (-6, "12 + 3 = 15 \N{COMBINING ACUTE ACCENT}", "en")]
+    mixed = " ".join({lang: " ".join(text.split()[:300]) for _, text, lang in rows if len(text) > 3000}.values())
+    others = [*ODD_ROWS, (-7, mixed), (-6, "12 + 3 = 15 \N{COMBINING ACUTE ACCENT}", "en")]
     found = predict_languages(spark, write_tables(tmp_path, documents=hidden + others)).collect()
 
     assert len(found) == len(rows) + len(others)
     assert all(row["held_out"] is not None and 0 <= row["score"] <= 1 for row in found)
     assert {row["doc_id"] for row in found if row["lang_pred"] == "und"} == {-6, -5, -4, -3}
+    assert next(row["score"] for row in found if row["doc_id"] == -7) < 0.5
     judged = [row for row in found if row["doc_id"] in held_out]
     assert all(row["held_out"] for row in judged)
     assert np.mean([row["lang_pred"] == held_out[row["doc_id"]] for row in judged]) > 0.98
+    assert np.mean([row["score"] >= 0.5 for row in judged]) > 0.99
