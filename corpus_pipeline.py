@@ -21,7 +21,7 @@ from airledger.sources.workspace import run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or no language that is likelier than all others together."""
+    """Drop the documents that have no letter, or no language that surely accounts for half of their words."""
     return keep_identified(docs, fit_language_model(docs, queries.language_vocabulary()))
 
 
