@@ -1,3 +1,4 @@
+import shutil
 import struct
 import zlib
 from pathlib import Path
@@ -24,8 +25,8 @@ from airledger.plans.fire.intake import (
 )
 from airledger.plans.fire.maps import write_flux_maps
 from airledger.plans.fire.mask import load_mask_and_grid, store_mask
-from airledger.plans.fire.report import FireJob
-from airledger.sources.inputs import load
+from airledger.plans.fire.report import FIRE_INPUTS, FireJob, resume_fire_report
+from airledger.sources.inputs import input_path, load
 from airledger.sources.raster_files import list_files, read_fire_files, read_mask_file
 from airledger.sources.rasters import INCOMING_FOLDER, RasterArchive
 from airledger.sources.tables import read_table
@@ -191,6 +192,13 @@ def test_a_restart_redoes_the_first_stage_only_if_its_file_does_not_fit(spark, a
         FireJob(spark, awkward, output).run()
 
 
+def test_the_job_resumes_in_a_folder_without_a_listing(spark, awkward, tmp_path):
+    for name in FIRE_INPUTS:
+        shutil.copy(input_path(awkward, name), tmp_path)
+    found = resume_fire_report(spark, str(tmp_path)).toArrow()
+    assert_same_rows(found, run_sql(awkward, "SELECT * FROM resume_fire_report"))
+
+
 def test_unusable_mask_rows_are_quarantined(spark, awkward, output):
     store_mask(*load_mask_and_grid(spark, awkward), output)
     n_missing = run_sql(awkward, "SELECT * FROM country_mask WHERE coalesce(isnan(weight), true)").num_rows

@@ -46,7 +46,9 @@ def test_fires_are_merged_and_converted_like_the_inventory(spark, sources, outpu
 
 def test_each_scheme_gets_a_folder_and_unclear_countries_are_reported(spark, sources, output):
     links = frame(spark, "region_links", [("usa", "a", "West"), ("usa", "a", "North"), ("isr_pse", "b", "East")])
-    publish_regional_history(sources, links, output)
+    for _ in range(2):
+        regional = publish_regional_history(sources, links, output)
+    assert spark.read.csv(f"{output}/regional_history", header=True).count() == regional.count()
     scheme = read_wide_csv(spark, f"{output}/regional_history/folder=a").where("sector = 'Energy'")
     assert tuples(scheme, "region", "2000") == [("North", 2), ("Unassigned", 1)]
     assert tuples(read_wide_csv(spark, f"{output}/regional_history").select("scheme").distinct()) == [("a",), ("b",)]

@@ -137,6 +137,13 @@ def test_the_wide_csv_is_ordered_and_stale_once_damaged(spark, output):
     assert not is_current(spark, output, {"v": 1})
 
 
+def test_a_rerun_without_rows_leaves_a_csv_without_rows(spark, output):
+    wide = spark.range(3).selectExpr("string(id) AS label", "double(id) AS `1990`")
+    for rows in (wide, wide.where("label = 'none'")):
+        write_wide_csv(rows, output)
+        assert spark.read.csv(output, header=True).count() == read_wide_csv(spark, output).count() == rows.count()
+
+
 def test_a_foreign_wide_csv_is_read_by_its_header(spark, tmp_path):
     path = tmp_path / "series.csv"
     path.write_bytes(b'"em",country,X1990,X1991\r\nCO,NA,1.5,NA\r\n')
