@@ -19,6 +19,7 @@ from xxhash import xxh64_intdigest
 
 from airledger.llm.documents import document_key, keyed, whole_text
 from airledger.llm.tasks import even_ranges, expand_ranges, text_function
+from airledger.operators.bounded import broadcast_if_few
 from airledger.operators.components import connected_components, find_roots
 from airledger.sources.workspace import stage
 
@@ -46,9 +47,13 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, slice_size: int = 2048
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``: one with the smallest id."""
-    _, groups = _group(docs, shingle_words, max_distance, slice_size)
-    leaders = groups.where("leads").select(F.col("leader").alias("key"))
-    return keyed(docs).dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("row.*")
+    rows, groups = _group(docs, shingle_words, max_distance, slice_size)
+    leaders = groups.where("leads").select(F.col("leader").alias("key"), "leads")
+    keys = rows.groupBy("key").count().join(leaders, "key", "left")
+    # Only the rows that go, and the leaders that are there more than once, have to be looked up.
+    affected = broadcast_if_few(keys.where(F.isnull("leads") | (F.col("count") > 1)))
+    repeated = keyed(docs).join(broadcast_if_few(affected.where("leads")), "key", "left_semi").dropDuplicates(["key"])
+    return keyed(docs).join(affected, "key", "left_anti").union(repeated).select("row.*")
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -107,7 +112,7 @@ def _group(docs: DataFrame, shingle_words: int, max_distance: int, slice_size: i
     links = close_fingerprints(nodes.select("fingerprint"), max_distance, slice_size)
     components = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
     linked = stage(nodes.join(components, "fingerprint"))
-    eldest = linked.join(linked.groupBy("component").agg(F.min("first").alias("eldest")), "component")
+    eldest = linked.join(broadcast_if_few(linked.groupBy("component").agg(F.min("first").alias("eldest"))), "component")
     leader = F.coalesce("eldest", "first")
     groups = nodes.join(eldest.select("fingerprint", "eldest"), "fingerprint", "left")
     return rows, groups.select("fingerprint", leader["key"].alias("leader"), (leader == F.col("first")).alias("leads"))
