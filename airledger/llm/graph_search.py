@@ -4,6 +4,7 @@ Every query keeps a beam of the nearest nodes that it has seen. In one step, the
 joined with their links, and these with their codes. The graph is never collected or broadcast.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -21,6 +22,8 @@ from airledger.sources.workspace import stage
 
 _STATE = "query_id long, code binary, beam array<long>, similarities array<float>, frontier array<long>"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class GraphSearch:
@@ -30,28 +33,29 @@ class GraphSearch:
     """
 
     graph: NeighbourGraph
-    beam_width: int = 160
+    beam_width: int = 384
     settled: int = 16
     n_entries: int = 1024
+    min_recall: float = 0.93
 
     def nearest(self, queries: DataFrame, k: int) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for each query, other than its own id.
 
         Queries are given like embeddings; only ``usable_vectors`` no longer than the graph's take part. The score is
         the exact cosine of the original vectors, and ties go to the smaller id.
-        """
-        queries = usable_vectors(queries).where(F.size("embedding") <= self.graph.dimension)
-        queries = queries.withColumnRenamed("vec_id", "query_id")
-        n_finalists = max(self.settled, 2 * k + 1)
-        beams = self._search(queries, max(self.beam_width, n_finalists), n_finalists)
-        finalists = beams.select("query_id", F.explode(F.slice("beam", 1, n_finalists)).alias("node"))
 
-        # The members of a node tie, so none but its first k + 1 can be among any query's k.
-        seniority = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-        members = self.graph.members.withColumn("seniority", seniority).where(F.col("seniority") <= k + 1)
-        pairs = finalists.join(members, "node").join(queries.toDF("query_id", "query"), "query_id")
-        scored = pairs.where(F.col("vec_id") != F.col("query_id")).withColumn("score", cosine("query", "embedding"))
-        return _first(scored, k).select("query_id", "rank", "vec_id", "score")
+        How wide a beam has to be depends on the data. So the result's ``recall`` is measured, and the search is
+        repeated with twice the width until it reaches ``min_recall``, or with a warning, until that no longer helps.
+        """
+        width, before = self.beam_width, -1.0
+        while True:
+            found = stage(self._nearest_in_beams(queries, k, width))
+            recall = self.recall(queries, found, k)
+            is_enough = recall >= self.min_recall
+            logger.log(logging.INFO if is_enough else logging.WARNING, "beams of %d recall %.3f", width, recall)
+            if is_enough or recall <= before:
+                return found
+            width, before = 2 * width, recall
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int, n_queries: int = 500) -> float:
         """The share of the true ``k`` nearest that was ``found``, by brute force for a sample of the queries.
@@ -66,7 +70,7 @@ class GraphSearch:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 scores = matrix @ directions(batch["embedding"], dimension).T
-                best = np.argsort(-scores, axis=1)[:, : k + 1]
+                best = np.argpartition(-scores, min(k, len(batch) - 1), axis=1)[:, : k + 1]
                 columns = (query_ids.repeat(best.shape[1]), batch["vec_id"].take(best.ravel()))
                 scores = np.take_along_axis(scores, best, 1).ravel()
                 yield pa.record_batch([*columns, scores], ["query_id", "vec_id", "score"])
@@ -78,6 +82,20 @@ class GraphSearch:
         per_query = bars.join(found, "query_id", "left").groupBy("query_id", "n_true").agg(reached)
         return per_query.agg(F.coalesce(F.sum("n_found") / F.sum("n_true"), F.lit(1.0))).first()[0]
 
+    def _nearest_in_beams(self, queries: DataFrame, k: int, width: int) -> DataFrame:
+        queries = usable_vectors(queries).where(F.size("embedding") <= self.graph.dimension)
+        queries = queries.withColumnRenamed("vec_id", "query_id")
+        n_finalists = max(self.settled, 2 * k + 1, width // 16)
+        beams = self._search(queries, max(width, n_finalists), max(self.settled, k + 1))
+        finalists = beams.select("query_id", F.explode(F.slice("beam", 1, n_finalists)).alias("node"))
+
+        # The members of a node tie, so none but its first k + 1 can be among any query's k.
+        seniority = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
+        members = self.graph.members.withColumn("seniority", seniority).where(F.col("seniority") <= k + 1)
+        pairs = finalists.join(members, "node").join(queries.toDF("query_id", "query"), "query_id")
+        scored = pairs.where(F.col("vec_id") != F.col("query_id")).withColumn("score", cosine("query", "embedding"))
+        return _first(scored, k).select("query_id", "rank", "vec_id", "score")
+
     def _search(self, queries: DataFrame, width: int, settled: int) -> DataFrame:
         """The last state of every query. A state's ``frontier`` is what it has yet to expand."""
         nodes, dimension = self.graph.nodes, self.graph.dimension

@@ -10,11 +10,11 @@ from tests.support import frame, tuples
 NAN, INFINITY = float("nan"), float("inf")
 
 
-def test_the_search_finds_most_of_what_brute_force_finds(spark):
+def test_the_beams_widen_until_they_find_most_of_what_brute_force_finds(spark, caplog):
     vectors = np.random.default_rng(1).normal(size=(3030, 24)).astype(np.float32)
     vectors[2000:3000] = vectors[0]
     rows = frame(spark, SCHEMAS["embeddings"], enumerate(vectors))
-    search = GraphSearch(NeighbourDescent(degree=10).build(rows.where("vec_id < 3000")), beam_width=32, n_entries=16)
+    search = GraphSearch(NeighbourDescent(degree=10).build(rows.where("vec_id < 3000")), beam_width=16, n_entries=16)
     queries = rows.where("vec_id % 50 = 0 OR vec_id >= 3000")
     found = search.nearest(queries, 5).toArrow()
 
@@ -26,13 +26,15 @@ def test_the_search_finds_most_of_what_brute_force_finds(spark):
         np.testing.assert_allclose(own["score"], cosines[own["vec_id"]], rtol=1e-12)
         assert own["rank"].tolist() == [1, 2, 3, 4, 5] and own["score"].is_monotonic_decreasing
         hits += [vec_id in true for vec_id in own["vec_id"]]
-    assert len(hits) == 5 * 90 and np.mean(hits) >= 0.9
+    assert len(hits) == 5 * 90 and np.mean(hits) >= search.min_recall
+    assert "beams of 16 recall" in caplog.text
     assert search.recall(queries, spark.createDataFrame(found), 5) == pytest.approx(np.mean(hits))
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     usable = [(0, [1, 0]), (0, [1, 0]), (9, [2, 0]), (3, [1]), (4, [0, 1]), (7, [-1, 0])]
-    unusable = [(50, None), (100, [0, 0]), (150, [1, None]), (200, [NAN, 1]), (1, [-INFINITY, 0]), (2, []), (None, [1, 0])]
+    unusable = [(50, None), (100, [0, 0]), (150, [1, None]), (200, [NAN, 1]), (1, [-INFINITY, 0])]
+    unusable += [(2, []), (None, [1, 0])]
     found = find_nearest_neighbours(spark, write_tables(tmp_path, embeddings=usable + unusable))
     assert tuples(found) == [(0, 1, 3, 1.0), (0, 2, 9, 1.0), (0, 3, 4, 0.0), (0, 4, 7, -1.0)]
 
