@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airledger.errors import InputError
 from airledger.operators.grid import SPHERE, WGS84, Axis, Grid
 from airledger.operators.regrid import Bilinear, linear_weights, with_overlaps
-from airledger.operators.strips import split_among, split_by_shares
+from airledger.operators.strips import attach_layer, in_tiles, pair_with_shares, split_among, to_cells
 from airledger.plans.fire.attribution import audit_stored_cell_area, compare_regrid_methods
 from airledger.plans.fire.mask import grow_mask
 from airledger.sources.rasters import RasterArchive
@@ -69,10 +69,19 @@ def test_one_point_does_not_tell_a_cell_size():
 
 def test_dropping_empty_share_strips_changes_no_cell(spark, awkward):
     strips = RasterArchive.load(spark, awkward).dry_matter_strips()
-    every_strip = split_by_shares(strips)
+    products = pair_with_shares(strips).withColumn("amount", F.col("value") * F.col("share"))
+    every_strip = products.where("amount IS DISTINCT FROM 0").drop("ix0", "value", "share")
     assert_same_rows(split_among(strips, FIRE_TYPES).select(every_strip.columns).toArrow(), every_strip.toArrow())
 
 
+def test_a_layer_is_attached_however_its_strips_are_cut(spark):
+    schema = "iy int, ix0 int, vals array<double>"
+    cells = to_cells(in_tiles(frame(spark, schema, [(0, -2, range(-2, 35))])))
+    layer = frame(spark, schema, [(0, -1, range(-1, 7)), (0, 7, range(7, 33)), (1, 0, [9])])
+    expected = [(ix, ix, ix if -1 <= ix < 33 else None) for ix in range(-2, 35)]
+    assert tuples(attach_layer(cells, layer, "other"), "ix", "amount", "other") == expected
+
+
 def test_a_mask_without_claims_assigns_nobody(spark):
     grid = Grid(spark, Axis.of([0.0, 1.0]), Axis.of([0.0, 1.0]))
     mask = frame(spark, "country_mask", [("a", 0.0, 0.0, 0.0), ("b", 0.5, 0.0, 1.0)])
