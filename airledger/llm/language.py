@@ -112,9 +112,9 @@ class LanguageModel:
         name. A text without a letter is ``und`` with score 0, and so is every text if the model knows no language.
         """
 
-        def score_words(words: list[str]) -> list[bytes]:
+        def score_words(words: list[str]) -> pa.Array:
             scores = self.word_log_likelihoods(words).astype(np.float32)
-            return scores.view(f"V{scores[0].nbytes}").ravel().tolist()
+            return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(self.languages))
 
         memo = per_worker(spark, lambda: WordMemo(score_words))
         n_languages, names = len(self.languages), pa.array([*self.languages, UNDETERMINED])
@@ -125,8 +125,7 @@ class LanguageModel:
             rows = np.flatnonzero([bool(n_languages and _LETTER.search(text)) for text in texts.to_pylist()])
             if len(rows):
                 words = split_words(texts.take(rows), LETTERS)
-                known = memo().look_up(words.distinct.to_numpy(zero_copy_only=False).tolist())
-                by_language = np.frombuffer(b"".join(known), np.float32).reshape(-1, n_languages).T
+                by_language = memo().look_up(words.distinct).flatten().to_numpy().reshape(-1, n_languages).T
                 owners = words.owners()
                 sums = [np.bincount(owners, scores.take(words.codes), len(rows)) for scores in by_language]
                 joint = np.transpose(sums) + log_priors

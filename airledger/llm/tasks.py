@@ -15,6 +15,8 @@ T = TypeVar("T")
 # Texts are handled in slices of about this size; the arrays derived from a slice are some twenty times as large.
 SLICE_BYTES = 2 * 1024 * 1024
 
+_MAX_MEMO_CHUNKS = 500
+
 
 def even_ranges(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Cut consecutive items into ranges whose sizes, leaving the first item aside, add up to less than the budget."""
@@ -37,6 +39,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in even_ranges(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch[start:end]
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
@@ -61,26 +64,26 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 
 
 class WordMemo:
-    """Remembers the bytes that a costly function gives for each word. It starts afresh when its memory is used up."""
-
-    ENTRY_BYTES = 140
+    """Remembers, in Arrow arrays, what a costly function gives for each word. When full, it keeps the latest words."""
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]], max_bytes: int = 128 * 1024 * 1024):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 48 * 1024 * 1024):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: dict[str, bytes] = {}
-        self._n_bytes = 0
+        self._known = pa.table({"word": pa.array([], pa.string()), "result": compute([])})
 
-    def look_up(self, words: list[str]) -> list[bytes]:
+    def look_up(self, words: pa.Array) -> pa.Array:
         """The results for these distinct words."""
-        if self._n_bytes > self._max_bytes:
-            self._known, self._n_bytes = {}, 0
-        results = list(map(self._known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        new_words = [words[place] for place in missing]
-        new_results = self._compute(new_words) if missing else []
-        for place, result in zip(missing, new_results, strict=True):
-            results[place] = result
-        self._known.update(zip(new_words, new_results, strict=True))
-        self._n_bytes += self.ENTRY_BYTES * len(missing) + sum(map(len, new_words)) + sum(map(len, new_results))
+        words = words.cast(pa.string())
+        places = pc.index_in(self._known["word"], value_set=words)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
+        new_words = words.take(missing)
+        new_results = self._compute(new_words.to_numpy(zero_copy_only=False).tolist())
+
+        order = np.empty(len(words), np.int64)
+        order[np.append(found, missing)] = np.arange(len(words))
+        results = pa.concat_arrays([*self._known["result"].filter(places.is_valid()).chunks, new_results]).take(order)
+        self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "result": new_results})])
+        if self._known.nbytes > self._max_bytes or self._known["word"].num_chunks > _MAX_MEMO_CHUNKS:
+            self._known = pa.table({"word": words, "result": results})
         return results

@@ -17,7 +17,7 @@ ID_TYPE = np.dtype("<u4")
 
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 _PROBE = "It's a  test, isn't it?\n\n Yes.\nPi is 3.14 (or so); don't-care e.g. café à <b>x</b>...\t end "
-_CHARACTERS_PER_CALL = 50_000
+_CHARACTERS_PER_CALL = 5_000
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -72,19 +72,17 @@ class Encoder:
 
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        encoded = self._memo.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, word_bounds = _flatten(pa.array(encoded, pa.large_binary()).take(words.indices))
+        id_bytes, word_bounds = _flatten(self._memo.look_up(words.dictionary).take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         return np.insert(id_bytes.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        ids, lengths = [np.zeros(0, ID_TYPE)], np.zeros(len(words), np.int64)
         for start, end in even_ranges(np.fromiter(map(len, words), np.int64), _CHARACTERS_PER_CALL):
             encoding = self._tokenizer.encode(words[start:end], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=end - start)
-            encoded += [ids[a:b] for a, b in pairwise(bounds_of(lengths * ID_TYPE.itemsize).tolist())]
-        return encoded
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            lengths[start:end] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=end - start)
+        return id_column(np.concatenate(ids), bounds_of(lengths))
 
 
 def _cut_table(added_tokens: list[str]) -> np.ndarray:

@@ -38,6 +38,15 @@ def test_a_tokenizer_that_the_cuts_would_mislead_gets_whole_texts():
     check(Encoder(tokenizer.to_str()), tokenizer, ["Hello, world.\nAgain"])
 
 
-def test_a_full_memo_starts_afresh_and_stays_right():
-    memo = WordMemo(lambda words: [word.encode() for word in words], max_bytes=1)
-    assert [memo.look_up(list(words)) for words in ("ab", "bc", "")] == [[b"a", b"b"], [b"b", b"c"], []]
+@pytest.mark.parametrize("max_bytes, computed", [(1, "abca"), (1000, "abc")])
+def test_a_memo_computes_a_word_again_only_after_it_was_full(max_bytes, computed):
+    asked = []
+
+    def capitals(words):
+        asked.extend(words)
+        return pa.array([word.upper() for word in words], pa.string())
+
+    memo = WordMemo(capitals, max_bytes)
+    for words in ("ab", "cb", "ca", ""):
+        assert memo.look_up(pa.array(list(words), pa.string())).to_pylist() == list(words.upper())
+    assert "".join(asked) == computed
