@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airledger.llm.neighbour_graph import NeighbourGraph
 from airledger.llm.tasks import bounds_of, expand_ranges
-from airledger.llm.vectors import block_of, code, cosine, decode, directions, usable_vectors
+from airledger.llm.vectors import block_of, code, cosine, decode, directions, join_on_vector, usable_vectors
 from airledger.sources.workspace import stage
 
 _STATE = "query_id long, code binary, beam array<long>, similarities array<float>, frontier array<long>"
@@ -102,7 +102,8 @@ class GraphSearch:
         is_active = F.size("frontier") > 0
         states = [stage(self._start(queries))]
         while n_open := states[-1].agg(F.sum(F.size("frontier"))).first()[0]:
-            block = block_of(nodes.sparkSession, "query_id", n_open * self.graph.max_links, dimension)
+            n_wanted = n_open * self.graph.max_links
+            block = block_of(nodes.sparkSession, "query_id", n_wanted, self.graph.n_nodes, dimension)
             active = states[-1].where(is_active).select("*", block)
             opened = active.select(F.col("block").alias("for_block"), F.explode("frontier").alias("node")).distinct()
             links = opened.join(nodes.select("node", "links"), "node")
@@ -129,7 +130,7 @@ class GraphSearch:
                 yield pa.record_batch(_states(batch, beams))
 
         own_nodes = self.graph.members.where(F.col("node") == F.col("vec_id")).select("embedding", "node")
-        placed = queries.join(own_nodes, "embedding", "left")
+        placed = join_on_vector(queries, own_nodes, "left")
         return stage(placed.select("query_id", "node", code("embedding", dimension))).mapInArrow(begin, _STATE)
 
 

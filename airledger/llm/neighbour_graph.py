@@ -5,16 +5,17 @@ The members are compared with each other, and every node keeps the best that it
 blocks, so a code is shuffled once per block that wants it, and only pairs that improve a list leave the task.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.tasks import bounds_of
-from airledger.llm.vectors import block_of, code, decode, usable_vectors
+from airledger.llm.vectors import block_of, code, decode, join_on_vector, usable_vectors
 from airledger.sources.workspace import stage
 
 _LISTS = "node long, neighbours array<long>, similarities array<float>"
@@ -33,6 +34,7 @@ class NeighbourGraph:
 
     nodes: DataFrame
     members: DataFrame
+    n_nodes: int
     dimension: int
     max_links: int
 
@@ -48,42 +50,40 @@ class NeighbourDescent:
     def build(self, embeddings: DataFrame) -> NeighbourGraph:
         """Index every one of the ``usable_vectors``. Copies of a vector, however many, make one node."""
         rows = usable_vectors(embeddings)
-        members = stage(rows.join(rows.groupBy("embedding").agg(F.min("vec_id").alias("node")), "embedding"))
+        members = stage(join_on_vector(rows, rows.groupBy("embedding").agg(F.min("vec_id").alias("node"))))
         distinct = members.where(F.col("node") == F.col("vec_id"))
         n_nodes, dimension = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
 
         no_lists = {"neighbours": F.array().cast("array<long>"), "similarities": F.array().cast("array<float>")}
         graph = stage(distinct.select("node", code("embedding", dimension)).withColumns(no_lists))
+        max_links = 2 * self.degree
+        block = block_of(graph.sparkSession, "node", n_nodes * max_links, n_nodes, dimension)
         groups = _random_groups(graph, n_nodes)
         for _ in range(self.max_passes):
-            graph = stage(self._improve(graph, groups, n_nodes, dimension))
-            linked = self._with_links(graph)
+            offers = _meet(groups.select(block, "members"), graph, self.degree, dimension)
+            graph = stage(_keep_best(graph, offers, block, self.degree))
+            # A node's links also lead to those that have it as a neighbour, but even a hub keeps only the nearest.
+            both_ways = _keep_best(graph, graph.drop("code").mapInArrow(_reverse, _LISTS), block, max_links)
+            linked = stage(both_ways.select("node", "code", F.col("neighbours").alias("links")))
             groups = linked.select("node", F.array_append("links", F.col("node")).alias("members"))
             if (graph.agg(F.sum("n_new")).first()[0] or 0) <= self.tolerance * self.degree * n_nodes:
                 break
-        return NeighbourGraph(stage(linked), members, dimension, 2 * self.degree)
-
-    def _with_links(self, graph: DataFrame) -> DataFrame:
-        """Each node's neighbours, and as many of the nearest nodes that have it as theirs: no hub outgrows that."""
-        edges = graph.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "similarities")))
-        rank = F.row_number().over(Window.partitionBy("neighbours").orderBy(F.desc("similarities"), "source"))
-        nearest = edges.withColumn("rank", rank).where(F.col("rank") <= self.degree)
-        reverse = nearest.groupBy(F.col("neighbours").alias("node")).agg(F.collect_list("source").alias("sources"))
-        links = F.array_union("neighbours", F.coalesce("sources", "neighbours"))
-        return graph.join(reverse, "node", "left").select("node", "code", F.sort_array(links).alias("links"))
-
-    def _improve(self, graph: DataFrame, groups: DataFrame, n_nodes: int, dimension: int) -> DataFrame:
-        """The graph after the ``members`` of each group have met, with each node's number of new neighbours."""
-        degree = self.degree
-        block = block_of(graph.sparkSession, "node", n_nodes * 2 * degree, dimension)
-        groups = groups.select(block, "members")
-        wanted = groups.select(F.col("block").alias("for_block"), F.explode("members").alias("node")).distinct()
-        to_beat = F.coalesce(F.get("similarities", degree - 1), F.lit(-2).cast("float")).alias("to_beat")
-        supplied = wanted.join(graph.select("node", "code", to_beat), "node")
-        blocks = groups.groupBy("block").cogroup(supplied.groupBy("for_block"))
-        offers = blocks.applyInArrow(lambda lists, nodes: _compare(lists, nodes, degree, dimension), _LISTS)
-        both = graph.drop("n_new").unionByName(offers, allowMissingColumns=True).groupBy(block)
-        return both.applyInArrow(lambda lists: _merge(lists, degree), f"{_LISTS}, code binary, n_new long")
+        return NeighbourGraph(linked, members, n_nodes, dimension, max_links)
+
+
+def _meet(groups: DataFrame, graph: DataFrame, degree: int, dimension: int) -> DataFrame:
+    """Lists of better neighbours, from comparing the ``members`` of each group with each other."""
+    wanted = groups.select(F.col("block").alias("for_block"), F.explode("members").alias("node")).distinct()
+    to_beat = F.coalesce(F.get("similarities", degree - 1), F.lit(-2).cast("float")).alias("to_beat")
+    supplied = wanted.join(graph.select("node", "code", to_beat), "node")
+    blocks = groups.groupBy("block").cogroup(supplied.groupBy("for_block"))
+    return blocks.applyInArrow(lambda lists, nodes: _compare(lists, nodes, degree, dimension), _LISTS)
+
+
+def _keep_best(graph: DataFrame, offers: DataFrame, block: Column, degree: int) -> DataFrame:
+    """The graph after each node has taken up the offers that are good enough, whose number is ``n_new``."""
+    both = graph.drop("n_new").unionByName(offers, allowMissingColumns=True).groupBy(block)
+    return both.applyInArrow(lambda lists: _merge(lists, degree), f"{_LISTS}, code binary, n_new long")
 
 
 def _random_groups(nodes: DataFrame, n_nodes: int) -> DataFrame:
@@ -115,7 +115,17 @@ def _compare(groups: pa.Table, nodes: pa.Table, degree: int, dimension: int) ->
             found.append((part[group, i], part[group, j], similarities[group, i, j]))
             if sum(len(edges[0]) for edges in found[1:]) > max(2 * _PAIRS_AT_ONCE, len(found[0][0])):
                 found = [_best_of(found, degree)]
-    return _as_lists(nodes["node"].to_numpy(), *_best_of(found, degree))
+    ids, (sources, targets, similarities) = nodes["node"].to_numpy(), _best_of(found, degree)
+    return _as_lists(ids[sources], ids[targets], similarities)
+
+
+def _reverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each neighbour in a batch of lists, a list of the nodes that have it."""
+    for batch in batches:
+        neighbours, similarities = (batch[name].flatten().to_numpy() for name in ("neighbours", "similarities"))
+        owners = batch["node"].take(batch["neighbours"].value_parent_indices()).to_numpy()
+        order = np.argsort(neighbours)
+        yield from _as_lists(neighbours[order], owners[order], similarities[order]).to_batches()
 
 
 def _merge(lists: pa.Table, degree: int) -> pa.Table:
@@ -159,7 +169,8 @@ def _best_of(found: list[_Edges], degree: int) -> _Edges:
     return sources[kept], targets[kept], similarities[kept]
 
 
-def _as_lists(ids: np.ndarray, sources: np.ndarray, targets: np.ndarray, similarities: np.ndarray) -> pa.Table:
+def _as_lists(sources: np.ndarray, targets: np.ndarray, similarities: np.ndarray) -> pa.Table:
+    """Edges that are sorted by source, as one row per source."""
     nodes, sizes = np.unique(sources, return_counts=True)
-    neighbours, similarities = (pa.ListArray.from_arrays(bounds_of(sizes), v) for v in (ids[targets], similarities))
-    return pa.table({"node": ids[nodes], "neighbours": neighbours, "similarities": similarities})
+    neighbours, similarities = (pa.ListArray.from_arrays(bounds_of(sizes), v) for v in (targets, similarities))
+    return pa.table({"node": nodes, "neighbours": neighbours, "similarities": similarities})

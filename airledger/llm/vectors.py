@@ -1,5 +1,7 @@
 """Embeddings: which are usable, their exact cosine, and the compact codes in which they travel between tasks."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 # A code is the vector's direction in 16-bit fixed point.
 _CODE_TYPE = np.dtype("<i2")
 
-# The codes that one task is sent, if none of them is wanted twice.
+# The codes that one task is sent, and how often over it may want them.
 _TASK_BYTES = 64 * 1024 * 1024
+_MAX_REUSE = 32
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -23,6 +26,12 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
+def join_on_vector(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on equal ``embedding``. A hash leads the key, which spares the sort from comparing whole vectors."""
+    left, right = (side.withColumn("digest", F.xxhash64("embedding")) for side in (left, right))
+    return left.join(right, ["digest", "embedding"], how).drop("digest")
+
+
 def cosine(a: str, b: str) -> Column:
     """The cosine of two vectors in double precision. The shorter one is taken to end in zeros."""
 
@@ -60,7 +69,12 @@ def decode(codes: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return matrix
 
 
-def block_of(spark: SparkSession, key: str, n_codes: int, dimension: int) -> Column:
-    """Deals rows by their key into as many blocks as it takes for each to want a bounded part of ``n_codes`` codes."""
-    n_blocks = max(n_codes * dimension * _CODE_TYPE.itemsize // _TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
+def block_of(spark: SparkSession, key: str, n_wanted: int, n_nodes: int, dimension: int) -> Column:
+    """Deals rows, which want ``n_wanted`` codes in all, by their key into blocks that are each sent a bounded number.
+
+    A block is sent a code once. The larger the share of all nodes that a task can hold, the more wishes coincide.
+    """
+    per_task = _TASK_BYTES / (dimension * _CODE_TYPE.itemsize)
+    distinct_share = max(1 - per_task / max(n_nodes, 1), 1 / _MAX_REUSE)
+    n_blocks = max(math.ceil(n_wanted * distinct_share / per_task), spark.sparkContext.defaultParallelism)
     return F.pmod(F.xxhash64(key), F.lit(n_blocks)).alias("block")

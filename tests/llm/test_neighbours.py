@@ -14,7 +14,8 @@ def test_the_beams_widen_until_they_find_most_of_what_brute_force_finds(spark, c
     vectors = np.random.default_rng(1).normal(size=(3030, 24)).astype(np.float32)
     vectors[2000:3000] = vectors[0]
     rows = frame(spark, SCHEMAS["embeddings"], enumerate(vectors))
-    search = GraphSearch(NeighbourDescent(degree=10).build(rows.where("vec_id < 3000")), beam_width=16, n_entries=16)
+    graph = NeighbourDescent(degree=10).build(rows.where("vec_id < 3000"))
+    search = GraphSearch(graph, beam_width=16, n_entries=16, min_recall=0.97)
     queries = rows.where("vec_id % 50 = 0 OR vec_id >= 3000")
     found = search.nearest(queries, 5).toArrow()
 
@@ -32,11 +33,11 @@ def test_the_beams_widen_until_they_find_most_of_what_brute_force_finds(spark, c
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
-    usable = [(0, [1, 0]), (0, [1, 0]), (9, [2, 0]), (3, [1]), (4, [0, 1]), (7, [-1, 0])]
+    usable = [(0, [1, 0]), (0, [1, 0]), (9, [2, 0]), (3, [1]), (4, [0, 1]), (7, [-1, 0]), (8, [-1, -0.0])]
     unusable = [(50, None), (100, [0, 0]), (150, [1, None]), (200, [NAN, 1]), (1, [-INFINITY, 0])]
     unusable += [(2, []), (None, [1, 0])]
     found = find_nearest_neighbours(spark, write_tables(tmp_path, embeddings=usable + unusable))
-    assert tuples(found) == [(0, 1, 3, 1.0), (0, 2, 9, 1.0), (0, 3, 4, 0.0), (0, 4, 7, -1.0)]
+    assert tuples(found) == [(0, 1, 3, 1.0), (0, 2, 9, 1.0), (0, 3, 4, 0.0), (0, 4, 7, -1.0), (0, 5, 8, -1.0)]
 
 
 def test_a_lone_vector_has_no_neighbour(spark, tmp_path):
