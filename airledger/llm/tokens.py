@@ -17,7 +17,10 @@ ID_TYPE = np.dtype("<u4")
 
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 _PROBE = "It's a  test, isn't it?\n\n Yes.\nPi is 3.14 (or so); don't-care e.g. café à <b>x</b>...\t end "
-_CHARACTERS_PER_CALL = 5_000
+_CHARACTERS_PER_CALL = 2000
+
+# How byte-level vocabularies write a space, and how those with word ends mark one.
+_SPACE_MARK, _WORD_END_MARK = "Ġ", "</w>"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -33,7 +36,13 @@ def vocabulary_size(tokenizer_file: str) -> int:
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], "Encoder"]:
     """The worker's encoder, for use in tasks. The file is read here, so the executors don't need it."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    return per_worker(spark, lambda: Encoder(definition))
+
+    def build() -> Encoder:
+        # A task has one core, so the library's own threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(definition)
+
+    return per_worker(spark, build)
 
 
 def id_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -54,6 +63,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._starts_word = _where_token(self._tokenizer, lambda token: token.startswith(_SPACE_MARK))
+        self._ends_word = _where_token(self._tokenizer, lambda token: token.endswith(_WORD_END_MARK))
         self._memo = WordMemo(self._encode_words)
         self._cuts = _cut_table([token.content for token in self._tokenizer.get_added_tokens_decoder().values()])
         ids, _ = self.encode(pa.array([_PROBE]), end_id=0)
@@ -77,12 +88,36 @@ class Encoder:
         return np.insert(id_bytes.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        ids, lengths = [np.zeros(0, ID_TYPE)], np.zeros(len(words), np.int64)
-        for start, end in even_ranges(np.fromiter(map(len, words), np.int64), _CHARACTERS_PER_CALL):
-            encoding = self._tokenizer.encode(words[start:end], is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths[start:end] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=end - start)
-        return id_column(np.concatenate(ids), bounds_of(lengths))
+        is_plain = np.array([word[0] == " " and word[1:].isalpha() for word in words], bool)
+        groups = {self._encode_joined: np.flatnonzero(is_plain), self._encode_apart: np.flatnonzero(~is_plain)}
+        parts = [(np.zeros(0, ID_TYPE), np.zeros(0, np.int64))]
+        for encode, places in groups.items():
+            own = [words[place] for place in places.tolist()]
+            calls = even_ranges(np.fromiter(map(len, own), np.int64), _CHARACTERS_PER_CALL)
+            parts += [encode(own[start:end]) for start, end in calls]
+        ids, lengths = map(np.concatenate, zip(*parts, strict=True))
+        return id_column(ids, bounds_of(lengths)).take(np.argsort(np.concatenate(list(groups.values()))))
+
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the words, and how many each has."""
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same in half the time, for words of a space and letters, whose tokens show where each one lies."""
+        if self._cuts.any():
+            (encoding,) = self._tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            is_bound = np.append(True, self._ends_word[ids]) | np.append(self._starts_word[ids], True)
+            if len(lengths := np.diff(np.flatnonzero(is_bound))) == len(words):
+                return ids, lengths
+        return self._encode_apart(words)
+
+
+def _where_token(tokenizer: Tokenizer, condition: Callable[[str], bool]) -> np.ndarray:
+    """For each id, whether its token meets the condition."""
+    vocabulary = tokenizer.get_vocab()
+    return np.bincount(list(vocabulary.values()), list(map(condition, vocabulary))) > 0
 
 
 def _cut_table(added_tokens: list[str]) -> np.ndarray:
