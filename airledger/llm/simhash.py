@@ -40,7 +40,8 @@ def near_duplicate_groups(
     """
     rows, groups = _group(docs, shingle_words, max_distance, slice_size)
     component_id = F.col("leader.doc_id").alias("component_id")
-    return rows.join(groups, "fingerprint").select("key.doc_id", "fingerprint", component_id)
+    # With both sides read afresh, Spark can split the partition of a fingerprint that many copies share.
+    return rows.join(stage(groups), "fingerprint").select("key.doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
