@@ -28,24 +28,33 @@ class Balancing:
 
     def apply(self, cells: DataFrame) -> DataFrame:
         """Add ``balanced``: the positive values ``start``, fitted to the totals of the positive values ``goal``."""
-        row_keys, column_keys = [*self.groups, self.row], [*self.groups, self.column]
-        in_row = Window.partitionBy(*row_keys)
-        row_scaled = F.col("start") * F.col("row_goal") / F.sum(F.col("start") * F.col("factor")).over(in_row)
+        # Each row and column is named by the number of its first cell, so the passes handle no labels.
+        numbered = stage(cells.withColumn("cell", F.monotonically_increasing_id()))
+        column_keys, in_labelled_row = [*self.groups, self.column], Window.partitionBy(*self.groups, self.row)
+        columns = checkpoint(numbered.groupBy(*column_keys).agg(F.min("cell").alias("column_no")))
+        strategy = "broadcast" if columns.count() <= MAX_BROADCAST_ROWS else "merge"
+        rows = {"row_no": F.min("cell").over(in_labelled_row), "row_goal": F.sum("goal").over(in_labelled_row)}
+        placed = stage(numbered.join(columns.hint(strategy), column_keys).withColumns(rows))
+
+        def scale_rows(table: DataFrame, factors: DataFrame) -> DataFrame:
+            row_sum = F.sum(F.col("start") * F.col("factor")).over(Window.partitionBy("row_no"))
+            joined = table.join(factors.hint(strategy), "column_no")
+            return joined.withColumn("row_scaled", F.col("start") * F.col("row_goal") / row_sum).drop("factor")
+
+        by_row = placed.select("row_no", "column_no", "start", "goal", "row_goal").repartition("row_no")
+        by_row = by_row.sortWithinPartitions("row_no").persist()
         column_factor = (F.sum("goal") / F.sum("row_scaled")).alias("factor")
-
-        by_row = stage(cells).repartition(*row_keys).withColumn("row_goal", F.sum("goal").over(in_row)).persist()
+        factors = columns.select("column_no", F.lit(1.0).alias("factor"))
+        scaled = placed.withColumn("row_scaled", F.col("start"))
         try:
-            factors = checkpoint(by_row.select(*column_keys).distinct().withColumn("factor", F.lit(1.0)))
-            strategy = "broadcast" if factors.count() <= MAX_BROADCAST_ROWS else "merge"
-            scaled = by_row.withColumn("row_scaled", F.col("start"))
             for n_left in reversed(range(self.passes)):
-                with_factors = by_row.join(factors.hint(strategy), column_keys)
-                scaled = with_factors.withColumn("row_scaled", row_scaled).drop("factor")
-                factors = scaled.groupBy(*column_keys).agg(column_factor)
+                if not n_left:
+                    scaled = scale_rows(placed, factors)
+                factors = scale_rows(by_row, factors).groupBy("column_no").agg(column_factor)
                 # The result is made from the last two sets of factors, so both are kept.
                 if n_left % _PASSES_PER_CHECKPOINT == 1 or not n_left:
                     factors = checkpoint(factors)
         finally:
             by_row.unpersist()
         balanced = (F.col("row_scaled") * F.col("factor")).alias("balanced")
-        return scaled.join(factors.hint(strategy), column_keys).select(*cells.columns, balanced)
+        return scaled.join(factors.hint(strategy), "column_no").select(*cells.columns, balanced)
