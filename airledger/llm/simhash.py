@@ -3,13 +3,14 @@
 Fingerprints that differ in at most ``d`` bits agree in at least ``8 - d`` of their eight bytes. An inverted index from
 (position, byte) to fingerprints tallies the bytes that each pair shares; pairs that reach this minimum are verified.
 
-The index is sharded so that this takes far less than quadratic time. The positions are dealt into ``7 - d`` groups.
-A pair that reaches the minimum shares two bytes within one group, so there is a shard for any two bytes of a group,
-and only fingerprints that meet in a shard are tallied. No link is lost.
+The index is sharded so that this takes far less than quadratic time. A route is a few byte positions, and a shard holds
+the fingerprints that agree along a route. Any ``8 - d`` positions include a whole route, so no link is lost although
+only fingerprints that meet in a shard are tallied. Routes get longer as the corpus grows, which keeps the shards small.
 """
 
 from collections.abc import Iterator
-from itertools import combinations, islice, repeat
+from functools import reduce
+from itertools import combinations, islice, repeat, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ HASH_SEED = 42
 
 _ENTRIES_PER_TASK = 200_000
 _HASHES_AT_ONCE = 16_384
+_MEAN_SHARD_ENTRIES = 4096
 _TALLIES_AT_ONCE = 1_000_000
 
 
@@ -69,28 +71,30 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     return text_function(of_texts, "long")(text)
 
 
-def close_fingerprints(fingerprints: DataFrame, max_distance: int, slice_size: int = 2048) -> DataFrame:
+def close_fingerprints(
+    fingerprints: DataFrame, max_distance: int, slice_size: int = 2048, route_bytes: int | None = None
+) -> DataFrame:
     """Links ``(a, b)`` that connect just what the pairs within ``max_distance`` bits connect.
 
     The fingerprints must be distinct and are read several times. A task emits a spanning forest of its pairs, never
     the pairs themselves. A shard with more than ``slice_size`` entries and four times the mean, as a large group of
-    near copies makes, is cut into slices, and every two slices meet in a cell of their own.
+    near copies makes, is cut into slices, and every two slices meet in a cell of their own. Neither that nor
+    ``route_bytes``, by default the ``route_length`` for so many fingerprints, changes what is connected.
     """
     if not 0 <= max_distance <= 5:
         raise ValueError("max_distance must be 0 to 5 bits")
-    n_groups = 7 - max_distance
-    routes = [(p, q) for p, q in combinations(range(8), 2) if p % n_groups == q % n_groups]
     n_fingerprints = fingerprints.count()
-    slice_size = max(slice_size, 4 * n_fingerprints // 2**16)
+    route_bytes = route_bytes or route_length(n_fingerprints, max_distance)
+    routes = covering_routes(route_bytes, 8 - max_distance)
+    slice_size = max(slice_size, 4 * n_fingerprints // 256**route_bytes)
 
-    def byte(position: int) -> Column:
-        return F.shiftright("fingerprint", 8 * position).bitwiseAND(255)
+    def shard(number: int, route: tuple[int, ...]) -> Column:
+        values = (F.shiftright("fingerprint", 8 * position).bitwiseAND(255) for position in route)
+        return reduce(lambda high, low: high * 256 + low, values, F.lit(number).cast("long"))
 
-    shards = F.array(*((byte(p) * 256 + byte(q) + (route << 16)).cast("int") for route, (p, q) in enumerate(routes)))
-    entries = fingerprints.select("fingerprint", F.explode(shards).alias("shard"))
-    # At most a quarter of the 65,536 shards of a route can be crowded, which bounds this broadcast.
+    entries = fingerprints.select("fingerprint", F.explode(F.array(*starmap(shard, enumerate(routes)))).alias("shard"))
     crowded = entries.groupBy("shard").agg(F.ceil(F.count("*") / slice_size).alias("n_slices")).where("n_slices > 1")
-    sized = entries.join(F.broadcast(crowded), "shard", "left").fillna({"n_slices": 1})
+    sized = entries.join(broadcast_if_few(crowded), "shard", "left").fillna({"n_slices": 1})
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("n_slices")), F.col("other")
     cells = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))).select(
         "fingerprint",
@@ -105,6 +109,29 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, slice_size: i
     return buckets.applyInArrow(lambda bucket: _spanning_links(bucket, routes, max_distance), "a long, b long")
 
 
+def route_length(n_fingerprints: int, max_distance: int) -> int:
+    """The fewest bytes, from two, that give small shards. One byte of the minimum is left for the index to find.
+
+    A byte more takes more routes, but leaves each fingerprint with a 256th of the partners on every one.
+    """
+    longest = 7 - max_distance
+    return next((n for n in range(2, longest) if n_fingerprints <= _MEAN_SHARD_ENTRIES * 256**n), longest)
+
+
+def covering_routes(length: int, min_shared: int) -> list[tuple[int, ...]]:
+    """Few routes of ``length`` positions, such that any ``min_shared`` of the eight positions include one of them."""
+    if not 2 <= length < min_shared:
+        raise ValueError(f"a route must have 2 to {min_shared - 1} bytes")
+    # However the shared positions fall into so many groups, one group gets enough for a route.
+    n_groups = (min_shared - 1) // (length - 1)
+    candidates = [route for first in range(n_groups) for route in combinations(range(first, 8, n_groups), length)]
+    routes, uncovered = [], list(map(set, combinations(range(8), min_shared)))
+    while uncovered:
+        routes.append(max(candidates, key=lambda route: sum(shared.issuperset(route) for shared in uncovered)))
+        uncovered = [shared for shared in uncovered if not shared.issuperset(routes[-1])]
+    return routes
+
+
 def _group(docs: DataFrame, shingle_words: int, max_distance: int, slice_size: int) -> tuple[DataFrame, DataFrame]:
     """Each row's key and fingerprint; and per fingerprint, its group's ``leader`` and whether that has it."""
     rows = stage(docs.select(document_key(), fingerprint(whole_text(), shingle_words).alias("fingerprint")))
@@ -129,7 +156,7 @@ def _simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
 
 
-def _spanning_links(entries: pa.Table, routes: list[tuple[int, int]], max_distance: int) -> pa.Table:
+def _spanning_links(entries: pa.Table, routes: list[tuple[int, ...]], max_distance: int) -> pa.Table:
     entries = entries.sort_by([(name, "ascending") for name in ("shard", "cell", "side")])
     fingerprints = entries["fingerprint"].to_numpy()
     nodes, node_of = np.unique(fingerprints, return_inverse=True)
@@ -143,29 +170,30 @@ def _spanning_links(entries: pa.Table, routes: list[tuple[int, int]], max_distan
     return pa.table({"a": nodes[roots[joined]], "b": nodes[joined]})
 
 
-def _tally_shared_bytes(entries: pa.Table, routes: list[tuple[int, int]]) -> Iterator[tuple[np.ndarray, ...]]:
+def _tally_shared_bytes(entries: pa.Table, routes: list[tuple[int, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
     """In bounded portions, the pairs of sorted entries that meet in a posting list, and the bytes that they share.
 
     Every cell has its own lists. In a cell of one slice (side 0) an entry meets the later ones of its list; in a
-    cell of two slices, those of side -1 meet those of side 1. The two bytes that make the shard need no list.
+    cell of two slices, those of side -1 meet those of side 1. The bytes that make the shard need no list.
     """
-    n = len(entries)
+    n, route_bytes = len(entries), len(routes[0])
+    n_lists = 8 - route_bytes
     shard, cell, side = (entries[name].to_numpy() for name in ("shard", "cell", "side"))
     cell_number = np.cumsum((np.diff(shard, prepend=-1) != 0) | (np.diff(cell, prepend=-1) != 0))
-    other_positions = np.array([[p for p in range(8) if p not in route] for route in routes])[shard >> 16]
+    other_positions = np.array([[p for p in range(8) if p not in route] for route in routes])[shard >> 8 * route_bytes]
     values = np.take_along_axis(entries["fingerprint"].to_numpy().view(np.uint8).reshape(n, 8), other_positions, 1)
 
-    lists = 2 * ((cell_number[:, None] * 6 + np.arange(6)) * 256 + values)
+    lists = 2 * ((cell_number[:, None] * n_lists + np.arange(n_lists)) * 256 + values)
     keys = (lists + (side > 0)[:, None]).ravel()
     order = np.argsort(keys, kind="stable")
-    keys, postings = keys[order], order // 6
+    keys, postings = keys[order], order // n_lists
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    first = np.where((side == 0)[:, None], place.reshape(n, 6) + 1, np.searchsorted(keys, lists + 1))
+    first = np.where((side == 0)[:, None], place.reshape(n, n_lists) + 1, np.searchsorted(keys, lists + 1))
     n_met = (np.searchsorted(keys, lists + 2) - first) * (side <= 0)[:, None]
 
     for start, end in even_ranges(n_met.sum(axis=1), _TALLIES_AT_ONCE):
         left = np.repeat(np.arange(start, end), n_met[start:end].sum(axis=1))
         right = postings[expand_ranges(first[start:end].ravel(), n_met[start:end].ravel())]
         pairs, tallies = np.unique(left * n + right, return_counts=True)
-        yield *np.divmod(pairs, n), tallies + 2
+        yield *np.divmod(pairs, n), tallies + route_bytes

@@ -1,12 +1,13 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 
 from airledger.llm.queries import group_near_duplicates
-from airledger.llm.simhash import close_fingerprints, drop_near_duplicates
+from airledger.llm.simhash import close_fingerprints, covering_routes, drop_near_duplicates, route_length
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, write_tables
 from tests.support import frame, tuples
 
@@ -46,15 +47,30 @@ def test_groups_match_comparing_all_pairs(spark, tmp_path):
     assert tuples(group_near_duplicates(spark, write_tables(tmp_path, documents=rows))) == in_order(expected)
 
 
-@pytest.mark.parametrize("distance, slice_size", [(4, 2048), (4, 16), (5, 16), (1, 16)])
-def test_the_index_loses_no_link_and_adds_none(spark, distance, slice_size):
+@pytest.mark.parametrize("min_shared", range(3, 9))
+def test_any_shared_bytes_include_a_route(min_shared):
+    for length in range(2, min_shared):
+        routes = covering_routes(length, min_shared)
+        assert all(set(routes) & set(combinations(shared, length)) for shared in combinations(range(8), min_shared))
+
+
+def test_routes_lengthen_with_the_corpus():
+    assert [route_length(10**exponent, max_distance=3) for exponent in (0, 8, 9, 11, 15)] == [2, 2, 3, 4, 4]
+    assert route_length(10**15, max_distance=5) == 2
+
+
+@pytest.mark.parametrize(
+    "distance, slice_size, route_bytes",
+    [(4, 2048, None), (4, 16, None), (5, 16, None), (1, 16, None), (4, 16, 3), (1, 16, 6)],
+)
+def test_the_index_loses_no_link_and_adds_none(spark, distance, slice_size, route_bytes):
     dice, values = random.Random(distance), set()
     for size in [500] + [2] * 400:
         centre = dice.getrandbits(64)
         for n_flips in [0, *dice.choices([distance, distance + 1], k=size - 1)]:
             values.add(centre ^ sum(1 << 8 * byte + dice.randrange(8) for byte in dice.sample(range(8), n_flips)))
     signed = frame(spark, "fingerprint long", [[(value + 2**63) % 2**64 - 2**63] for value in values])
-    links = [(a % 2**64, b % 2**64) for a, b in close_fingerprints(signed, distance, slice_size).collect()]
+    links = [(a % 2**64, b % 2**64) for a, b in close_fingerprints(signed, distance, slice_size, route_bytes).collect()]
     assert groups_of(values, links) == groups_of(values, all_close_pairs(values, distance))
 
 
