@@ -1,13 +1,13 @@
 """Approximate nearest neighbours by greedy search of a neighbour graph, for many queries at once.
 
-Every query keeps a beam of the nearest nodes that it has seen. In one step, the nodes that are new in the beams are
-joined with their links, and these with their codes. The graph is never collected or broadcast.
+Every query is joined to the shards of its nearest cells. In each it keeps a beam of the nearest nodes that it has seen
+and follows their links; the best of all its beams are then scored exactly. The graph is never collected or broadcast.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +15,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.llm.neighbour_graph import NeighbourGraph
-from airledger.llm.tasks import bounds_of, expand_ranges
-from airledger.llm.vectors import block_of, code, cosine, decode, directions, join_on_vector, usable_vectors
+from airledger.llm.neighbour_graph import NeighbourGraph, decode_links
+from airledger.llm.vectors import code, cosine, decode, directions, usable_vectors
 from airledger.sources.workspace import stage
 
-_STATE = "query_id long, code binary, beam array<long>, similarities array<float>, frontier array<long>"
+_FINALISTS = "query_id long, node long, score float"
+_SAMPLED_QUERIES = 500
+
+# A shard with more visitors than this is searched by several tasks.
+_QUERIES_PER_TASK = 32_768
+
+# A query visits no fewer cells than this, and those that it leaves out may cost this part of the misses allowed.
+_MIN_CELLS = 8
+_MISSES_BY_ROUTING = 1 / 3
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class GraphSearch:
-    """A query's beam holds ``beam_width`` nodes, and it ends once a step brings nothing among the first ``settled``.
+    """A query's beams hold ``beam_width`` nodes between them. In each step a beam opens its ``settled`` best new ones.
 
-    It starts from the nearest of ``n_entries`` nodes, which all tasks hold, and from its own vector's if there is one.
+    A beam starts from the nearest of ``n_entries`` nodes of its shard, and from the query's own vector if it is there.
     """
 
     graph: NeighbourGraph
@@ -44,128 +51,157 @@ class GraphSearch:
         Queries are given like embeddings; only ``usable_vectors`` no longer than the graph's take part. The score is
         the exact cosine of the original vectors, and ties go to the smaller id.
 
-        How wide a beam has to be depends on the data. So the result's ``recall`` is measured, and the search is
-        repeated with twice the width until it reaches ``min_recall``, or with a warning, until that no longer helps.
+        How many cells a query has to visit and how wide a beam has to be depend on the data. So a sample of the queries
+        goes first, and is searched again with twice the width until its ``recall`` reaches ``min_recall``, or with a
+        warning, until that no longer helps. All queries are then searched once.
         """
-        width, before = self.beam_width, -1.0
+        queries = stage(self._usable(queries))
+        sample = stage(_sample(queries, _SAMPLED_QUERIES))
+        true = stage(self._by_brute_force(sample, k))
+        n_cells = self._cells_needed(sample, true, k)
+        width, before = max(math.ceil(self.beam_width / n_cells), self.settled, 2 * k + 1), -1.0
         while True:
-            found = stage(self._nearest_in_beams(queries, k, width))
-            recall = self.recall(queries, found, k)
+            recall = _share_found(true, self._nearest_in_beams(sample, k, n_cells, width))
             is_enough = recall >= self.min_recall
-            logger.log(logging.INFO if is_enough else logging.WARNING, "beams of %d recall %.3f", width, recall)
+            level = logging.INFO if is_enough else logging.WARNING
+            logger.log(level, "in %d cells, beams of %d recall %.3f", n_cells, width, recall)
             if is_enough or recall <= before:
-                return found
+                return stage(self._nearest_in_beams(queries, k, n_cells, width))
             width, before = 2 * width, recall
 
-    def recall(self, queries: DataFrame, found: DataFrame, k: int, n_queries: int = 500) -> float:
+    def recall(self, queries: DataFrame, found: DataFrame, k: int, n_queries: int = _SAMPLED_QUERIES) -> float:
         """The share of the true ``k`` nearest that was ``found``, by brute force for a sample of the queries.
 
         A row that ties with the true last one counts as found. With nothing to find, the recall is 1.
         """
-        dimension = self.graph.dimension
-        usable = usable_vectors(queries).where(F.size("embedding") <= dimension)
-        sample = usable.orderBy(F.xxhash64("vec_id")).limit(n_queries).toArrow()
-        query_ids, matrix = sample["vec_id"].to_numpy(), directions(sample["embedding"].combine_chunks(), dimension)
+        return _share_found(self._by_brute_force(_sample(self._usable(queries), n_queries), k), found)
+
+    def _usable(self, queries: DataFrame) -> DataFrame:
+        return usable_vectors(queries).where(F.size("embedding") <= self.graph.dimension).toDF("query_id", "query")
+
+    def _collected(self, sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The sample's ids in ascending order, and their directions."""
+        table = sample.toArrow().sort_by("query_id")
+        return table["query_id"].to_numpy(), directions(table["query"].combine_chunks(), self.graph.dimension)
+
+    def _by_brute_force(self, sample: DataFrame, k: int) -> DataFrame:
+        dimension, (query_ids, matrix) = self.graph.dimension, self._collected(sample)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 scores = matrix @ directions(batch["embedding"], dimension).T
                 best = np.argpartition(-scores, min(k, len(batch) - 1), axis=1)[:, : k + 1]
-                columns = (query_ids.repeat(best.shape[1]), batch["vec_id"].take(best.ravel()))
-                scores = np.take_along_axis(scores, best, 1).ravel()
-                yield pa.record_batch([*columns, scores], ["query_id", "vec_id", "score"])
-
-        scored = self.graph.members.mapInArrow(compare, "query_id long, vec_id long, score double")
-        true = _first(scored.where(F.col("vec_id") != F.col("query_id")), k)
-        bars = true.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n_true"))
-        reached = F.count_if(F.col("score") >= F.col("bar") - 1e-12).alias("n_found")
-        per_query = bars.join(found, "query_id", "left").groupBy("query_id", "n_true").agg(reached)
-        return per_query.agg(F.coalesce(F.sum("n_found") / F.sum("n_true"), F.lit(1.0))).first()[0]
-
-    def _nearest_in_beams(self, queries: DataFrame, k: int, width: int) -> DataFrame:
-        queries = usable_vectors(queries).where(F.size("embedding") <= self.graph.dimension)
-        queries = queries.withColumnRenamed("vec_id", "query_id")
-        n_finalists = max(self.settled, 2 * k + 1, width // 16)
-        beams = self._search(queries, max(width, n_finalists), max(self.settled, k + 1))
-        finalists = beams.select("query_id", F.explode(F.slice("beam", 1, n_finalists)).alias("node"))
+                rows = batch.select(["vec_id", "node"]).take(best.ravel())
+                rows = rows.append_column("query_id", pa.array(query_ids.repeat(best.shape[1])))
+                yield rows.append_column("score", pa.array(np.take_along_axis(scores, best, 1).ravel()))
+
+        scored = self.graph.members.mapInArrow(compare, "vec_id long, node long, query_id long, score double")
+        return _first(scored.where(F.col("vec_id") != F.col("query_id")), k)
+
+    def _cells_needed(self, sample: DataFrame, true: DataFrame, k: int) -> int:
+        """How many of its nearest cells a query has to visit for nearly all true neighbours to lie in them."""
+        shards, (query_ids, matrix) = self.graph.shards, self._collected(sample)
+        wanted = self.graph.nodes.join(true, "node").select("query_id", "shard").toArrow()
+        askers = matrix[np.searchsorted(query_ids, wanted["query_id"].to_numpy())]
+        needs = shards.cells_to_reach(askers, wanted["shard"].to_numpy())
+        covered = 1 - (1 - min(self.min_recall, 1)) * _MISSES_BY_ROUTING
+        needed = int(np.quantile(needs, covered, method="higher")) if len(needs) else 0
+        return min(max(needed, _MIN_CELLS, k + 1), max(len(shards.centres), 1))
+
+    def _nearest_in_beams(self, queries: DataFrame, k: int, n_cells: int, width: int) -> DataFrame:
+        per_beam = max(self.settled, 2 * k + 1, width // 16)
+        beams = self._search(queries, n_cells, width, per_beam)
+        finalists = _first(beams, max(per_beam, self.beam_width // 16), "node").select("query_id", "node")
 
         # The members of a node tie, so none but its first k + 1 can be among any query's k.
         seniority = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
         members = self.graph.members.withColumn("seniority", seniority).where(F.col("seniority") <= k + 1)
-        pairs = finalists.join(members, "node").join(queries.toDF("query_id", "query"), "query_id")
+        pairs = finalists.join(members, "node").join(queries, "query_id")
         scored = pairs.where(F.col("vec_id") != F.col("query_id")).withColumn("score", cosine("query", "embedding"))
         return _first(scored, k).select("query_id", "rank", "vec_id", "score")
 
-    def _search(self, queries: DataFrame, width: int, settled: int) -> DataFrame:
-        """The last state of every query. A state's ``frontier`` is what it has yet to expand."""
-        nodes, dimension = self.graph.nodes, self.graph.dimension
-        is_active = F.size("frontier") > 0
-        states = [stage(self._start(queries))]
-        while n_open := states[-1].agg(F.sum(F.size("frontier"))).first()[0]:
-            n_wanted = n_open * self.graph.max_links
-            block = block_of(nodes.sparkSession, "query_id", n_wanted, self.graph.n_nodes, dimension)
-            active = states[-1].where(is_active).select("*", block)
-            opened = active.select(F.col("block").alias("for_block"), F.explode("frontier").alias("node")).distinct()
-            links = opened.join(nodes.select("node", "links"), "node")
-            reached = links.select("for_block", F.explode("links").alias("node")).distinct()
-            supplied = links.unionByName(reached.join(nodes.select("node", "code"), "node"), allowMissingColumns=True)
-            blocks = active.groupBy("block").cogroup(supplied.groupBy("for_block"))
-            states.append(stage(blocks.applyInArrow(lambda a, b: _step(a, b, dimension, width, settled), _STATE)))
-        return reduce(DataFrame.union, states).where(~is_active)
-
-    def _start(self, queries: DataFrame) -> DataFrame:
-        dimension, n_starts = self.graph.dimension, self.settled
-        entries = self.graph.nodes.select("node", "code").orderBy(F.xxhash64("node")).limit(self.n_entries).toArrow()
-        entry_ids, entry_vectors = entries["node"].to_numpy(), decode(entries["code"], dimension)
-
-        def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                beams = []
-                for vector, own in zip(decode(batch["code"], dimension), batch["node"].to_pylist(), strict=True):
-                    beam, similarities = entry_ids, entry_vectors @ vector
-                    if own is not None and own not in entry_ids:
-                        beam, similarities = np.append(beam, own), np.append(similarities, np.float32(1))
-                    best = np.argsort(-similarities, kind="stable")[:n_starts]
-                    beams.append((beam[best], similarities[best], beam[best]))
-                yield pa.record_batch(_states(batch, beams))
-
-        own_nodes = self.graph.members.where(F.col("node") == F.col("vec_id")).select("embedding", "node")
-        placed = join_on_vector(queries, own_nodes, "left")
-        return stage(placed.select("query_id", "node", code("embedding", dimension))).mapInArrow(begin, _STATE)
-
-
-def _first(scored: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    def _search(self, queries: DataFrame, n_cells: int, width: int, n_best: int) -> DataFrame:
+        """The ``n_best`` nodes of a query's beam in each of the shards that it visits."""
+        shards, dimension, settled, n_entries = self.graph.shards, self.graph.dimension, self.settled, self.n_entries
+
+        def search(visitors: pa.Table, nodes: pa.Table) -> pa.Table:
+            return _search_shard(visitors, nodes, dimension, n_entries, width, settled, n_best)
+
+        n_slices = queries.count() * n_cells // (max(len(shards.centres), 1) * _QUERIES_PER_TASK) + 1
+        first_task = F.col("shard") * n_slices
+        coded = queries.select("query_id", code("query", dimension))
+        routed = coded.withColumn("shard", F.explode(shards.near("code", n_cells)))
+        visits = routed.withColumn("task", first_task + F.pmod(F.hash("query_id"), F.lit(n_slices)))
+        nodes = self.graph.nodes.withColumn("task", F.explode(F.sequence(first_task, first_task + n_slices - 1)))
+        n_tasks = max(len(shards), 1) * n_slices
+        visits, nodes = (side.repartitionById(n_tasks, "task").groupBy("task") for side in (visits, nodes))
+        return visits.cogroup(nodes).applyInArrow(search, _FINALISTS)
+
+
+def _sample(queries: DataFrame, n_queries: int) -> DataFrame:
+    return queries.orderBy(F.xxhash64("query_id")).limit(n_queries)
+
+
+def _first(scored: DataFrame, k: int, name: str = "vec_id") -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), name))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _step(queries: pa.Table, supplied: pa.Table, dimension: int, width: int, settled: int) -> pa.Table:
-    """The next state of a block's queries, from the links of their frontiers and the codes that these lead to."""
-    opened, reached = (supplied.filter(supplied[name].is_valid()).sort_by("node") for name in ("links", "code"))
-    opened_ids, reached_ids = opened["node"].to_numpy(), reached["node"].to_numpy()
-    vectors = decode(reached["code"], dimension)
-    links = pc.index_in(pc.list_flatten(opened["links"]), value_set=pa.array(reached_ids)).to_numpy()
-    bounds = bounds_of(pc.list_value_length(opened["links"]).to_numpy())
-
-    beams = []
-    for row, vector in enumerate(decode(queries["code"], dimension)):
-        beam, known, frontier = (queries[name][row].values.to_numpy() for name in ("beam", "similarities", "frontier"))
-        lists = np.searchsorted(opened_ids, frontier)
-        seen = np.unique_counts(links[expand_ranges(bounds[lists], bounds[lists + 1] - bounds[lists])]).values
-        seen = seen[~np.isin(reached_ids[seen], beam, assume_unique=True)]
-        ids, similarities = np.append(beam, reached_ids[seen]), np.append(known, vectors[seen] @ vector)
-        best = np.argsort(-similarities, kind="stable")[:width]
-        is_new = best >= len(beam)
-        beams.append((ids[best], similarities[best], ids[best[is_new & is_new[:settled].any()]]))
-    return pa.table(_states(queries, beams))
-
-
-def _states(queries: pa.Table | pa.RecordBatch, beams: list[tuple[np.ndarray, ...]]) -> dict[str, pa.Array]:
-    beam, similarities, frontier = zip(*beams, strict=True)
-    return {
-        "query_id": queries["query_id"],
-        "code": queries["code"],
-        "beam": pa.array(beam, pa.list_(pa.int64())),
-        "similarities": pa.array(similarities, pa.list_(pa.float32())),
-        "frontier": pa.array(frontier, pa.list_(pa.int64())),
-    }
+def _share_found(true: DataFrame, found: DataFrame) -> float:
+    bars = true.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("n_true"))
+    reached = F.count_if(F.col("score") >= F.col("bar") - 1e-12).alias("n_found")
+    per_query = bars.join(found, "query_id", "left").groupBy("query_id", "n_true").agg(reached)
+    return per_query.agg(F.coalesce(F.sum("n_found") / F.sum("n_true"), F.lit(1.0))).first()[0]
+
+
+def _search_shard(
+    queries: pa.Table, nodes: pa.Table, dimension: int, n_entries: int, width: int, per_step: int, n_best: int
+) -> pa.Table:
+    """The first ``n_best`` nodes of each query's last beam."""
+    n_best = min(n_best, len(nodes))
+    best, scores = np.full((len(queries), n_best), -1), np.zeros((len(queries), n_best), np.float32)
+    nodes = nodes.sort_by("node")
+    if best.size:
+        vectors, links = decode(nodes["code"], dimension), decode_links(nodes["links"])
+        entries = np.random.default_rng(0).permutation(len(nodes))[:n_entries]
+        entry_vectors = vectors[entries]
+        own_places = pc.index_in(queries["code"], value_set=nodes["code"].combine_chunks()).to_pylist()
+        for row, (query, own) in enumerate(zip(decode(queries["code"], dimension), own_places, strict=True)):
+            beam, similarities = entries, entry_vectors @ query
+            if own is not None and own not in entries:
+                beam, similarities = np.append(beam, own), np.append(similarities, np.float32(1))
+            beam, similarities = _walk(vectors, links, query, beam, similarities, width, per_step)
+            best[row, : len(beam)], scores[row, : len(beam)] = beam[:n_best], similarities[:n_best]
+    rows, ranks = np.nonzero(best >= 0)
+    found = nodes["node"].take(best[rows, ranks])
+    return pa.table({"query_id": queries["query_id"].take(rows), "node": found, "score": scores[rows, ranks]})
+
+
+def _walk(
+    vectors: np.ndarray,
+    links: np.ndarray,
+    query: np.ndarray,
+    beam: np.ndarray,
+    similarities: np.ndarray,
+    width: int,
+    per_step: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The beam and its similarities, nearest first, once the links of all its nodes have been followed."""
+    is_unseen, is_closed = np.ones((2, len(vectors)), bool)
+    is_unseen[beam] = False
+    while True:
+        best = similarities.argsort()[: -width - 1 : -1]
+        beam, similarities = beam[best], similarities[best]
+        opened = beam[is_closed[beam]][:per_step]
+        if not len(opened):
+            order = np.lexsort((beam, -similarities))
+            return beam[order], similarities[order]
+        is_closed[opened] = False
+        reached = links.take(opened, axis=0).ravel()
+        reached.sort()
+        is_new = is_unseen.take(reached)
+        is_new[1:] &= reached[1:] != reached[:-1]
+        reached = reached.compress(is_new).astype(np.intp)
+        is_unseen[reached] = False
+        beam = np.concatenate([beam, reached])
+        similarities = np.concatenate([similarities, vectors.take(reached, axis=0) @ query])

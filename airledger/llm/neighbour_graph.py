@@ -1,24 +1,24 @@
 """A graph of near neighbours by NN-descent (Dong, Charikar and Li 2011): a neighbour's neighbour is likely a neighbour.
 
-Each pass joins every node's neighbourhood, its neighbours and the nodes that have it as one, with the members' codes.
-The members are compared with each other, and every node keeps the best that it has met. Neighbourhoods are handled in
-blocks, so a code is shuffled once per block that wants it, and only pairs that improve a list leave the task.
+In each pass the members of every node's neighbourhood, its neighbours and the nodes that have it as one, are compared
+with each other, and every node keeps the best that it has met. Nodes are linked within shards of bounded size, so a
+code is shuffled once however many passes it takes, and the work grows in proportion to the table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.tasks import bounds_of
-from airledger.llm.vectors import block_of, code, decode, join_on_vector, usable_vectors
+from airledger.llm.vector_shards import Shards, cut_into_shards
+from airledger.llm.vectors import code, decode, join_on_vector, usable_vectors
 from airledger.sources.workspace import stage
 
-_LISTS = "node long, neighbours array<long>, similarities array<float>"
+_NODES = "shard int, node long, code binary, links binary"
+_LINK_TYPE = np.dtype("<i4")
 _FIRST_GROUP_SIZE = 512
 _PAIRS_AT_ONCE = 1_000_000
 
@@ -27,25 +27,28 @@ _Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``nodes`` has a ``node``, its ``code`` and its ``links`` for every distinct vector.
+    """``nodes`` has a ``shard``, a ``node``, its ``code`` and its ``links`` for every distinct vector.
 
     ``members`` has every row as ``(node, vec_id, embedding)``; a node is named by the smallest id among its members.
     """
 
     nodes: DataFrame
     members: DataFrame
-    n_nodes: int
+    shards: Shards
     dimension: int
-    max_links: int
 
 
 @dataclass(frozen=True)
 class NeighbourDescent:
-    """Every node keeps ``degree`` neighbours. The descent ends once a pass renews under ``tolerance`` of the edges."""
+    """Every node keeps ``degree`` neighbours. The descent ends once a pass renews under ``tolerance`` of the edges.
+
+    A task holds one shard, of about ``shard_size`` nodes at most.
+    """
 
     degree: int = 24
     tolerance: float = 0.15
     max_passes: int = 12
+    shard_size: int = 32_768
 
     def build(self, embeddings: DataFrame) -> NeighbourGraph:
         """Index every one of the ``usable_vectors``. Copies of a vector, however many, make one node."""
@@ -53,57 +56,62 @@ class NeighbourDescent:
         members = stage(join_on_vector(rows, rows.groupBy("embedding").agg(F.min("vec_id").alias("node"))))
         distinct = members.where(F.col("node") == F.col("vec_id"))
         n_nodes, dimension = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-
-        no_lists = {"neighbours": F.array().cast("array<long>"), "similarities": F.array().cast("array<float>")}
-        graph = stage(distinct.select("node", code("embedding", dimension)).withColumns(no_lists))
-        max_links = 2 * self.degree
-        block = block_of(graph.sparkSession, "node", n_nodes * max_links, n_nodes, dimension)
-        groups = _random_groups(graph, n_nodes)
-        for _ in range(self.max_passes):
-            offers = _meet(groups.select(block, "members"), graph, self.degree, dimension)
-            graph = stage(_keep_best(graph, offers, block, self.degree))
-            # A node's links also lead to those that have it as a neighbour, but even a hub keeps only the nearest.
-            both_ways = _keep_best(graph, graph.drop("code").mapInArrow(_reverse, _LISTS), block, max_links)
-            linked = stage(both_ways.select("node", "code", F.col("neighbours").alias("links")))
-            groups = linked.select("node", F.array_append("links", F.col("node")).alias("members"))
-            if (graph.agg(F.sum("n_new")).first()[0] or 0) <= self.tolerance * self.degree * n_nodes:
-                break
-        return NeighbourGraph(linked, members, n_nodes, dimension, max_links)
-
-
-def _meet(groups: DataFrame, graph: DataFrame, degree: int, dimension: int) -> DataFrame:
-    """Lists of better neighbours, from comparing the ``members`` of each group with each other."""
-    wanted = groups.select(F.col("block").alias("for_block"), F.explode("members").alias("node")).distinct()
-    to_beat = F.coalesce(F.get("similarities", degree - 1), F.lit(-2).cast("float")).alias("to_beat")
-    supplied = wanted.join(graph.select("node", "code", to_beat), "node")
-    blocks = groups.groupBy("block").cogroup(supplied.groupBy("for_block"))
-    return blocks.applyInArrow(lambda lists, nodes: _compare(lists, nodes, degree, dimension), _LISTS)
-
-
-def _keep_best(graph: DataFrame, offers: DataFrame, block: Column, degree: int) -> DataFrame:
-    """The graph after each node has taken up the offers that are good enough, whose number is ``n_new``."""
-    both = graph.drop("n_new").unionByName(offers, allowMissingColumns=True).groupBy(block)
-    return both.applyInArrow(lambda lists: _merge(lists, degree), f"{_LISTS}, code binary, n_new long")
-
-
-def _random_groups(nodes: DataFrame, n_nodes: int) -> DataFrame:
+        codes = stage(distinct.select("node", code("embedding", dimension)))
+        nodes, shards = cut_into_shards(codes, n_nodes, dimension, self.shard_size)
+        settings = self.degree, self.tolerance, self.max_passes
+
+        def link(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("node")
+            links = _descend(decode(shard["code"], dimension), *settings)
+            return shard.append_column("links", pa.array(map(np.ndarray.tobytes, links), pa.binary()))
+
+        linked = nodes.repartitionById(max(len(shards), 1), "shard").groupBy("shard").applyInArrow(link, _NODES)
+        return NeighbourGraph(stage(linked), members, shards, dimension)
+
+
+def decode_links(links: pa.ChunkedArray) -> np.ndarray:
+    """A shard's links as a matrix of places in the order of its nodes. Short rows are filled up with their own."""
+    return np.frombuffer(b"".join(links.to_numpy()), _LINK_TYPE).reshape(len(links), -1)
+
+
+def _descend(vectors: np.ndarray, degree: int, tolerance: float, max_passes: int) -> np.ndarray:
+    """The links among a shard's vectors, as ``decode_links`` gives them."""
+    n_nodes, max_links = len(vectors), 2 * degree
+    groups, to_beat = _random_groups(n_nodes), np.full(n_nodes, -2, np.float32)
+    edges = np.empty(0, _LINK_TYPE), np.empty(0, _LINK_TYPE), np.empty(0, np.float32)
+    for _ in range(max_passes):
+        met = list(map(np.concatenate, zip(edges, _compare(groups, vectors, to_beat, degree), strict=True)))
+        kept = _best_edges(*met, degree)
+        n_new = np.count_nonzero(kept >= len(edges[0]))
+        sources, targets, similarities = edges = tuple(column[kept] for column in met)
+        sizes = np.bincount(sources, minlength=n_nodes)
+        to_beat[sizes == degree] = similarities[np.cumsum(sizes)[sizes == degree] - 1]
+
+        # A node's links also lead to those that have it as a neighbour, but even a hub keeps only the nearest.
+        owners, linked, _ = _best_of([edges, (targets, sources, similarities)], max_links)
+        sizes = np.bincount(owners, minlength=n_nodes)
+        links = np.arange(n_nodes, dtype=_LINK_TYPE)[:, None].repeat(max_links + 1, axis=1)
+        links[np.arange(max_links + 1) < sizes[:, None]] = linked
+        groups = [links[sizes == size, : size + 1] for size in np.unique(sizes)]
+        if n_new <= tolerance * degree * n_nodes:
+            break
+    return links[:, :max_links]
+
+
+def _random_groups(n_nodes: int) -> list[np.ndarray]:
     """Where the descent starts: every node in two random groups, which overlap so that no group stays to itself."""
-    n_groups = 2 * n_nodes // _FIRST_GROUP_SIZE + 1
-    draws = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(i)), F.lit(n_groups)) for i in range(2))))
-    drawn = nodes.select(F.col("node").alias("member"), F.explode(draws).alias("node"))
-    return drawn.groupBy("node").agg(F.sort_array(F.collect_list("member")).alias("members"))
-
-
-def _compare(groups: pa.Table, nodes: pa.Table, degree: int, dimension: int) -> pa.Table:
-    """For each node of a block, the best of those that share a group with it and beat its worst neighbour."""
-    nodes = nodes.sort_by("node")
-    vectors, to_beat = decode(nodes["code"], dimension), nodes["to_beat"].to_numpy()
-    members = pc.index_in(pc.list_flatten(groups["members"]), value_set=nodes["node"].combine_chunks()).to_numpy()
-    sizes = pc.list_value_length(groups["members"]).to_numpy()
-    starts = bounds_of(sizes)[:-1]
+    orders = (np.random.default_rng(seed).permutation(n_nodes).astype(_LINK_TYPE) for seed in range(2))
+    return [group[None] for order in orders for group in np.array_split(order, n_nodes // _FIRST_GROUP_SIZE + 1)]
+
+
+def _compare(groups: Iterable[np.ndarray], vectors: np.ndarray, to_beat: np.ndarray, degree: int) -> _Edges:
+    """For each node, the best of those that share a group with it and beat its worst neighbour.
+
+    Groups of one size come as the rows of a matrix.
+    """
     found: list[_Edges] = []
-    for size in np.unique(sizes).tolist():
-        alike = members[starts[sizes == size, None] + np.arange(size)]
+    for alike in groups:
+        size = alike.shape[1]
         for part in np.array_split(alike, min(len(alike), alike.size * size // _PAIRS_AT_ONCE + 1)):
             gathered = vectors[part]
             similarities = gathered @ gathered.transpose(0, 2, 1)
@@ -111,45 +119,12 @@ def _compare(groups: pa.Table, nodes: pa.Table, degree: int, dimension: int) ->
             better = similarities > to_beat[part][:, :, None]
             if size > 2 * degree + 1:
                 better &= similarities >= np.partition(similarities, -degree, axis=2)[:, :, -degree, None]
-            group, i, j = np.nonzero(better)
-            found.append((part[group, i], part[group, j], similarities[group, i, j]))
+            pairs = np.flatnonzero(better)
+            source, j = np.divmod(pairs, size)
+            found.append((part.take(source), part[source // size, j], similarities.take(pairs)))
             if sum(len(edges[0]) for edges in found[1:]) > max(2 * _PAIRS_AT_ONCE, len(found[0][0])):
                 found = [_best_of(found, degree)]
-    ids, (sources, targets, similarities) = nodes["node"].to_numpy(), _best_of(found, degree)
-    return _as_lists(ids[sources], ids[targets], similarities)
-
-
-def _reverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each neighbour in a batch of lists, a list of the nodes that have it."""
-    for batch in batches:
-        neighbours, similarities = (batch[name].flatten().to_numpy() for name in ("neighbours", "similarities"))
-        owners = batch["node"].take(batch["neighbours"].value_parent_indices()).to_numpy()
-        order = np.argsort(neighbours)
-        yield from _as_lists(neighbours[order], owners[order], similarities[order]).to_batches()
-
-
-def _merge(lists: pa.Table, degree: int) -> pa.Table:
-    """Each node's best neighbours among those that it had, in the row with its code, and those on offer."""
-    lists = lists.append_column("is_offer", lists["code"].is_null())
-    lists = lists.sort_by([("is_offer", "ascending"), ("node", "ascending")])
-    had = lists.filter(pc.invert(lists["is_offer"]))
-    nodes = had["node"].to_numpy()
-    ids, targets = np.unique(pc.list_flatten(lists["neighbours"]).to_numpy(), return_inverse=True)
-    sizes = pc.list_value_length(lists["neighbours"]).to_numpy()
-    sources = np.repeat(np.searchsorted(nodes, lists["node"].to_numpy()), sizes)
-    similarities = pc.list_flatten(lists["similarities"]).to_numpy()
-
-    kept = _best_edges(sources, targets, similarities, degree)
-    bounds = bounds_of(np.bincount(sources[kept], minlength=len(nodes)))
-    return pa.table(
-        {
-            "node": nodes,
-            "neighbours": pa.ListArray.from_arrays(bounds, ids[targets[kept]]),
-            "similarities": pa.ListArray.from_arrays(bounds, similarities[kept]),
-            "code": had["code"],
-            "n_new": np.bincount(sources[kept[kept >= sizes[: len(nodes)].sum()]], minlength=len(nodes)),
-        }
-    )
+    return _best_of(found, degree)
 
 
 def _best_edges(sources: np.ndarray, targets: np.ndarray, similarities: np.ndarray, degree: int) -> np.ndarray:
@@ -167,10 +142,3 @@ def _best_of(found: list[_Edges], degree: int) -> _Edges:
     sources, targets, similarities = map(np.concatenate, zip(*found, strict=True))
     kept = _best_edges(sources, targets, similarities, degree)
     return sources[kept], targets[kept], similarities[kept]
-
-
-def _as_lists(sources: np.ndarray, targets: np.ndarray, similarities: np.ndarray) -> pa.Table:
-    """Edges that are sorted by source, as one row per source."""
-    nodes, sizes = np.unique(sources, return_counts=True)
-    neighbours, similarities = (pa.ListArray.from_arrays(bounds_of(sizes), v) for v in (targets, similarities))
-    return pa.table({"node": nodes, "neighbours": neighbours, "similarities": similarities})

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from airledger.llm import graph_search
 from airledger.llm.graph_search import GraphSearch
 from airledger.llm.neighbour_graph import NeighbourDescent
 from airledger.llm.queries import find_nearest_neighbours
@@ -42,3 +43,32 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_
 
 def test_a_lone_vector_has_no_neighbour(spark, tmp_path):
     assert find_nearest_neighbours(spark, write_tables(tmp_path, embeddings=[(0, [1, 2])])).count() == 0
+
+
+def test_bounded_shards_index_every_row_and_all_queries_are_searched_only_once(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(3000, 24)).astype(np.float32)
+    vectors[:900] = vectors[0] + vectors[:900] / 20
+    rows = frame(spark, SCHEMAS["embeddings"], enumerate(vectors))
+    graph = NeighbourDescent(degree=8, shard_size=300).build(rows)
+    sizes = [size for _, size in tuples(graph.nodes.groupBy("shard").count())]
+    assert sum(sizes) == 3000 and max(sizes) <= 330
+
+    searched, search = [], GraphSearch._search
+
+    def counted(self, queries, *settings):
+        searched.append(queries.count())
+        return search(self, queries, *settings)
+
+    monkeypatch.setattr(GraphSearch, "_search", counted)
+    monkeypatch.setattr(graph_search, "_QUERIES_PER_TASK", 500)
+    found = tuples(GraphSearch(graph, n_entries=16).nearest(rows.where("vec_id % 3 = 0"), 5))
+    assert set(searched[:-1]) == {500} and searched[-1] == 1000
+
+    units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    true = np.argsort(-units[::3] @ units.T, axis=1)[:, 1:6]
+    assert len(found) == 5000
+    assert np.mean([vec_id in true[query_id // 3] for query_id, _, vec_id, _ in found]) >= 0.9
+
+
+def test_a_table_without_usable_vectors_gives_no_rows(spark, tmp_path):
+    assert find_nearest_neighbours(spark, write_tables(tmp_path, embeddings=[(0, None)])).count() == 0
