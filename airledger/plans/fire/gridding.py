@@ -8,8 +8,9 @@ from airledger.functions.numbers import is_not_zero
 from airledger.functions.periods import month_start, year_from_filename
 from airledger.operators.bounded import broadcast_if_few, distinct_values
 from airledger.operators.grid import SPHERE, Earth, Grid
+from airledger.operators.partitions import spread_within_years
 from airledger.operators.regrid import Bilinear, with_overlaps
-from airledger.operators.strips import attach_layer, row_band, split_among, split_by_shares
+from airledger.operators.strips import attach_layer, split_among, split_by_shares
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
 from airledger.sources.raster_chunks import decode_chunks
@@ -37,13 +38,13 @@ def regridded_dry_matter(archive: RasterArchive, bilinear: Bilinear) -> DataFram
 def write_monthly_grid(archive: RasterArchive, path: str) -> None:
     """Store every emissions variable as monthly cells by fire type, replacing the archive's years and no others.
 
-    The strips are shuffled once, by year and band of rows, and their cells are written from those partitions.
+    The strips are shuffled once, into bounded parts of a year, and their cells are written from those partitions.
     """
     strips = archive.variable_strips()
     datasets = RasterArchive(archive.strips.dropDuplicates(["file_path", "dataset"]), archive.folder).variable_strips()
     types = datasets.groupBy("yr", "month", "var_name").agg(F.collect_set("fire_type").alias("fire_types"))
     layout, years = side_by_side(strips.sparkSession, lambda: broadcast_if_few(types), lambda: archive.years)
-    cells = split_by_shares(strips.withColumn("band", row_band("iy")).repartition("yr", "band"), layout)
+    cells = split_by_shares(spread_within_years(strips, "month", "iy", "ix0"), layout)
     unit = look_up("var_name", RASTER_UNITS).alias("unit")
     dated = cells.select(month_start(), "var_name", "fire_type", "iy", "ix", "amount", unit, "yr")
     replace_partitions(dated, path, ["yr"], years)
