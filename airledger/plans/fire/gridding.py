@@ -25,14 +25,19 @@ def both_grids(archive: RasterArchive, template: DataFrame, earth: Earth = SPHER
     return side_by_side(template.sparkSession, lambda: archive.grid, lambda: Grid.from_template(template, earth))
 
 
-def regridded_dry_matter(archive: RasterArchive, bilinear: Bilinear) -> DataFrame:
+def regridded_dry_matter(archive: RasterArchive, bilinear: Bilinear, years_apart: bool = False) -> DataFrame:
     """Monthly dry matter by fire type on the target grid: ``yr, month, fire_type, ty, tx, amount`` in kg per m².
 
     The strips are shuffled once, by year and target row. Pairing them with their shares, interpolating and any
     later sum over months all happen within those partitions, and a year of great fires is spread over all rows.
+    With ``years_apart``, for results that are stored by year, a partition has one year and its number is in ``part``.
     """
-    strips = bilinear.assign_rows(archive.dry_matter_strips()).repartition("yr", bilinear.target.y)
-    return bilinear.combine(split_among(strips, FIRE_TYPES), ["yr", "month", "fire_type"])
+    strips, labels = bilinear.assign_rows(archive.dry_matter_strips()), ["yr", "month", "fire_type"]
+    if years_apart:
+        strips, labels = spread_within_years(strips, "month", bilinear.target.y), [*labels, "part"]
+    else:
+        strips = strips.repartition("yr", bilinear.target.y)
+    return bilinear.combine(split_among(strips, FIRE_TYPES), labels)
 
 
 def write_monthly_grid(archive: RasterArchive, path: str) -> None:

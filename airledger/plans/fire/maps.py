@@ -11,7 +11,7 @@ from airledger.operators.aggregate import scale, sum_by
 from airledger.operators.bounded import broadcast_if_small
 from airledger.operators.regrid import Bilinear
 from airledger.operators.reshape import for_each
-from airledger.operators.strips import in_tiles, row_band, split_among
+from airledger.operators.strips import in_tiles, split_among
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.plans.fire.gridding import both_grids, regridded_dry_matter
 from airledger.session import side_by_side
@@ -27,18 +27,18 @@ BLOCK_SIZES = (2, 4, 8, 16, 32)
 def write_flux_maps(archive: RasterArchive, bilinear: Bilinear, factors: EmissionFactors, path: str) -> None:
     """Publish monthly fluxes in kg per m² and second by burning sector, partitioned by species and year.
 
-    The species stay side by side in one row through every shuffle and become rows only as they are written.
+    Only the strips are shuffled, into bounded parts of a year. The species stay side by side in one row through the
+    sums and become rows only as they are written.
     """
     grid, species = bilinear.target, list(factors.species)
-    burning = regridded_dry_matter(archive, bilinear).where(F.col("amount") > 0)
+    burning = regridded_dry_matter(archive, bilinear, years_apart=True).where(F.col("amount") > 0)
     emitted = scale(burning.join(broadcast_if_small(factors.by_fire_type()), "fire_type"), F.col("amount"), species)
     by_sector = sum_by(
         emitted.withColumn("sector", relabel("fire_type", BURNING_SECTORS)),
-        ["yr", "month", "sector", grid.y, grid.x],
+        ["yr", "part", "month", "sector", grid.y, grid.x],
         species,
     )
-    in_bands = by_sector.withColumn("band", row_band(grid.y)).hint("rebalance", "yr", "band")
-    placed = grid.with_coordinates(in_bands).withColumn("month_start", month_start())
+    placed = grid.with_coordinates(by_sector).withColumn("month_start", month_start())
     masses = placed.unpivot(["sector", "month_start", "lat", "lon", "yr"], species, "em", "kg_per_m2")
     flux = (F.col("kg_per_m2") / seconds_in_month("month_start")).alias("flux")
     write_table(masses.select("em", "sector", "month_start", "lat", "lon", flux, "yr"), path, ["em", "yr"])

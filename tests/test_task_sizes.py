@@ -5,7 +5,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from airledger.plans.fire.gridding import write_monthly_grid
+from airledger.operators.regrid import Bilinear
+from airledger.plans.fire.factors import EmissionFactors
+from airledger.plans.fire.gridding import both_grids, write_monthly_grid
+from airledger.plans.fire.maps import write_flux_maps
 from airledger.sources.rasters import RasterArchive
 from tests.support import frame
 
@@ -35,6 +38,13 @@ def archive(small_tasks):
     return RasterArchive(frame(small_tasks, "fire_rasters", strips))
 
 
+@pytest.fixture(scope="module")
+def bilinear(small_tasks, archive):
+    """Onto the first two columns of the archive's own grid."""
+    template = frame(small_tasks, "grid_template", [(-iy, lon, 1) for iy in range(N_ROWS) for lon in (0, 1)])
+    return Bilinear(*both_grids(archive, template))
+
+
 def rows_per_file(path):
     return [pq.read_metadata(file).num_rows for file in Path(path).rglob("part-*.parquet")]
 
@@ -48,3 +58,8 @@ def assert_spread(sizes, n_rows):
 def test_a_year_of_few_grid_rows_is_written_by_many_tasks(archive, output):
     write_monthly_grid(archive, output)
     assert_spread(rows_per_file(f"{output}/yr=2001"), N_ROWS * N_STRIPS * 16)
+
+
+def test_the_flux_map_of_a_species_and_year_is_written_by_many_tasks(small_tasks, archive, bilinear, awkward, output):
+    write_flux_maps(archive, bilinear, EmissionFactors.load(small_tasks, awkward), output)
+    assert_spread(rows_per_file(f"{output}/em=CO2/yr=2001"), N_ROWS * 2)
