@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.numbers import known, or_zero, total, total_if
 from airledger.functions.periods import month_start
 from airledger.operators.aggregate import sum_by
+from airledger.operators.partitions import spread
 from airledger.operators.reshape import for_each
 from airledger.operators.strips import pair_with_shares
 from airledger.operators.zones import align_mask
@@ -42,9 +43,11 @@ def raster_profiles(strips: DataFrame) -> DataFrame:
 
 def faulty_shares(archive: RasterArchive) -> DataFrame:
     """The burning cells of any split variable whose shares are missing, all 0, or don't add up to 1."""
-    pairs = pair_with_shares(archive.variable_strips()).where(F.isnotnull("fire_type") & (F.col("value") > 0))
+    place = ["yr", "month", "var_name", "iy", "ix0"]
+    strips = spread(archive.variable_strips(), *place)
+    pairs = pair_with_shares(strips).where(F.isnotnull("fire_type") & (F.col("value") > 0))
     # Grouping by the strip as well as the cell keeps the partitioning that paired them.
-    cells = pairs.groupBy("yr", "month", "var_name", "iy", "ix0", "ix").agg(
+    cells = pairs.groupBy(*place, "ix").agg(
         F.max("value").alias("amount"),
         total("share").alias("share_sum"),
         F.count_if(F.isnull("share")).cast("int").alias("n_missing"),

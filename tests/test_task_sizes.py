@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from airledger.operators.regrid import Bilinear
+from airledger.plans.fire.audits import faulty_shares
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.plans.fire.gridding import both_grids, write_monthly_grid
 from airledger.plans.fire.maps import write_flux_maps
@@ -49,6 +51,10 @@ def rows_per_file(path):
     return [pq.read_metadata(file).num_rows for file in Path(path).rglob("part-*.parquet")]
 
 
+def rows_per_task(rows):
+    return [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+
+
 def assert_spread(sizes, n_rows):
     """All the rows are there, in more pieces than the session has cores or shuffle partitions."""
     assert sum(sizes) == n_rows
@@ -63,3 +69,7 @@ def test_a_year_of_few_grid_rows_is_written_by_many_tasks(archive, output):
 def test_the_flux_map_of_a_species_and_year_is_written_by_many_tasks(small_tasks, archive, bilinear, awkward, output):
     write_flux_maps(archive, bilinear, EmissionFactors.load(small_tasks, awkward), output)
     assert_spread(rows_per_file(f"{output}/em=CO2/yr=2001"), N_ROWS * 2)
+
+
+def test_shares_are_audited_by_many_tasks(archive):
+    assert_spread(rows_per_task(faulty_shares(archive)), N_ROWS * N_STRIPS * 16)
