@@ -12,6 +12,7 @@ from airledger.operators.aggregate import sum_by, sum_with_world
 from airledger.operators.grid import Grid
 from airledger.operators.hierarchy import ancestors
 from airledger.operators.labels import map_labels
+from airledger.operators.partitions import spread
 from airledger.operators.skew import fan_out
 from airledger.operators.zones import align_mask, with_country_share
 from airledger.plans.inventory.rules import SERIES, reportable, totals_kt
@@ -27,11 +28,18 @@ WARMING_WEIGHTS = {"CO2": 1.0, "CH4": 27.9, "N2O": 273.0}
 
 
 def variable_tree(values: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Megatonnes under the variable of each species, reporting sector and detailed sector, by country and World."""
+    """Megatonnes under the variable of each species, reporting sector and detailed sector, by country and World.
+
+    The values are shuffled once, by country, year and the first level of their variables. All of a country's sums are
+    made within those partitions.
+    """
     levels = ("|{em}", "|{em}|{report_sector}", "|{em}|{report_sector}|{sector}")
-    variables = F.array(*(format_label(level, em=relabel("em", REPORT_SPECIES)) for level in levels))
-    series = map_labels(totals_kt(values, [*SERIES, "yr"]), mapping).withColumn("variable", F.explode(variables))
-    sums = sum_with_world(series, ["country", "variable", "yr"], ["amount_kt"])
+    species = relabel("em", REPORT_SPECIES)
+    variables = F.array(*(format_label(level, em=species) for level in levels))
+    branched = reportable(values).withColumn("branch", F.substring_index(species, "|", 1))
+    totals = totals_kt(spread(branched, "country", "branch", "yr"), [*SERIES, "branch", "yr"])
+    series = map_labels(totals, mapping).withColumn("variable", F.explode(variables))
+    sums = sum_with_world(series, ["country", "branch", "variable", "yr"], ["amount_kt"], partitioned=True)
     amount = (F.col("amount_kt") * mass_factor("kt", "Mt")).alias("amount_mt")
     return sums.select("country", format_label(VARIABLE_ROOT + "{variable}").alias("variable"), "yr", amount)
 

@@ -11,10 +11,11 @@ from airledger.plans.fire.audits import faulty_shares
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.plans.fire.gridding import both_grids, write_monthly_grid
 from airledger.plans.fire.maps import write_flux_maps
+from airledger.plans.inventory.totals import variable_tree_totals
 from airledger.sources.rasters import RasterArchive
-from tests.support import frame
+from tests.support import arrow_table, frame, tuples
 
-N_ROWS, N_STRIPS = 40, 10
+N_ROWS, N_STRIPS, N_COUNTRIES = 40, 10, 800
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +48,15 @@ def bilinear(small_tasks, archive):
     return Bilinear(*both_grids(archive, template))
 
 
+@pytest.fixture
+def inventory(tmp_path):
+    """A data folder in which each of many made-up countries reports one megatonne."""
+    values = [(i, 2001, "CO", f"country{i}", "Roads", "kt", 1000.0) for i in range(N_COUNTRIES)]
+    for name, rows in {"inventory_values": values, "sector_map": [("Roads", "Transport")]}.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
 def rows_per_file(path):
     return [pq.read_metadata(file).num_rows for file in Path(path).rglob("part-*.parquet")]
 
@@ -73,3 +83,9 @@ def test_the_flux_map_of_a_species_and_year_is_written_by_many_tasks(small_tasks
 
 def test_shares_are_audited_by_many_tasks(archive):
     assert_spread(rows_per_task(faulty_shares(archive)), N_ROWS * N_STRIPS * 16)
+
+
+def test_the_variable_tree_is_summed_by_many_tasks_and_has_one_world_row_per_variable(small_tasks, inventory):
+    tree = variable_tree_totals(small_tasks, inventory)
+    assert_spread(rows_per_task(tree), 3 * (N_COUNTRIES + 1))
+    assert tuples(tree.where("country = 'World'"), "amount_mt") == [(N_COUNTRIES,)] * 3
