@@ -13,6 +13,9 @@ from airledger.plans.fire.gridding import both_grids, write_monthly_grid
 from airledger.plans.fire.maps import write_flux_maps
 from airledger.plans.inventory.totals import variable_tree_totals
 from airledger.sources.rasters import RasterArchive
+from airledger.sources.sheets import load_sector_mapping
+from airledger.streaming.feed import backfill
+from airledger.streaming.inventory import start_sector_totals
 from tests.support import arrow_table, frame, tuples
 
 N_ROWS, N_STRIPS, N_COUNTRIES = 40, 10, 800
@@ -89,3 +92,10 @@ def test_the_variable_tree_is_summed_by_many_tasks_and_has_one_world_row_per_var
     tree = variable_tree_totals(small_tasks, inventory)
     assert_spread(rows_per_task(tree), 3 * (N_COUNTRIES + 1))
     assert tuples(tree.where("country = 'World'"), "amount_mt") == [(N_COUNTRIES,)] * 3
+
+
+def test_a_backfill_has_as_many_state_partitions_as_its_rows_call_for(small_tasks, inventory):
+    mapping = load_sector_mapping(small_tasks, inventory)
+    feed = backfill(small_tasks, inventory, "inventory_values", lambda feed: start_sector_totals(feed, mapping))
+    assert feed.state_partitions == 8
+    assert_spread(rows_per_file(feed.path("totals")), N_COUNTRIES)
