@@ -8,7 +8,7 @@ from airledger.functions.numbers import is_not_zero
 from airledger.functions.periods import month_start, year_from_filename
 from airledger.operators.bounded import broadcast_if_few, distinct_values
 from airledger.operators.grid import SPHERE, Earth, Grid
-from airledger.operators.partitions import spread_within_years
+from airledger.operators.partitions import spread, spread_within_years
 from airledger.operators.regrid import Bilinear, with_overlaps
 from airledger.operators.strips import attach_layer, split_among, split_by_shares
 from airledger.session import side_by_side
@@ -36,7 +36,7 @@ def regridded_dry_matter(archive: RasterArchive, bilinear: Bilinear, years_apart
     if years_apart:
         strips, labels = spread_within_years(strips, "month", bilinear.target.y), [*labels, "part"]
     else:
-        strips = strips.repartition("yr", bilinear.target.y)
+        strips = spread(strips, "yr", bilinear.target.y)
     return bilinear.combine(split_among(strips, FIRE_TYPES), labels)
 
 

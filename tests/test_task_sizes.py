@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airledger.operators.regrid import Bilinear
 from airledger.plans.fire.audits import faulty_shares
 from airledger.plans.fire.factors import EmissionFactors
-from airledger.plans.fire.gridding import both_grids, write_monthly_grid
+from airledger.plans.fire.gridding import both_grids, regridded_dry_matter, write_monthly_grid
 from airledger.plans.fire.maps import write_flux_maps
 from airledger.plans.inventory.totals import variable_tree_totals
 from airledger.sources.rasters import RasterArchive
@@ -99,3 +99,7 @@ def test_a_backfill_has_as_many_state_partitions_as_its_rows_call_for(small_task
     feed = backfill(small_tasks, inventory, "inventory_values", lambda feed: start_sector_totals(feed, mapping))
     assert feed.state_partitions == 8
     assert_spread(rows_per_file(feed.path("totals")), N_COUNTRIES)
+
+
+def test_dry_matter_is_regridded_by_many_tasks(archive, bilinear):
+    assert_spread(rows_per_task(regridded_dry_matter(archive, bilinear)), N_ROWS * 2)
