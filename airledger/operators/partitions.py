stream_inventory_totals: salt copies only when a value is hot

Symptom: Totalling 0.05 GB of stored values wrote and read 410 MB of shuffle.
Evidence: Three stateful steps each shuffled nearly every row (120, 161 and 129 MB). The first only thins out copies of a hot key, and let 5,071,819 of 5,082,890 rows through.
Fix: Count the stored keys in hash buckets first, and keep the salted step only if one key has a task's share of the rows. Streams that are started directly still salt by default, so their saved progress stays valid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1884 -> 1085 s, shuffle 4.67 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 9791 -> 5968 s, shuffle 28.91 -> 18.21 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 5.14 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 1595 -> 1193 s, shuffle 4.41 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.80 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -17,6 +17,9 @@ from airledger.operators.bounded import collect_bounded, size_limit
 ROWS_PER_TASK_SETTING = "spark.airledger.rowsPerTask"
 ROWS_PER_TASK = 500_000
 
+# Keys are counted in this many buckets, so a task sends on no more counts than that, however many keys it has.
+_KEY_BUCKETS = 1024
+
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks for each to get a bounded share of this many rows, and for no core to be idle."""
@@ -24,6 +27,13 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(math.ceil(n_rows / per_task), spark.sparkContext.defaultParallelism)
 
 
+def has_hot_key(rows: DataFrame, *keys: str) -> bool:
+    """Whether one key has enough rows to double the work of the task that a shuffle by the keys would give it to."""
+    buckets = rows.groupBy(F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS))).count()
+    n_rows, fullest = buckets.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
+    return fullest - n_rows / _KEY_BUCKETS > n_rows / task_count(rows.sparkSession, n_rows)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition the rows by the keys into as many tasks as they call for. They are read once more to count them."""
     return rows.repartition(task_count(rows.sparkSession, rows.count()), *keys)

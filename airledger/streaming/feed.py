@@ -77,14 +77,17 @@ class Feed:
             return self.start(writer.foreachBatch(lambda rows, batch_id: upsert_batch(rows, path, keys, batch_id)))
 
 
-def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_copies(rows: DataFrame, keys: Sequence[str], salted: bool = True) -> DataFrame:
     """Let a stream's row through only the first time that its keys are seen, in whichever batch.
 
     Spark's streaming deduplication sends every copy of a key to the same task. So copies are first dropped under a
-    salt that differs from one input split to the next, and a row that was sent a billion times stalls nothing.
+    salt that differs from one input split to the next, and a row that was sent a billion times stalls nothing. That
+    shuffles and stores every key twice, so turn ``salted`` off where no key is hot. It is fixed by the first start.
     """
-    salted = rows.withColumn("salt", F.spark_partition_id() % _COPY_SALTS)
-    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))
+    if salted:
+        salt = F.spark_partition_id() % _COPY_SALTS
+        rows = rows.withColumn("salt", salt).dropDuplicates([*keys, "salt"]).drop("salt")
+    return rows.dropDuplicates(list(keys))
 
 
 def backfill(spark: SparkSession, data_dir: str, table: str, start: Callable[[Feed], StreamingQuery]) -> Feed:

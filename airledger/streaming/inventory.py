@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.functions.numbers import array_total, is_known, or_zero
 from airledger.functions.units import mass_factor
 from airledger.operators.labels import map_labels
+from airledger.operators.partitions import has_hot_key
 from airledger.plans.inventory.rules import reportable, screen_labels
 from airledger.session import side_by_side
 from airledger.sources.inputs import load
@@ -48,11 +49,14 @@ def read_file_totals(feed: Feed) -> DataFrame:
     return _add_up(read_table(feed.spark, feed.path("tallies")))
 
 
-def start_sector_totals(feed: Feed, mapping: DataFrame) -> StreamingQuery:
-    """Keep Mt by species, country, reporting sector and year in ``totals``. A series counts once per year."""
+def start_sector_totals(feed: Feed, mapping: DataFrame, salted: bool = True) -> StreamingQuery:
+    """Keep Mt by species, country, reporting sector and year in ``totals``. A series counts once per year.
+
+    ``salted`` goes to ``drop_copies``. It doesn't change the totals, and has to be the same at every restart.
+    """
     values = reportable(feed.read("inventory_values")).select("series_id", "yr", "em", "country", "sector", "amount")
     totals = (
-        drop_copies(map_labels(values, mapping).drop("sector"), ["series_id", "yr", "report_sector"])
+        drop_copies(map_labels(values, mapping).drop("sector"), ["series_id", "yr", "report_sector"], salted)
         .groupBy(*SECTOR_TOTALS_KEY)
         .agg((F.sum("amount") * mass_factor("kt", "Mt")).alias("amount_mt"), F.count("*").alias("n_series"))
     )
@@ -95,5 +99,7 @@ def stream_inventory_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_series``.
     """
     mapping = load_sector_mapping(spark, data_dir)
-    feed = backfill(spark, data_dir, "inventory_values", lambda feed: start_sector_totals(feed, mapping))
+    # Stored values can be looked at beforehand, and scanning their keys costs far less than salting them.
+    salted = has_hot_key(load(spark, data_dir, "inventory_values"), "series_id", "yr")
+    feed = backfill(spark, data_dir, "inventory_values", lambda feed: start_sector_totals(feed, mapping, salted))
     return read_upserted(spark, feed.path("totals"), SECTOR_TOTALS_KEY)

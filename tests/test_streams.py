@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from airledger.plans.fire.countries import load_fires_and_factors
@@ -13,8 +15,14 @@ from airledger.sources.tables import read_table, read_upserted
 from airledger.streaming.corrections import ACTIVITY_KEY, start_fix_activity, start_latest_fixes
 from airledger.streaming.feed import Feed
 from airledger.streaming.fire import cell_records, start_alerts, start_country_totals
-from airledger.streaming.inventory import SECTOR_TOTALS_KEY, read_file_totals, start_line_intake, start_sector_totals
-from tests.support import assert_same_rows, run_sql
+from airledger.streaming.inventory import (
+    SECTOR_TOTALS_KEY,
+    read_file_totals,
+    start_line_intake,
+    start_sector_totals,
+    stream_inventory_totals,
+)
+from tests.support import arrow_table, assert_same_rows, run_sql, tuples
 
 
 def deliver_with_a_crash(output, deliveries, start):
@@ -51,13 +59,42 @@ def test_fix_activity(spark, awkward, output):
     check(read_upserted(spark, feed.path("activity"), ACTIVITY_KEY), awkward, "stream_fix_activity")
 
 
-def test_sector_totals(spark, awkward, output):
+@pytest.mark.parametrize("salted", [True, False])
+def test_sector_totals(spark, awkward, output, salted):
     values, mapping = load(spark, awkward, "inventory_values"), load_sector_mapping(spark, awkward)
     deliveries = values.where(F.year("reported_at") == 2024), values
-    feed = deliver_with_a_crash(output, deliveries, lambda feed: start_sector_totals(feed, mapping))
+    feed = deliver_with_a_crash(output, deliveries, lambda feed: start_sector_totals(feed, mapping, salted))
     check(read_upserted(spark, feed.path("totals"), SECTOR_TOTALS_KEY), awkward, "stream_inventory_totals")
 
 
+@pytest.mark.parametrize("n_copies, n_shuffles", [(2, 2), (200, 3)])
+def test_stored_values_are_salted_only_if_one_is_much_copied(spark, tmp_path, n_copies, n_shuffles):
+    # Made-up sites of a megatonne each, copies of the first, and rows that are spoilt on purpose.
+    values = [(site, 2001, "CO", "north", "Roads", "kt", 1000.0) for site in [*range(100), *[0] * n_copies]]
+    values += [
+        (100, 2001, None, "north", "Roads", "kt", 1.0),
+        (101, 2001, "CO", None, "Roads", "kt", 1.0),
+        (102, 2001, "CO", "north", "Roads", "kt", None),
+        (103, 2001, "CO", "north", "Roads", "kt", float("nan")),
+        (104, 2001, "CO", "north", "", "kt", 1.0),
+        *[(None, None, "CO", "", "Roads", "kt", 2000.0)] * 2,
+    ]
+    pairs = [("Roads", "Transport"), ("Roads", "Energy")]
+    for name, rows in {"inventory_values": values, "sector_map": pairs}.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+
+    totals = stream_inventory_totals(spark, str(tmp_path))
+    assert tuples(totals) == [
+        ("CO", "", "Energy", None, 2.0, 1),
+        ("CO", "", "Transport", None, 2.0, 1),
+        ("CO", "north", "Energy", 2001, 100.0, 100),
+        ("CO", "north", "Transport", 2001, 100.0, 100),
+    ]
+    # Each stateful step has a shuffle and a folder of its own.
+    folder = Path(totals.inputFiles()[0].removeprefix("file:")).parents[2]
+    assert len(list(folder.glob("progress/state/[0-9]"))) == n_shuffles
+
+
 def test_line_intake(spark, awkward, output):
     lines, source_files = load(spark, awkward, "inventory_lines"), load(spark, awkward, "source_files")
     deliveries = lines.where("line_id > 300"), lines.where("line_id <= 300")
