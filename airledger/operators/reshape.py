wide_csv_round_trip: make series wide before the shuffle

Symptom: Exporting 0.05 GB of stored values wrote 279 MB of shuffle and read 396 MB.
Evidence: The yearly sums were shuffled with their four labels on every row (4.8 million rows, 123 MB), then again as lists of years (117 MB), which ordering the lines read twice.
Fix: to_wide can sum dense series with their years side by side, so a task sends one row per series, and the export asks for that. More than 64 years are summed in blocks to bound the cost of a row. Other callers keep their plans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 791 -> 408 s, shuffle 3.58 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 638 -> 117 MB; at 6 GB of input CPU 3587 -> 1184 s, shuffle 19.88 -> 4.87 GB, spill 5.29 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 218 MB; with hot keys, at 1 GB of input CPU 738 -> 413 s, shuffle 3.04 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 109 MB.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from airledger.functions.numbers import known
 
+# The most years that are summed side by side. Spark doesn't compile an aggregation of over 100 fields into one loop.
+_BLOCK_YEARS = 64
+
 
 def year_columns(wide: DataFrame) -> list[str]:
     """The names of a wide table's year columns."""
@@ -41,20 +44,34 @@ def year_numbers(years: Iterable[int | str]) -> Column:
 
 
 def to_wide(
-    rows: DataFrame, labels: Sequence[str], years: Sequence[int], value: str = "amount", unique: bool = False
+    rows: DataFrame,
+    labels: Sequence[str],
+    years: Sequence[int],
+    value: str = "amount",
+    unique: bool = False,
+    dense: bool = False,
 ) -> DataFrame:
     """Sum the values into one column per year, null where there is nothing to sum.
 
     With ``unique``, two rows of the same series and year fail the job instead of adding up. The rows are summed in
-    long form first, so their cost doesn't depend on the number of years.
+    long form first, so their cost doesn't depend on the number of years. If they are ``dense``, which means that a
+    partition has many years of each of its series, they are made wide before the shuffle instead.
     """
     wanted = F.when(F.array_contains(year_numbers(years), F.col("yr")), F.col("yr"))
-    series = year_maps(rows.withColumn("yr", wanted) if unique else rows, labels, value, unique)
+    series = year_maps(rows.withColumn("yr", wanted) if unique else rows, labels, value, unique, years if dense else ())
     return series.selectExpr(*(f"`{name}`" for name in labels), *(f"by_year[{year}] AS `{year}`" for year in years))
 
 
-def year_maps(rows: DataFrame, labels: Sequence[str], value: str = "amount", unique: bool = False) -> DataFrame:
-    """One row per series with the map ``by_year`` of its sums, in the years that have something to sum."""
+def year_maps(
+    rows: DataFrame, labels: Sequence[str], value: str = "amount", unique: bool = False, years: Sequence[int] = ()
+) -> DataFrame:
+    """One row per series with the map ``by_year`` of its sums, in the years that have something to sum.
+
+    Given ``years``, the map has just these, with null for nothing to sum, and a series' sums are shuffled in one row.
+    They are ignored with ``unique``, whose check needs the long form.
+    """
+    if years and not unique:
+        return _sums_side_by_side(rows, labels, years, value)
     amount = F.sum(known(value))
     if unique:
         twice = F.raise_error(F.format_string("a series has the year %s twice", "yr"))
@@ -91,3 +108,15 @@ def for_each_row(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
     sliced = rows.withColumn("slice", F.pmod(F.hash(key), F.lit(n_slices)))
     repeated = others.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
     return sliced.join(repeated, "slice").drop("slice")
+
+
+def _sums_side_by_side(rows: DataFrame, labels: Sequence[str], years: Sequence[int], value: str) -> DataFrame:
+    """``year_maps`` with a sum for each year. Many years are summed in blocks first, which bounds the cost of a row."""
+    width = min(len(years), _BLOCK_YEARS)
+    position = F.nullifzero(F.array_position(year_numbers(years), F.col("yr"))) - 1
+    rows = rows.withColumns({"block": F.floor(position / width), "slot": position % width, value: known(value)})
+    sums = [F.expr(f"sum(if(slot = {slot}, `{value}`, NULL))") for slot in range(width)]
+    if len(years) > width:
+        rows = rows.groupBy(*labels, "block").agg(F.array(*sums).alias("sums"))
+        sums = [F.expr(f"sum(if(block = {i // width}, sums[{i % width}], NULL))") for i in range(len(years))]
+    return rows.groupBy(*labels).agg(F.map_from_arrays(year_numbers(years), F.array(*sums)).alias("by_year"))

@@ -61,7 +61,8 @@ def export_series(values: DataFrame, path: str) -> None:
     """Publish the rows whose labels are all filled in as a wide CSV, with an empty field where a year has no amount."""
     for label in INVENTORY_LABELS:
         values = values.where(F.col(label) != "")
-    write_wide_csv(to_wide(values, INVENTORY_LABELS, distinct_values(values, "yr")), path)
+    # An import stores the years of a series next to each other, as they stood in its line.
+    write_wide_csv(to_wide(values, INVENTORY_LABELS, distinct_values(values, "yr"), dense=True), path)
 
 
 def map_sectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ import pytest
 from airledger.cli import entry_points
 from airledger.plans.fire import gridding
 from airledger.plans.fire.countries import CountryFires
+from airledger.plans.inventory import transforms
+from airledger.sources import wide_csv
+from airledger.sources.inputs import load
 from airledger.sources.rasters import RasterArchive
 
 
@@ -98,3 +101,11 @@ def test_inventory_scans_prune_columns_and_push_filters(cluster, sample, capsys)
     plan = plan_of(entry_points()["co2_equivalent_totals"](cluster, sample), capsys)
     assert "StringStartsWith(units,kt)" in plan and "In(em, [CH4,CO2,N2O])" in plan
     assert "series_id" not in plan and "reported_at" not in plan
+
+
+def test_the_export_shuffles_whole_series_once_to_sum_them_and_once_to_order_them(cluster, sample, capsys, monkeypatch):
+    written = []
+    monkeypatch.setattr(wide_csv, "write_csv", lambda rows, *_: written.append(rows))
+    transforms.export_series(load(cluster, sample, "inventory_values"), "unused")
+    shuffles = re.findall(r"\bExchange .*", plan_of(written[0], capsys))
+    assert len(shuffles) == 2 and not any("yr#" in shuffle for shuffle in shuffles)

@@ -40,6 +40,23 @@ def test_wide_and_back_gives_every_series_every_year(spark):
         to_wide(rows, ["country"], [1990, 1992], unique=True).collect()
 
 
+@pytest.mark.parametrize("years", [[], [1992], [1992, 1800, 1990], list(range(1750, 2023))], ids=len)
+def test_dense_series_get_the_same_sums_as_any_others(spark, years):
+    # Made-up rows, with copies and with labels, years and amounts missing on purpose.
+    odd = [("a", 1990, 1.5), ("a", 1990, 1.5), ("a", 1992, NAN), ("a", 1992, -2), ("a", None, 8)]
+    odd += [(None, 1992, 4), ("", 1990, 0), ("b", 1990, None), ("c", 1600, 1), ("d", None, 1)]
+    rows = frame(spark, SERIES, odd + [("e", yr, yr / 7) for yr in range(1750, 2023)])
+    for some in (rows, rows.where("country = 'none'")):
+        dense, plain = (to_wide(some, ["country"], years, dense=dense) for dense in (True, False))
+        assert (dense.dtypes, tuples(dense)) == (plain.dtypes, tuples(plain))
+
+
+def test_dense_series_are_still_checked_for_repeated_years(spark):
+    rows = frame(spark, SERIES, [("a", 1990, 1), ("a", 1990, 2)])
+    with pytest.raises(PySparkException, match="1990 twice"):
+        to_wide(rows, ["country"], [1990], unique=True, dense=True).collect()
+
+
 def test_adding_world_totals_twice_changes_nothing(spark):
     once = add_total(frame(spark, SERIES, [("a", 1, 1.0), (None, 1, 2.0), ("World", 1, 9.0)]), ["yr"])
     assert tuples(once) == tuples(add_total(once, ["yr"])) == [(None, 1, 2.0), ("World", 1, 3.0), ("a", 1, 1.0)]
