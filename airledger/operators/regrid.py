@@ -4,7 +4,7 @@ Both methods are separable: a source cell's weight in a target cell is a row wei
 is no weight matrix of the grid's size, only two lookups of the size of an axis, and cells that are 0 cost nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +35,11 @@ class Bilinear:
         """First half of ``apply``: give cells, or whole strips, each target row that they feed."""
         return rows.join(self._weights("lat", self.source.y, self.target.y, "row_weight"), self.source.y)
 
+    def count_assigned(self, counts: Mapping[int, int]) -> int:
+        """How many rows ``assign_rows`` gives, from how many it gets in each source row."""
+        sources, _, _ = linear_weights(self.source.lat, self.target.lat)
+        return sum(counts.get(source, 0) for source in sources.tolist())
+
     def combine(self, cells: DataFrame, labels: Sequence[str]) -> DataFrame:
         """Second half of ``apply``. It needs no shuffle if the cells are partitioned by their target row."""
         corners = cells.join(self._weights("lon", self.source.x, self.target.x, "column_weight"), self.source.x)

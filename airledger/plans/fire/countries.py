@@ -1,7 +1,7 @@
 """Fire by country: dry matter summed over each country's area, and the species it gives off."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ class CountryFires:
     @classmethod
     def of(cls, archive: RasterArchive, template: DataFrame, mask: DataFrame, earth: Earth = SPHERE) -> "CountryFires":
         """For a mask on the template's grid."""
+        archive = replace(archive, counted=True)
         return cls(archive, Bilinear(*both_grids(archive, template, earth)), mask)
 
     @classmethod

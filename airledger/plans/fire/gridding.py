@@ -36,7 +36,7 @@ def regridded_dry_matter(archive: RasterArchive, bilinear: Bilinear, years_apart
     if years_apart:
         strips, labels = spread_within_years(strips, "month", bilinear.target.y), [*labels, "part"]
     else:
-        strips = spread(strips, "yr", bilinear.target.y)
+        strips = spread(strips, "yr", bilinear.target.y, n_rows=bilinear.count_assigned(archive.dry_matter_counts()))
     return bilinear.combine(split_among(strips, FIRE_TYPES), labels)
 
 

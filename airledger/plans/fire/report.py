@@ -107,13 +107,20 @@ class FireJob:
             listing = load(self.spark, self.data_dir, "source_files")
         require_one_file_per_year(listing, self.raw_folder)
 
-    def save_countries(self) -> None:
-        """First stage: from the rasters to kt by country, fire type and species."""
+    def checked_parameters(self) -> dict:
+        """The ``country_parameters``, of inputs that pass ``check_files``."""
+        _, parameters = side_by_side(self.spark, self.check_files, self.country_parameters)
+        return parameters
+
+    def save_countries(self, checked: dict | None = None) -> None:
+        """First stage: from the rasters to kt by country, fire type and species.
+
+        A caller that already has the ``checked_parameters`` passes them, so the inputs aren't gone through again.
+        """
         spark, species = self.spark, self.scope.fire_species
-        _, parameters, (fires, factors) = side_by_side(
+        parameters, (fires, factors) = side_by_side(
             spark,
-            self.check_files,
-            self.country_parameters,
+            lambda: checked or self.checked_parameters(),
             lambda: load_fires_and_factors(spark, self.data_dir, self.raw_folder, self.earth, species),
         )
         write_country_table(fires, factors, self.output, **parameters)

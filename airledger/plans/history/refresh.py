@@ -87,14 +87,13 @@ class Refresh:
         spark, data_dir, scope = self.spark, self.data_dir, self.scope
         require_inputs(spark, data_dir, {*INVENTORY_INPUTS, *FIRE_INPUTS})
         fire_job = FireJob(spark, data_dir, self.output, self.fire_release, self.voc_unit, scope=scope)
-        release, mapping, inputs, countries, _, _ = side_by_side(
+        release, mapping, inputs, _, countries = side_by_side(
             spark,
             lambda: Release.load(spark, data_dir, self.release, scope.inventory_species),
             lambda: read_sector_mapping(spark, input_path(data_dir, "sector_map")),
             lambda: fingerprint_inputs(spark, data_dir, INVENTORY_INPUTS),
-            fire_job.country_parameters,
             lambda: EmissionFactors.load(spark, data_dir, scope.fire_species),
-            fire_job.check_files,
+            fire_job.checked_parameters,
         )
         inventory = {
             "inventory_release": self.release,
@@ -105,7 +104,7 @@ class Refresh:
         history = inventory | countries | {"burning_sectors": scope.burning_sectors, "voc_unit": VOC_AS_MASS}
         return {
             INVENTORY_TABLE: (inventory, lambda: run_inventory_job(release, mapping, self.output, **inventory)),
-            COUNTRY_TABLE: (countries, fire_job.save_countries),
+            COUNTRY_TABLE: (countries, lambda: fire_job.save_countries(countries)),
             REPORT_TABLE: (countries | fire_job.report_settings(), fire_job.save_report),
             HISTORY_TABLE: (history, lambda: publish_history(self._sources(), self.output, **history)),
         }

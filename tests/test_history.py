@@ -1,6 +1,7 @@
 import json
 from dataclasses import asdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from airledger.cli import main
 from airledger.errors import CheckFailed, InputError
 from airledger.operators.reshape import label_columns, to_long
+from airledger.plans.fire.report import FireJob
 from airledger.plans.history.deliveries import publish_regional_history
 from airledger.plans.history.national import Sources, check_unique_keys, check_world_totals, publish_history
 from airledger.plans.history.refresh import LAND_USE_SCOPE, OUTPUTS, Refresh
@@ -86,6 +88,16 @@ def test_a_refresh_does_only_what_is_left_or_stale(spark, awkward, output, capsy
     assert [line.split("-")[-2] for line in capsys.readouterr().out.split()] == ["draft", "replaced"]
 
 
+def test_a_refresh_checks_and_fingerprints_the_fire_inputs_once(spark, awkward, output):
+    def watch(name):
+        return patch.object(FireJob, name, autospec=True, side_effect=getattr(FireJob, name))
+
+    with watch("check_files") as check, watch("country_parameters") as fingerprint:
+        steps = Refresh(spark, awkward, output).steps()
+        assert [next(steps), next(steps)] == list(OUTPUTS[:2])
+    assert (check.call_count, fingerprint.call_count) == (1, 1)
+
+
 def test_another_scope_replaces_every_file_for_plain_readers(spark, awkward, tmp_path, output):
     Refresh(spark, awkward, output).run()
     (tmp_path / "scope.json").write_text(json.dumps(asdict(LAND_USE_SCOPE)))

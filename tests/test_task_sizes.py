@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from airledger.errors import InputError
 from airledger.operators.regrid import Bilinear
 from airledger.plans.fire.audits import faulty_shares
+from airledger.plans.fire.countries import CountryFires
 from airledger.plans.fire.factors import EmissionFactors
 from airledger.plans.fire.gridding import both_grids, regridded_dry_matter, write_monthly_grid
 from airledger.plans.fire.maps import write_flux_maps
@@ -103,3 +105,41 @@ def test_a_backfill_has_as_many_state_partitions_as_its_rows_call_for(small_task
 
 def test_dry_matter_is_regridded_by_many_tasks(archive, bilinear):
     assert_spread(rows_per_task(regridded_dry_matter(archive, bilinear)), N_ROWS * 2)
+
+
+def test_the_scan_that_lists_the_files_also_sizes_the_regridding(small_tasks, archive):
+    template = frame(small_tasks, "grid_template", [(-iy, lon, 1) for iy in range(N_ROWS) for lon in (0, 1)])
+    fires = CountryFires.of(archive, template, frame(small_tasks, "country_mask", []))
+    scheduler = small_tasks.sparkContext._jsc.sc().dagScheduler()
+    n_jobs = scheduler.numTotalJobs()
+    cells = regridded_dry_matter(fires.archive, fires.bilinear)
+    assert scheduler.numTotalJobs() == n_jobs
+    assert_spread(rows_per_task(cells), N_ROWS * 2)
+
+
+@pytest.mark.parametrize("kept", ["true", "dataset IN ('lat', 'lon')", "dataset = 'none'"])
+def test_counting_with_the_listing_agrees_with_separate_scans(spark, kept):
+    # Made-up strips, some repeated, off the grid, in a file without a grid or with nulls on purpose.
+    first, second, gridless = (f"fire/data_raw/BURN_{year}.hdf5" for year in (2001, 2002, 2003))
+    dry_matter, share = "emissions/01/DM", "emissions/12/partitioning/DM_SAVA"
+    strips = [(second, "lat", iy, 0, [iy]) for iy in range(4)] + [(second, "lon", 0, 0, [0, 1])]
+    strips += [(second, name, iy, 0, [1.0]) for name in (dry_matter, share, None, "") for iy in (0, 1, 1, 3, 9, None)]
+    strips += [(path, dry_matter, 2, 0, None) for path in (gridless, "elsewhere/BURN_2004.hdf5", None)]
+    rows = frame(spark, "fire_rasters", [*strips, (first, "lat", None, 0, [7]), (None, "lat", 0, 0, [7])]).where(kept)
+    template = frame(spark, "grid_template", [(lat, 0, 1) for lat in (0, 0.25, 0.5, 1.5, 8)])
+
+    plain, counted = RasterArchive(rows), RasterArchive(rows, counted=True)
+    assert (counted.files, list(counted.grid.lat.coord)) == (plain.files, list(plain.grid.lat.coord))
+    bilinear = Bilinear(*both_grids(counted, template))
+    assigned = bilinear.assign_rows(plain.dry_matter_strips())
+    assert bilinear.count_assigned(counted.dry_matter_counts()) == assigned.count()
+
+
+@pytest.mark.parametrize("max_files, fault", [(1, "more than 1 yearly files"), (2, "a year of their own")])
+def test_a_counted_archive_refuses_the_same_listings(spark, max_files, fault):
+    session = spark.newSession()
+    session.conf.set("spark.airledger.maxFiles", max_files)
+    strips = [(f"fire/data_raw/BURN_2001{issue}.hdf5", "lat", 0, 0, [0]) for issue in ("", "_beta")]
+    for counted in (False, True):
+        with pytest.raises(InputError, match=fault):
+            RasterArchive(frame(session, "fire_rasters", strips), counted=counted).cell_area()
